@@ -1,0 +1,139 @@
+"""What the streaming jobs begin with: a broker in scratch space and a subscription to read."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ackline.broker import Broker, Subscription
+from ackline.session import workspace
+from ackline.sinks.publish import attach_files, import_in_order
+from ackline.sinks.tables import AppendTable, UpsertTable
+from ackline.sinks.writers import BatchWriter
+from ackline.sources.options import MAX_COUNT, SUBSCRIPTION_NAME_FORMAT
+from ackline.sources.tables import load_table
+from ackline.streaming.consumer import Consumer
+from ackline.streaming.queries import run_available
+
+Transform = Callable[[DataFrame], DataFrame]
+
+PROJECT = "jobs"
+DEFAULT_BATCHES = 3
+# A slice below the first size is not worth a task; one above the second should be two.
+MIN_SLICE_MESSAGES = 4_000
+MAX_SLICE_MESSAGES = 1_000_000
+
+
+def topic_name(name: str) -> str:
+    """The full name of one of the jobs' own topics."""
+    return f"projects/{PROJECT}/topics/{name}"
+
+
+@dataclass(frozen=True)
+class Site:
+    """The scratch folder of one run of a job: its broker, checkpoints and tables."""
+
+    spark: SparkSession
+    folder: str
+
+    @classmethod
+    def new(cls, spark: SparkSession) -> Site:
+        """An empty site in the cluster's shared scratch space."""
+        return cls(spark, workspace(spark, "job"))
+
+    @property
+    def broker(self) -> Broker:
+        """The site's topics and subscriptions."""
+        return Broker(self.path("broker"))
+
+    def path(self, name: str) -> str:
+        """A place in the site for a table."""
+        return f"{self.folder}/{name}"
+
+    def consumer(self, name: str = "consumer") -> Consumer:
+        """The consumer of that name; the same name means the same checkpoint."""
+        return Consumer(self.spark, self.path(f"checkpoints/{name}"))
+
+    def subscribe(
+        self, name: str, start: int | None = 0, ack_deadline_s: float | None = None
+    ) -> Backlog:
+        """Subscribe to the topic ``name``: by default from its start, and without a deadline."""
+        full_name = SUBSCRIPTION_NAME_FORMAT % (PROJECT, name)
+        subscription = self.broker.subscribe(full_name, topic_name(name), start, ack_deadline_s)
+        return Backlog(self.spark, self.folder, subscription)
+
+
+@dataclass(frozen=True)
+class Backlog(Site):
+    """A site with one subscription, and pulls that are sized to the subscription's topic."""
+
+    subscription: Subscription
+
+    def pull_size(self, batches: int, expected_messages: int = 0) -> int:
+        """The ``maxMessages`` that takes the topic, and what it still expects, in ``batches``."""
+        n_messages = self.subscription.topic.head() + expected_messages
+        return min(max(ceil(n_messages / batches), 1), MAX_COUNT)
+
+    def stream(
+        self,
+        consumer: Consumer,
+        batches: int = DEFAULT_BATCHES,
+        expected_messages: int = 0,
+        **settings: object,
+    ) -> DataFrame:
+        """The subscription as a stream whose slices keep the cluster busy."""
+        size = self.pull_size(batches, expected_messages)
+        cores = self.spark.sparkContext.defaultParallelism
+        slices = max(min(cores, size // MIN_SLICE_MESSAGES), ceil(size / MAX_SLICE_MESSAGES), 2)
+        return consumer.stream(self.subscription, size, min(slices, size), **settings)
+
+    def drain(
+        self, write: BatchWriter, transform: Transform | None = None, **settings: object
+    ) -> None:
+        """Run the site's consumer until it has nothing left to pull.
+
+        ``write`` gets what each batch adds to, or changes in, ``transform`` of the stream.
+        """
+        consumer = self.consumer()
+        messages = self.stream(consumer, **settings)
+        rows = transform(messages) if transform else messages
+        consumer.drain(rows.writeStream.outputMode("update").foreachBatch(write))
+
+    def received(self, transform: Transform | None = None, **settings: object) -> DataFrame:
+        """Drain the subscription into a table and return the table."""
+        table = AppendTable(self.path("received"))
+        self.drain(table.write, transform, **settings)
+        return table.read(self.spark)
+
+    def kept_current(self, aggregate: Transform, keys: Sequence[str]) -> DataFrame:
+        """Drain the subscription through an aggregate and return the table that holds it."""
+        table = UpsertTable(self.path("aggregate"), keys)
+        self.drain(table.write, aggregate)
+        return table.read(self.spark)
+
+
+def inbox_backlog(
+    spark: SparkSession, data_dir: str, in_publish_order: bool = False, **terms: float | None
+) -> Backlog:
+    """The ``inbox`` table as a topic with one subscription on the ``terms`` of ``Site.subscribe``.
+
+    Its files are read where they lie, unless positions must follow publish order.
+    """
+    site, inbox, name = Site.new(spark), load_table(spark, data_dir, "inbox"), topic_name("inbox")
+    if in_publish_order:
+        import_in_order(site.broker, inbox, name)
+    else:
+        attach_files(site.broker.topic(name), inbox)
+    return site.subscribe("inbox", **terms)
+
+
+def kept_current(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Run an aggregate over file streams to their end and return the table that holds it."""
+    site = Site.new(aggregate.sparkSession)
+    table = UpsertTable(site.path("aggregate"), keys)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.write)
+    run_available(site.spark, writer, site.path("checkpoint"))
+    return table.read(site.spark)
