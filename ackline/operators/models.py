@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +29,6 @@ from ackline.session import materialize
 from ackline.sources.options import DEFAULT_MAX_MESSAGES
 
 RISK_FEATURES = ["attempt", "trigger_pressure", "batch_pressure", "pull_bound", "run_stage"]
-HASHED_FEATURES = 2**12
 
 
 def fit_batch_times(offset_log: DataFrame, pulls: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -98,7 +96,7 @@ def _risk_features() -> list[Column]:
         "trigger_pressure": _magnitude(F.try_divide(F.col("trigger_ms") / 1000, deadline_s), 2),
         "batch_pressure": _magnitude(F.try_divide("pull_size", deadline_s), 4),
         "pull_bound": F.concat_ws(":", _magnitude(F.col("max_messages"), 3), is_full),
-        "run_stage": _magnitude(F.greatest(run_age_s, run_age_s * 0 + 1), 16),
+        "run_stage": _magnitude(F.when(run_age_s < 1, 1).otherwise(run_age_s), 16),
     }
     return [
         F.coalesce(classes[name].cast("string"), F.lit("unknown")).alias(name)
@@ -111,24 +109,37 @@ def _magnitude(number: Column, base: int) -> Column:
 
 
 def predict_missed_acks(examples: DataFrame) -> DataFrame:
-    """Train on the earlier ``risk_examples`` and give each test delivery its ``risk``.
+    """Train on the earlier ``risk_examples`` and give each test delivery its ``risk``."""
+    examples = materialize(examples)
+    risk = fit_risk(examples.where(~F.col("is_test")))
+    return examples.where("is_test").select("ack_id", "missed", risk.alias("risk"))
+
 
-    Deliveries with the same classes and outcome become one weighted row, so the iterations of
-    the logistic regression run on a table whose size does not depend on the number of deliveries.
+def fit_risk(examples: DataFrame) -> Column:
+    """Fit a logistic regression to ``risk_examples``; return it as an expression over features.
+
+    Deliveries with the same classes and outcome become one weighted row, so the iterations run
+    on a table whose size does not depend on the number of deliveries. The classes are orders of
+    magnitude, which makes a few hundred at most. The expression also scores streams.
     """
-    examples = materialize(examples)
     label = F.col("missed").cast("double").alias("label")
-    training = materialize(examples.where(~F.col("is_test")).groupBy(*RISK_FEATURES, label).count())
-    test = examples.where("is_test")
-    outcomes = [row.label for row in training.select("label").distinct().collect()]
-    if len(outcomes) < 2:
-        return test.select("ack_id", "missed", F.lit(outcomes[0] if outcomes else 0.5).alias("risk"))
-    hasher = FeatureHasher(inputCols=RISK_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    training = materialize(examples.groupBy(*RISK_FEATURES, label).count())
+    sets = [F.sort_array(F.collect_set(name)).alias(name) for name in ("label", *RISK_FEATURES)]
+    seen = training.agg(*sets).first()
+    if len(seen.label) < 2:
+        return F.lit(seen.label[0] if seen.label else 0.5)
+    classes = [(name, value) for name in RISK_FEATURES for value in seen[name]]
+    one_hot = F.array(*[(F.col(name) == value).cast("double") for name, value in classes])
     regression = LogisticRegression(
         weightCol="count", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4
     )
-    scored = regression.fit(hasher.transform(training)).transform(hasher.transform(test))
-    return scored.select("ack_id", "missed", vector_to_array("probability")[1].alias("risk"))
+    model = regression.fit(training.withColumn("features", array_to_vector(one_hot)))
+    weights = dict(zip(classes, model.coefficients.toArray().tolist(), strict=True))
+    log_odds = F.lit(model.intercept)
+    for name in RISK_FEATURES:
+        pairs = [F.lit(part) for value in seen[name] for part in (value, weights[name, value])]
+        log_odds += F.coalesce(F.try_element_at(F.create_map(*pairs), F.col(name)), F.lit(0.0))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def hourly_traffic(stored: DataFrame) -> DataFrame:
