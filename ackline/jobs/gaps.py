@@ -15,7 +15,8 @@ from ackline.streaming import gaps, totals
 def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sender's streamed events into sessions that half an hour of silence ends."""
     backlog = inbox_backlog(spark, data_dir)
-    return gaps.sessions(backlog.kept_current(gaps.key_activity, ["event_key", "cell"]))
+    activity = backlog.kept_current(gaps.key_activity, ["event_key", "cell"], columns=["data"])
+    return gaps.sessions(activity)
 
 
 SESSIONS_SQL = f"""
@@ -62,7 +63,7 @@ def number_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the inbox's numbered probes for numbers that are missing or came more than once."""
     backlog = inbox_backlog(spark, data_dir)
     probes = MergeTable(backlog.path("probes"), gaps.add_up_probes)
-    backlog.drain(probes.write, gaps.probe_numbers)
+    backlog.drain(probes.write, gaps.probe_numbers, columns=["data"])
     return gaps.sequence_findings(probes.read(spark))
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import ENVELOPE_SQL
-from ackline.jobs.setup import Site, Transform, inbox_backlog
+from ackline.jobs.setup import DEFAULT_BATCHES, Site, Transform, inbox_backlog
 from ackline.jobs.shared_sql import (
     DELIVERIES,
     DELIVERIES_WITH_DEADLINES,
@@ -27,17 +29,19 @@ def _merged(stream: DataFrame, combine: Transform) -> DataFrame:
     return table.read(site.spark)
 
 
-def _streamed_ack_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _streamed_ack_facts(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
+    stream = partial(stream_table, spark, data_dir, min_batches=min_batches)
     return ledger.ack_facts(
-        stream_table(spark, data_dir, "deliveries", "ack_id", *ledger.DELIVERY_FACTS),
-        stream_table(spark, data_dir, "ack_requests", "ack_ids", "sent_at", "status"),
+        stream("deliveries", "ack_id", *ledger.DELIVERY_FACTS),
+        stream("ack_requests", "ack_ids", "sent_at", "status"),
     )
 
 
 def collapse_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the at-least-once stream of deliveries into one row per subscription and message."""
-    columns = ("subscription_name", "received_at", "ack_id", "message_id", "payload", "publish_time")
-    copies = duplicates.delivered_envelopes(stream_table(spark, data_dir, "deliveries", *columns))
+    columns = (*ledger.DELIVERY_FACTS, "ack_id", "payload", "publish_time")
+    deliveries = stream_table(spark, data_dir, "deliveries", *columns, min_batches=DEFAULT_BATCHES)
+    copies = duplicates.delivered_envelopes(deliveries)
     return _merged(copies, duplicates.keep_first_deliveries).drop("received_at", "ack_id")
 
 
@@ -84,7 +88,7 @@ def merge_delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         if load_no == 0:
             entries.merge(load)
 
-    loads = _streamed_ack_facts(spark, data_dir)
+    loads = _streamed_ack_facts(spark, data_dir, DEFAULT_BATCHES)
     run_available(spark, loads.writeStream.foreachBatch(merge), site.path("checkpoint"))
     return entries.read(spark)
 

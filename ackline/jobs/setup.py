@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ackline.broker import Broker, Subscription
 from ackline.session import workspace
 from ackline.sinks.publish import attach_files, import_in_order
-from ackline.sinks.tables import AppendTable, UpsertTable
+from ackline.sinks.tables import UpsertTable
 from ackline.sinks.writers import BatchWriter
 from ackline.sources.options import MAX_COUNT, SUBSCRIPTION_NAME_FORMAT
 from ackline.sources.tables import load_table
@@ -103,15 +103,19 @@ class Backlog(Site):
         consumer.drain(rows.writeStream.outputMode("update").foreachBatch(write))
 
     def received(self, transform: Transform | None = None, **settings: object) -> DataFrame:
-        """Drain the subscription into a table and return the table."""
-        table = AppendTable(self.path("received"))
-        self.drain(table.write, transform, **settings)
-        return table.read(self.spark)
+        """Drain the subscription into Spark's Parquet sink and return what the sink holds."""
+        consumer, location = self.consumer(), self.path("received")
+        messages = self.stream(consumer, **settings)
+        rows = transform(messages) if transform else messages
+        consumer.drain(rows.writeStream.format("parquet").option("path", location))
+        return self.spark.read.schema(rows.schema).parquet(location)
 
-    def kept_current(self, aggregate: Transform, keys: Sequence[str]) -> DataFrame:
+    def kept_current(
+        self, aggregate: Transform, keys: Sequence[str], **settings: object
+    ) -> DataFrame:
         """Drain the subscription through an aggregate and return the table that holds it."""
         table = UpsertTable(self.path("aggregate"), keys)
-        self.drain(table.write, aggregate)
+        self.drain(table.write, aggregate, **settings)
         return table.read(self.spark)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL, payload_bytes
 from ackline.jobs.backlog import owed_and_outcomes
-from ackline.jobs.setup import Site
+from ackline.jobs.setup import DEFAULT_BATCHES, Site
 from ackline.jobs.shared_sql import OWED_MESSAGES, utc_date_sql
 from ackline.operators.backlog import purge_report, retained_messages, unacknowledged
 from ackline.sinks.archive import DEFAULT_FILE_BYTES, Archive
@@ -20,7 +20,7 @@ def archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into folders by topic and day, with one restart, and sum up the archive."""
     site = Site.new(spark)
     archive = Archive(site.path("archive"))
-    messages = stream_table(spark, data_dir, "messages")
+    messages = stream_table(spark, data_dir, "messages", min_batches=DEFAULT_BATCHES)
     writer = messages.writeStream.foreachBatch(Crash().in_batch(1, after=archive.write))
     with_restart(lambda: run_available(spark, writer, site.path("checkpoint")))
     return (

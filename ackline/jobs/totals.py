@@ -16,7 +16,8 @@ from ackline.streaming import sketches, totals
 
 def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the inbox's messages per hour of publish time as they stream in."""
-    return inbox_backlog(spark, data_dir).kept_current(totals.hourly_counts, ["window_start"])
+    backlog = inbox_backlog(spark, data_dir)
+    return backlog.kept_current(totals.hourly_counts, ["window_start"], columns=["publishTime"])
 
 
 HOURLY_COUNTS_SQL = f"""
@@ -27,7 +28,7 @@ HOURLY_COUNTS_SQL = f"""
 def payload_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the streamed inbox by the integer member ``k`` of its JSON payloads."""
     by_code = partial(totals.member_counts, member="k")
-    return inbox_backlog(spark, data_dir).kept_current(by_code, ["k"])
+    return inbox_backlog(spark, data_dir).kept_current(by_code, ["k"], columns=["data"])
 
 
 CODE_COUNTS_SQL = f"SELECT k, count(*) AS n_messages FROM {INBOX_EVENTS} GROUP BY k"
@@ -67,7 +68,8 @@ DAILY_USAGE_SQL = f"""
 
 def event_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals by the time inside the payload, correcting past hours for late events."""
-    return inbox_backlog(spark, data_dir).kept_current(totals.event_hour_totals, ["window_start"])
+    backlog, columns = inbox_backlog(spark, data_dir), ["data", "publishTime"]
+    return backlog.kept_current(totals.event_hour_totals, ["window_start"], columns=columns)
 
 
 EVENT_HOUR_TOTALS_SQL = f"""
@@ -80,7 +82,7 @@ EVENT_HOUR_TOTALS_SQL = f"""
 def watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events per hour of their own time with bounded state; very late ones may be dropped."""
     backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
-    return backlog.kept_current(totals.watermarked_counts, ["window_start"])
+    return backlog.kept_current(totals.watermarked_counts, ["window_start"], columns=["data"])
 
 
 def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,8 @@ def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the senders that flood the inbox, without a counter for every sender."""
-    shards = inbox_backlog(spark, data_dir).kept_current(sketches.frequent_keys, ["shard"])
+    backlog = inbox_backlog(spark, data_dir)
+    shards = backlog.kept_current(sketches.frequent_keys, ["shard"], columns=["data"])
     return sketches.flooding_keys(shards)
 
 

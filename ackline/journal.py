@@ -20,6 +20,8 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 OBJECT_STORES = ("s3", "gcs")
 
 RECORD_FILE = "record.json"
+# A stream adds records for as long as it runs, and file systems limit the entries of a folder.
+RECORDS_PER_FOLDER = 10_000
 CACHED_RECORDS = 64
 
 
@@ -74,7 +76,7 @@ class Journal:
     @property
     def record_files(self) -> str:
         """A glob under which ``spark.read.json`` finds every record."""
-        return f"{self.location}/[0-9]*/{RECORD_FILE}"
+        return f"{self.location}/[0-9]*/[0-9]*/{RECORD_FILE}"
 
     def latest(self) -> dict | None:
         """The newest record, or None while the journal is empty."""
@@ -105,7 +107,7 @@ class Journal:
             if not self._holds(number):
                 self._write(self._slot(number), content)
         else:
-            draft = f"{self._folder}/_draft-{token}"
+            draft = f"{self._shelf(number)}/_draft-{token}"
             self._write(draft, content)
             try:
                 self._files.move(draft, self._slot(number))
@@ -123,5 +125,8 @@ class Journal:
     def _holds(self, number: int) -> bool:
         return self._files.get_file_info(f"{self._slot(number)}/{RECORD_FILE}").is_file
 
+    def _shelf(self, number: int) -> str:
+        return f"{self._folder}/{number // RECORDS_PER_FOLDER:08d}"
+
     def _slot(self, number: int) -> str:
-        return f"{self._folder}/{number:012d}"
+        return f"{self._shelf(number)}/{number:012d}"

@@ -10,6 +10,8 @@ import logging
 import re
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +20,17 @@ from pyspark.sql.types import StructType
 from ackline.broker import Broker, Topic
 from ackline.broker.topic import MESSAGE_SCHEMA
 from ackline.sinks.writers import BatchWriter, current_writer
+from ackline.sources.segments import count_rows, topic_and_rows
 
 log = logging.getLogger(__name__)
 
+REQUIRED_COLUMNS = ("topic_name", "message_id", "payload", "publish_time")
+
 # A slice decodes whole row groups, so small ones keep small pulls cheap.
 ROW_GROUP_BYTES = 8 * 2**20
+# The footers of more files than this are read by executors.
+MAX_FOOTERS_WITHOUT_A_JOB = 128
+PARALLEL_COMMITS = 16
 
 # Per topic, the (uri, row count) of files that are written but not published yet.
 StagedFiles = dict[str, list[tuple[str, int]]]
@@ -61,9 +69,12 @@ def commit(
     broker: Broker, staged: StagedFiles, writer: str | None = None, batch_no: int = 0
 ) -> dict[str, int]:
     """The second half of publishing: append the staged files to their topics."""
-    counts = {
-        name: broker.topic(name).append(files, writer, batch_no) for name, files in staged.items()
-    }
+
+    def append(name: str) -> int:
+        return broker.topic(name).append(staged[name], writer, batch_no)
+
+    with ThreadPoolExecutor(PARALLEL_COMMITS) as pool:
+        counts = dict(zip(staged, pool.map(append, staged), strict=True))
     log.info("published %d messages to %d topics", sum(counts.values()), len(counts))
     return counts
 
@@ -80,45 +91,54 @@ def import_in_order(broker: Broker, messages: DataFrame, topic: Column | str) ->
     return commit(broker, _write(broker, rows))
 
 
-def attach_files(topic: Topic, table: DataFrame) -> int:
+def attach_files(
+    topic: Topic, table: DataFrame, writer: str | None = None, batch_no: int = 0
+) -> int:
     """Make the Parquet files behind an unfiltered ``table`` of messages part of a topic.
 
-    Nothing is copied: the messages keep their stored order, and the files must stay in place.
+    Nothing is copied or scanned: the messages keep their ids, times and stored order, and the
+    files must stay in place. ``writer`` and ``batch_no`` work as in ``publish``.
     """
-    files = _count_files(table.withColumn("topic_name", F.lit(topic.name)))
-    return topic.append(files[topic.name]) if files else 0
+    files = _describe_files(table, count_rows, "bigint")
+    return topic.append([(uri, n_rows) for uri, n_rows in files if n_rows], writer, batch_no)
 
 
 def _in_stored_form(messages: DataFrame) -> DataFrame:
+    """The stored columns and the topic's folder. An incomplete message fails the whole write."""
     fields = [
         (F.col(field.name) if field.name in messages.columns else F.lit(None))
         .cast(field.dataType)
         .alias(field.name)
         for field in StructType.fromDDL(MESSAGE_SCHEMA)
     ]
-    refusal = F.raise_error(F.lit("every message needs a topic_name and a payload"))
-    is_complete = F.col("topic_name").isNotNull() & F.col("payload").isNotNull()
-    folder = F.when(is_complete, F.md5("topic_name")).otherwise(refusal)
+    lacking = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_COLUMNS])
+    refusal = F.raise_error(F.concat(F.lit("every message needs a "), lacking))
+    folder = F.when(lacking.isNull(), F.md5("topic_name")).otherwise(refusal)
     return messages.select(folder.alias("folder"), "topic_name", *fields)
 
 
 def _write(broker: Broker, rows: DataFrame) -> StagedFiles:
     location = broker.new_segment_folder()
     rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location, partitionBy="folder")
-    return _count_files(rows.sparkSession.read.schema(rows.schema).parquet(location))
-
-
-def _count_files(stored: DataFrame) -> StagedFiles:
-    """Count what the files really hold, one row per file, and make sure that nothing lacks an id."""
-    counts = stored.groupBy("topic_name", F.col("_metadata.file_path").alias("uri")).agg(
-        F.count("*").alias("n_rows"), F.count("message_id").alias("n_ids")
-    )
-    files: StagedFiles = defaultdict(list)
-    for file in sorted(counts.collect(), key=lambda file: _in_task_order(file.uri)):
-        if file.n_ids != file.n_rows:
-            raise ValueError(f"{file.n_rows - file.n_ids} messages in {file.uri} have no id")
-        files[file.topic_name].append((file.uri, file.n_rows))
-    return dict(files)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    staged: StagedFiles = defaultdict(list)
+    for uri, (name, n_rows) in _describe_files(written, topic_and_rows, "name string, n bigint"):
+        staged[name].append((uri, n_rows))
+    return dict(staged)
+
+
+def _describe_files[Facts](
+    table: DataFrame, describe: Callable[[str], Facts], facts_type: str
+) -> list[tuple[str, Facts]]:
+    """Each file of a table, in the order written, with what ``describe`` finds in it."""
+    # Scans report a URI without a host as file:/path, so that is how topics name their files.
+    uris = [re.sub(r"^(\w+):///", r"\1:/", uri) for uri in table.inputFiles()]
+    if len(uris) <= MAX_FOOTERS_WITHOUT_A_JOB:
+        facts = {uri: describe(uri) for uri in uris}
+    else:
+        listing = table.sparkSession.createDataFrame(uris, "string")
+        facts = dict(listing.select("value", F.udf(describe, facts_type)("value")).collect())
+    return [(uri, facts[uri]) for uri in sorted(uris, key=_in_task_order)]
 
 
 def _in_task_order(uri: str) -> list[str | int]:

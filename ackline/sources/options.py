@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from ackline.functions.envelope import ENVELOPE_SCHEMA
+
 SLICED = "sliced"
 PLAIN = "plain"
 
@@ -31,6 +33,7 @@ class SourceOptions:
     num_partitions: int | None
     consumer_id: str
     max_pulls: int | None
+    columns: tuple[str, ...]
 
 
 def parse_options(source: str, options: Mapping[str, object]) -> SourceOptions:
@@ -58,6 +61,7 @@ def parse_options(source: str, options: Mapping[str, object]) -> SourceOptions:
         num_partitions=num_partitions,
         consumer_id=str(given.get("consumerid") or uuid.uuid4().hex),
         max_pulls=_count(given, "maxPulls"),
+        columns=_columns(given.get("columns")),
     )
 
 
@@ -77,3 +81,11 @@ def _count(given: Mapping[str, object], key: str) -> int | None:
     if not (re.fullmatch(COUNT_PATTERN, text) and 1 <= int(text) <= MAX_COUNT):
         raise ValueError(f"{key} must be a whole number from 1 to {MAX_COUNT}, not {text!r}")
     return int(text)
+
+
+def _columns(listed: object) -> tuple[str, ...]:
+    known = ENVELOPE_SCHEMA.fieldNames()
+    names = known if listed is None else [name.strip() for name in str(listed).split(",")]
+    if not set(names) <= set(known):
+        raise ValueError(f"columns must list some of {', '.join(known)}, not {listed!r}")
+    return tuple(name for name in known if name in names)

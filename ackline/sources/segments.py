@@ -1,8 +1,8 @@
-"""What a task of a streaming source does: read some rows of a topic file as Arrow batches."""
+"""What a task does with a topic's file: read its footer, or some of its rows as Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -12,26 +12,47 @@ import pyarrow.parquet as pq
 from ackline.functions.clock import SECOND_US
 from ackline.journal import open_location
 
-ENVELOPE_INPUTS = ["message_id", "payload", "publish_time"]
-# Small enough that a batch of payloads of several hundred kilobytes fits one Arrow buffer.
-BATCH_ROWS = 2048
+# The stored column from which each column of the envelope comes.
+STORED_AS = {"messageId": "message_id", "data": "payload", "publishTime": "publish_time"}
 
+# An Arrow batch has this many rows, or fewer where that many would take more than the bytes.
+BATCH_ROWS = 4096
+BATCH_BYTES = 16 * 2**20
 
-def read_envelopes(uri: str, first_row: int, end_row: int) -> Iterator[pa.RecordBatch]:
-    """Yield the rows from ``first_row`` up to ``end_row``, opening only their row groups."""
-    files, path = open_location(unquote(uri))
-    with pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us") as parquet:
+
+def count_rows(uri: str) -> int:
+    """The number of rows in a file, from its footer."""
+    with _open(uri) as parquet:
+        return parquet.metadata.num_rows
+
+
+def topic_and_rows(uri: str) -> tuple[str, int]:
+    """The topic for which a publisher wrote a file, and the file's number of rows."""
+    with _open(uri) as parquet:
+        first = next(parquet.iter_batches(1, row_groups=[0], columns=["topic_name"]))
+        return first["topic_name"][0].as_py(), parquet.metadata.num_rows
+
+
+def read_envelopes(
+    uri: str, first_row: int, end_row: int, columns: Sequence[str] = tuple(STORED_AS)
+) -> Iterator[pa.RecordBatch]:
+    """Yield ``columns`` of the rows from ``first_row`` up to ``end_row``.
+
+    Only the row groups that hold those rows are opened, and only the columns that are needed.
+    """
+    stored = [STORED_AS[name] for name in columns]
+    with _open(uri) as parquet:
         group_end = 0
-        for group in range(parquet.num_row_groups):
-            row, group_end = group_end, group_end + parquet.metadata.row_group(group).num_rows
-            if group_end <= first_row:
+        for number in range(parquet.num_row_groups):
+            group = parquet.metadata.row_group(number)
+            row, group_end = group_end, group_end + group.num_rows
+            if group_end <= first_row or not group.num_rows:
                 continue
-            for batch in parquet.iter_batches(
-                BATCH_ROWS, row_groups=[group], columns=ENVELOPE_INPUTS, use_threads=False
-            ):
+            n_rows = min(BATCH_ROWS, 1 + BATCH_BYTES * group.num_rows // group.total_byte_size)
+            for batch in parquet.iter_batches(n_rows, [number], stored, use_threads=False):
                 wanted = batch[max(first_row - row, 0) : end_row - row]
                 if len(wanted):
-                    yield _envelopes(wanted)
+                    yield _envelopes(wanted, columns)
                 row += len(batch)
                 if row >= end_row:
                     return
@@ -53,12 +74,19 @@ def decode_payloads(payloads: pa.Array) -> pa.Array:
         return pc.replace_with_mask(unchecked, suspect, pa.array(repaired, pa.string()))
 
 
-def _envelopes(messages: pa.RecordBatch) -> pa.RecordBatch:
-    micros = messages["publish_time"].cast(pa.timestamp("us")).cast(pa.int64()).to_numpy()
-    return pa.record_batch(
-        {
-            "messageId": messages["message_id"].cast(pa.string()),
-            "data": decode_payloads(messages["payload"]),
-            "publishTime": micros // SECOND_US,
-        }
-    )
+def _open(uri: str) -> pq.ParquetFile:
+    files, path = open_location(unquote(uri))
+    return pq.ParquetFile(path, filesystem=files, coerce_int96_timestamp_unit="us")
+
+
+def _epoch_seconds(times: pa.Array) -> pa.Array:
+    return pa.array(times.cast(pa.timestamp("us")).cast(pa.int64()).to_numpy() // SECOND_US)
+
+
+def _envelopes(messages: pa.RecordBatch, columns: Sequence[str]) -> pa.RecordBatch:
+    conversions = {
+        "messageId": lambda ids: ids.cast(pa.string()),
+        "data": decode_payloads,
+        "publishTime": _epoch_seconds,
+    }
+    return pa.record_batch({name: conversions[name](messages[STORED_AS[name]]) for name in columns})

@@ -76,7 +76,7 @@ class SubscriptionReader(DataSourceStreamReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         """Read one slice, in order, on an executor."""
         for piece in partition.value:
-            yield from read_envelopes(*piece)
+            yield from read_envelopes(*piece, self._options.columns)
 
     def commit(self, end: dict) -> None:
         """Acknowledge a batch that the sink has committed."""
@@ -110,12 +110,13 @@ class SubscriptionSource(DataSource):
         super().__init__(options)
         self.settings = parse_options(self.name(), options)
         Broker(self.settings.root).subscription(self.settings.subscription_name)
+        self.own_schema = StructType([ENVELOPE_SCHEMA[name] for name in self.settings.columns])
         self.caller_gave_schema = True
 
     def schema(self) -> StructType:
         """Spark asks for this only when the caller gave no schema."""
         self.caller_gave_schema = False
-        return ENVELOPE_SCHEMA
+        return self.own_schema
 
     def streamReader(self, schema: StructType) -> SubscriptionReader:
         """Start reading, unless a schema of the caller's stands in the way."""
@@ -142,7 +143,7 @@ class SlicedSource(SubscriptionSource):
         return SLICED
 
     def tolerates(self, schema: StructType) -> bool:
-        return schema == ENVELOPE_SCHEMA
+        return schema == self.own_schema
 
     def cut(self, positions: range) -> list[range]:
         return fixed_slices(positions, self.settings.max_messages, self.settings.num_partitions)
@@ -181,7 +182,8 @@ def read_stream(
     """Open a subscription as a stream of ``messageId``, ``data`` and ``publishTime``.
 
     Faulty options raise a ValueError here, before any query starts. The plain source refuses a
-    caller's ``schema``; the sliced source ignores it.
+    caller's ``schema``; the sliced source ignores it. Spark cannot prune the columns of a Python
+    source, so a query that needs only some of them should list those in the option ``columns``.
     """
     source = source.lower()
     if source == PLAIN and schema is not None:

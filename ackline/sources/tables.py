@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ackline.broker.topic import MESSAGE_SCHEMA
 from ackline.session import workspace
 
+FILES_PER_CORE = 8
+
 SCHEMAS = {
     "topics": "topic_name string, project_id string, team string, retention_s int",
     "subscriptions": (
@@ -58,19 +60,21 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *columns: str, batches: int = 3
+    spark: SparkSession, data_dir: str, name: str, *columns: str, min_batches: int = 1
 ) -> DataFrame:
-    """Read ``columns`` (by default all) of a whole table as a file stream of several batches.
+    """Read ``columns`` (by default all) of a whole table as a file stream, where it lies.
 
-    A file stream cannot cut within a file. A table with fewer files than ``batches`` is therefore
-    first split in scratch space; any larger table is streamed where it lies.
+    A batch takes a few files per core, and fewer if that is needed for ``min_batches``. A file
+    stream cannot cut within a file, so a table of fewer files than that is split first.
     """
     table = load_table(spark, data_dir, name)
     table = table.select(*(columns or table.columns))
-    location, n_files = f"{data_dir}/{name}.parquet", len(table.inputFiles())
-    if n_files < batches:
-        location = workspace(spark, name)
-        table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(location)
+    # A file stream takes a folder or a pattern, and the table may be a single file.
+    location, n_files = f"{data_dir}/{{{name}.parquet}}", len(table.inputFiles())
+    if n_files < min_batches:
+        location, file_rows = workspace(spark, name), ceil(table.count() / min_batches)
+        table.write.option("maxRecordsPerFile", file_rows).parquet(location)
         n_files = len(spark.read.schema(table.schema).parquet(location).inputFiles())
+    per_batch = min(n_files // min_batches, FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(n_files // batches, 1)).parquet(location)
+    return reader.option("maxFilesPerTrigger", max(per_batch, 1)).parquet(location)

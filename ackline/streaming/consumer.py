@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -54,9 +54,13 @@ class Consumer:
         num_partitions: int | None = None,
         source: str = SLICED,
         max_pulls: int | None = None,
+        columns: Sequence[str] | None = None,
         key_file: str = "",
     ) -> DataFrame:
-        """The subscription as a stream. With ``max_pulls``, a run ends after that many batches."""
+        """The subscription as a stream of envelopes, or of those of their ``columns`` alone.
+
+        With ``max_pulls``, a run ends after that many batches.
+        """
         self._subscriptions[subscription.name] = subscription
         options = {
             **address_options(subscription.name),
@@ -65,6 +69,7 @@ class Consumer:
             "maxMessages": max_messages,
             "numPartitions": num_partitions,
             "maxPulls": max_pulls,
+            "columns": None if columns is None else ",".join(columns),
             "consumerId": self.consumer_id,
         }
         return read_stream(self._spark, source, options)
