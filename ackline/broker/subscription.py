@@ -78,10 +78,14 @@ class Subscription:
             "leases": [],
         }
 
+    def head(self) -> int:
+        """The position after the newest message of the subscription's topic."""
+        return self.topic.head() if self.topic else 0
+
     def backlog(self) -> int:
         """The number of messages not acknowledged yet, whether handed out or not."""
         state = self.journal.latest()
-        return self._head() - state["next_position"] + _size(_leases(state))
+        return self.head() - state["next_position"] + _size(_leases(state))
 
     def pull(self, consumer: str, max_messages: int | None = None) -> Pull | None:
         """Lease up to ``max_messages`` positions to ``consumer``; None if there are none.
@@ -94,7 +98,7 @@ class Subscription:
             now, leases, next_position = time.time(), _leases(state), state["next_position"]
             offers = [lease for lease in leases if lease.consumer == consumer]
             offers = offers or [lease for lease in leases if lease.is_free(now)]
-            offer = min(offers) if offers else Lease(next_position, self._head())
+            offer = min(offers) if offers else Lease(next_position, self.head())
             if offer.start >= offer.end:
                 return None
             end = offer.end if max_messages is None else min(offer.end, offer.start + max_messages)
@@ -145,7 +149,7 @@ class Subscription:
 
     def seek(self, position: int) -> None:
         """Count everything before ``position`` as acknowledged and everything else as waiting."""
-        if not 0 <= position <= self._head():
+        if not 0 <= position <= self.head():
             raise ValueError(f"position {position} lies outside the topic of {self.name}")
         self.journal.advance(
             lambda state: _changed(
@@ -153,9 +157,6 @@ class Subscription:
             )
         )
 
-    def _head(self) -> int:
-        return self.topic.head() if self.topic else 0
-
 
 def _leases(state: dict) -> list[Lease]:
     return [Lease(*entry) for entry in state["leases"]]

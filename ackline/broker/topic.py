@@ -39,6 +39,11 @@ class Topic:
         latest = self._journal.latest()
         return latest["end"] if latest else 0
 
+    def next_batch_no(self, writer: str) -> int:
+        """The least batch number under which ``writer`` can still add messages."""
+        latest = self._journal.latest()
+        return latest["writers"].get(writer, -1) + 1 if latest else 0
+
     def append(
         self, files: Sequence[tuple[str, int]], writer: str | None = None, batch_no: int = 0
     ) -> int:

@@ -5,18 +5,22 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline import jobs
 from ackline.broker import Broker, Subscription
 from ackline.broker.catalog import DEFAULT_ACK_DEADLINE_S
+from ackline.operators.landing import LandingLog
 from ackline.operators.outbox import DEFAULT_PROBES, publish_probes, publish_table
 from ackline.operators.pulling import DEFAULT_PULL_SIZE, pull_once, rewind
 from ackline.session import application_session, workspace
 from ackline.sinks.archive import DEFAULT_FILE_BYTES, Archive
 from ackline.sinks.lines import print_line
 from ackline.sinks.tables import AppendTable
+from ackline.sources.external import HostedQueue
 from ackline.sources.options import DEFAULT_MAX_MESSAGES, DEFAULT_NUM_PARTITIONS, PLAIN, SLICED
 from ackline.streaming.consumer import DEFAULT_HANDLING_TIME_S, Consumer
 
@@ -52,6 +56,12 @@ def build_parser() -> ArgumentParser:
     command = add("probes", _probes_command, "root", "topic")
     command.add_argument("--count", type=int, default=DEFAULT_PROBES)
 
+    command = add("land", _land_command, "root", "topic", "log", "hosted_subscription")
+    command.add_argument("--client", required=True, help="module:function that opens a connection")
+    command.add_argument("--key-file", required=True, help="passed to that function in every task")
+    command.add_argument("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES)
+    command.add_argument("--pullers", type=int, default=1, help="tasks that pull at the same time")
+
     command = add("console", _console_command, "root", "subscription")
     _add_stream_options(command, time_limit_s=None)
     command.add_argument("--trigger", type=float, default=CONSOLE_TRIGGER_S, metavar="S")
@@ -119,6 +129,17 @@ def _probes_command(options: Namespace) -> None:
     print(f"published {publish_probes(spark, broker, options.topic, options.count)} messages")
 
 
+def _land_command(options: Namespace) -> None:
+    """Pull from a hosted queue into a log, acknowledge what is stored and add it to a topic."""
+    spark = application_session()
+    connect = partial(resolve_name(options.client), options.key_file)
+    names = spark.createDataFrame([(options.hosted_subscription,)], "subscription_name string")
+    queue = HostedQueue(connect, names, options.max_messages, options.pullers)
+    log = LandingLog(spark, options.log)
+    log.land(queue.pull, queue.acknowledge)
+    print(f"landed {log.forward(Broker(options.root).topic(options.topic))} messages")
+
+
 def _console_command(options: Namespace) -> None:
     """Print a subscription's batches, by default one every 7 seconds until interrupted."""
     consumer, messages = _open_stream(options)

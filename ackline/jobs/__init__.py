@@ -29,7 +29,6 @@ from ackline.jobs.consuming import (
     stream_subscription_sliced,
     stream_while_publishing,
     streamed_slice_sizes,
-    union_of_subscriptions,
 )
 from ackline.jobs.deliveries import (
     acks_due_on_commit,
@@ -42,6 +41,7 @@ from ackline.jobs.deliveries import (
     sample_message_traces,
 )
 from ackline.jobs.gaps import key_sessions, number_sequence_gaps, topic_silences, traffic_spikes
+from ackline.jobs.landing import land_deliveries, stream_landed_deliveries
 from ackline.jobs.merging import (
     ack_deadline_overruns,
     collapse_redeliveries,
@@ -67,7 +67,6 @@ from ackline.jobs.publishing import (
     publish_rows_as_json,
 )
 from ackline.jobs.recovery import (
-    land_deliveries,
     one_stream_two_sinks,
     redeliver_after_crash,
     redeliver_after_deadline,
@@ -146,6 +145,7 @@ __all__ = [
     "share_one_subscription",
     "slice_sizes_per_pull",
     "sliding_topic_throughput",
+    "stream_landed_deliveries",
     "stream_progress_metrics",
     "stream_subscription_plain",
     "stream_subscription_sliced",
@@ -156,7 +156,6 @@ __all__ = [
     "traffic_forecast",
     "traffic_spikes",
     "unacked_backlog",
-    "union_of_subscriptions",
     "upsert_latest_state",
     "usage_by_project",
     "validate_source_options",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial, reduce
 
@@ -196,26 +197,22 @@ def share_one_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [table.read(spark) for table in tables.values()])
 
 
-def union_of_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish two tables' texts to two topics, and count them in one query that reads both."""
-    site = Site.new(spark)
-    consumer, received = site.consumer(), AppendTable(site.path("received"))
-    streams = []
-    for origin, column, batches in (("events", "props", 3), ("conversations", "text", 2)):
-        rows = load_table(spark, data_dir, origin).where(F.col(column).isNotNull())
-        publish(site.broker, text_messages(rows, F.col(column), topic_name(origin)))
-        messages = site.subscribe(origin).stream(consumer, batches)
-        streams.append(messages.select(F.lit(origin).alias("origin"), "data"))
-    consumer.drain(reduce(DataFrame.union, streams).writeStream.foreachBatch(received.write))
-    counts = received.read(spark).groupBy("origin", "data").agg(F.count("*").alias("n_messages"))
-    return counts.withColumn("n_bytes", F.octet_length("data").cast("bigint"))
-
+def count_united_texts(site: Site, batches: Mapping[str, int]) -> DataFrame:
+    """Drain several of a site's topics in one query, and count each text per topic of ``origin``.
 
-TEXT_COUNTS_SQL = """
-    SELECT origin, data, count(*) AS n_messages, strlen(data) AS n_bytes
-    FROM (SELECT 'events' AS origin, props AS data FROM events
-          UNION ALL SELECT 'conversations', text FROM conversations)
-    WHERE data IS NOT NULL GROUP BY origin, data"""
+    ``batches`` names the topics, each with the number of pulls that it is to take. They share a
+    checkpoint but keep their own offsets, so the query goes on when one of them runs dry.
+    """
+    consumer = site.consumer()
+    streams = [
+        site.subscribe(origin)
+        .stream(consumer, n_pulls, columns=["data"])
+        .select(F.lit(origin).alias("origin"), "data")
+        for origin, n_pulls in batches.items()
+    ]
+    texts = consumer.drain_to_parquet(reduce(DataFrame.union, streams), site.path("received"))
+    counts = texts.groupBy("origin", "data").agg(F.count("*").alias("n_messages"))
+    return counts.withColumn("n_bytes", F.octet_length("data").cast("bigint"))
 
 
 def rewind_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:

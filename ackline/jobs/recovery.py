@@ -8,17 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackline.functions.clock import utc_date
-from ackline.functions.envelope import ENVELOPE_SCHEMA, ENVELOPE_SQL, PAYLOAD_TEXT_SQL, envelope
-from ackline.jobs.setup import Site, inbox_backlog
+from ackline.functions.envelope import ENVELOPE_SCHEMA, PAYLOAD_TEXT_SQL, envelope
+from ackline.jobs.setup import inbox_backlog
 from ackline.jobs.shared_sql import INBOX_EVENTS, NUMBERED_INBOX, utc_date_sql
-from ackline.operators.landing import land
 from ackline.operators.payloads import route_by_kind
 from ackline.sinks.publish import publisher
 from ackline.sinks.tables import AppendTable, MergeTable
 from ackline.sinks.writers import BatchWriter, through, to_all
-from ackline.sources.external import RecordedQueue
 from ackline.sources.stored import read_topics
-from ackline.sources.tables import load_table
 from ackline.streaming.faults import Crash, with_restart
 
 TOPICS_BY_KIND = {"put": "changes", "delete": "changes", "request": "calls", "reply": "calls"}
@@ -157,23 +154,3 @@ ROUTED_TEXTS_SQL = f"""
     SELECT CASE WHEN kind IN ('put', 'delete') THEN 'changes'
                 WHEN kind IN ('request', 'reply') THEN 'calls' ELSE 'other' END AS target_topic, data
     FROM {INBOX_EVENTS}"""
-
-
-def land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the logged deliveries in a durable log, interrupted once before acknowledging them."""
-    site, crash = Site.new(spark), Crash()
-    queue = RecordedQueue(load_table(spark, data_dir, "deliveries"), site.path("receipts"))
-    log = AppendTable(site.path("log"))
-
-    def acknowledge(deliveries: DataFrame) -> None:
-        crash.strike()
-        queue.acknowledge(deliveries)
-
-    with_restart(lambda: land(queue.pull, acknowledge, log))
-    receipts = queue.acknowledged(spark).distinct().withColumn("acked", F.lit(True))
-    landed = log.read(spark).select("ack_id", "subscription_name", *envelope())
-    return landed.join(receipts, "ack_id", "left").fillna(False, "acked")
-
-
-LANDED_DELIVERIES_SQL = f"""
-    SELECT DISTINCT ack_id, subscription_name, {ENVELOPE_SQL}, true AS acked FROM deliveries"""

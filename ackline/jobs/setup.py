@@ -74,7 +74,7 @@ class Backlog(Site):
 
     def pull_size(self, batches: int, expected_messages: int = 0) -> int:
         """The ``maxMessages`` that takes the topic, and what it still expects, in ``batches``."""
-        n_messages = self.subscription.topic.head() + expected_messages
+        n_messages = self.subscription.head() + expected_messages
         return min(max(ceil(n_messages / batches), 1), MAX_COUNT)
 
     def stream(
@@ -104,11 +104,10 @@ class Backlog(Site):
 
     def received(self, transform: Transform | None = None, **settings: object) -> DataFrame:
         """Drain the subscription into Spark's Parquet sink and return what the sink holds."""
-        consumer, location = self.consumer(), self.path("received")
+        consumer = self.consumer()
         messages = self.stream(consumer, **settings)
         rows = transform(messages) if transform else messages
-        consumer.drain(rows.writeStream.format("parquet").option("path", location))
-        return self.spark.read.schema(rows.schema).parquet(location)
+        return consumer.drain_to_parquet(rows, self.path("received"))
 
     def kept_current(
         self, aggregate: Transform, keys: Sequence[str], **settings: object

@@ -83,6 +83,10 @@ class Journal:
         length = len(self)
         return self[length - 1] if length else None
 
+    def append(self, record: dict) -> None:
+        """Add a record that does not depend on the one before it."""
+        self.advance(lambda _: record)
+
     def advance(self, successor: Callable[[dict | None], dict | None]) -> dict | None:
         """Append ``successor(latest record)`` and return it; append nothing if that is None.
 

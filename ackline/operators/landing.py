@@ -1,28 +1,63 @@
-"""Bringing an external queue's deliveries into a durable log before acknowledging them."""
+"""Bringing an external queue's deliveries into a durable log before acknowledging them.
+
+A pull from a hosted queue cannot be repeated, so no stream can replay it. Once landed, the same
+deliveries can be read any number of times, and streamed as a topic.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ackline.session import materialize
+from ackline.broker import Topic
+from ackline.journal import Journal
+from ackline.sinks.publish import attach_files
 from ackline.sinks.tables import AppendTable
 
+Acknowledge = Callable[[DataFrame], object]
+
+
+class LandingLog:
+    """Holds every pulled delivery once per ``ack_id``, with all its columns unchanged."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        self._table = AppendTable(location)
+        # One record for each of the table's batches that the queue has been told about.
+        self._acknowledged = Journal(f"{location}/acknowledged")
+
+    def land(self, pull: Callable[[], DataFrame], acknowledge: Acknowledge) -> None:
+        """Store what ``pull`` returns, then give ``acknowledge`` what was stored.
+
+        Deliveries have at least ``subscription_name`` and ``ack_id``, and ``acknowledge`` gets
+        those two columns as read back from the log. After an interruption, call this again: it
+        first sends the acknowledgements that are still owed.
+        """
+        self._settle(acknowledge)
+        unseen = pull().dropDuplicates(["ack_id"])
+        if self._table.n_batches:
+            unseen = unseen.join(self.read(), "ack_id", "left_anti")
+        self._table.write(unseen, self._table.n_batches)
+        self._settle(acknowledge)
+
+    def read(self) -> DataFrame:
+        """Every delivery landed so far."""
+        return self._table.read(self._spark)
+
+    def forward(self, topic: Topic) -> int:
+        """Add the deliveries that ``topic`` has not had yet to it, and return their number.
+
+        They keep their message ids and publish times. Nothing is copied.
+        """
+        writer = self._table.location
+        return sum(
+            attach_files(topic, self._table.read_batch(self._spark, number), writer, number)
+            for number in range(topic.next_batch_no(writer), self._table.n_batches)
+        )
 
-def land(
-    pull: Callable[[], DataFrame], acknowledge: Callable[[DataFrame], object], log: AppendTable
-) -> None:
-    """Store what ``pull`` returns in ``log``, once per ``ack_id``, and only then acknowledge it.
-
-    ``pull`` returns deliveries with at least ``ack_id`` and ``subscription_name``; all columns
-    are stored unchanged. ``acknowledge`` gets those two columns. After an interruption, run this
-    again: deliveries that the log already holds are not stored twice, but are acknowledged.
-    """
-    # A pull cannot be repeated, so its result is fixed on storage before it is used twice.
-    pulled = materialize(pull().dropDuplicates(["ack_id"]))
-    unseen = pulled
-    if log.n_batches:
-        unseen = pulled.join(log.read(pulled.sparkSession), "ack_id", "left_anti")
-    log.write(unseen, log.n_batches)
-    acknowledge(pulled.select("subscription_name", "ack_id"))
+    def _settle(self, acknowledge: Acknowledge) -> None:
+        for number in range(len(self._acknowledged), self._table.n_batches):
+            stored = self._table.read_batch(self._spark, number)
+            acknowledge(stored.select("subscription_name", "ack_id"))
+            self._acknowledged.append({"batch_no": number})

@@ -48,7 +48,7 @@ def rewind(spark: SparkSession, subscription: Subscription, epoch_seconds: int)
 
     The time filter reaches the Parquet scan, which skips older row groups by their statistics.
     """
-    head = subscription.topic.head()
+    head = subscription.head()
     is_due = F.col("publish_time") >= F.timestamp_seconds(F.lit(epoch_seconds))
     due = read_range(spark, subscription.topic, 0, head).where(is_due)
     (position,) = due.agg(F.coalesce(F.min("position"), F.lit(head))).first()

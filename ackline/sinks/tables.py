@@ -73,6 +73,10 @@ class AppendTable(JournaledTable):
         """All rows stored so far."""
         return self._scan(spark, [record["folder"] for record in self._journal])
 
+    def read_batch(self, spark: SparkSession, number: int) -> DataFrame:
+        """The rows of one batch, counted from 0 in the order stored."""
+        return self._scan(spark, [self._journal[number]["folder"]])
+
     def read_last_batch(self, spark: SparkSession) -> DataFrame:
         """The rows of the newest batch."""
         return self._scan(spark, [self._latest()["folder"]])

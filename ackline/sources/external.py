@@ -33,7 +33,7 @@ class QueueClient(Protocol):
         """Deliveries with ``ack_id``, ``message_id``, ``payload`` and ``publish_time``."""
 
     def acknowledge(self, subscription_name: str, ack_ids: Sequence[str]) -> None:
-        """Acknowledge deliveries; raise if the service did not accept the request."""
+        """Acknowledge deliveries, ignoring expired ids; raise if the request itself failed."""
 
     def close(self) -> None:
         """Give up the connection."""

@@ -21,9 +21,13 @@ def read_topics(spark: SparkSession, broker: Broker, names: Iterable[str]) -> Da
     return _scan(spark, [(name, file) for name in names for file in broker.topic(name).segments()])
 
 
-def read_range(spark: SparkSession, topic: Topic, start: int, end: int) -> DataFrame:
-    """The messages from position ``start`` up to ``end``; other files are not opened."""
-    messages = _scan(spark, [(topic.name, file) for file in topic.segments(start, end)])
+def read_range(spark: SparkSession, topic: Topic | None, start: int, end: int) -> DataFrame:
+    """The messages from position ``start`` up to ``end``; other files are not opened.
+
+    None stands for a subscription's deleted topic, which holds nothing.
+    """
+    segments = topic.segments(start, end) if topic else []
+    messages = _scan(spark, [(topic.name, file) for file in segments])
     return messages.where(F.col("position").between(start, end - 1))
 
 

@@ -105,6 +105,11 @@ class Consumer:
         """Run a query until there is nothing left for it to pull."""
         self.run(writer, time_limit_s=None, trigger_s=trigger_s)
 
+    def drain_to_parquet(self, rows: DataFrame, location: str) -> DataFrame:
+        """Drain a stream into Spark's exactly-once Parquet sink; return what the sink holds."""
+        self.drain(rows.writeStream.format("parquet").option("path", location))
+        return self._spark.read.schema(rows.schema).parquet(location)
+
     def run(
         self, writer: DataStreamWriter, time_limit_s: float | None, trigger_s: float = 0
     ) -> None:

@@ -68,9 +68,9 @@ class ProgressRecorder(StreamingQueryListener):
             **pull._asdict(),
             **progress.observedMetrics[OBSERVATION].asDict(),
             "batch_no": progress.batchId,
-            "n_left": self._subscription.topic.head() - pull.end,
+            "n_left": self._subscription.head() - pull.end,
         }
-        self._journal.advance(lambda _: record)
+        self._journal.append(record)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         if event.runId == self._run_id:
