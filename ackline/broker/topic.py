@@ -13,6 +13,8 @@ MESSAGE_SCHEMA = (
     "message_id string, payload binary, publish_time timestamp, ordering_key string, "
     "attributes array<struct<attr_key string, attr_value string>>"
 )
+# A task decodes whole row groups, so small ones let many tasks share one file of a small batch.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 
 
 class Segment(NamedTuple):

@@ -28,7 +28,7 @@ JSON_TYPES = {
 
 
 def with_event(messages: DataFrame) -> DataFrame:
-    """Add the column ``event``: the text in ``data`` parsed, or null if it is not an event.
+    """Add the column ``event``, which the member functions read; null if ``data`` is no event.
 
     JSON allows a member name to repeat, so this turns on the session setting that lets variants
     accept it; the last of the members counts.
@@ -39,9 +39,8 @@ def with_event(messages: DataFrame) -> DataFrame:
     seal = F.xxhash64("data")
     sealed = F.concat(F.lit("["), "data", F.lit(","), seal.cast("string"), F.lit("]"))
     pair = F.when(F.col("data").rlike(r"\A\s*\{"), F.try_parse_json(sealed))
-    is_whole = F.try_variant_get(EVENT, "$[1]", "bigint") == seal
-    event = F.when(is_whole, F.try_variant_get(EVENT, "$[0]", "variant"))
-    return messages.withColumn(EVENT, _once(pair)).withColumn(EVENT, _once(event))
+    whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT))
+    return messages.withColumn(EVENT, _once(pair)).withColumn(EVENT, _once(whole))
 
 
 def _once(value: Column) -> Column:
@@ -56,14 +55,19 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, family), F.lit("number")))
 
 
+def all_members() -> Column:
+    """The members of ``event`` as a map from unescaped name to variant."""
+    return F.try_variant_get(EVENT, "$[0]", "map<string, variant>")
+
+
 def member_type(name: str) -> Column:
     """The JSON type of a member of ``event``; null if it is absent."""
     return json_type(_member(name))
 
 
 def string_member(name: str) -> Column:
-    """A member of ``event``, unescaped, if it is a string."""
-    return F.when(F.schema_of_variant(_member(name)) == "STRING", _member(name, "string"))
+    """A member of ``event``, unescaped, if it is a string: no other JSON value casts to bytes."""
+    return _member(name, "binary").cast("string")
 
 
 def integer_member(name: str) -> Column:
@@ -83,7 +87,7 @@ def plausible_event_time() -> Column:
 
 
 def _member(name: str, as_type: str = "variant") -> Column:
-    return F.try_variant_get(EVENT, f'$["{name}"]', as_type)
+    return F.try_variant_get(EVENT, f'$[0]["{name}"]', as_type)
 
 
 def events_sql(table: str) -> str:

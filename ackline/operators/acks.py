@@ -79,7 +79,7 @@ def explain_redeliveries(
         .when(F.col("n_requests").isNotNull(), "failed_ack")
         .otherwise("no_ack")
     )
-    attempts = distinct_deliveries(deliveries, *MESSAGE_KEY, "received_at")
+    attempts = distinct_deliveries(_of_repeated_messages(deliveries), *MESSAGE_KEY, "received_at")
     attempts = with_deadlines(attempts.join(requested, "ack_id", "left"), subscriptions)
     numbered = with_preceding(
         attempts.select("ack_id", *MESSAGE_KEY, "received_at", fate.alias("fate")),
@@ -98,6 +98,16 @@ def explain_redeliveries(
     )
 
 
+def _of_repeated_messages(deliveries: DataFrame) -> DataFrame:
+    """Leave out the messages with a single row, which are most, before anything is sorted.
+
+    They are counted by hash, which keeps that shuffle narrow. A collision only keeps more rows.
+    """
+    hashed = deliveries.withColumn("message_hash", F.xxhash64(*MESSAGE_KEY))
+    repeated = hashed.groupBy("message_hash").count().where(F.col("count") > 1)
+    return lookup(hashed, repeated, ["message_hash"], "left_semi")
+
+
 def in_flight_peaks(
     deliveries: DataFrame, ack_requests: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import envelope
 from ackline.functions.events import string_member, with_event
 from ackline.session import materialize
 
+# The hops of one pass share one shuffle of the pointers that they look up.
+HOPS_PER_PASS = 3
+
 
 def parent_links(stored: DataFrame) -> DataFrame:
     """Each event id with the ``parent_id`` that its copy with the least message id names."""
@@ -30,54 +33,55 @@ def parent_links(stored: DataFrame) -> DataFrame:
 def find_roots(links: DataFrame) -> DataFrame:
     """Each event's ``root_id`` and ``depth``; both are null if its links lead into a cycle.
 
-    Pointer doubling: in every pass an event takes over the pointer of the ancestor it points
-    to, so chains of depth d need about log2(d) passes. Events that have reached their root drop
-    out. Depths have no holes, so once a pass brings no event to its root, only cycles are left.
+    Pointer jumping: in a hop, an event takes over the pointer of the ancestor that it points to.
+    Every pass multiplies the reach of the pointers, so chains a thousand deep take five passes.
+    Roots take no part in them, and an event that has reached its root is not written again.
     """
-    pointers = _first_pointers(materialize(links))
-    settled: list[DataFrame] = []
-    while True:
-        pointers, any_rooted, any_open = _store(pointers)
-        settled.append(pointers.where("rooted"))
-        unsettled = pointers.where(~F.col("rooted"))
-        everything = reduce(DataFrame.union, settled, unsettled)
-        if not (any_rooted and any_open):
-            break
-        pointers = _jump(unsettled, everything)
-    return everything.select(
+    rooted, depth = F.col("rooted"), F.col("depth")
+    pointers = materialize(_first_pointers(materialize(links)))
+    roots, settled = pointers.where(rooted), []
+    reach, deepest = 1, 0
+    # Depths have no holes: once the deepest event found falls short, only cycles are left.
+    while deepest == reach - 1:
+        moving = pointers.where(~rooted)
+        linked = reduce(DataFrame.union, settled, moving)
+        for _ in range(HOPS_PER_PASS):
+            moving = _hop(moving, linked)
+        pointers, reach = materialize(moving), reach * (HOPS_PER_PASS + 1)
+        settled.append(pointers.where(rooted))
+        (deepest,) = settled[-1].agg(F.max(depth)).first()
+    return reduce(DataFrame.union, [roots, *settled, pointers.where(~rooted)]).select(
         "event_id",
-        F.when(F.col("rooted"), F.col("ancestor")).alias("root_id"),
-        F.when(F.col("rooted"), F.col("depth")).cast("int").alias("depth"),
+        F.when(rooted, F.col("ancestor")).alias("root_id"),
+        F.when(rooted, depth).cast("int").alias("depth"),
     )
 
 
 def _first_pointers(links: DataFrame) -> DataFrame:
     """A root, whose parent is missing or unknown, points to itself; the others to their parent."""
-    parents = links.select(F.col("event_id").alias("parent"))
-    is_root = F.col("parent").isNull()
-    return links.join(parents, F.col("parent_id") == F.col("parent"), "left").select(
+    known = links.select(F.col("event_id").alias("sought"), F.lit(True).alias("found"))
+    # An event without a parent looks itself up, or all of them would meet under the null key.
+    seeking = links.withColumn("sought", F.coalesce("parent_id", "event_id"))
+    is_root = F.col("parent_id").isNull() | F.col("found").isNull()
+    return seeking.join(known, "sought", "left").select(
         "event_id",
-        F.coalesce("parent", "event_id").alias("ancestor"),
+        F.when(is_root, F.col("event_id")).otherwise(F.col("parent_id")).alias("ancestor"),
         (~is_root).cast("bigint").alias("depth"),
         is_root.alias("rooted"),
     )
 
 
-def _jump(unsettled: DataFrame, everything: DataFrame) -> DataFrame:
-    """Both sides come from files, so adaptive execution can split a much-cited ancestor."""
-    points_to = F.col("own.ancestor") == F.col("next.event_id")
-    depth = F.col("own.depth") + F.col("next.depth")
-    return (
-        unsettled.alias("own")
-        .join(everything.alias("next"), points_to)
-        .select("own.event_id", "next.ancestor", depth.alias("depth"), "next.rooted")
-    )
-
+def _hop(moving: DataFrame, linked: DataFrame) -> DataFrame:
+    """Follow each ancestor's own pointer. An ancestor that is not ``linked`` is a root.
 
-def _store(pointers: DataFrame) -> tuple[DataFrame, bool, bool]:
-    """Write one pass, and learn on the way whether any event is rooted and whether any is not."""
-    seen, rooted = Observation(), F.col("rooted")
-    stored = materialize(
-        pointers.observe(seen, F.count_if(rooted).alias("rooted"), F.count_if(~rooted).alias("open"))
+    Both sides of the join come straight from a shuffle, so adaptive execution can split the
+    events that point to one much-cited ancestor.
+    """
+    onward = F.struct("ancestor", "depth", "rooted").alias("next")
+    ancestors = linked.select(F.col("event_id").alias("ancestor"), onward)
+    return moving.join(ancestors, "ancestor", "left").select(
+        "event_id",
+        F.coalesce("next.ancestor", "ancestor").alias("ancestor"),
+        (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
+        F.coalesce("next.rooted", F.lit(True)).alias("rooted"),
     )
-    return stored, seen.get["rooted"] > 0, seen.get["open"] > 0

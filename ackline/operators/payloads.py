@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ackline.functions.envelope import envelope, payload_bytes, payload_text
 from ackline.functions.events import (
     EVENT,
+    all_members,
     integer_member,
     json_type,
     member_type,
@@ -24,7 +25,7 @@ from ackline.functions.events import (
 )
 from ackline.sinks.publish import text_messages
 
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 SOUND = "ok"
 
 # Spark's defaults would cut timestamps to milliseconds.
@@ -137,7 +138,7 @@ def decoding_damage(tally: DataFrame) -> DataFrame:
 
 def member_history(stored: DataFrame) -> DataFrame:
     """Each topic's top-level JSON members by type, and when each first and last appeared."""
-    members = F.explode(F.col(EVENT).cast("map<string, variant>")).alias("member_name", "value")
+    members = F.explode(all_members()).alias("member_name", "value")
     return (
         with_event(stored.select("topic_name", *envelope()))
         .select("topic_name", "publishTime", members)

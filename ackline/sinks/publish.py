@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ackline.broker import Broker, Topic
-from ackline.broker.topic import MESSAGE_SCHEMA
+from ackline.broker.topic import MESSAGE_SCHEMA, SMALL_ROW_GROUPS
 from ackline.sinks.writers import BatchWriter, current_writer
 from ackline.sources.segments import count_rows, topic_and_rows
 
@@ -26,8 +26,6 @@ log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("topic_name", "message_id", "payload", "publish_time")
 
-# A slice decodes whole row groups, so small ones keep small pulls cheap.
-ROW_GROUP_BYTES = 8 * 2**20
 # The footers of more files than this are read by executors.
 MAX_FOOTERS_WITHOUT_A_JOB = 128
 PARALLEL_COMMITS = 16
@@ -119,7 +117,7 @@ def _in_stored_form(messages: DataFrame) -> DataFrame:
 
 def _write(broker: Broker, rows: DataFrame) -> StagedFiles:
     location = broker.new_segment_folder()
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location, partitionBy="folder")
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(location, partitionBy="folder")
     written = rows.sparkSession.read.schema(rows.schema).parquet(location)
     staged: StagedFiles = defaultdict(list)
     for uri, (name, n_rows) in _describe_files(written, topic_and_rows, "name string, n bigint"):

@@ -7,27 +7,37 @@ import threading
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State lives in RocksDB, off the heap, and a commit uploads only what the batch changed.
+# State lives in RocksDB, off the heap. A commit uploads only what the batch changed, and a
+# write does not first look its key up just to keep a count of rows.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted folder, Spark's usual checkpoint writer starts several processes for each rename.
+MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 _starting = threading.Lock()
 
 
 def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a query with the state defaults, except where the session has its own.
+    """Start a query with the defaults above, except where the session has its own settings.
 
     A query copies the session's settings as it starts, so the session is left as it was.
     """
+    defaults = STATE_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if checkpoint.startswith("file:") else {})
     with _starting:
-        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_DEFAULTS[key])
+                spark.conf.set(key, defaults[key])
             return writer.option("checkpointLocation", checkpoint).start()
         finally:
             for key in unset:
