@@ -4,8 +4,28 @@ import sys
 
 from pyspark import cloudpickle
 
+from ackline.broker import Broker
+from ackline.operators.pulling import pull_once, rewind
+from ackline.sinks.publish import publish, publisher, text_messages
+from ackline.sources.stored import read_topics
+from ackline.sources.stream import read_stream, register_sources
+from ackline.streaming.consumer import Consumer
+
 __version__ = "0.1.0"
 
+__all__ = [
+    "Broker",
+    "Consumer",
+    "publish",
+    "publisher",
+    "pull_once",
+    "read_stream",
+    "read_topics",
+    "register_sources",
+    "rewind",
+    "text_messages",
+]
+
 # Spark plans a Python streaming source in a process that sees neither the application's
 # import path nor its --py-files, so this package travels inside the closures that use it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,7 +20,7 @@ class Broker:
         self.root = root.rstrip("/")
 
     def topic(self, name: str) -> Topic:
-        """The topic of that name. It needs no creating: until something is published it is empty."""
+        """The topic of that name. It needs no creating, and is empty until it is published to."""
         return Topic(name, self._journal("topics", name))
 
     def subscription(self, name: str) -> Subscription:

@@ -105,8 +105,7 @@ class Subscription:
             others = [lease for lease in leases if lease != offer]
             if offers and end < offer.end:
                 others.append(Lease(end, offer.end))
-            deadline = state["ack_deadline_s"]
-            taken = Lease(offer.start, end, consumer, None if deadline is None else now + deadline)
+            taken = Lease(offer.start, end, consumer, _expiry(state, now))
             return _changed(state, leases=[taken, *others], next_position=max(next_position, end))
 
         if max_messages is not None and max_messages < 1:
@@ -117,6 +116,24 @@ class Subscription:
         taken = _leases(state)[0]
         return Pull(state["epoch"], taken.start, taken.end)
 
+    def pull_all(self, consumer: str) -> list[Pull]:
+        """Lease to ``consumer`` every range of positions that no other consumer holds."""
+
+        def leased(state: dict) -> dict | None:
+            now, head = time.time(), self.head()
+            leases = [
+                Lease(lease.start, lease.end, consumer, _expiry(state, now))
+                if lease.is_free(now)
+                else lease
+                for lease in [*_leases(state), Lease(state["next_position"], head)]
+                if lease.start < lease.end
+            ]
+            return _changed(state, leases=leases, next_position=head) if leases else None
+
+        state = self.journal.advance(leased)
+        held = [lease for lease in _leases(state) if lease.consumer == consumer] if state else []
+        return [Pull(state["epoch"], lease.start, lease.end) for lease in held]
+
     def acknowledge(self, pull: Pull) -> int:
         """Never deliver the messages of ``pull`` again; return how many were still open."""
 
@@ -162,6 +179,10 @@ def _leases(state: dict) -> list[Lease]:
     return [Lease(*entry) for entry in state["leases"]]
 
 
+def _expiry(state: dict, now: float) -> float | None:
+    return None if state["ack_deadline_s"] is None else now + state["ack_deadline_s"]
+
+
 def _size(leases: list[Lease]) -> int:
     return sum(lease.end - lease.start for lease in leases)
 

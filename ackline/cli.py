@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -13,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ackline import jobs
 from ackline.broker import Broker, Subscription
 from ackline.broker.catalog import DEFAULT_ACK_DEADLINE_S
-from ackline.operators.landing import LandingLog
-from ackline.operators.outbox import DEFAULT_PROBES, publish_probes, publish_table
+from ackline.operators.landing import LandingLog, Mirror
+from ackline.operators.outbox import DEFAULT_PROBES, probe_messages, publish_probes, publish_table
 from ackline.operators.pulling import DEFAULT_PULL_SIZE, pull_once, rewind
 from ackline.session import application_session, workspace
 from ackline.sinks.archive import DEFAULT_FILE_BYTES, Archive
+from ackline.sinks.external import publish_hosted
 from ackline.sinks.lines import print_line
 from ackline.sinks.tables import AppendTable
-from ackline.sources.external import HostedQueue
+from ackline.sources.external import HostedQueue, QueueClient
 from ackline.sources.options import DEFAULT_MAX_MESSAGES, DEFAULT_NUM_PARTITIONS, PLAIN, SLICED
 from ackline.streaming.consumer import DEFAULT_HANDLING_TIME_S, Consumer
 
@@ -56,14 +59,19 @@ def build_parser() -> ArgumentParser:
     command = add("probes", _probes_command, "root", "topic")
     command.add_argument("--count", type=int, default=DEFAULT_PROBES)
 
-    command = add("land", _land_command, "root", "topic", "log", "hosted_subscription")
-    command.add_argument("--client", required=True, help="module:function that opens a connection")
-    command.add_argument("--key-file", required=True, help="passed to that function in every task")
+    command = add("hosted-probes", _hosted_probes_command, "topic")
+    _add_client_options(command)
+    command.add_argument("--count", type=int, default=DEFAULT_PROBES)
+
+    command = add("mirror", _mirror_command, "root", "log")
+    command.add_argument("subscriptions", nargs="+", metavar="subscription")
+    _add_client_options(command)
     command.add_argument("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES)
-    command.add_argument("--pullers", type=int, default=1, help="tasks that pull at the same time")
+    command.add_argument("--pullers", type=int, default=1, help="tasks that pull each subscription")
+    command.add_argument("--every", type=float, metavar="S", help="keep polling at this interval")
 
     command = add("console", _console_command, "root", "subscription")
-    _add_stream_options(command, time_limit_s=None)
+    _add_stream_options(command, time_limit_s=math.inf)
     command.add_argument("--trigger", type=float, default=CONSOLE_TRIGGER_S, metavar="S")
 
     command = add("handle", _handle_command, "root", "subscription")
@@ -89,12 +97,23 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _add_stream_options(command: ArgumentParser, time_limit_s: float | None) -> None:
+def _add_stream_options(command: ArgumentParser, time_limit_s: float) -> None:
     command.add_argument("--source", choices=(SLICED, PLAIN), default=SLICED)
     command.add_argument("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES)
     command.add_argument("--partitions", type=int, default=DEFAULT_NUM_PARTITIONS)
     command.add_argument("--checkpoint", help="a folder to go on from (default: a new one)")
-    command.add_argument("--time-limit", type=float, default=time_limit_s, metavar="S")
+    command.add_argument(
+        "--time-limit", type=float, default=time_limit_s, metavar="S", help="0: until none is left"
+    )
+
+
+def _add_client_options(command: ArgumentParser) -> None:
+    command.add_argument("--client", required=True, help="module:function that opens a connection")
+    command.add_argument("--key-file", required=True, help="passed to that function in every task")
+
+
+def _connector(options: Namespace) -> Callable[[], QueueClient]:
+    return partial(resolve_name(options.client), options.key_file)
 
 
 def _subscription(options: Namespace) -> Subscription:
@@ -129,26 +148,38 @@ def _probes_command(options: Namespace) -> None:
     print(f"published {publish_probes(spark, broker, options.topic, options.count)} messages")
 
 
-def _land_command(options: Namespace) -> None:
-    """Pull from a hosted queue into a log, acknowledge what is stored and add it to a topic."""
+def _hosted_probes_command(options: Namespace) -> None:
+    """Publish numbered probe messages to a topic of a hosted queue."""
+    probes = probe_messages(application_session(), options.topic, options.count)
+    print(f"published {publish_hosted(_connector(options), probes)} messages")
+
+
+def _mirror_command(options: Namespace) -> None:
+    """Fill subscriptions from a hosted queue's, acknowledging there whatever is safely stored."""
     spark = application_session()
-    connect = partial(resolve_name(options.client), options.key_file)
-    names = spark.createDataFrame([(options.hosted_subscription,)], "subscription_name string")
-    queue = HostedQueue(connect, names, options.max_messages, options.pullers)
-    log = LandingLog(spark, options.log)
-    log.land(queue.pull, queue.acknowledge)
-    print(f"landed {log.forward(Broker(options.root).topic(options.topic))} messages")
+    names = spark.createDataFrame(options.subscriptions, "string").toDF("subscription_name")
+    queue = HostedQueue(_connector(options), names, options.max_messages, options.pullers)
+    log = LandingLog(spark, options.log, ack_ids_repeat=False)
+    mirror = Mirror(Broker(options.root), queue, log)
+    mirror.subscribe(names)
+    while True:
+        n_mirrored = sum(mirror.refresh().values())
+        print(f"mirrored {n_mirrored} messages")
+        if options.every is None:
+            break
+        if not n_mirrored:
+            time.sleep(options.every)
 
 
 def _console_command(options: Namespace) -> None:
     """Print a subscription's batches, by default one every 7 seconds until interrupted."""
     consumer, messages = _open_stream(options)
-    with consumer.running(messages.writeStream.format("console"), options.trigger) as query:
-        query.awaitTermination(options.time_limit)
+    writer = messages.writeStream.format("console")
+    consumer.run(writer, options.time_limit or None, options.trigger)
 
 
 def _handle_command(options: Namespace) -> None:
-    """Print a line for every message, by default for 30 seconds; 0 means until none is left."""
+    """Print a line for every message, by default for 30 seconds."""
     consumer, messages = _open_stream(options)
     consumer.handle_each(messages, print_line, options.time_limit or None)
 

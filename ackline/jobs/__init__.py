@@ -41,7 +41,7 @@ from ackline.jobs.deliveries import (
     sample_message_traces,
 )
 from ackline.jobs.gaps import key_sessions, number_sequence_gaps, topic_silences, traffic_spikes
-from ackline.jobs.landing import land_deliveries, stream_landed_deliveries
+from ackline.jobs.landing import land_deliveries, mirror_subscriptions, stream_landed_deliveries
 from ackline.jobs.merging import (
     ack_deadline_overruns,
     collapse_redeliveries,
@@ -112,6 +112,7 @@ __all__ = [
     "land_deliveries",
     "match_requests_to_replies",
     "merge_delivery_ledger",
+    "mirror_subscriptions",
     "missed_ack_risk_model",
     "number_sequence_gaps",
     "offset_audit",

@@ -100,7 +100,7 @@ MESSAGE_LINES_SQL = f"SELECT messageId, 'Data : ' || data AS line FROM ({INBOX_E
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the inbox in five batches and report each one's offsets, acknowledgements and backlog."""
+    """Drain the inbox in five batches; report each one's offsets, acknowledgements and backlog."""
     backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
     consumer = backlog.consumer()
     recorder = ProgressRecorder(consumer, backlog.subscription, backlog.path("progress"))
@@ -218,7 +218,8 @@ def count_united_texts(site: Site, batches: Mapping[str, int]) -> DataFrame:
 def rewind_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewind a subscription that has acknowledged the whole inbox by three days, and drain it."""
     backlog = inbox_backlog(spark, data_dir, in_publish_order=True, start=None)
-    (newest,) = load_table(spark, data_dir, "inbox").agg(F.unix_seconds(F.max("publish_time"))).first()
+    inbox = load_table(spark, data_dir, "inbox")
+    (newest,) = inbox.agg(F.unix_seconds(F.max("publish_time"))).first()
     if newest is not None:
         rewind(spark, backlog.subscription, newest - 3 * DAY_S)
     return backlog.received()

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import ENVELOPE_SQL, envelope
 from ackline.jobs.setup import Site, topic_name
-from ackline.operators.landing import LandingLog
+from ackline.operators.landing import LandingLog, Mirror
+from ackline.operators.pulling import drain_all
+from ackline.sinks.tables import AppendTable
 from ackline.sources.external import RecordedQueue
+from ackline.sources.stored import read_topics
 from ackline.sources.tables import load_table
 from ackline.streaming.faults import Crash, with_restart
 
@@ -48,3 +53,21 @@ def stream_landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERED_ENVELOPES_SQL = f"SELECT {ENVELOPE_SQL} FROM (SELECT DISTINCT * FROM deliveries)"
+
+
+def mirror_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror an external queue's listed subscriptions under their own names, and drain each."""
+    site = Site.new(spark)
+    broker, received = site.broker, AppendTable(site.path("received"))
+    mirror = Mirror(broker, *_queue_and_log(site, data_dir))
+    listed = load_table(spark, data_dir, "subscriptions")
+    mirror.subscribe(listed)
+    read_mirrored = partial(read_topics, spark, broker, mirror.refresh())
+    mirrored = listed.withColumn("topic_name", F.col("subscription_name"))
+    drain_all(broker, mirrored, read_mirrored, partial(received.write, batch_no=0))
+    return received.read(spark)
+
+
+MIRRORED_ENVELOPES_SQL = f"""
+    SELECT subscription_name, {ENVELOPE_SQL}
+    FROM (SELECT DISTINCT * FROM deliveries) SEMI JOIN subscriptions USING (subscription_name)"""

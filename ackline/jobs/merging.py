@@ -101,7 +101,7 @@ DELIVERY_LEDGER_SQL = f"""
 
 
 def ack_deadline_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the streams of deliveries and acknowledgements to find those that missed the deadline."""
+    """Join the streams of deliveries and acknowledgements to find missed deadlines."""
     joined = _merged(_streamed_ack_facts(spark, data_dir), ledger.join_facts)
     return ledger.deadline_overruns(joined, load_table(spark, data_dir, "subscriptions"))
 

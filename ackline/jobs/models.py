@@ -11,7 +11,8 @@ from ackline.sources.tables import load_table, load_tables
 
 def batch_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how each subscription's batch time grows with batch size."""
-    return models.fit_batch_times(*load_tables(spark, data_dir, "offset_log", "pulls", "deliveries"))
+    logs = load_tables(spark, data_dir, "offset_log", "pulls", "deliveries")
+    return models.fit_batch_times(*logs)
 
 
 BATCH_TIME_LINES_SQL = f"""

@@ -52,7 +52,8 @@ DECODING_DAMAGE_SQL = f"""
 def parse_events_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the inbox into a typed table, setting aside the texts that break its schema."""
     backlog = inbox_backlog(spark, data_dir)
-    events, quarantine = AppendTable(backlog.path("events")), AppendTable(backlog.path("quarantine"))
+    events = AppendTable(backlog.path("events"))
+    quarantine = AppendTable(backlog.path("quarantine"))
     is_sound = F.col("verdict") == SOUND
 
     def accepted(batch: DataFrame) -> DataFrame:

@@ -99,8 +99,8 @@ DISTINCT_BODIES_SQL = "SELECT DISTINCT outbox_id, body FROM outbox WHERE body IS
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move messages that used up their attempts to their subscriptions' dead-letter topics."""
     site = Site.new(spark)
-    dead = dead_messages(*load_tables(spark, data_dir, "subscriptions", "deliveries", "ack_requests"))
-    moved = DeadLetterMover(site.broker, site.path("moved")).move(dead)
+    tables = load_tables(spark, data_dir, "subscriptions", "deliveries", "ack_requests")
+    moved = DeadLetterMover(site.broker, site.path("moved")).move(dead_messages(*tables))
     return open_dead_letters(read_topics(spark, site.broker, moved))
 
 

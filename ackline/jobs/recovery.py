@@ -25,7 +25,8 @@ OTHER_TOPIC = "other"
 def _with_batch_no(table: AppendTable, **constants: int) -> BatchWriter:
     def write(batch: DataFrame, batch_no: int) -> None:
         stamps = {name: F.lit(value) for name, value in constants.items()}
-        table.write(batch.withColumns({"batch_no": F.lit(batch_no).cast("bigint"), **stamps}), batch_no)
+        numbered = batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        table.write(numbered.withColumns(stamps), batch_no)
 
     return write
 
@@ -147,10 +148,12 @@ def relay_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     write = Crash().in_batch(1, after=publisher(backlog.broker))
     with_restart(lambda: backlog.drain(write, route))
     relayed = read_topics(spark, backlog.broker, {*TOPICS_BY_KIND.values(), OTHER_TOPIC})
-    return relayed.select(F.col("topic_name").alias("target_topic"), *envelope()).drop("publishTime")
+    target_topic = F.col("topic_name").alias("target_topic")
+    return relayed.select(target_topic, *envelope()).drop("publishTime")
 
 
 ROUTED_TEXTS_SQL = f"""
     SELECT CASE WHEN kind IN ('put', 'delete') THEN 'changes'
-                WHEN kind IN ('request', 'reply') THEN 'calls' ELSE 'other' END AS target_topic, data
+                WHEN kind IN ('request', 'reply') THEN 'calls'
+                ELSE 'other' END AS target_topic, data
     FROM {INBOX_EVENTS}"""

@@ -17,7 +17,7 @@ from ackline.streaming.queries import run_available
 
 
 def archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all messages into folders by topic and day, with one restart, and sum up the archive."""
+    """Stream all messages into folders by topic and day, with one restart, and sum them up."""
     site = Site.new(spark)
     archive = Archive(site.path("archive"))
     messages = stream_table(spark, data_dir, "messages", min_batches=DEFAULT_BATCHES)

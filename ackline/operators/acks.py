@@ -19,7 +19,9 @@ from ackline.plans.joins import lookup
 from ackline.plans.running import nearest, row_count, total, with_preceding
 
 
-def owed_ack_requests(deliveries: DataFrame, ack_requests: DataFrame, batches: DataFrame) -> DataFrame:
+def owed_ack_requests(
+    deliveries: DataFrame, ack_requests: DataFrame, batches: DataFrame
+) -> DataFrame:
     """One request per committed batch and subscription that lists its unacknowledged deliveries.
 
     ``batches`` comes from ``outcomes.pull_batches``. A list holds only what one batch pulled,
@@ -63,7 +65,7 @@ def early_acks(deliveries: DataFrame, ack_requests: DataFrame, batches: DataFram
 def explain_redeliveries(
     deliveries: DataFrame, ack_requests: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:
-    """Each delivery after a message's first, with the fate of the previous one's acknowledgement."""
+    """Each redelivery, with what became of the previous delivery's acknowledgement."""
     requested = (
         ack_requests.select(F.explode("ack_ids").alias("ack_id"), "sent_at", "status")
         .groupBy("ack_id")

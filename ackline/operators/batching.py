@@ -31,9 +31,9 @@ def with_positions(messages: DataFrame, backlog_keys: Sequence[str] = ()) -> Dat
 def batch_ranges(messages: DataFrame, max_messages: int = DEFAULT_MAX_MESSAGES) -> DataFrame:
     """The offsets, size and end points of each pull that drains one backlog."""
     # Ranging by key samples its input first; stored sizes spare it a second read of the payloads.
-    sizes = materialize(messages.select("message_id", "publish_time", payload_bytes().alias("size")))
+    sizes = messages.select("message_id", "publish_time", payload_bytes().alias("size"))
     return (
-        with_positions(sizes)
+        with_positions(materialize(sizes))
         .groupBy(floor_div(F.col("position"), max_messages).alias("batch_no"))
         .agg(
             F.min("position").alias("start_offset"),
@@ -47,7 +47,7 @@ def batch_ranges(messages: DataFrame, max_messages: int = DEFAULT_MAX_MESSAGES)
 
 
 def slice_assignments(messages: DataFrame, max_messages: int, num_partitions: int) -> DataFrame:
-    """Each message's batch, slice and place in the slice when the sliced source drains its topic."""
+    """Each message's batch, slice and place in it when the sliced source drains its topic."""
     if not 1 <= num_partitions <= max_messages:
         raise ValueError(f"num_partitions must be from 1 to {max_messages}, not {num_partitions}")
     width = max_messages // num_partitions
@@ -77,14 +77,17 @@ def logged_slices(pulls: DataFrame, consumer_runs: DataFrame, deliveries: DataFr
         .withColumn("width", floor_div(F.col("max_messages"), parts))
         .join(pull_sizes(deliveries), "pull_id")
         .withColumn("slice_no", F.explode(F.sequence(F.lit(0), last_slice.cast("int"))))
-        .select("pull_id", slice_no, first_index.alias("first_index"), n_messages.alias("n_messages"))
+        .select(
+            "pull_id", slice_no, first_index.alias("first_index"), n_messages.alias("n_messages")
+        )
     )
 
 
 def option_verdicts(consumer_runs: DataFrame) -> DataFrame:
     """Judge every run's source, schema and options, and resolve the settings of the sound ones."""
     source, options = ascii_lower(F.col("source_name")), F.col("source_options")
-    project, subscription = last_option(options, "projectId"), last_option(options, "subscriptionId")
+    project = last_option(options, "projectId")
+    subscription = last_option(options, "subscriptionId")
     max_messages = count_option(options, "maxMessages", DEFAULT_MAX_MESSAGES)
     num_partitions = count_option(options, "numPartitions", DEFAULT_NUM_PARTITIONS)
     partitions_fit = F.coalesce(num_partitions <= max_messages, F.lit(False))

@@ -24,7 +24,8 @@ def dead_messages(
     The verdicts are reached without payloads and stored. Spark then knows their size, and as
     long as they are few it fetches their payloads without shuffling anyone else's.
     """
-    policies = subscriptions.select("subscription_name", "max_attempts", "dead_letter_topic").dropna()
+    policy = ["max_attempts", "dead_letter_topic"]
+    policies = subscriptions.select("subscription_name", *policy).dropna()
     watched = deliveries.join(policies, "subscription_name", "left_semi")
     verdicts = materialize(
         delivery_outcomes(watched, ack_requests, *MESSAGE_KEY, "received_at")
@@ -55,7 +56,7 @@ class DeadLetterMover:
         self.moved = AppendTable(location)
 
     def move(self, dead: DataFrame) -> dict[str, int]:
-        """Move those of the ``dead_messages`` that no earlier run moved; return counts per topic."""
+        """Move the ``dead_messages`` that no earlier run moved; return counts per topic."""
         spark = dead.sparkSession
         if self.moved.n_batches:
             self._publish_last_record(spark)

@@ -6,26 +6,32 @@ deliveries can be read any number of times, and streamed as a topic.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from ackline.broker import Topic
+from ackline.broker import Broker, Topic
 from ackline.journal import Journal
-from ackline.sinks.publish import attach_files
+from ackline.sinks.publish import attach_files, import_messages
 from ackline.sinks.tables import AppendTable
+from ackline.sources.external import ExternalQueue
 
 Acknowledge = Callable[[DataFrame], object]
 
 
 class LandingLog:
-    """Holds every pulled delivery once per ``ack_id``, with all its columns unchanged."""
+    """Holds every pulled delivery once per ``ack_id``, with all its columns unchanged.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    A live queue gives every delivery a new ack id. With ``ack_ids_repeat=False`` a landing relies
+    on that and does not look at earlier ones, so its cost stays the same as the log grows.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, ack_ids_repeat: bool = True) -> None:
         self._spark = spark
         self._table = AppendTable(location)
-        # One record for each of the table's batches that the queue has been told about.
-        self._acknowledged = Journal(f"{location}/acknowledged")
+        self._ack_ids_repeat = ack_ids_repeat
 
     def land(self, pull: Callable[[], DataFrame], acknowledge: Acknowledge) -> None:
         """Store what ``pull`` returns, then give ``acknowledge`` what was stored.
@@ -36,7 +42,7 @@ class LandingLog:
         """
         self._settle(acknowledge)
         unseen = pull().dropDuplicates(["ack_id"])
-        if self._table.n_batches:
+        if self._ack_ids_repeat and self._table.n_batches:
             unseen = unseen.join(self.read(), "ack_id", "left_anti")
         self._table.write(unseen, self._table.n_batches)
         self._settle(acknowledge)
@@ -56,8 +62,48 @@ class LandingLog:
             for number in range(topic.next_batch_no(writer), self._table.n_batches)
         )
 
+    def distribute(self, broker: Broker) -> dict[str, int]:
+        """Copy each new delivery to the topic named after its subscription; return the counts."""
+        counts: Counter[str] = Counter()
+        for number, stored in self._batches_not_yet("distributed"):
+            messages = stored.withColumn("topic_name", F.col("subscription_name"))
+            counts.update(import_messages(broker, messages, self._table.location, number))
+        return dict(counts)
+
     def _settle(self, acknowledge: Acknowledge) -> None:
-        for number in range(len(self._acknowledged), self._table.n_batches):
-            stored = self._table.read_batch(self._spark, number)
+        for _, stored in self._batches_not_yet("acknowledged"):
             acknowledge(stored.select("subscription_name", "ack_id"))
-            self._acknowledged.append({"batch_no": number})
+
+    def _batches_not_yet(self, step: str) -> Iterator[tuple[int, DataFrame]]:
+        """The stored batches that ``step`` has not finished. Asking for the next finishes one."""
+        finished = Journal(f"{self._table.location}/{step}")
+        for number in range(len(finished), self._table.n_batches):
+            yield number, self._table.read_batch(self._spark, number)
+            finished.append({"batch_no": number})
+
+
+class Mirror:
+    """Fills a broker's subscriptions from an external queue's subscriptions of the same names.
+
+    A query that read the external queue keeps its ``projectId`` and ``subscriptionId``. Its
+    batches become replayable, and may take longer than the queue's deadline.
+    """
+
+    def __init__(self, broker: Broker, queue: ExternalQueue, log: LandingLog) -> None:
+        self._broker = broker
+        self._queue = queue
+        self._log = log
+
+    def subscribe(self, subscriptions: DataFrame) -> None:
+        """Create the listed subscriptions, each on a topic of its own name. Safe to repeat."""
+        broker = self._broker
+
+        def subscribe(row: Row) -> None:
+            broker.subscribe(row.subscription_name, row.subscription_name, start=0)
+
+        subscriptions.select("subscription_name").foreach(subscribe)
+
+    def refresh(self) -> dict[str, int]:
+        """Take over what the queue hands out now; return the number added to each subscription."""
+        self._log.land(self._queue.pull, self._queue.acknowledge)
+        return self._log.distribute(self._broker)

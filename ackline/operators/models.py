@@ -143,7 +143,7 @@ def fit_risk(examples: DataFrame) -> Column:
 
 
 def hourly_traffic(stored: DataFrame) -> DataFrame:
-    """Messages per UTC hour, from the first hour with a message to the last, empty ones included."""
+    """Messages per UTC hour from the first message to the last, empty hours included."""
     counts = stored.groupBy(hour_start("publish_time").alias("window_start")).agg(
         F.count("*").alias("n_messages")
     )

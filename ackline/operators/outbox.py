@@ -49,9 +49,9 @@ def publish_table(
         .when(F.col("is_known").isNull(), "unknown_topic")
     )
     known = topics.select("topic_name", F.lit(True).alias("is_known"))
-    judged = outbox.join(known, "topic_name", "left").select(*outbox.columns, reason.alias("reason"))
+    judged = outbox.join(known, "topic_name", "left").withColumn("reason", reason).drop("is_known")
 
-    # Copies share their verdict, so each half is reduced on its own and no row is shuffled for both.
+    # Copies share their verdict, so each half is reduced alone and no row is shuffled twice.
     refused = judged.where(F.col("reason").isNotNull()).dropDuplicates(["outbox_id"])
     quarantine.write(refused, quarantine.n_batches)
     accepted = distinct_bodies(judged.where(F.col("reason").isNull()))
@@ -66,9 +66,13 @@ def publish_table(
     return report
 
 
+def probe_messages(spark: SparkSession, topic: str, n_probes: int = DEFAULT_PROBES) -> DataFrame:
+    """The texts 1 to ``n_probes`` as messages for a topic."""
+    return text_messages(spark.range(1, n_probes + 1), F.col("id").cast("string"), topic)
+
+
 def publish_probes(
     spark: SparkSession, broker: Broker, topic: str, n_probes: int = DEFAULT_PROBES
 ) -> int:
-    """Publish the texts 1 to ``n_probes`` and return how many the topic took."""
-    numbers = spark.range(1, n_probes + 1)
-    return publish(broker, text_messages(numbers, F.col("id").cast("string"), topic)).get(topic, 0)
+    """Publish ``probe_messages`` and return how many the topic took."""
+    return publish(broker, probe_messages(spark, topic, n_probes)).get(topic, 0)

@@ -47,7 +47,8 @@ def delivery_outcomes(
     deliveries: DataFrame, ack_requests: DataFrame, *columns: Column | str
 ) -> DataFrame:
     """Each delivery with ``acked_at``, its earliest accepted acknowledgement or null."""
-    earliest = accepted_acks(ack_requests).groupBy("ack_id").agg(F.min("acked_at").alias("acked_at"))
+    acks = accepted_acks(ack_requests)
+    earliest = acks.groupBy("ack_id").agg(F.min("acked_at").alias("acked_at"))
     return distinct_deliveries(deliveries, *columns).join(earliest, "ack_id", "left")
 
 

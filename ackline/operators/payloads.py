@@ -95,7 +95,7 @@ def rows_to_json(rows: DataFrame, topic: str) -> DataFrame:
 
 
 def rows_from_json(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Rebuild rows from the received text alone. A text that does not fit the schema is an error."""
+    """Rebuild rows from the received text alone. A text that breaks the schema is an error."""
     parsed = F.from_json("data", schema, {**EXACT_JSON, "mode": "FAILFAST"})
     return messages.select(F.inline(F.array(parsed)))
 

@@ -85,21 +85,30 @@ def drain_all(
 ) -> None:
     """Hand every listed subscription's backlog to ``receive`` at once, then acknowledge each.
 
-    Each topic is scanned once for all its subscriptions. Executors make the pulls and the
-    acknowledgements; a task that runs again gets the same pull and acknowledges nothing twice.
+    ``read_stored`` reads their topics, each of which is scanned once for all its subscriptions.
+    Executors make the pulls and the acknowledgements; a task that runs again gets its pulls back
+    and acknowledges nothing twice. If ``receive`` raises, the messages go back.
     """
     consumer = uuid.uuid4().hex
-    pull = F.udf(lambda name: broker.subscription(name).pull(consumer), f"struct<{PULL_SCHEMA}>")
+    pull_all = F.udf(
+        lambda name: broker.subscription(name).pull_all(consumer), f"array<struct<{PULL_SCHEMA}>>"
+    ).asNondeterministic()
 
     def acknowledge(row: Row) -> None:
-        broker.subscription(row.subscription_name).acknowledge(Pull(*row.pull))
-
-    named = subscriptions.select("subscription_name", "topic_name")
-    pulls = materialize(named.withColumn("pull", pull.asNondeterministic()("subscription_name")))
-    pulls = pulls.dropna(subset="pull")
-    is_pulled = F.col("position").between(F.col("pull.start"), F.col("pull.end") - 1)
-    pulled = read_stored().join(pulls, "topic_name").where(is_pulled)
-    receive(pulled.select("subscription_name", *envelope()))
+        broker.subscription(row.subscription_name).acknowledge(Pull(row.epoch, row.start, row.end))
+
+    def release(row: Row) -> None:
+        broker.subscription(row.subscription_name).release(consumer)
+
+    leased = subscriptions.withColumn("pulls", pull_all("subscription_name"))
+    pulls = materialize(leased.select("subscription_name", "topic_name", F.inline("pulls")))
+    is_pulled = F.col("position").between(F.col("start"), F.col("end") - 1)
+    try:
+        pulled = read_stored().join(pulls, "topic_name").where(is_pulled)
+        receive(pulled.select("subscription_name", *envelope()))
+    except Exception:
+        pulls.foreach(release)
+        raise
     pulls.foreach(acknowledge)
 
 

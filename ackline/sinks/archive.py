@@ -58,9 +58,10 @@ class Archive:
 
     def folder_sizes(self, spark: SparkSession) -> DataFrame:
         """Each folder's current ``n_files`` and their ``stored_bytes``."""
-        files = self.read(spark).select(*self._folders, "_metadata.file_path", "_metadata.file_size")
         return (
-            files.distinct()
+            self.read(spark)
+            .select(*self._folders, "_metadata.file_path", "_metadata.file_size")
+            .distinct()
             .groupBy(*self._folders)
             .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("stored_bytes"))
         )

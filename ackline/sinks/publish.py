@@ -77,6 +77,17 @@ def commit(
     return counts
 
 
+def import_messages(
+    broker: Broker, messages: DataFrame, writer: str | None = None, batch_no: int = 0
+) -> dict[str, int]:
+    """Like ``publish``, for messages that keep their own ``message_id`` and ``publish_time``.
+
+    Rebalancing gathers a quiet topic into one file and splits a busy one into several.
+    """
+    rows = _in_stored_form(messages).hint("rebalance", "folder")
+    return commit(broker, _write(broker, rows), writer, batch_no)
+
+
 def import_in_order(broker: Broker, messages: DataFrame, topic: Column | str) -> dict[str, int]:
     """Add messages that already have ids and times, in order of publish time, then id.
 
@@ -135,7 +146,8 @@ def _describe_files[Facts](
         facts = {uri: describe(uri) for uri in uris}
     else:
         listing = table.sparkSession.createDataFrame(uris, "string")
-        facts = dict(listing.select("value", F.udf(describe, facts_type)("value")).collect())
+        described = F.udf(lambda uri: describe(uri), facts_type)("value")
+        facts = dict(listing.select("value", described).collect())
     return [(uri, facts[uri]) for uri in sorted(uris, key=_in_task_order)]
 
 

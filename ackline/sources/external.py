@@ -35,10 +35,23 @@ class QueueClient(Protocol):
     def acknowledge(self, subscription_name: str, ack_ids: Sequence[str]) -> None:
         """Acknowledge deliveries, ignoring expired ids; raise if the request itself failed."""
 
+    def publish(self, topic_name: str, payloads: Sequence[bytes]) -> Sequence[str]:
+        """Publish payloads, wait for the service and return the id that each was given."""
+
     def close(self) -> None:
         """Give up the connection."""
 
 
+class ExternalQueue(Protocol):
+    """A queue whose deliveries and acknowledgements are DataFrames."""
+
+    def pull(self) -> DataFrame:
+        """Some or all waiting deliveries, with at least the columns of ``DELIVERY_SCHEMA``."""
+
+    def acknowledge(self, deliveries: DataFrame) -> None:
+        """Acknowledge rows of ``subscription_name`` and ``ack_id``."""
+
+
 class HostedQueue:
     """Pulls from a hosted queue and acknowledges to it on the executors.
 

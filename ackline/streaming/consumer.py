@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -113,12 +114,12 @@ class Consumer:
     def run(
         self, writer: DataStreamWriter, time_limit_s: float | None, trigger_s: float = 0
     ) -> None:
-        """Run a query for ``time_limit_s`` seconds or, without a limit, until it is drained."""
+        """Run a query for ``time_limit_s``, which may be infinite; if None, until drained."""
         with self.running(writer, trigger_s) as query:
             if time_limit_s is None:
                 query.processAllAvailable()
             else:
-                query.awaitTermination(time_limit_s)
+                query.awaitTermination(time_limit_s if math.isfinite(time_limit_s) else None)
 
     def handle_each(
         self,

@@ -68,8 +68,7 @@ class DeliveryLedger:
             .join(known.alias("known"), "ack_id", "left")
             .select(
                 is_new.cast("bigint").alias("n_deliveries"),
-                *[F.coalesce(f"load.{name}", f"known.{name}").alias(name) for name in DELIVERY_FACTS],
-                F.least("load.acked_at", "known.acked_at").alias("acked_at"),
+                *[F.least(f"load.{name}", f"known.{name}").alias(name) for name in FACTS],
             )
             .dropna(subset="received_at")
         )
