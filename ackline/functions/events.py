@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import ENVELOPE_SQL
+from ackline.plans.expressions import once
 
 EVENT = "event"
 
@@ -40,12 +41,7 @@ def with_event(messages: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "data", F.lit(","), seal.cast("string"), F.lit("]"))
     pair = F.when(F.col("data").rlike(r"\A\s*\{"), F.try_parse_json(sealed))
     whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT))
-    return messages.withColumn(EVENT, _once(pair)).withColumn(EVENT, _once(whole))
-
-
-def _once(value: Column) -> Column:
-    """Keep the optimizer from copying an expensive expression into every filter that uses it."""
-    return F.explode(F.array(value))
+    return messages.withColumn(EVENT, once(pair)).withColumn(EVENT, once(whole))
 
 
 def json_type(value: Column) -> Column:

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ackline.plans.expressions import once
 from ackline.sources.options import COUNT_PATTERN, MAX_COUNT
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only; ``lower`` would also turn the Kelvin sign into a k."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """Lower-case a text only if it is ASCII; ``lower`` would turn the Kelvin sign into a k."""
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(text)
+
 
+def with_options(runs: DataFrame, *keys: str) -> DataFrame:
+    """Add a column for each key: its last value in ``source_options``, or null if it is unset.
 
-def last_option(options: Column, key: str) -> Column:
-    """The value of the last entry with that key, in any ASCII case; null if it is unset."""
-    matching = F.filter(options, lambda option: ascii_lower(option["opt_key"]) == key.lower())
-    return F.try_element_at(matching, F.lit(-1))["opt_value"]
+    Keys match in any ASCII case. A run's keys are lowered once, however many are looked up.
+    """
+    typed_keys = F.reverse(F.transform("source_options.opt_key", ascii_lower))
+    values = F.reverse("source_options.opt_value")
+    places = {key: F.array_position("_keys", key.lower()).cast("int") - 1 for key in keys}
+    return (
+        runs.withColumn("_keys", once(typed_keys))
+        .withColumns({key: F.get(values, place) for key, place in places.items()})
+        .drop("_keys")
+    )
 
 
-def count_option(options: Column, key: str, default: int) -> Column:
+def count_setting(text: Column | str, default: int) -> Column:
     """An option as the sources read a count: ``default`` if unset, null if they would refuse it."""
-    text = F.coalesce(last_option(options, key), F.lit(str(default)))
-    number = _whole_number(text, COUNT_PATTERN)
+    number = _whole_number(F.coalesce(text, F.lit(str(default))), COUNT_PATTERN)
     return F.when(number.between(1, MAX_COUNT), number).cast("int")
 
 

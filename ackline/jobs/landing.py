@@ -34,9 +34,9 @@ def land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         queue.acknowledge(deliveries)
 
     with_restart(lambda: log.land(queue.pull, acknowledge))
-    receipts = queue.acknowledged(spark).distinct().withColumn("acked", F.lit(True))
+    still_open = queue.unacknowledged().withColumn("acked", F.lit(False))
     landed = log.read().select("ack_id", "subscription_name", *envelope())
-    return landed.join(receipts, "ack_id", "left").fillna(False, "acked")
+    return landed.join(still_open, "ack_id", "left").fillna(True, "acked")
 
 
 LANDED_DELIVERIES_SQL = f"""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import ENVELOPE_SQL
-from ackline.jobs.setup import DEFAULT_BATCHES, Site, Transform, inbox_backlog
+from ackline.jobs.setup import DEFAULT_BATCHES, Site, inbox_backlog, merged
 from ackline.jobs.shared_sql import (
     DELIVERIES,
     DELIVERIES_WITH_DEADLINES,
@@ -21,14 +21,6 @@ from ackline.streaming import calls, changes, duplicates, ledger
 from ackline.streaming.queries import run_available
 
 
-def _merged(stream: DataFrame, combine: Transform) -> DataFrame:
-    """Merge all batches of a file stream into a new table and return the table."""
-    site = Site.new(stream.sparkSession)
-    table = MergeTable(site.path("table"), combine)
-    run_available(site.spark, stream.writeStream.foreachBatch(table.write), site.path("checkpoint"))
-    return table.read(site.spark)
-
-
 def _streamed_ack_facts(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
     stream = partial(stream_table, spark, data_dir, min_batches=min_batches)
     return ledger.ack_facts(
@@ -42,7 +34,7 @@ def collapse_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = (*ledger.DELIVERY_FACTS, "ack_id", "payload", "publish_time")
     deliveries = stream_table(spark, data_dir, "deliveries", *columns, min_batches=DEFAULT_BATCHES)
     copies = duplicates.delivered_envelopes(deliveries)
-    return _merged(copies, duplicates.keep_first_deliveries).drop("received_at", "ack_id")
+    return merged(copies, duplicates.keep_first_deliveries).drop("received_at", "ack_id")
 
 
 FIRST_ENVELOPES_SQL = f"SELECT subscription_name, {ENVELOPE_SQL} FROM {FIRST_DELIVERIES}"
@@ -102,7 +94,7 @@ DELIVERY_LEDGER_SQL = f"""
 
 def ack_deadline_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the streams of deliveries and acknowledgements to find missed deadlines."""
-    joined = _merged(_streamed_ack_facts(spark, data_dir), ledger.join_facts)
+    joined = merged(_streamed_ack_facts(spark, data_dir), ledger.join_facts)
     return ledger.deadline_overruns(joined, load_table(spark, data_dir, "subscriptions"))
 
 

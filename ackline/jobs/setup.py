@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ackline.broker import Broker, Subscription
 from ackline.session import workspace
 from ackline.sinks.publish import attach_files, import_in_order
-from ackline.sinks.tables import UpsertTable
+from ackline.sinks.tables import MergeTable, UpsertTable
 from ackline.sinks.writers import BatchWriter
 from ackline.sources.options import MAX_COUNT, SUBSCRIPTION_NAME_FORMAT
 from ackline.sources.tables import load_table
@@ -135,8 +135,15 @@ def inbox_backlog(
 
 def kept_current(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Run an aggregate over file streams to their end and return the table that holds it."""
-    site = Site.new(aggregate.sparkSession)
-    table = UpsertTable(site.path("aggregate"), keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.write)
-    run_available(site.spark, writer, site.path("checkpoint"))
-    return table.read(site.spark)
+    return _fill(UpsertTable(workspace(aggregate.sparkSession, "aggregate"), keys), aggregate)
+
+
+def merged(stream: DataFrame, combine: Transform) -> DataFrame:
+    """Merge all batches of a file stream into a new table and return the table."""
+    return _fill(MergeTable(workspace(stream.sparkSession, "merged"), combine), stream)
+
+
+def _fill(table: MergeTable, stream: DataFrame) -> DataFrame:
+    writer = stream.writeStream.outputMode("update").foreachBatch(table.write)
+    run_available(stream.sparkSession, writer, f"{table.location}/checkpoint")
+    return table.read(stream.sparkSession)

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL
-from ackline.jobs.setup import inbox_backlog, kept_current
+from ackline.jobs.setup import inbox_backlog, kept_current, merged
 from ackline.jobs.shared_sql import INBOX_EVENTS, hour_start_sql, utc_date_sql
 from ackline.session import materialize
 from ackline.sources.tables import load_table, load_tables, stream_table
-from ackline.streaming import sketches, totals
+from ackline.streaming import sketches, totals, usage
 
 
 def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +50,9 @@ SLIDING_THROUGHPUT_SQL = f"""
 def usage_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge streamed deliveries to the consuming project and the publishing team, per day."""
     columns = ("ack_id", "subscription_name", "received_at", "payload")
-    usage = totals.daily_usage(
-        stream_table(spark, data_dir, "deliveries", *columns),
-        *load_tables(spark, data_dir, "subscriptions", "topics"),
-    )
-    return kept_current(usage, ["usage_date", "project_id", "team"])
+    deliveries = stream_table(spark, data_dir, "deliveries", *columns)
+    charged = merged(usage.charges(deliveries), DataFrame.distinct)
+    return usage.daily_usage(charged, *load_tables(spark, data_dir, "subscriptions", "topics"))
 
 
 DAILY_USAGE_SQL = f"""

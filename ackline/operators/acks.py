@@ -16,7 +16,8 @@ from ackline.operators.outcomes import (
     with_deadlines,
 )
 from ackline.plans.joins import lookup
-from ackline.plans.running import nearest, row_count, total, with_preceding
+from ackline.plans.running import nearest, row_count, spreads_evenly, total, with_preceding
+from ackline.session import materialize
 
 
 def owed_ack_requests(
@@ -40,26 +41,26 @@ def owed_ack_requests(
 def early_acks(deliveries: DataFrame, ack_requests: DataFrame, batches: DataFrame) -> DataFrame:
     """Deliveries acknowledged before their batch committed.
 
-    ``maybe_lost`` marks those whose message is in no committed batch at all.
+    ``maybe_lost`` marks those whose message is in no committed batch at all. The early ones are
+    stored first. Spark then knows their size, and while they are few it finds their messages'
+    other deliveries without shuffling the log again.
     """
     committed_at = F.col("committed_at")
-    early = (
+    early = materialize(
         delivery_outcomes(deliveries, ack_requests, *MESSAGE_KEY, "pull_id")
         .where(F.col("acked_at").isNotNull())
         .join(batches, "pull_id")
         .where(committed_at.isNull() | (committed_at > F.col("acked_at")))
+        .select("ack_id", *MESSAGE_KEY, "acked_at", "committed_at")
     )
     safe = (
-        deliveries.join(batches.where(committed_at.isNotNull()), "pull_id", "left_semi")
+        lookup(deliveries, early.select(MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
+        .join(batches.where(committed_at.isNotNull()), "pull_id", "left_semi")
         .select(MESSAGE_KEY)
         .distinct()
         .withColumn("maybe_lost", F.lit(False))
     )
-    return (
-        lookup(early, safe, MESSAGE_KEY, "left")
-        .fillna(True, "maybe_lost")
-        .select("ack_id", *MESSAGE_KEY, "acked_at", "committed_at", "maybe_lost")
-    )
+    return lookup(early, safe, MESSAGE_KEY, "left").fillna(True, "maybe_lost")
 
 
 def explain_redeliveries(
@@ -81,12 +82,13 @@ def explain_redeliveries(
         .when(F.col("n_requests").isNotNull(), "failed_ack")
         .otherwise("no_ack")
     )
-    attempts = distinct_deliveries(_of_repeated_messages(deliveries), *MESSAGE_KEY, "received_at")
+    attempts = distinct_deliveries(deliveries, *MESSAGE_KEY, "received_at")
     attempts = with_deadlines(attempts.join(requested, "ack_id", "left"), subscriptions)
     numbered = with_preceding(
         attempts.select("ack_id", *MESSAGE_KEY, "received_at", fate.alias("fate")),
         MESSAGE_KEY,
         ["received_at", "ack_id"],
+        spreads_evenly(deliveries, MESSAGE_KEY),
         n_earlier=row_count(),
         previous_at=nearest(F.col("received_at")),
         cause=nearest(F.col("fate")),
@@ -100,16 +102,6 @@ def explain_redeliveries(
     )
 
 
-def _of_repeated_messages(deliveries: DataFrame) -> DataFrame:
-    """Leave out the messages with a single row, which are most, before anything is sorted.
-
-    They are counted by hash, which keeps that shuffle narrow. A collision only keeps more rows.
-    """
-    hashed = deliveries.withColumn("message_hash", F.xxhash64(*MESSAGE_KEY))
-    repeated = hashed.groupBy("message_hash").count().where(F.col("count") > 1)
-    return lookup(hashed, repeated, ["message_hash"], "left_semi")
-
-
 def in_flight_peaks(
     deliveries: DataFrame, ack_requests: DataFrame, subscriptions: DataFrame
 ) -> DataFrame:

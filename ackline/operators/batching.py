@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ackline.functions.clock import floor_div
 from ackline.functions.envelope import payload_bytes
-from ackline.functions.settings import ascii_lower, count_option, last_option
+from ackline.functions.settings import ascii_lower, count_setting, with_options
 from ackline.operators.outcomes import pull_sizes
 from ackline.plans.running import row_count, with_preceding
 from ackline.session import materialize
@@ -66,13 +66,16 @@ def slice_assignments(messages: DataFrame, max_messages: int, num_partitions: in
 def logged_slices(pulls: DataFrame, consumer_runs: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The non-empty slices of every logged pull of the sliced source, under its run's settings."""
     parts, size, slice_no = F.col("parts"), F.col("pull_size"), F.col("slice_no")
-    setting = count_option(F.col("source_options"), "numPartitions", DEFAULT_NUM_PARTITIONS)
-    sliced_runs = consumer_runs.where(ascii_lower(F.col("source_name")) == SLICED)
+    sliced_runs = (
+        with_options(consumer_runs, "numPartitions")
+        .where(ascii_lower(F.col("source_name")) == SLICED)
+        .select("run_id", count_setting("numPartitions", DEFAULT_NUM_PARTITIONS).alias("parts"))
+    )
     width, first_index = F.col("width"), slice_no * F.col("width")
     last_slice = F.least(floor_div(size - 1, width), parts - 1)
     n_messages = F.when(slice_no == last_slice, size - first_index).otherwise(width)
     return (
-        pulls.join(sliced_runs.select("run_id", setting.alias("parts")), "run_id")
+        pulls.join(sliced_runs, "run_id")
         .where(parts <= F.col("max_messages"))
         .withColumn("width", floor_div(F.col("max_messages"), parts))
         .join(pull_sizes(deliveries), "pull_id")
@@ -85,25 +88,29 @@ def logged_slices(pulls: DataFrame, consumer_runs: DataFrame, deliveries: DataFr
 
 def option_verdicts(consumer_runs: DataFrame) -> DataFrame:
     """Judge every run's source, schema and options, and resolve the settings of the sound ones."""
-    source, options = ascii_lower(F.col("source_name")), F.col("source_options")
-    project = last_option(options, "projectId")
-    subscription = last_option(options, "subscriptionId")
-    max_messages = count_option(options, "maxMessages", DEFAULT_MAX_MESSAGES)
-    num_partitions = count_option(options, "numPartitions", DEFAULT_NUM_PARTITIONS)
+    keys = ("projectId", "subscriptionId", "jsonKey", "maxMessages", "numPartitions")
+    settings = {
+        "source": ascii_lower(F.col("source_name")),
+        "max_messages": count_setting("maxMessages", DEFAULT_MAX_MESSAGES),
+        "num_partitions": count_setting("numPartitions", DEFAULT_NUM_PARTITIONS),
+    }
+    runs = with_options(consumer_runs, *keys).withColumns(settings)
+    source, max_messages, num_partitions = map(F.col, settings)
+    project, subscription = F.col("projectId"), F.col("subscriptionId")
     partitions_fit = F.coalesce(num_partitions <= max_messages, F.lit(False))
     verdict = (
         F.when(source.isNull() | ~source.isin(SLICED, PLAIN), "unknown_source")
         .when((source == PLAIN) & F.col("user_schema").isNotNull(), "custom_schema")
         .when(project.isNull(), "no_project")
         .when(subscription.isNull(), "no_subscription")
-        .when(last_option(options, "jsonKey").isNull(), "no_key")
+        .when(F.col("jsonKey").isNull(), "no_key")
         .when(max_messages.isNull(), "bad_max_messages")
         .when((source == SLICED) & ~partitions_fit, "bad_partitions")
         .otherwise("ok")
     )
     is_ok = F.col("verdict") == "ok"
     full_name = F.format_string(SUBSCRIPTION_NAME_FORMAT, project, subscription)
-    return consumer_runs.withColumn("verdict", verdict).select(
+    return runs.withColumn("verdict", verdict).select(
         "run_id",
         "verdict",
         F.when(is_ok, full_name).alias("subscription_name"),

@@ -24,7 +24,7 @@ from ackline.operators.outcomes import (
     with_deadlines,
 )
 from ackline.plans.joins import lookup
-from ackline.plans.running import row_count, with_preceding
+from ackline.plans.running import row_count, spreads_evenly, with_preceding
 from ackline.session import materialize
 from ackline.sources.options import DEFAULT_MAX_MESSAGES
 
@@ -72,6 +72,7 @@ def risk_examples(
         judged.select("ack_id", *columns, "ack_deadline_s", missed.alias("missed")),
         MESSAGE_KEY,
         ["received_at", "ack_id"],
+        spreads_evenly(deliveries, MESSAGE_KEY),
         n_earlier=row_count(),
     )
     requests = (

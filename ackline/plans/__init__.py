@@ -1 +1 @@
-"""Plan shapes that stay balanced when one key holds a large share of all rows."""
+"""Plan shapes that do no work twice and stay balanced when one key holds many of the rows."""

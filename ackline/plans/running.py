@@ -11,11 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ackline.session import materialize, shuffle_partitions
 
+# Chunks cost about twice a plain window, so they pay once a task would get more than this.
+MAX_SHARES_PER_TASK = 2
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -25,6 +28,10 @@ class Measure:
     fold: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        """The fold of the values in a window."""
+        return self.fold(self.value).over(window)
+
 
 def total(value: Column) -> Measure:
     """The sum of ``value`` over the preceding rows; 0 if there are none."""
@@ -46,13 +53,34 @@ def nearest(value: Column) -> Measure:
     return Measure(value, lambda v: F.last(v, ignorenulls=True), lambda a, b: F.coalesce(b, a))
 
 
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by ``keys`` would give no task much more than its share of the rows.
+
+    This counts all rows, but reads only their keys and shuffles only the counts.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).count()
+    heaviest, n_rows = loads.agg(F.max("count"), F.sum("count")).first()
+    return n_rows is None or heaviest <= MAX_SHARES_PER_TASK * n_rows / tasks
+
+
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    keys_spread_evenly: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over the rows of the same keys that precede each row.
 
     ``order`` should tell a key's rows apart: rows that tie stay in one chunk, in any order.
+    Keys that ``spreads_evenly`` has vouched for need no chunks, and get one plain window.
     """
+    if keys_spread_evenly:
+        window = _preceding(keys, order)
+        return rows.withColumns(
+            {name: m.combine(F.lit(None), m.over(window)) for name, m in measures.items()}
+        )
     local = materialize(_scan_chunks(rows, keys, order, measures))
     # At most one row per shuffle partition, whatever the size of the data.
     carried = F.broadcast(_carried_into_chunks(local, keys, measures))
@@ -66,6 +94,10 @@ def with_preceding(
     )
 
 
+def _preceding(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _scan_chunks(
     rows: DataFrame,
     keys: Sequence[str],
@@ -79,13 +111,12 @@ def _scan_chunks(
         .repartitionById(shuffle_partitions(rows.sparkSession), F.col("_chunk"))
     )
     chunk = Window.partitionBy("_chunk").orderBy(*keys, *order)
-    group = Window.partitionBy("_chunk", *keys).orderBy(*order)
-    preceding = group.rowsBetween(Window.unboundedPreceding, -1)
+    preceding = _preceding(["_chunk", *keys], order)
     return chunks.select(
         "*",
         F.lag("_chunk").over(chunk).isNull().alias("_opens"),
         F.lead("_chunk").over(chunk).isNull().alias("_closes"),
-        *[m.fold(m.value).over(preceding).alias(name) for name, m in measures.items()],
+        *[measure.over(preceding).alias(name) for name, measure in measures.items()],
     )
 
 
@@ -93,11 +124,7 @@ def _carried_into_chunks(
     local: DataFrame, keys: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     """For each chunk's first key, fold what that key had reached when earlier chunks closed."""
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy("_chunk", "_closes")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _preceding(keys, ["_chunk", "_closes"])
     reached = [
         m.fold(F.when(F.col("_closes"), m.combine(F.col(name), m.value))).over(earlier).alias(name)
         for name, m in measures.items()

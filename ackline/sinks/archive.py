@@ -91,9 +91,9 @@ class Archive:
 
     def _with_folders(self, messages: DataFrame) -> DataFrame:
         """The topic's folder is a portable form of its name; the rows keep the exact name."""
-        portable = F.regexp_replace("topic_name", "[^A-Za-z0-9]+", "-")
+        portable = F.url_encode(F.substring_index("topic_name", "/", -1)).substr(1, 60)
         values = {
-            "topic": F.concat_ws("-", F.right(portable, F.lit(100)), F.crc32("topic_name")),
+            "topic": F.concat_ws("-", portable, F.crc32("topic_name")),
             "publish_date": utc_date(F.unix_seconds("publish_time")),
         }
         return messages.withColumns({name: values[name] for name in self._folders})

@@ -44,10 +44,12 @@ class LineRecorder:
         self._stream.write(f"{json.dumps(record)}\n".encode())
 
     def close(self, error: BaseException | None) -> None:
-        """Make the file visible, unless the task failed."""
+        """Make the file visible, unless the task failed or an earlier attempt finished it."""
         self._stream.close()
-        if error is None:
+        if error is None and not self._files.get_file_info(self._final).is_file:
             self._files.move(self._draft, self._final)
+        else:
+            self._files.delete_file(self._draft)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything recorded so far."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ackline.plans.joins import lookup
 from ackline.sinks.tables import AppendTable
 from ackline.sources.options import DEFAULT_MAX_MESSAGES
 
@@ -115,23 +116,29 @@ class HostedQueue:
 
 
 class RecordedQueue:
-    """Hands out a table of logged deliveries until they are acknowledged, as for a backfill."""
+    """Hands out a table of logged deliveries until they are acknowledged, as for a backfill.
+
+    Every acknowledgement stores the ids that are still open. Spark then knows their size, and
+    while they are few a pull finds their rows without shuffling any payload.
+    """
 
     def __init__(self, deliveries: DataFrame, location: str) -> None:
         self._deliveries = deliveries
-        self._receipts = AppendTable(location)
+        self._open_ids = AppendTable(location)
 
     def pull(self) -> DataFrame:
         """Every logged row whose delivery is not acknowledged yet."""
-        if not self._receipts.n_batches:
+        if not self._open_ids.n_batches:
             return self._deliveries
-        acknowledged = self.acknowledged(self._deliveries.sparkSession)
-        return self._deliveries.join(acknowledged, "ack_id", "left_anti")
+        return lookup(self._deliveries, self.unacknowledged(), ["ack_id"], "left_semi")
 
     def acknowledge(self, deliveries: DataFrame) -> None:
-        """Keep a receipt for each delivery."""
-        self._receipts.write(deliveries.select("ack_id"), self._receipts.n_batches)
-
-    def acknowledged(self, spark: SparkSession) -> DataFrame:
-        """The ``ack_id`` of every acknowledgement received."""
-        return self._receipts.read(spark)
+        """Never hand these deliveries out again."""
+        still_open = self.unacknowledged().join(deliveries, "ack_id", "left_anti")
+        self._open_ids.write(still_open, self._open_ids.n_batches)
+
+    def unacknowledged(self) -> DataFrame:
+        """Each ``ack_id`` for which no acknowledgement has been received."""
+        if not self._open_ids.n_batches:
+            return self._deliveries.select("ack_id").distinct()
+        return self._open_ids.read_last_batch(self._deliveries.sparkSession)

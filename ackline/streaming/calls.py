@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.events import plausible_event_time, string_member, with_event
-from ackline.plans.running import nearest, total, with_preceding
+from ackline.plans.running import nearest, spreads_evenly, total, with_preceding
 
 # The order, going back in time, of marks that fall on the same millisecond.
 WAIT_ENDS, REPLY, WAIT_BEGINS = range(3)
@@ -50,6 +50,7 @@ def match_replies(calls: DataFrame, max_wait_ms: int = 60_000) -> DataFrame:
         points.drop("own"),
         ["call_id"],
         [-instant, "mark", "messageId"],
+        spreads_evenly(calls, ["call_id"]),
         n_passed=total(F.col("n_replies")),
         next_reply=nearest(F.when(mark == REPLY, F.struct("ts_ms", "messageId"))),
     )

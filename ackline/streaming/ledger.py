@@ -47,44 +47,31 @@ def deadline_overruns(joined: DataFrame, subscriptions: DataFrame) -> DataFrame:
 class DeliveryLedger:
     """Each message's deliveries and acknowledgement, kept current load by load.
 
-    Beside the entries it remembers every ack id. That tells a new delivery from a repeated row,
-    and keeps an acknowledgement until its delivery arrives.
+    It stores one line per ack id. That tells a new delivery from a repeated row, and keeps an
+    acknowledgement until its delivery arrives. A load is merged only with the newest layers of
+    the table, so its cost does not grow with the ledger's history.
     """
 
     def __init__(self, location: str) -> None:
-        self._entries = MergeTable(f"{location}/entries", _add_up_entries)
-        self._ack_ids = MergeTable(f"{location}/ack_ids", join_facts)
+        self._lines = MergeTable(location, join_facts)
 
     def merge(self, facts: DataFrame) -> None:
-        """Merge one load of ``ack_facts``. Merging the same rows again changes nothing.
+        """Insert the new lines of a load of ``ack_facts`` and update the known ones.
 
-        If this is interrupted, merge the same load again before any other.
+        Merging the same rows again changes nothing.
         """
-        load_no, load = self._ack_ids.n_batches, join_facts(facts)
-        known = self._ack_ids.read(facts.sparkSession) if load_no else load.limit(0)
-        is_new = F.col("known.received_at").isNull()
-        touched = (
-            load.alias("load")
-            .join(known.alias("known"), "ack_id", "left")
-            .select(
-                is_new.cast("bigint").alias("n_deliveries"),
-                *[F.least(f"load.{name}", f"known.{name}").alias(name) for name in FACTS],
-            )
-            .dropna(subset="received_at")
-        )
-        entries = touched.withColumn("last_received_at", F.col("received_at"))
-        self._entries.write(entries.withColumnRenamed("received_at", "first_received_at"), load_no)
-        self._ack_ids.write(facts, load_no)
+        self._lines.write(facts, self._lines.n_batches)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per subscription and message that has been delivered."""
-        return self._entries.read(spark)
-
-
-def _add_up_entries(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*MESSAGE_KEY).agg(
-        F.sum("n_deliveries").alias("n_deliveries"),
-        F.min("first_received_at").alias("first_received_at"),
-        F.max("last_received_at").alias("last_received_at"),
-        F.min("acked_at").alias("acked_at"),
-    )
+        return (
+            self._lines.read(spark)
+            .dropna(subset="received_at")
+            .groupBy(*MESSAGE_KEY)
+            .agg(
+                F.count("*").alias("n_deliveries"),
+                F.min("received_at").alias("first_received_at"),
+                F.max("received_at").alias("last_received_at"),
+                F.min("acked_at").alias("acked_at"),
+            )
+        )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ackline.functions.clock import HOUR_S, floor_div, floor_to, hour_start, utc_date
+from ackline.functions.clock import HOUR_S, floor_div, floor_to, hour_start
 from ackline.functions.envelope import payload_bytes
 from ackline.functions.events import (
     integer_member,
@@ -19,8 +19,6 @@ from ackline.functions.events import (
     with_event,
 )
 
-UNKNOWN = "unknown"
-
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
     """Messages per UTC hour of ``publishTime``."""
@@ -56,23 +54,6 @@ def sliding_throughput(stored: DataFrame, length_s: int = HOUR_S, step_s: int =
     )
 
 
-def daily_usage(deliveries: DataFrame, subscriptions: DataFrame, topics: DataFrame) -> DataFrame:
-    """Deliveries and bytes per day, consuming project and publishing team.
-
-    A row that was logged twice counts once, so the state also holds every ack id seen.
-    """
-    owners = subscriptions.join(topics.select("topic_name", "team"), "topic_name", "left")
-    usage_date = utc_date(F.unix_seconds("received_at")).alias("usage_date")
-    return (
-        deliveries.select("ack_id", "subscription_name", usage_date, payload_bytes().alias("size"))
-        .dropDuplicates(["ack_id"])
-        .join(owners.select("subscription_name", "project_id", "team"), "subscription_name", "left")
-        .fillna(UNKNOWN, ["project_id", "team"])
-        .groupBy("usage_date", "project_id", "team")
-        .agg(F.count("*").alias("n_deliveries"), F.sum("size").alias("n_bytes"))
-    )
-
-
 def event_hour_totals(messages: DataFrame, late_after_s: int = HOUR_S) -> DataFrame:
     """Events, their values and their delays per UTC hour of the time inside the payload."""
     event_time_s = floor_div(F.col("ts_ms"), 1000)

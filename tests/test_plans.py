@@ -14,7 +14,7 @@ from ackline import jobs
 from ackline.functions.envelope import envelope
 from ackline.operators.payloads import typed_events
 from ackline.plans.joins import lookup
-from ackline.plans.running import highest, nearest, row_count, total, with_preceding
+from ackline.plans.running import highest, nearest, row_count, spreads_evenly, total, with_preceding
 from ackline.sources.tables import load_table
 from ackline.streaming.calls import match_replies
 from ackline.streaming.changes import key_changes
@@ -35,8 +35,9 @@ def skewed_rows(spark, n_rows):
     return spark.range(n_rows).select(number, key.alias("key"), value.alias("value"))
 
 
+@pytest.mark.parametrize("spread_evenly", [False, True])
 @pytest.mark.parametrize(("keys", "n_rows"), [(["key"], 6000), ([], 6000), (["key"], 3)])
-def test_running_measures_equal_those_of_a_plain_window(spark, keys, n_rows):
+def test_running_measures_equal_those_of_a_plain_window(spark, keys, n_rows, spread_evenly):
     rows, value = skewed_rows(spark, n_rows), F.col("value")
     earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumns(
@@ -47,10 +48,13 @@ def test_running_measures_equal_those_of_a_plain_window(spark, keys, n_rows):
             "last": F.last(value, ignorenulls=True).over(earlier),
         }
     )
-    found = with_preceding(
-        rows, keys, ["id"], n=row_count(), sum=total(value), max=highest(value), last=nearest(value)
-    )
-    assert rows_of(found) == rows_of(expected)
+    folds = {"n": row_count(), "sum": total(value), "max": highest(value), "last": nearest(value)}
+    assert rows_of(with_preceding(rows, keys, ["id"], spread_evenly, **folds)) == rows_of(expected)
+
+
+def test_a_hot_key_does_not_pass_for_evenly_spread(spark):
+    rows = skewed_rows(spark, 6000)
+    assert [spreads_evenly(rows, [key]) for key in ("id", "key")] == [True, False]
 
 
 def test_a_hot_key_is_numbered_by_many_tasks(spark):
