@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,6 +25,13 @@ class Segment(NamedTuple):
     end: int
 
 
+def overlapping(segments: Sequence[Sequence], start: int, end: int) -> list[Segment]:
+    """Those of some consecutive segments that hold any position from ``start`` up to ``end``."""
+    first = bisect_right(segments, start, key=lambda entry: Segment(*entry).end)
+    beyond = bisect_left(segments, end, key=lambda entry: Segment(*entry).start)
+    return [Segment(*entry) for entry in segments[first:beyond]]
+
+
 class Topic:
     """An append-only log of messages, numbered from 0.
 
@@ -74,10 +81,7 @@ class Topic:
         found: list[Segment] = []
         number = bisect_right(self._journal, start, key=lambda record: record["end"])
         while start < end:
-            listed = self._journal[number]["segments"]
-            index = bisect_right(listed, start, key=lambda entry: Segment(*entry).end)
-            while start < end and index < len(listed):
-                found.append(Segment(*listed[index]))
-                start, index = found[-1].end, index + 1
-            number += 1
+            record = self._journal[number]
+            found += overlapping(record["segments"], start, end)
+            start, number = record["end"], number + 1
         return found

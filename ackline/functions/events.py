@@ -39,11 +39,16 @@ def with_event(messages: DataFrame) -> DataFrame:
     # finding the hash in second place shows that the text was one value and nothing more.
     seal = F.xxhash64("data")
     sealed = F.concat(F.lit("["), "data", F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.when(F.col("data").rlike(r"\A\s*\{"), F.try_parse_json(sealed))
+    pair = F.when(_is_in_braces(F.col("data")), F.try_parse_json(sealed))
     whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT))
     return messages.withColumn(EVENT, once(pair)).withColumn(EVENT, once(whole))
 
 
+def _is_in_braces(text: Column) -> Column:
+    """Most events have no white space around them, and so never reach the slower pattern."""
+    return (text.startswith("{") & text.endswith("}")) | text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant; null if there is no value, as for an absent member."""
     names = F.create_map(*[F.lit(name) for pair in JSON_TYPES.items() for name in pair])

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ackline.functions.clock import DAY_S, HOUR_S, floor_div
 from ackline.functions.envelope import ENVELOPE_SQL, PUBLISH_SECONDS_SQL
-from ackline.jobs.setup import Site, inbox_backlog, topic_name
 from ackline.jobs.shared_sql import NUMBERED_INBOX
+from ackline.jobs.sites import Site, inbox_backlog, topic_name
 from ackline.operators.outbox import distinct_bodies
 from ackline.operators.pulling import drain_all, pull_once, rewind, subscribe_all, with_backlogs
 from ackline.sinks.lines import LineRecorder

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL
-from ackline.jobs.setup import inbox_backlog, kept_current
 from ackline.jobs.shared_sql import TIMED_INBOX_EVENTS, hour_start_sql
+from ackline.jobs.sites import inbox_backlog, kept_current
 from ackline.sinks.tables import MergeTable
 from ackline.sources.tables import stream_table
 from ackline.streaming import gaps, totals

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import ENVELOPE_SQL, envelope
-from ackline.jobs.setup import Site, topic_name
+from ackline.jobs.sites import Site, topic_name
 from ackline.operators.landing import LandingLog, Mirror
 from ackline.operators.pulling import drain_all
 from ackline.sinks.tables import AppendTable

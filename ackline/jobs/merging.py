@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import ENVELOPE_SQL
-from ackline.jobs.setup import DEFAULT_BATCHES, Site, inbox_backlog, merged
 from ackline.jobs.shared_sql import (
     DELIVERIES,
     DELIVERIES_WITH_DEADLINES,
@@ -15,6 +14,7 @@ from ackline.jobs.shared_sql import (
     INBOX_EVENTS,
     TIMED_INBOX_EVENTS,
 )
+from ackline.jobs.sites import DEFAULT_BATCHES, Site, inbox_backlog, merged
 from ackline.sinks.tables import MergeTable
 from ackline.sources.tables import load_table, stream_table
 from ackline.streaming import calls, changes, duplicates, ledger

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ackline.functions.envelope import ENVELOPE_SQL, PAYLOAD_TEXT_SQL, envelope
 from ackline.functions.events import events_sql
-from ackline.jobs.setup import inbox_backlog
 from ackline.jobs.shared_sql import INBOX_EVENTS
+from ackline.jobs.sites import inbox_backlog
 from ackline.operators.lineage import find_roots, parent_links
 from ackline.operators.payloads import (
     SOUND,
@@ -19,7 +19,7 @@ from ackline.operators.payloads import (
     rejected_families,
     typed_events,
 )
-from ackline.session import materialize, workspace
+from ackline.session import materialize, workspace, write_parquet
 from ackline.sinks.tables import AppendTable
 from ackline.sinks.writers import through, to_all
 from ackline.sources.tables import load_table
@@ -36,7 +36,7 @@ STORED_ENVELOPES_SQL = f"SELECT topic_name, {ENVELOPE_SQL} FROM messages"
 def payload_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per topic what reading payloads as text damages, and quarantine those originals."""
     tally = materialize(decoding_tally(load_table(spark, data_dir, "messages")))
-    lossy_originals(tally).write.parquet(workspace(spark, "lossy-payloads"))
+    write_parquet(lossy_originals(tally), workspace(spark, "lossy-payloads"))
     return decoding_damage(tally)
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import PAYLOAD_TEXT_SQL, envelope, payload_text
-from ackline.jobs.setup import Site, topic_name
 from ackline.jobs.shared_sql import DELIVERED_MESSAGES, FIRST_DELIVERIES
+from ackline.jobs.sites import Site, topic_name
 from ackline.operators.dead_letters import DeadLetterMover, dead_messages, open_dead_letters
 from ackline.operators.outbox import DEFAULT_PROBES, distinct_bodies, publish_probes, publish_table
 from ackline.operators.payloads import rows_from_json, rows_to_json

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ackline.functions.clock import utc_date
 from ackline.functions.envelope import ENVELOPE_SCHEMA, PAYLOAD_TEXT_SQL, envelope
-from ackline.jobs.setup import inbox_backlog
 from ackline.jobs.shared_sql import INBOX_EVENTS, NUMBERED_INBOX, utc_date_sql
+from ackline.jobs.sites import inbox_backlog
 from ackline.operators.payloads import route_by_kind
 from ackline.sinks.publish import publisher
 from ackline.sinks.tables import AppendTable, MergeTable

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL, payload_bytes
 from ackline.jobs.backlog import owed_and_outcomes
-from ackline.jobs.setup import DEFAULT_BATCHES, Site
 from ackline.jobs.shared_sql import OWED_MESSAGES, utc_date_sql
+from ackline.jobs.sites import DEFAULT_BATCHES, Site
 from ackline.operators.backlog import purge_report, retained_messages, unacknowledged
+from ackline.session import workspace, write_parquet
 from ackline.sinks.archive import DEFAULT_FILE_BYTES, Archive
 from ackline.sources.tables import load_tables, stream_table
 from ackline.streaming.faults import Crash, with_restart
@@ -67,8 +68,8 @@ def purge_topic_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new message store without what is both past retention and owed to nobody."""
     messages, topics = load_tables(spark, data_dir, "messages", "topics")
     waiting = unacknowledged(*owed_and_outcomes(spark, data_dir))
-    store = Site.new(spark).path("messages")
-    retained_messages(messages, topics, waiting).write.parquet(store)
+    store = workspace(spark, "messages")
+    write_parquet(retained_messages(messages, topics, waiting), store)
     return purge_report(messages, spark.read.schema(messages.schema).parquet(store))
 
 

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL
-from ackline.jobs.setup import inbox_backlog, kept_current, merged
 from ackline.jobs.shared_sql import INBOX_EVENTS, hour_start_sql, utc_date_sql
+from ackline.jobs.sites import inbox_backlog, kept_current, merged
 from ackline.session import materialize
 from ackline.sources.tables import load_table, load_tables, stream_table
 from ackline.streaming import sketches, totals, usage

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark's default timestamp encoding is slower and has no statistics by which to skip row groups.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def application_session() -> SparkSession:
@@ -15,10 +19,10 @@ def application_session() -> SparkSession:
     return SparkSession.getActiveSession() or SparkSession.builder.appName("ackline").getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "4g", task_attempts: int = 1) -> SparkSession:
     """Start a single-machine session sized for ``cores`` tasks at a time."""
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        SparkSession.builder.master(f"local[{cores},{task_attempts}]")
         .appName("ackline")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
@@ -34,6 +38,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``defaults`` for which the session has no setting."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def write_parquet(rows: DataFrame, location: str, **options: object) -> None:
+    """Write ``rows`` with the arguments of ``DataFrameWriter.save``; by default to a new folder."""
+    with using_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+        rows.write.save(location, "parquet", **options)
+
+
 def workspace(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -52,5 +75,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = workspace(spark, "rows")
-    rows.write.parquet(location)
+    write_parquet(rows, location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ackline.functions.clock import utc_date
 from ackline.journal import Journal
-from ackline.session import materialize, shuffle_partitions
+from ackline.session import materialize, shuffle_partitions, write_parquet
 from ackline.sinks.writers import current_writer, is_repeat, writers_after
 
 BY_DAY = ("publish_date",)
@@ -118,7 +118,7 @@ class Archive:
 
         generation = self._journal.advance(begun)["generations"] - 1
         rows = rows.withColumn("generation", F.lit(generation))
-        rows.write.parquet(self._data, mode="append", partitionBy=[*self._folders, "generation"])
+        write_parquet(rows, self._data, mode="append", partitionBy=[*self._folders, "generation"])
         self._journal.advance(finished)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ackline.journal import Journal
+from ackline.session import write_parquet
 from ackline.sinks.writers import current_writer, is_repeat, writers_after
 
 
@@ -37,7 +38,7 @@ class JournaledTable:
             return
         rows, notes = self._prepare(batch, previous)
         folder = f"data-{version:06d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}")
+        write_parquet(rows, f"{self.location}/{folder}")
 
         def committed(latest: dict | None) -> dict:
             if latest != previous:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
+from ackline.broker.topic import Segment, overlapping
+
 
 def fixed_slices(positions: range, max_messages: int, num_partitions: int) -> list[range]:
     """Slices of ``max_messages // num_partitions`` positions; the last takes all the rest.
@@ -18,3 +21,11 @@ def even_slices(positions: range, parts: int) -> list[range]:
     """At most ``parts`` slices whose sizes differ by one at most."""
     edges = [positions.start + len(positions) * part // parts for part in range(parts + 1)]
     return [range(start, end) for start, end in pairwise(edges) if start < end]
+
+
+def file_pieces(segments: Sequence[Segment], positions: range) -> list[tuple[str, int, int]]:
+    """The file, first row and end row of each piece of ``segments`` that a slice covers."""
+    return [
+        (uri, max(positions.start, start) - start, min(positions.stop, end) - start)
+        for uri, start, end in overlapping(segments, positions.start, positions.stop)
+    ]

@@ -21,7 +21,7 @@ from ackline.broker.subscription import NOTHING_PULLED
 from ackline.functions.envelope import ENVELOPE_SCHEMA
 from ackline.sources.options import PLAIN, SLICED, SourceOptions, parse_options
 from ackline.sources.segments import read_envelopes
-from ackline.sources.slices import even_slices, fixed_slices
+from ackline.sources.slices import even_slices, file_pieces, fixed_slices
 
 FIXED_SCHEMA_ERROR = "the %s source has a fixed schema and takes no other"
 
@@ -71,7 +71,9 @@ class SubscriptionReader(DataSourceStreamReader):
         pull = self._newest = self._in_progress = pull_at(end)
         if start == end:
             return []
-        return [self._partition(part) for part in self._cut(range(pull.start, pull.end))]
+        segments = self._subscription.topic.segments(pull.start, pull.end)
+        slices = self._cut(range(pull.start, pull.end))
+        return [InputPartition(file_pieces(segments, positions)) for positions in slices]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         """Read one slice, in order, on an executor."""
@@ -86,15 +88,6 @@ class SubscriptionReader(DataSourceStreamReader):
         """Hand an unfinished pull back to the subscription."""
         self._subscription.release(self._options.consumer_id)
 
-    def _partition(self, positions: range) -> InputPartition:
-        segments = self._subscription.topic.segments(positions.start, positions.stop)
-        return InputPartition(
-            [
-                (uri, max(positions.start, start) - start, min(positions.stop, end) - start)
-                for uri, start, end in segments
-            ]
-        )
-
     def _offset(self, pull: Pull) -> dict:
         return {"subscription": self._subscription.name, **pull._asdict()}
 

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.broker.topic import MESSAGE_SCHEMA, SMALL_ROW_GROUPS
-from ackline.session import workspace
+from ackline.session import workspace, write_parquet
 
 FILES_PER_CORE = 8
 
@@ -73,7 +73,7 @@ def stream_table(
     location, n_files = f"{data_dir}/{{{name}.parquet}}", len(table.inputFiles())
     if n_files < min_batches:
         location, file_rows = workspace(spark, name), ceil(table.count() / min_batches)
-        table.write.options(maxRecordsPerFile=file_rows, **SMALL_ROW_GROUPS).parquet(location)
+        write_parquet(table, location, maxRecordsPerFile=file_rows, **SMALL_ROW_GROUPS)
         n_files = len(spark.read.schema(table.schema).parquet(location).inputFiles())
     per_batch = min(n_files // min_batches, FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.schema(table.schema)

@@ -7,6 +7,8 @@ import threading
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ackline.session import using_defaults
+
 # State lives in RocksDB, off the heap. A commit uploads only what the batch changed, and a
 # write does not first look its key up just to keep a count of rows.
 STATE_DEFAULTS = {
@@ -33,15 +35,8 @@ def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str)
     A query copies the session's settings as it starts, so the session is left as it was.
     """
     defaults = STATE_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if checkpoint.startswith("file:") else {})
-    with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
-            return writer.option("checkpointLocation", checkpoint).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _starting, using_defaults(spark, defaults):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:

@@ -13,7 +13,7 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(memory="4g")
+    session = local_session(task_attempts=2)
     session.sparkContext.setLogLevel("OFF")
     # No result may depend on the time zone, so the tests run in one that shifts hours and days.
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

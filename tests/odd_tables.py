@@ -101,9 +101,9 @@ START = datetime(1969, 12, 30, tzinfo=UTC)
 TOPICS = [f"projects/p/topics/{name}" for name in ("a", "A", "a ", "b=%2F*", "größe", "quiet")]
 SUBSCRIPTIONS = [f"projects/p/subscriptions/{name}" for name in "sStuvwxyzé"]
 STATUSES = ["OK", "OK", "OK", "ok", "UNAVAILABLE", None]
-TEXTS = ["same", "", " ", "a:b:c", "null", "two\nlines\r", "\x00", "﻿�", "🛰 ß", '"\\', None]
+TEXTS = ["same", "", " ", "a:b:c", "null", "a\nb\r", "\x00", "\ufeff\ufffd", "🛰 ß", '"\\', None]
 COUNTS = ["7", "+2", "003", "1", "0", "-1", "7.0", " 7", "7\n", "", "٣", "2147483648", None]
-OFFSETS = ["3", "1", "2", "+4", "-5", "007", " 6", "6\n", '"7"', "", str(2**63 - 1), str(2**63), None]
+OFFSETS = [*"312", "+4", "-5", "007", " 6", "6\n", '"7"', "", str(2**63 - 1), str(2**63), None]
 
 # The members of an event, each as JSON text. None leaves the member out.
 MEMBERS = {
@@ -136,7 +136,8 @@ class Inventor(Random):
     def instant(self):
         hour = self.pick([50, 0, 1, 23, 24, 47, 48, 49, 51, 100, 170, 171])
         second = self.pick([0, 1, 10, 11, 60, 900, 1800, 1801, 3599])
-        return START + timedelta(hours=hour, seconds=second, microseconds=self.pick([0, 0, 999_999]))
+        fraction = self.pick([0, 0, 999_999])
+        return START + timedelta(hours=hour, seconds=second, microseconds=fraction)
 
     def payload(self):
         if self.random() < 0.25:
@@ -153,7 +154,7 @@ class Inventor(Random):
 
     def options(self):
         named = [(key, "x") for key in ("projectId", "subscriptionId", "jsonKey")]
-        extras = [("PROJECTID", ""), ("jsonkey", None), ("jsonKey", "k"), (None, "x")]
+        extras = [("PROJECTID", ""), ("jsonkey", None), ("json\N{KELVIN SIGN}ey", "k"), (None, "x")]
         counts = [(key, self.pick(COUNTS)) for key in ("maxMessages", "numPartitions")]
         listed = [*named, *counts, self.choice(extras), ("NUMPARTITIONS", self.choice("123"))]
         return [option for option in listed if self.random() < 0.85] if self.randrange(20) else None

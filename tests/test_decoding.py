@@ -39,9 +39,9 @@ VALUES = [
 ]
 FRAMES = [
     *("{%s}", " \t\r\n{ %s }\n", '{"m": 0, %s}', '{"M": 1, "other": {%s}}', "[{%s}]", "{%s"),
-    *("{%s,}", "{%s}}", "{%s} {}", "{%s}, 1", "{%s}]", "{%s}\x00", "﻿{%s}", "\f{%s}"),
+    *("{%s,}", "{%s}}", "{%s} {}", "{%s}, 1", "{%s}]", "{%s}\x00", "\ufeff{%s}", "\f{%s}"),
 ]
-JSON_TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
 
 
 def stored(spark, payloads):
@@ -96,7 +96,7 @@ def read_strictly(text):
     if not isinstance(event, dict) or "m" not in event:
         return isinstance(event, dict), None, None, None, None
     value = event["m"]
-    type_name = JSON_TYPE_NAMES.get(type(value), "number")
+    type_name = TYPE_NAMES.get(type(value), "number")
     return (
         True,
         type_name,

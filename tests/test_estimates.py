@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ackline import jobs
 from ackline.functions.events import events_sql
-from ackline.jobs.setup import inbox_backlog
 from ackline.jobs.shared_sql import (
     FIRST_DELIVERIES,
     INBOX_EVENTS,
     TIMED_INBOX_EVENTS,
     utc_date_sql,
 )
+from ackline.jobs.sites import inbox_backlog
 from ackline.operators.arrivals import sample_traces
 from ackline.sources.tables import load_table
 from ackline.streaming import sketches, totals

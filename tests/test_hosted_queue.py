@@ -68,7 +68,7 @@ def test_landing_and_forwarding_the_same_deliveries_again_adds_nothing(spark, br
     assert n_forwarded == [deliveries.distinct().count(), 0]
 
 
-def test_a_mirror_takes_a_long_backlog_over_in_several_runs(spark, broker, connect, listed, tmp_path):
+def test_a_mirror_takes_a_backlog_over_in_several_runs(spark, broker, connect, listed, tmp_path):
     connect().publish(TOPIC, PAYLOADS)
     queue = HostedQueue(connect, listed, max_messages=10, max_pulls=2)
     mirror = Mirror(broker, queue, LandingLog(spark, str(tmp_path / "log"), ack_ids_repeat=False))

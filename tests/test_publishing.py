@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,14 @@ def test_an_ordered_import_keeps_every_column_with_file_lists_of_any_size(
     assert [(topic, *rest) for topic, _, *rest in by_position] == in_publish_order
 
 
+def test_a_topics_files_have_time_statistics_to_skip_by(spark, broker):
+    publish(broker, probe_messages(spark, TOPIC, 1))
+    (file,) = Path(broker.root).rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    (times,) = [column for column in columns if column["path_in_schema"] == "publish_time"]
+    assert times["physical_type"] == "INT64" and times["statistics"]["has_min_max"]
+
+
 def test_attached_files_are_not_copied(spark, broker, odd_dir):
     inbox = load_table(spark, odd_dir, "inbox")
     assert publishing.attach_files(broker.topic(TOPIC), inbox) == inbox.count()

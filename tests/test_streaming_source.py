@@ -109,6 +109,18 @@ def test_a_failed_batch_stays_unacknowledged_and_comes_again_unchanged(broker, c
     assert sink.subscription.backlog() == 0
 
 
+def test_a_committed_batch_whose_acknowledgement_was_lost_does_not_come_again(broker, consumer):
+    sink = Recorder(waiting_numbers(broker, 5))
+    messages = consumer.stream(sink.subscription, 3, max_pulls=1)
+    consumer.drain(messages.writeStream.foreachBatch(sink.write))
+    journal = sink.subscription.journal
+    journal.append(next(state for state in journal if state["leases"]))
+    assert sink.subscription.backlog() == 5
+    consumer.drain(consumer.stream(sink.subscription, 3).writeStream.foreachBatch(sink.write))
+    assert sink.numbers == [0, 1, 2, 3, 4]
+    assert sink.subscription.backlog() == 0
+
+
 def test_a_failing_handler_leaves_its_messages_to_other_consumers(broker, consumer):
     subscription = waiting_numbers(broker, 6)
 
