@@ -86,6 +86,12 @@ from ackline.jobs.totals import (
     usage_by_project,
     watermarked_counts,
 )
+from ackline.jobs.tuning import (
+    poison_messages,
+    recommend_ack_deadlines,
+    repeated_pulls,
+    trigger_overruns,
+)
 
 __all__ = [
     "ack_deadline_overruns",
@@ -124,6 +130,7 @@ __all__ = [
     "payload_schema_drift",
     "peak_in_flight",
     "plan_batches",
+    "poison_messages",
     "publish_concurrently",
     "publish_numbers",
     "publish_outbox",
@@ -132,11 +139,13 @@ __all__ = [
     "pull_once_and_ack",
     "purge_topic_logs",
     "read_envelopes",
+    "recommend_ack_deadlines",
     "reconcile_subscriptions",
     "redeliver_after_crash",
     "redeliver_after_deadline",
     "redelivery_causes",
     "relay_by_kind",
+    "repeated_pulls",
     "replay_divergence",
     "restart_from_checkpoint",
     "resume_with_new_checkpoint",
@@ -156,6 +165,7 @@ __all__ = [
     "trace_event_roots",
     "traffic_forecast",
     "traffic_spikes",
+    "trigger_overruns",
     "unacked_backlog",
     "upsert_latest_state",
     "usage_by_project",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.jobs.shared_sql import (
-    DELIVERIES,
+    BATCHED_DELIVERIES,
     DELIVERIES_WITH_DEADLINES,
     FIRST_DELIVERIES,
     SIZED_PULLS,
@@ -22,10 +22,6 @@ from ackline.sources.tables import load_table, load_tables
 
 LOGS = ("deliveries", "ack_requests")
 
-_BATCHED_DELIVERIES = f"""(
-    SELECT d.*, run_id, batch_no, committed_at
-    FROM {DELIVERIES} d JOIN pulls USING (pull_id) JOIN offset_log USING (run_id, batch_no))"""
-
 
 def acks_due_on_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the acknowledgement requests that committed batches still owe."""
@@ -36,7 +32,7 @@ def acks_due_on_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 OWED_ACK_REQUESTS_SQL = f"""
     SELECT run_id, batch_no, subscription_name,
            list(ack_id ORDER BY pull_id, pull_index, ack_id) AS ack_ids, count(*) AS n_acks
-    FROM {_BATCHED_DELIVERIES} WHERE committed_at IS NOT NULL AND acked_at IS NULL GROUP BY ALL"""
+    FROM {BATCHED_DELIVERIES} WHERE committed_at IS NOT NULL AND acked_at IS NULL GROUP BY ALL"""
 
 
 def early_ack_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +44,7 @@ def early_ack_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 EARLY_ACKS_SQL = f"""
     SELECT ack_id, subscription_name, message_id, acked_at, committed_at,
            count(committed_at) OVER (PARTITION BY subscription_name, message_id) = 0 AS maybe_lost
-    FROM {_BATCHED_DELIVERIES}
+    FROM {BATCHED_DELIVERIES}
     QUALIFY acked_at IS NOT NULL AND (committed_at IS NULL OR committed_at > acked_at)"""
 
 

@@ -16,9 +16,9 @@ from ackline.operators.payloads import (
     decoding_tally,
     lossy_originals,
     member_history,
-    rejected_families,
     typed_events,
 )
+from ackline.operators.rejects import rejected_families
 from ackline.session import materialize, workspace, write_parquet
 from ackline.sinks.tables import AppendTable
 from ackline.sinks.writers import through, to_all

@@ -22,6 +22,10 @@ DELIVERIES_WITH_DEADLINES = f"""(
     SELECT d.*, received_at + to_seconds(ack_deadline_s) AS deadline
     FROM {DELIVERIES} d JOIN subscriptions USING (subscription_name))"""
 
+BATCHED_DELIVERIES = f"""(
+    SELECT d.*, run_id, batch_no, committed_at
+    FROM {DELIVERIES} d JOIN pulls USING (pull_id) JOIN offset_log USING (run_id, batch_no))"""
+
 DELIVERED_MESSAGES = f"""(
     SELECT subscription_name, message_id, count(*) AS n_deliveries, min(acked_at) AS acked_at
     FROM {DELIVERIES} GROUP BY ALL)"""

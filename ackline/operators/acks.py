@@ -14,10 +14,9 @@ from ackline.operators.outcomes import (
     delivery_outcomes,
     distinct_deliveries,
     with_deadlines,
+    with_ever_committed,
 )
-from ackline.plans.joins import lookup
 from ackline.plans.running import nearest, row_count, spreads_evenly, total, with_preceding
-from ackline.session import materialize
 
 
 def owed_ack_requests(
@@ -41,26 +40,18 @@ def owed_ack_requests(
 def early_acks(deliveries: DataFrame, ack_requests: DataFrame, batches: DataFrame) -> DataFrame:
     """Deliveries acknowledged before their batch committed.
 
-    ``maybe_lost`` marks those whose message is in no committed batch at all. The early ones are
-    stored first. Spark then knows their size, and while they are few it finds their messages'
-    other deliveries without shuffling the log again.
+    ``maybe_lost`` marks those whose message is in no committed batch at all.
     """
     committed_at = F.col("committed_at")
-    early = materialize(
+    early = (
         delivery_outcomes(deliveries, ack_requests, *MESSAGE_KEY, "pull_id")
         .where(F.col("acked_at").isNotNull())
         .join(batches, "pull_id")
         .where(committed_at.isNull() | (committed_at > F.col("acked_at")))
         .select("ack_id", *MESSAGE_KEY, "acked_at", "committed_at")
     )
-    safe = (
-        lookup(deliveries, early.select(MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
-        .join(batches.where(committed_at.isNotNull()), "pull_id", "left_semi")
-        .select(MESSAGE_KEY)
-        .distinct()
-        .withColumn("maybe_lost", F.lit(False))
-    )
-    return lookup(early, safe, MESSAGE_KEY, "left").fillna(True, "maybe_lost")
+    maybe_lost = (~F.col("ever_committed")).alias("maybe_lost")
+    return with_ever_committed(early, deliveries, batches).select(*early.columns, maybe_lost)
 
 
 def explain_redeliveries(

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.clock import micros_between, seconds_as_micros
+from ackline.plans.joins import lookup
+from ackline.session import materialize
 
 OK = "OK"
 MESSAGE_KEY = ["subscription_name", "message_id"]
@@ -37,6 +39,25 @@ def pull_batches(pulls: DataFrame, offset_log: DataFrame) -> DataFrame:
     return pulls.join(offset_log, BATCH_KEY).select("pull_id", *BATCH_KEY, "committed_at")
 
 
+def with_ever_committed(
+    findings: DataFrame, deliveries: DataFrame, batches: DataFrame
+) -> DataFrame:
+    """Add ``ever_committed``: whether any committed one of ``pull_batches`` held a row's message.
+
+    The findings are stored first. Spark then knows their size, and while they are few it finds
+    their messages' deliveries without shuffling the log.
+    """
+    findings = materialize(findings)
+    committed = (
+        lookup(deliveries, findings.select(MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
+        .join(batches.where(F.col("committed_at").isNotNull()), "pull_id", "left_semi")
+        .select(MESSAGE_KEY)
+        .distinct()
+        .withColumn("ever_committed", F.lit(True))
+    )
+    return lookup(findings, committed, MESSAGE_KEY, "left").fillna(False, "ever_committed")
+
+
 def accepted_acks(ack_requests: DataFrame) -> DataFrame:
     """``ack_id`` and ``acked_at`` for every id that a successful request lists."""
     accepted = ack_requests.where(F.col("status") == OK)

@@ -1,4 +1,4 @@
-"""Looking inside payloads: typing, routing, damage, drift and the families of rejected texts.
+"""Looking inside payloads: typing, routing, damage and drift.
 
 Functions that take ``messages`` expect envelopes and work on streams too. Those that take
 ``stored`` expect stored messages with their payload bytes.
@@ -34,26 +34,6 @@ EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# The forms of a rejected text, each with its pattern. The first that matches counts.
-_OUTSIDE_STRINGS = r'(?:[^"]++|"(?:[^"\\]++|\\.)*+")*+'
-REJECTED_FORMS = {
-    "empty": r"\A\z",
-    "blank": r"\A\s++\z",
-    "number": r"\A\s*+[+-]?[0-9]++(\.[0-9]++)?\s*+\z",
-    "array": r"\A\s*+\[",
-    "object cut off in a string": rf'(?s)\A\s*+\{{{_OUTSIDE_STRINGS}"',
-    "malformed object": r"(?s)\A\x{FEFF}?\s*+\{.*\}\s*+\z",
-    "object cut off between strings": r"\A\s*+\{",
-    "text": r"",
-}
-# Marks that tell one publisher's output from another's, each with its pattern.
-REJECTED_TRAITS = {
-    "byte order mark": r"\A\x{FEFF}",
-    "control characters": r"[\x00-\x08\x0B\x0C\x0E-\x1F]",
-    "line breaks": r"[\r\n]",
-    "non-ASCII letters": r"[\p{L}&&[^\x00-\x7F]]",
-}
-
 
 def typed_events(messages: DataFrame) -> DataFrame:
     """Give each message a ``verdict`` and, if that is ``ok``, its six members as columns."""
@@ -143,36 +123,12 @@ def member_history(stored: DataFrame) -> DataFrame:
         with_event(stored.select("topic_name", *envelope()))
         .select("topic_name", "publishTime", members)
         .groupBy("topic_name", "member_name", json_type(F.col("value")).alias("json_type"))
-        .agg(*_count_and_period())
-    )
-
-
-def rejected_families(stored: DataFrame) -> DataFrame:
-    """Group the payloads that are not JSON objects by their form and traits.
-
-    A family's signature comes from each whole text on its own, so no two payloads are compared.
-    Its example is its shortest payload.
-    """
-    data = F.col("data")
-    form = F.coalesce(*[F.when(data.rlike(shape), name) for name, shape in REJECTED_FORMS.items()])
-    traits = [F.when(~F.is_valid_utf8(F.col("payload").cast("string")), "ill-formed UTF-8")]
-    traits += [F.when(data.rlike(pattern), name) for name, pattern in REJECTED_TRAITS.items()]
-    example = F.min(F.struct(payload_bytes().alias("size"), "messageId", "data"))
-    return (
-        with_event(stored.select("payload", *envelope()))
-        .where(F.col(EVENT).isNull())
-        .groupBy(form.alias("form"), F.concat_ws(", ", *traits).alias("traits"))
-        .agg(
-            *_count_and_period(),
-            example["size"].alias("min_bytes"),
-            F.max(payload_bytes()).alias("max_bytes"),
-            example["messageId"].alias("example_message_id"),
-            example["data"].alias("example_data"),
-        )
+        .agg(*count_and_period())
     )
 
 
-def _count_and_period() -> list[Column]:
+def count_and_period() -> list[Column]:
+    """Aggregates for a group of envelopes: their number, and their first and last time."""
     return [
         F.count("*").alias("n_messages"),
         F.min("publishTime").alias("first_publish_time"),

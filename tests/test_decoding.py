@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ackline import jobs
 from ackline.functions.envelope import PAYLOAD_TEXT_SQL, payload_text
 from ackline.functions.events import (
     EVENT,
@@ -23,9 +24,11 @@ from ackline.functions.events import (
     string_member,
     with_event,
 )
-from ackline.operators.payloads import decoding_tally, lossy_originals, rejected_families
+from ackline.jobs.shared_sql import INBOX_EVENTS
+from ackline.operators.payloads import decoding_tally, lossy_originals
+from ackline.operators.rejects import rejected_families
 from ackline.sources.segments import decode_payloads, read_envelopes
-from tests.comparing import rows_of
+from tests.comparing import rows_of, sql_rows, values_of
 
 # One byte from each side of every boundary in the UTF-8 table, in all sequences of up to four.
 EDGE_BYTES = bytes.fromhex("00 61 80 8f 90 9f a0 bf c1 c2 e0 e1 ed f0 f1 f4 f5")
@@ -123,19 +126,33 @@ def test_only_lossy_payloads_are_quarantined_and_keep_their_bytes(spark):
 
 def test_rejected_payloads_fall_into_families_with_their_shortest_example(spark):
     families = {
-        ("array", ""): [b"[]", b'[{"id": "a"}]'],
-        ("empty", ""): [b""],
-        ("malformed object", ""): [b"{'id': 1}", b'{"id": 1,}'],
-        ("malformed object", "byte order mark"): [b"\xef\xbb\xbf{}"],
-        ("number", ""): [b"7", b"4153"],
-        ("object cut off between strings", ""): [b'{"k": 1', b'{"id": "a",'],
-        ("object cut off in a string", ""): [b'{"i', b'{"id": "a\\"}' + b"\\n" * 50_000],
-        ("text", "ill-formed UTF-8"): [b"\xff", b"abc\xe2\x82"],
-        ("text", "line breaks, non-ASCII letters"): ["grüß\ndich".encode()],
+        ("array", "", ""): [b"[]", b'[{"id": "a"}]'],
+        ("binary", "", ""): [b"\x08\xff", b"\x08\n<\xc3\x00"],
+        ("empty", "", ""): [b""],
+        ("malformed object", "", ""): [b"{'id': 1}", b'{"id": 1,}'],
+        ("number", "", ""): [b"7", b"4153"],
+        ("object after a byte order mark", "", ""): [b"\xef\xbb\xbf{}"],
+        ("object cut off between strings", "", ""): [b'{"k": 1', b'{"id": "a",'],
+        ("object cut off in a string", "", ""): [b'{"i', b'{"id": "a\\"}' + b"\\n" * 50_000],
+        ("text", "", ""): [b"hello", "grüß dich".encode()],
+        ("text", "", ","): [b"1,a", b"2,b,c"],
+        ("text", "", "<>/"): [b"<a/>", b"<id>7</id>"],
+        ("text", "", "=&"): [b"a=1&b=2", b"x" * 50_000 + b"=&"],
+        ("text", "damaged characters", ""): [b"\xff", b"abc\xe2\x82"],
+        ("text", "line breaks", ""): [b"two\nlines"],
     }
     payloads = [b'{"id": "sound"}', *(payload for group in families.values() for payload in group)]
     found = rejected_families(stored(spark, payloads))
-    assert rows_of(found, "form", "traits", "n_messages", "example_data") == [
+    assert rows_of(found, "form", "traits", "separators", "n_messages", "example_data") == [
         (*family, len(group), group[0].decode("utf-8", "replace"))
         for family, group in families.items()
     ]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_every_rejected_payload_is_in_one_family(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rejected = sql_rows(data_dir, f"SELECT messageId, data FROM {INBOX_EVENTS} WHERE event IS NULL")
+    families = jobs.cluster_rejected_payloads(spark, data_dir).toArrow()
+    assert sum(values_of(families, "n_messages")) == len(rejected)
+    assert set(rows_of(families, "example_message_id", "example_data")) <= set(rejected)

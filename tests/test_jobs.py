@@ -22,6 +22,7 @@ from ackline.jobs import (
     recovery,
     storage,
     totals,
+    tuning,
 )
 from tests.comparing import assert_matches_sql, rows_of, values_of
 
@@ -92,6 +93,10 @@ STATEMENTS = {
     "sliding_topic_throughput": totals.SLIDING_THROUGHPUT_SQL,
     "usage_by_project": totals.DAILY_USAGE_SQL,
     "event_time_totals": totals.EVENT_HOUR_TOTALS_SQL,
+    "recommend_ack_deadlines": tuning.NEEDED_DEADLINES_SQL,
+    "trigger_overruns": tuning.OVERRUN_TRIGGERS_SQL,
+    "repeated_pulls": tuning.BATCHES_PULLED_AGAIN_SQL,
+    "poison_messages": tuning.CRASH_SUSPECTS_SQL,
 }
 
 # The columns that differ from run to run, and that the statements therefore leave out.
