@@ -66,6 +66,11 @@ def member_type(name: str) -> Column:
     return json_type(_member(name))
 
 
+def is_unset(name: str) -> Column:
+    """Whether a member of ``event`` is absent or null."""
+    return _member(name, "string").isNull()
+
+
 def string_member(name: str) -> Column:
     """A member of ``event``, unescaped, if it is a string: no other JSON value casts to bytes."""
     return _member(name, "binary").cast("string")

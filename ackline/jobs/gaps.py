@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL
@@ -15,8 +17,9 @@ from ackline.streaming import gaps, totals
 def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sender's streamed events into sessions that half an hour of silence ends."""
     backlog = inbox_backlog(spark, data_dir)
-    activity = backlog.kept_current(gaps.key_activity, ["event_key", "cell"], columns=["data"])
-    return gaps.sessions(activity)
+    cells = MergeTable(backlog.path("cells"), partial(gaps.merge_cells, key="event_key"))
+    backlog.drain(cells.write, gaps.key_activity, columns=["data"])
+    return gaps.sessions(cells.read(spark))
 
 
 SESSIONS_SQL = f"""

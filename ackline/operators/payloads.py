@@ -17,8 +17,8 @@ from ackline.functions.events import (
     EVENT,
     all_members,
     integer_member,
+    is_unset,
     json_type,
-    member_type,
     number_member,
     string_member,
     with_event,
@@ -44,7 +44,8 @@ def typed_events(messages: DataFrame) -> DataFrame:
         "ts_ms": integer_member("ts"),
     }
     optional = {"event_value": number_member("value"), "parent_id": string_member("parent")}
-    is_sound = _is_optional("value", "number") & _is_optional("parent", "string")
+    is_sound = F.col("event_value").isNotNull() | is_unset("value")
+    is_sound &= F.col("parent_id").isNotNull() | is_unset("parent")
     for name in required:
         is_sound &= F.col(name).isNotNull()
     verdict = F.when(F.col(EVENT).isNull(), "not_object").when(is_sound, SOUND)
@@ -58,10 +59,6 @@ def typed_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _is_optional(name: str, expected_type: str) -> Column:
-    return F.coalesce(member_type(name), F.lit("null")).isin(expected_type, "null")
-
-
 def route_by_kind(messages: DataFrame, routes: Mapping[str, str], default: str) -> DataFrame:
     """Address each text, unchanged, to the topic that ``routes`` gives for its event's kind."""
     topics = F.create_map(*[F.lit(name) for route in routes.items() for name in route])

@@ -8,8 +8,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Spark's default timestamp encoding is slower and has no statistics by which to skip row groups.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -51,6 +53,12 @@ def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
+    """Read any number of files or folders, listed by one task per core instead of one for each."""
+    with using_defaults(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.schema(schema).parquet(*locations)
+
+
 def write_parquet(rows: DataFrame, location: str, **options: object) -> None:
     """Write ``rows`` with the arguments of ``DataFrameWriter.save``; by default to a new folder."""
     with using_defaults(rows.sparkSession, PARQUET_DEFAULTS):
@@ -76,4 +84,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = workspace(spark, "rows")
     write_parquet(rows, location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return read_parquet(spark, rows.schema, location)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ackline.functions.clock import utc_date
 from ackline.journal import Journal
-from ackline.session import materialize, shuffle_partitions, write_parquet
+from ackline.session import materialize, read_parquet, shuffle_partitions, write_parquet
 from ackline.sinks.writers import current_writer, is_repeat, writers_after
 
 BY_DAY = ("publish_date",)
@@ -53,7 +53,7 @@ class Archive:
         state = self._journal.latest()
         if state is None or "schema" not in state:
             raise LookupError(f"nothing has been archived in {self._data} yet")
-        stored = spark.read.schema(StructType.fromJson(state["schema"])).parquet(self._data)
+        stored = read_parquet(spark, StructType.fromJson(state["schema"]), self._data)
         return stored.where(_is_current(state)).drop("generation")
 
     def folder_sizes(self, spark: SparkSession) -> DataFrame:

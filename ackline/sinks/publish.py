@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ackline.broker import Broker, Topic
 from ackline.broker.topic import MESSAGE_SCHEMA, SMALL_ROW_GROUPS
-from ackline.session import write_parquet
+from ackline.session import read_parquet, write_parquet
 from ackline.sinks.writers import BatchWriter, current_writer
 from ackline.sources.segments import count_rows, topic_and_rows
 
@@ -130,7 +130,7 @@ def _in_stored_form(messages: DataFrame) -> DataFrame:
 def _write(broker: Broker, rows: DataFrame) -> StagedFiles:
     location = broker.new_segment_folder()
     write_parquet(rows, location, partitionBy="folder", **SMALL_ROW_GROUPS)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    written = read_parquet(rows.sparkSession, rows.schema, location)
     staged: StagedFiles = defaultdict(list)
     for uri, (name, n_rows) in _describe_files(written, topic_and_rows, "name string, n bigint"):
         staged[name].append((uri, n_rows))

@@ -9,14 +9,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ackline.journal import Journal
-from ackline.session import write_parquet
+from ackline.journal import Journal, open_location
+from ackline.session import read_parquet, write_parquet
 from ackline.sinks.writers import current_writer, is_repeat, writers_after
 
+# A merge rewrites a stored layer that is this small, or that newer layers outweigh this often.
+SMALL_LAYER_BYTES = 8 * 2**20
+LAYER_GROWTH = 4
+
 
 class JournaledTable:
     """What the tables share. A table takes one writer at a time."""
@@ -39,6 +44,7 @@ class JournaledTable:
         rows, notes = self._prepare(batch, previous)
         folder = f"data-{version:06d}-{uuid.uuid4().hex}"
         write_parquet(rows, f"{self.location}/{folder}")
+        n_bytes = _stored_bytes(f"{self.location}/{folder}")
 
         def committed(latest: dict | None) -> dict:
             if latest != previous:
@@ -46,6 +52,7 @@ class JournaledTable:
             return {
                 **notes,
                 "folder": folder,
+                "n_bytes": n_bytes,
                 "schema": rows.schema.jsonValue(),
                 "writers": writers_after(previous, writer, batch_no),
             }
@@ -63,8 +70,8 @@ class JournaledTable:
         return latest
 
     def _scan(self, spark: SparkSession, folders: Iterable[str]) -> DataFrame:
-        reader = spark.read.schema(StructType.fromJson(self._latest()["schema"]))
-        return reader.parquet(*[f"{self.location}/{folder}" for folder in folders])
+        schema = StructType.fromJson(self._latest()["schema"])
+        return read_parquet(spark, schema, *[f"{self.location}/{folder}" for folder in folders])
 
 
 class AppendTable(JournaledTable):
@@ -88,9 +95,9 @@ class MergeTable(JournaledTable):
 
     ``combine`` is a grouped aggregate that can be applied to its own output, such as sums,
     minima or the winning row per key. Rewriting a large table for every small batch would cost
-    quadratic time, so a batch is merged only with stored layers of a comparable number of
-    batches. That keeps the number of layers, and of rewrites per row, logarithmic; ``read``
-    combines the layers that remain.
+    quadratic time, so a large table grows in layers, and a batch is merged only with those that
+    are cheap to rewrite. That keeps the number of layers, and of rewrites per row, logarithmic;
+    ``read`` combines the layers that remain.
     """
 
     def __init__(self, location: str, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -104,20 +111,16 @@ class MergeTable(JournaledTable):
         return rows if len(layers) == 1 else self._combine(rows)
 
     def _prepare(self, batch: DataFrame, previous: dict | None) -> tuple[DataFrame, dict]:
-        below = self._layers(previous) if previous else []
-        absorbed, n_batches = [], 1
-        while below and below[-1][1] <= 2 * n_batches:
-            folder, n_absorbed = below.pop()
-            absorbed.append(folder)
-            n_batches += n_absorbed
-        if absorbed:
+        layers = self._layers(previous) if previous else []
+        n_kept = layers_to_keep([n_bytes for _, n_bytes in layers])
+        if absorbed := [folder for folder, _ in layers[n_kept:]]:
             batch = batch.unionByName(self._scan(batch.sparkSession, absorbed))
-        return self._combine(batch), {"below": below, "n_batches": n_batches}
+        return self._combine(batch), {"below": layers[:n_kept]}
 
     @staticmethod
     def _layers(record: dict) -> list[tuple[str, int]]:
-        """The live folders, oldest first, each with the number of batches merged into it."""
-        return [*record["below"], (record["folder"], record["n_batches"])]
+        """The live folders, oldest first, each with its size in bytes."""
+        return [*record["below"], (record["folder"], record["n_bytes"])]
 
 
 class UpsertTable(MergeTable):
@@ -138,3 +141,16 @@ class UpsertTable(MergeTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
         return rows.groupBy(*self._keys).agg(*[F.max_by(v, "_version").alias(v) for v in values])
+
+
+def layers_to_keep(sizes: Sequence[int]) -> int:
+    """How many of a table's layers, given oldest first, the next merge leaves as they are."""
+    for index, size in enumerate(sizes):
+        if size <= max(SMALL_LAYER_BYTES, sum(sizes[index + 1 :]) / LAYER_GROWTH):
+            return index
+    return len(sizes)
+
+
+def _stored_bytes(location: str) -> int:
+    files, folder = open_location(location)
+    return sum(file.size or 0 for file in files.get_file_info(FileSelector(folder)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ackline.broker import Broker, Segment, Topic
 from ackline.broker.topic import MESSAGE_SCHEMA
+from ackline.session import read_parquet
 
 # Up to this many files (about 100 MB of names) the file list is broadcast; beyond it, shuffled.
 MAX_BROADCAST_FILES = 500_000
@@ -44,7 +45,7 @@ def _scan(spark: SparkSession, files: list[tuple[str, Segment]]) -> DataFrame:
     if len(files) <= MAX_BROADCAST_FILES:
         listing = F.broadcast(listing)
     paths = sorted({unquote(file.uri) for _, file in files})
-    stored = spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
+    stored = read_parquet(spark, MESSAGE_SCHEMA, *paths)
     position = F.col("start") + F.col("row_index")
     return (
         stored.select("*", F.col("_metadata.file_path").alias("uri"), "_metadata.row_index")

@@ -17,27 +17,41 @@ SESSION_GAP_MS = 1_800_000
 SILENCE_S = 1800
 
 
-def _activity_cells(rows: DataFrame, key: str, time: Column, gap: int) -> DataFrame:
-    """Cut time into cells as wide as ``gap``, and keep each key's first and last time per cell.
+def _in_cells(rows: DataFrame, key: str, time: Column, gap: int) -> DataFrame:
+    """Cut time into cells as wide as ``gap``, and make each row the summary of its own cell."""
+    return rows.select(
+        key,
+        floor_to(time, gap).alias("cell"),
+        time.alias("first"),
+        time.alias("last"),
+        F.lit(1).cast("bigint").alias("n_rows"),
+    )
+
+
+def merge_cells(activity: DataFrame, key: str) -> DataFrame:
+    """Each key's first and last time and number of rows per cell.
 
     No gap fits inside a cell, so the cells show every gap. However busy a key is, it has at most
     one row per cell, which bounds the windows that run over them.
     """
-    return rows.groupBy(key, floor_to(time, gap).alias("cell")).agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n_rows")
+    return activity.groupBy(key, "cell").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_rows").alias("n_rows")
     )
 
 
 def key_activity(messages: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Each sender's activity by event time, keyed by ``event_key`` and ``cell``."""
+    """Each sender's events by event time, for a ``MergeTable`` that applies ``merge_cells``.
+
+    Senders are too many to hold in the state store without a watermark.
+    """
     events = with_event(messages).select(
         string_member("key").alias("event_key"), plausible_event_time().alias("ts_ms")
     )
-    return _activity_cells(events.dropna(), "event_key", F.col("ts_ms"), gap_ms)
+    return _in_cells(events.dropna(), "event_key", F.col("ts_ms"), gap_ms)
 
 
 def sessions(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """From ``key_activity``: each sender's runs of events at most ``gap_ms`` apart."""
+    """From merged ``key_activity``: each sender's runs of events at most ``gap_ms`` apart."""
     in_time = Window.partitionBy("event_key").orderBy("cell")
     after_gap = F.col("first") - F.lag("last").over(in_time) > gap_ms
     return (
@@ -55,7 +69,8 @@ def sessions(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 def topic_activity(stored: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:
     """Each topic's activity by publish time, keyed by ``topic_name`` and ``cell``."""
-    return _activity_cells(stored, "topic_name", F.unix_seconds("publish_time"), silence_s)
+    activity = _in_cells(stored, "topic_name", F.unix_seconds("publish_time"), silence_s)
+    return merge_cells(activity, "topic_name")
 
 
 def silences(activity: DataFrame, silence_s: int = SILENCE_S) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from ackline.jobs.merging import DELIVERY_LEDGER_SQL, FIRST_ENVELOPES_SQL
+from ackline.sinks import tables
 from ackline.sinks.tables import AppendTable, MergeTable, UpsertTable
 from ackline.sinks.writers import to_all
 from ackline.sources.tables import load_tables, stream_table
@@ -48,14 +51,36 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
         MergeTable(str(tmp_path), interfere).write(spark.range(2).withColumn("n", F.lit(1)), 0)
 
 
-def test_many_batches_merge_into_few_layers(spark, tmp_path):
-    table = MergeTable(str(tmp_path), add_up)
+@pytest.fixture(params=["small", "large"])
+def is_large(request, monkeypatch):
+    """Run a test once as it is, and once with its few rows counting as a large table."""
+    if request.param == "large":
+        monkeypatch.setattr(tables, "SMALL_LAYER_BYTES", 0)
+    return request.param == "large"
+
+
+def test_a_small_table_is_rewritten_and_a_large_one_grows_in_layers(spark, tmp_path, is_large):
+    table, n_layers = MergeTable(str(tmp_path), add_up), []
     for batch_no in range(12):
         table.write(spark.range(batch_no + 1, numPartitions=1).withColumn("n", F.lit(1)), batch_no)
+        n_layers.append(len({file.rpartition("/")[0] for file in table.read(spark).inputFiles()}))
     assert rows_of(table.read(spark)) == [(key, 12 - key) for key in range(12)]
-    assert len({file.rpartition("/")[0] for file in table.read(spark).inputFiles()}) <= 4
+    assert (max(n_layers) > 1) == is_large
+    assert n_layers[-1] <= 4
+
+
+def test_layers_and_rewrites_stay_logarithmic_over_a_long_stream():
+    n_batches, batch_bytes = 10_000, 2**30
+    sizes, n_written = [], 0
+    for _ in range(n_batches):
+        n_kept = tables.layers_to_keep(sizes)
+        sizes[n_kept:] = [sum(sizes[n_kept:]) + batch_bytes]
+        n_written += sizes[-1]
+        assert len(sizes) <= tables.LAYER_GROWTH * math.log(n_batches)
+    assert n_written / sum(sizes) <= 1 + math.log(n_batches, tables.LAYER_GROWTH + 1)
 
 
+@pytest.mark.usefixtures("is_large")
 def test_an_upsert_keeps_the_newest_row_even_with_nulls(spark, tmp_path):
     table = UpsertTable(str(tmp_path), ["key"])
     batches = [[(1, "a"), (2, "b"), (None, "c")], [(1, None)], [(None, "d")], [(3, "e")]]
@@ -73,6 +98,7 @@ def test_several_writers_share_one_reading_of_a_batch(spark):
     assert not batch.is_cached
 
 
+@pytest.mark.usefixtures("is_large")
 def test_collapsed_messages_are_remembered_across_a_restart(spark, odd_dir, tmp_path):
     crash, location = Crash(), str(tmp_path / "table")
 
@@ -87,6 +113,7 @@ def test_collapsed_messages_are_remembered_across_a_restart(spark, odd_dir, tmp_
     assert crash.happened
 
 
+@pytest.mark.usefixtures("is_large")
 def test_the_ledger_takes_acknowledgements_first_and_loads_twice(spark, odd_dir, tmp_path):
     deliveries, ack_requests = load_tables(spark, odd_dir, "deliveries", "ack_requests")
     acknowledgements = ack_facts(deliveries.limit(0), ack_requests)
