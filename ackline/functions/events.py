@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import ENVELOPE_SQL
-from ackline.plans.expressions import once
+from ackline.plans.expressions import with_computed
 
 EVENT = "event"
 
@@ -41,7 +41,12 @@ def with_event(messages: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "data", F.lit(","), seal.cast("string"), F.lit("]"))
     pair = F.when(_is_in_braces(F.col("data")), F.try_parse_json(sealed))
     whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT))
-    return messages.withColumn(EVENT, once(pair)).withColumn(EVENT, once(whole))
+    return with_computed(with_computed(messages, event=pair), event=whole)
+
+
+def with_members(messages: DataFrame, **members: Column) -> DataFrame:
+    """Parse ``data`` and add a column for each of the member functions' results."""
+    return with_computed(with_event(messages), **members).drop(EVENT)
 
 
 def _is_in_braces(text: Column) -> Column:
@@ -86,10 +91,9 @@ def number_member(name: str) -> Column:
     return F.when(member_type(name) == "number", _member(name, "double"))
 
 
-def plausible_event_time() -> Column:
-    """The event's ``ts`` in epoch milliseconds if it is an integer within the plausible range."""
-    ts_ms = integer_member("ts")
-    return F.when(ts_ms.between(0, MAX_EVENT_TIME_MS), ts_ms)
+def is_plausible_time(epoch_ms: str) -> Column:
+    """Whether a column of event times lies in the range that is not taken for a mistake."""
+    return F.col(epoch_ms).between(0, MAX_EVENT_TIME_MS)
 
 
 def _member(name: str, as_type: str = "variant") -> Column:

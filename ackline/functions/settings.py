@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ackline.plans.expressions import once
+from ackline.plans.expressions import with_computed
 from ackline.sources.options import COUNT_PATTERN, MAX_COUNT
 
 
@@ -23,7 +23,7 @@ def with_options(runs: DataFrame, *keys: str) -> DataFrame:
     values = F.reverse("source_options.opt_value")
     places = {key: F.array_position("_keys", key.lower()).cast("int") - 1 for key in keys}
     return (
-        runs.withColumn("_keys", once(typed_keys))
+        with_computed(runs, _keys=typed_keys)
         .withColumns({key: F.get(values, place) for key, place in places.items()})
         .drop("_keys")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import envelope
-from ackline.functions.events import string_member, with_event
+from ackline.functions.events import string_member, with_members
 from ackline.session import materialize
 
 # The hops of one pass share one shuffle of the pointers that they look up.
@@ -17,13 +17,9 @@ HOPS_PER_PASS = 3
 
 def parent_links(stored: DataFrame) -> DataFrame:
     """Each event id with the ``parent_id`` that its copy with the least message id names."""
+    messages = stored.select(*envelope())
     return (
-        with_event(stored.select(*envelope()))
-        .select(
-            string_member("id").alias("event_id"),
-            string_member("parent").alias("parent_id"),
-            "messageId",
-        )
+        with_members(messages, event_id=string_member("id"), parent_id=string_member("parent"))
         .dropna(subset="event_id")
         .groupBy("event_id")
         .agg(F.min_by("parent_id", "messageId").alias("parent_id"))

@@ -23,6 +23,7 @@ from ackline.functions.events import (
     string_member,
     with_event,
 )
+from ackline.plans.expressions import with_computed
 from ackline.sinks.publish import text_messages
 
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
@@ -50,10 +51,9 @@ def typed_events(messages: DataFrame) -> DataFrame:
         is_sound &= F.col(name).isNotNull()
     verdict = F.when(F.col(EVENT).isNull(), "not_object").when(is_sound, SOUND)
     members = {**required, **optional}
+    events = with_computed(with_event(messages), **members)
     return (
-        with_event(messages)
-        .withColumns(members)
-        .withColumn("verdict", verdict.otherwise("bad_field"))
+        with_computed(events, verdict=verdict.otherwise("bad_field"))
         .withColumns({name: F.when(F.col("verdict") == SOUND, F.col(name)) for name in members})
         .select("messageId", "data", "verdict", *members)
     )

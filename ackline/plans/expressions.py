@@ -1,11 +1,16 @@
-"""Keeping an expensive expression from being evaluated more than once per row."""
+"""Keeping expensive expressions from being evaluated more than once per row."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column) -> Column:
-    """``value`` as a column that the optimizer cannot copy into every filter that uses it."""
-    return F.explode(F.array(value))
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns, which the optimizer then cannot copy into the filters that use them.
+
+    They come out of a generator of one row, through which no filter on them is pushed.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(values)))

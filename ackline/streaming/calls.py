@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ackline.functions.events import plausible_event_time, string_member, with_event
+from ackline.functions.events import integer_member, is_plausible_time, string_member, with_members
 from ackline.plans.running import nearest, spreads_evenly, total, with_preceding
 
 # The order, going back in time, of marks that fall on the same millisecond.
@@ -14,18 +14,13 @@ WAIT_ENDS, REPLY, WAIT_BEGINS = range(3)
 
 def call_events(messages: DataFrame) -> DataFrame:
     """Both sides of the join from one stream: requests by their id, replies by their parent."""
-    kind = string_member("kind")
-    call_id = F.when(kind == "request", string_member("id"))
-    call_id = call_id.when(kind == "reply", string_member("parent"))
+    names = {name: string_member(name) for name in ("kind", "id", "parent")}
+    is_reply = F.col("kind") == "reply"
+    call_id = F.when(F.col("kind") == "request", F.col("id")).when(is_reply, F.col("parent"))
     return (
-        with_event(messages)
-        .select(
-            call_id.alias("call_id"),
-            (kind == "reply").alias("is_reply"),
-            plausible_event_time().alias("ts_ms"),
-            "messageId",
-        )
-        .dropna()
+        with_members(messages, **names, ts_ms=integer_member("ts"))
+        .where(is_plausible_time("ts_ms") & call_id.isNotNull())
+        .select(call_id.alias("call_id"), is_reply.alias("is_reply"), "ts_ms", "messageId")
     )
 
 

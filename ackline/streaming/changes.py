@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ackline.functions.events import integer_member, number_member, string_member, with_event
+from ackline.functions.events import integer_member, number_member, string_member, with_members
 
 
 def key_changes(messages: DataFrame) -> DataFrame:
     """The puts and deletes among the messages."""
+    members = {
+        "event_key": string_member("key"),
+        "ts_ms": integer_member("ts"),
+        "kind": string_member("kind"),
+        "event_value": number_member("value"),
+    }
     return (
-        with_event(messages)
-        .select(
-            string_member("key").alias("event_key"),
-            integer_member("ts").alias("ts_ms"),
-            "messageId",
-            string_member("kind").alias("kind"),
-            number_member("value").alias("event_value"),
-        )
+        with_members(messages, **members)
+        .select("messageId", *members)
         .where(F.col("kind").isin("put", "delete"))
         .dropna(subset=["event_key", "ts_ms"])
     )

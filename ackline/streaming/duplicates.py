@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.envelope import envelope
-from ackline.functions.events import string_member, with_event
+from ackline.functions.events import string_member, with_members
 
 
 def delivered_envelopes(deliveries: DataFrame) -> DataFrame:
@@ -29,14 +29,9 @@ def keep_first_deliveries(copies: DataFrame) -> DataFrame:
 def event_copies(messages: DataFrame) -> DataFrame:
     """One row for each message that carries a publisher's event id."""
     return (
-        with_event(messages)
-        .select(
-            string_member("id").alias("event_id"),
-            "messageId",
-            "publishTime",
-            F.lit(1).cast("bigint").alias("n_copies"),
-        )
+        with_members(messages, event_id=string_member("id"))
         .dropna(subset="event_id")
+        .select("event_id", "messageId", "publishTime", F.lit(1).cast("bigint").alias("n_copies"))
     )
 
 

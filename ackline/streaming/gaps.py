@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ackline.functions.clock import DAY_S, HOUR_S, floor_to
-from ackline.functions.events import plausible_event_time, string_member, with_event
+from ackline.functions.events import integer_member, is_plausible_time, string_member, with_members
 from ackline.plans.running import nearest, with_preceding
 
 SESSION_GAP_MS = 1_800_000
@@ -44,10 +44,9 @@ def key_activity(messages: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame
 
     Senders are too many to hold in the state store without a watermark.
     """
-    events = with_event(messages).select(
-        string_member("key").alias("event_key"), plausible_event_time().alias("ts_ms")
-    )
-    return _in_cells(events.dropna(), "event_key", F.col("ts_ms"), gap_ms)
+    events = with_members(messages, event_key=string_member("key"), ts_ms=integer_member("ts"))
+    usable = events.where(F.col("event_key").isNotNull() & is_plausible_time("ts_ms"))
+    return _in_cells(usable, "event_key", F.col("ts_ms"), gap_ms)
 
 
 def sessions(activity: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

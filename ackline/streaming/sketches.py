@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ackline.functions.clock import utc_date
 from ackline.functions.envelope import envelope
-from ackline.functions.events import string_member, with_event
+from ackline.functions.events import string_member, with_members
 
 # 2**14 HyperLogLog registers: a standard error of 0.8 percent in at most 16 KB.
 PRECISION_BITS = 14
@@ -39,9 +39,8 @@ def frequent_keys(messages: DataFrame, one_in: int = 200) -> DataFrame:
     """
     top = F.call_function("approx_top_k", F.col("key"), F.lit(2 * one_in), F.lit(16 * one_in))
     return (
-        with_event(messages)
-        .select(string_member("key").alias("key"))
-        .dropna()
+        with_members(messages, key=string_member("key"))
+        .dropna(subset="key")
         .groupBy(F.pmod(F.xxhash64("key"), F.lit(KEY_SHARDS)).alias("shard"))
         .agg(F.count("*").alias("n_events"), top.alias("top"))
     )
@@ -60,8 +59,7 @@ def flooding_keys(shards: DataFrame, one_in: int = 200) -> DataFrame:
 def daily_key_summaries(stored: DataFrame) -> DataFrame:
     """Per topic and UTC day, the number of events with a key and a mergeable sketch of the keys."""
     return (
-        with_event(stored.select("topic_name", *envelope()))
-        .withColumn("key", string_member("key"))
+        with_members(stored.select("topic_name", *envelope()), key=string_member("key"))
         .dropna(subset="key")
         .groupBy("topic_name", utc_date(F.col("publishTime")).alias("publish_date"))
         .agg(F.count("*").alias("n_events"), _sketch("key").alias("keys"))

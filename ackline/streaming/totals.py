@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 
 from ackline.functions.clock import HOUR_S, floor_div, floor_to, hour_start
 from ackline.functions.envelope import payload_bytes
-from ackline.functions.events import (
-    integer_member,
-    number_member,
-    plausible_event_time,
-    with_event,
-)
+from ackline.functions.events import integer_member, is_plausible_time, number_member, with_members
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
@@ -28,8 +23,8 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
 
 def member_counts(messages: DataFrame, member: str) -> DataFrame:
     """Messages per value of an integer member; those without one are counted under null."""
-    value = integer_member(member).alias(member)
-    return with_event(messages).groupBy(value).agg(F.count("*").alias("n_messages"))
+    values = with_members(messages, value=integer_member(member))
+    return values.groupBy(F.col("value").alias(member)).agg(F.count("*").alias("n_messages"))
 
 
 def topic_hours(stored: DataFrame) -> DataFrame:
@@ -59,12 +54,7 @@ def event_hour_totals(messages: DataFrame, late_after_s: int = HOUR_S) -> DataFr
     event_time_s = floor_div(F.col("ts_ms"), 1000)
     delay_s = F.col("publishTime") - event_time_s
     return (
-        with_event(messages)
-        .select(
-            "publishTime",
-            integer_member("ts").alias("ts_ms"),
-            number_member("value").alias("value"),
-        )
+        with_members(messages, ts_ms=integer_member("ts"), value=number_member("value"))
         .where(F.col("ts_ms") >= 0)
         .groupBy(floor_to(event_time_s, HOUR_S).alias("window_start"))
         .agg(
@@ -83,9 +73,9 @@ def watermarked_counts(messages: DataFrame, patience_s: int = HOUR_S) -> DataFra
     that come for it after that are dropped.
     """
     return (
-        with_event(messages)
-        .select(F.timestamp_millis(plausible_event_time()).alias("event_time"))
-        .dropna()
+        with_members(messages, ts_ms=integer_member("ts"))
+        .where(is_plausible_time("ts_ms"))
+        .select(F.timestamp_millis("ts_ms").alias("event_time"))
         .withWatermark("event_time", f"{patience_s} seconds")
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("n_events"))

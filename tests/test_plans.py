@@ -18,6 +18,7 @@ from ackline.plans.running import highest, nearest, row_count, spreads_evenly, t
 from ackline.sources.tables import load_table
 from ackline.streaming.calls import match_replies
 from ackline.streaming.changes import key_changes
+from ackline.streaming.totals import watermarked_counts
 from tests.comparing import rows_of, values_of
 
 
@@ -119,7 +120,9 @@ def test_reading_envelopes_needs_no_shuffle(spark, sample_dir):
     assert "Exchange" not in plan_of(jobs.read_envelopes(spark, sample_dir))
 
 
-@pytest.mark.parametrize("read", [typed_events, key_changes])
-def test_a_payload_is_parsed_once_however_many_members_are_read(spark, sample_dir, read):
-    messages = load_table(spark, sample_dir, "inbox").select(*envelope())
-    assert plan_of(read(messages)).count("parseJson") == 1
+@pytest.mark.parametrize(
+    ("read", "n_numbers"), [(typed_events, 2), (key_changes, 2), (watermarked_counts, 1)]
+)
+def test_a_payload_is_parsed_once_and_each_number_typed_once(spark, sample_dir, read, n_numbers):
+    plan = plan_of(read(load_table(spark, sample_dir, "inbox").select(*envelope())))
+    assert (plan.count("parseJson"), plan.count("schemaOfVariant")) == (1, n_numbers)
