@@ -9,7 +9,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.broker import Broker, Subscription
-from ackline.session import workspace
+from ackline.session import shuffle_partitions, workspace
 from ackline.sinks.publish import attach_files, import_in_order
 from ackline.sinks.tables import MergeTable, UpsertTable
 from ackline.sinks.writers import BatchWriter
@@ -53,9 +53,9 @@ class Site:
         """A place in the site for a table."""
         return f"{self.folder}/{name}"
 
-    def consumer(self, name: str = "consumer") -> Consumer:
+    def consumer(self, name: str = "consumer", state_partitions: int | None = None) -> Consumer:
         """The consumer of that name; the same name means the same checkpoint."""
-        return Consumer(self.spark, self.path(f"checkpoints/{name}"))
+        return Consumer(self.spark, self.path(f"checkpoints/{name}"), state_partitions)
 
     def subscribe(
         self, name: str, start: int | None = 0, ack_deadline_s: float | None = None
@@ -93,14 +93,11 @@ class Backlog(Site):
     def drain(
         self, write: BatchWriter, transform: Transform | None = None, **settings: object
     ) -> None:
-        """Run the site's consumer until it has nothing left to pull.
-
-        ``write`` gets what each batch adds to, or changes in, ``transform`` of the stream.
-        """
+        """Give ``write`` each batch after ``transform``, until there is nothing left to pull."""
         consumer = self.consumer()
         messages = self.stream(consumer, **settings)
         rows = transform(messages) if transform else messages
-        consumer.drain(rows.writeStream.outputMode("update").foreachBatch(write))
+        consumer.drain(rows.writeStream.foreachBatch(write))
 
     def received(self, transform: Transform | None = None, **settings: object) -> DataFrame:
         """Drain the subscription into Spark's Parquet sink and return what the sink holds."""
@@ -114,7 +111,9 @@ class Backlog(Site):
     ) -> DataFrame:
         """Drain the subscription through an aggregate and return the table that holds it."""
         table = UpsertTable(self.path("aggregate"), keys)
-        self.drain(table.write, aggregate, **settings)
+        consumer = self.consumer(state_partitions=_state_partitions(self.spark))
+        changes = aggregate(self.stream(consumer, **settings)).writeStream.outputMode("update")
+        consumer.drain(changes.foreachBatch(table.write))
         return table.read(self.spark)
 
 
@@ -135,15 +134,21 @@ def inbox_backlog(
 
 def kept_current(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Run an aggregate over file streams to their end and return the table that holds it."""
-    return _fill(UpsertTable(workspace(aggregate.sparkSession, "aggregate"), keys), aggregate)
+    site = Site.new(aggregate.sparkSession)
+    table = UpsertTable(site.path("aggregate"), keys)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.write)
+    run_available(site.spark, writer, site.path("checkpoint"), _state_partitions(site.spark))
+    return table.read(site.spark)
 
 
 def merged(stream: DataFrame, combine: Transform) -> DataFrame:
     """Merge all batches of a file stream into a new table and return the table."""
-    return _fill(MergeTable(workspace(stream.sparkSession, "merged"), combine), stream)
+    site = Site.new(stream.sparkSession)
+    table = MergeTable(site.path("merged"), combine)
+    run_available(site.spark, stream.writeStream.foreachBatch(table.write), site.path("checkpoint"))
+    return table.read(site.spark)
 
 
-def _fill(table: MergeTable, stream: DataFrame) -> DataFrame:
-    writer = stream.writeStream.outputMode("update").foreachBatch(table.write)
-    run_available(stream.sparkSession, writer, f"{table.location}/checkpoint")
-    return table.read(stream.sparkSession)
+def _state_partitions(spark: SparkSession) -> int:
+    """The jobs' aggregates hold little state, so one wave of tasks is enough to commit it."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+Settings = Mapping[str, str | int]
+
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Spark's default timestamp encoding is slower and has no statistics by which to skip row groups.
@@ -27,7 +30,7 @@ def local_session(cores: int = 8, memory: str = "4g", task_attempts: int = 1) ->
         SparkSession.builder.master(f"local[{cores},{task_attempts}]")
         .appName("ackline")
         .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
+        .config(SHUFFLE_SETTING, cores)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -37,25 +40,34 @@ def local_session(cores: int = 8, memory: str = "4g", task_attempts: int = 1) ->
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 @contextmanager
-def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``defaults`` for which the session has no setting."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+def using_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
+    """Apply ``settings`` within the block, and then leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def using_defaults(spark: SparkSession, defaults: Settings) -> AbstractContextManager:
+    """Within a block, apply those of ``defaults`` for which the session has no setting."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return using_settings(spark, unset)
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
     """Read any number of files or folders, listed by one task per core instead of one for each."""
-    with using_defaults(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+    with using_defaults(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
         return spark.read.schema(schema).parquet(*locations)
 
 

@@ -34,12 +34,15 @@ class Consumer:
     """One reader of subscriptions, identified by its checkpoint folder.
 
     Started again on the same folder it goes on where it stopped. Consumers with different
-    folders compete for a subscription's messages.
+    folders compete for a subscription's messages. ``state_partitions`` is as in ``start_query``.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, state_partitions: int | None = None
+    ) -> None:
         self._spark = spark
         self._checkpoint = checkpoint
+        self._state_partitions = state_partitions
         self._subscriptions: dict[str, Subscription] = {}
         self.consumer_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
@@ -84,7 +87,7 @@ class Consumer:
         """
         interval = f"{int(trigger_s * 1000)} milliseconds"
         writer = writer.queryName(self.query_name).trigger(processingTime=interval)
-        query = start_query(self._spark, writer, self._checkpoint)
+        query = start_query(self._spark, writer, self._checkpoint, self._state_partitions)
         try:
             yield query
         finally:

@@ -7,7 +7,7 @@ import threading
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ackline.session import using_defaults
+from ackline.session import SHUFFLE_SETTING, using_defaults, using_settings
 
 # State lives in RocksDB, off the heap. A commit uploads only what the batch changed, and a
 # write does not first look its key up just to keep a count of rows.
@@ -29,19 +29,32 @@ MOUNTED_FOLDER_DEFAULTS = {
 _starting = threading.Lock()
 
 
-def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def start_query(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start a query with the defaults above, except where the session has its own settings.
 
-    A query copies the session's settings as it starts, so the session is left as it was.
+    A query copies the session's settings as it starts, so the session is left as it was. Spark
+    commits one state store per shuffle partition in every batch; ``state_partitions`` gives a
+    query with little state fewer than the session's large shuffles need.
     """
     defaults = STATE_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if checkpoint.startswith("file:") else {})
-    with _starting, using_defaults(spark, defaults):
+    chosen = {SHUFFLE_SETTING: state_partitions} if state_partitions else {}
+    with _starting, using_defaults(spark, defaults), using_settings(spark, chosen):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+def run_available(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    state_partitions: int | None = None,
+) -> None:
     """Run a query over file streams until it has processed every file that exists now."""
-    query = start_query(spark, writer.trigger(availableNow=True), checkpoint)
+    query = start_query(spark, writer.trigger(availableNow=True), checkpoint, state_partitions)
     try:
         query.awaitTermination()
     finally:

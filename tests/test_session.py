@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from ackline.session import SHARED_FOLDER_SETTING, materialize, workspace
+from ackline.session import SHARED_FOLDER_SETTING, SHUFFLE_SETTING, materialize, workspace
 from ackline.sources.tables import stream_table
 from ackline.streaming.queries import STATE_DEFAULTS, run_available
 
@@ -42,12 +42,12 @@ def test_a_query_gets_the_state_defaults_unless_the_session_has_its_own(spark, o
     own = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
     for setting in own.items():
         session.conf.set(*setting)
-    before = session.conf.getAll
+    before, expected = session.conf.getAll, STATE_DEFAULTS | own | {SHUFFLE_SETTING: "3"}
 
     def note_settings(batch, _):
-        seen.update({key: batch.sparkSession.conf.get(key) for key in STATE_DEFAULTS})
+        seen.update({key: batch.sparkSession.conf.get(key) for key in expected})
 
     writer = stream_table(session, odd_dir, "topics").writeStream.foreachBatch(note_settings)
-    run_available(session, writer, f"file:{tmp_path}")
-    assert seen == STATE_DEFAULTS | own
+    run_available(session, writer, f"file:{tmp_path}", state_partitions=3)
+    assert seen == expected
     assert session.conf.getAll == before
