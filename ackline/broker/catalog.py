@@ -13,6 +13,10 @@ from ackline.journal import Journal
 DEFAULT_ACK_DEADLINE_S = 600
 
 
+class UnknownSubscription(LookupError):
+    """No subscription of the name that was asked for exists."""
+
+
 class Broker:
     """The topics and subscriptions under ``root``, a folder that every executor can reach."""
 
@@ -28,7 +32,7 @@ class Broker:
         journal = self._journal("subscriptions", name)
         state = journal.latest()
         if state is None:
-            raise LookupError(f"there is no subscription {name} under {self.root}")
+            raise UnknownSubscription(f"there is no subscription {name} under {self.root}")
         topic = None if state["topic_name"] is None else self.topic(state["topic_name"])
         return Subscription(self.root, name, topic, journal)
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from ackline import jobs
 from ackline.broker import Broker, Subscription
-from ackline.broker.catalog import DEFAULT_ACK_DEADLINE_S
+from ackline.broker.catalog import DEFAULT_ACK_DEADLINE_S, UnknownSubscription
+from ackline.jobs.sites import takes_folder
 from ackline.operators.landing import LandingLog, Mirror
 from ackline.operators.outbox import DEFAULT_PROBES, probe_messages, publish_probes, publish_table
 from ackline.operators.pulling import DEFAULT_PULL_SIZE, pull_once, rewind
@@ -35,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ackline").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except UnknownSubscription as error:
+        raise SystemExit(f"ackline: {error}") from None
 
 
 def build_parser() -> ArgumentParser:
@@ -93,6 +97,7 @@ def build_parser() -> ArgumentParser:
     command = add("run", _run_command)
     command.add_argument("job", choices=jobs.__all__, metavar="job")
     command.add_argument("data_dir")
+    command.add_argument("--folder", help="where the job keeps its tables from run to run")
     command.add_argument("--output", help="a new folder for the result (default: show 20 rows)")
     return parser
 
@@ -215,14 +220,20 @@ def _compact_command(options: Namespace) -> None:
 
 
 def _jobs_command(_: Namespace) -> None:
-    """List the jobs and what each is for."""
+    """List the jobs and what each is for. Those with a star take a folder."""
     for name in jobs.__all__:
-        print(f"{name}: {getattr(jobs, name).__doc__.splitlines()[0]}")
+        job = getattr(jobs, name)
+        print(f"{name}: {job.__doc__.splitlines()[0]}{' *' if takes_folder(job) else ''}")
 
 
 def _run_command(options: Namespace) -> None:
     """Run a job on a folder of exported tables."""
-    result = getattr(jobs, options.job)(application_session(), options.data_dir)
+    job = getattr(jobs, options.job)
+    if options.folder:
+        if not takes_folder(job):
+            raise SystemExit(f"ackline: {options.job} keeps nothing, and so takes no folder")
+        job = partial(job, folder=options.folder)
+    result = job(application_session(), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -1,8 +1,8 @@
 """Complete jobs over a folder of exported tables. Each takes ``(spark, data_dir)``.
 
-A job only reads that folder; its topics, checkpoints and tables go to new folders in the shared
-scratch space. Where SQL can state a job's result, the ``*_SQL`` constant after it does so for
-DuckDB, and the tests hold the job to it.
+A job only reads ``data_dir``. One that keeps topics or tables also takes a ``folder`` for them,
+as ``ackline.jobs.sites`` describes. Where SQL can state a job's result, the ``*_SQL`` constant
+after it does so for DuckDB, and the tests hold the job to it.
 """
 
 from ackline.jobs.backlog import (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ackline.functions.clock import DAY_S, HOUR_S, floor_div
 from ackline.functions.envelope import ENVELOPE_SQL, PUBLISH_SECONDS_SQL
 from ackline.jobs.shared_sql import NUMBERED_INBOX
-from ackline.jobs.sites import Site, inbox_backlog, topic_name
+from ackline.jobs.sites import Folder, Site, inbox_backlog, ordered_backlog, topic_name
 from ackline.operators.outbox import distinct_bodies
 from ackline.operators.pulling import drain_all, pull_once, rewind, subscribe_all, with_backlogs
 from ackline.sinks.lines import LineRecorder
@@ -24,14 +24,18 @@ from ackline.sources.tables import load_table, load_tables
 from ackline.streaming.progress import ProgressRecorder
 
 
-def stream_subscription_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subscription_sliced(
+    spark: SparkSession, data_dir: str, folder: Folder = None
+) -> DataFrame:
     """Stream the inbox through the sliced source, acknowledging each batch once it commits."""
-    return inbox_backlog(spark, data_dir).received(source=SLICED)
+    return inbox_backlog(spark, data_dir, folder).received(source=SLICED)
 
 
-def stream_subscription_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_subscription_plain(
+    spark: SparkSession, data_dir: str, folder: Folder = None
+) -> DataFrame:
     """Stream the inbox through the plain source, which spreads each batch over all cores."""
-    return inbox_backlog(spark, data_dir).received(source=PLAIN)
+    return inbox_backlog(spark, data_dir, folder).received(source=PLAIN)
 
 
 INBOX_ENVELOPES_SQL = f"SELECT {ENVELOPE_SQL} FROM inbox"
@@ -63,7 +67,7 @@ STREAMED_SLICES_SQL = f"""
 
 def pull_once_and_ack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull and acknowledge the inbox's oldest 100 messages, twice, without a stream."""
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
+    backlog = ordered_backlog(spark, data_dir)
     handed_over, pulls = AppendTable(backlog.path("handed_over")), []
     for pull_no in (1, 2):
         receive = partial(handed_over.write, batch_no=pull_no)
@@ -88,9 +92,9 @@ TWO_PULLS_SQL = f"""
     FROM {NUMBERED_INBOX} WHERE place < 200"""
 
 
-def handle_each_message(spark: SparkSession, data_dir: str) -> DataFrame:
+def handle_each_message(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Call a handler that records a line for every message of the inbox."""
-    backlog = inbox_backlog(spark, data_dir)
+    backlog = inbox_backlog(spark, data_dir, folder)
     consumer, recorder = backlog.consumer(), LineRecorder(backlog.path("lines"))
     consumer.handle_each(backlog.stream(consumer), recorder, time_limit_s=None)
     return recorder.read(spark)
@@ -101,7 +105,7 @@ MESSAGE_LINES_SQL = f"SELECT messageId, 'Data : ' || data AS line FROM ({INBOX_E
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the inbox in five batches; report each one's offsets, acknowledgements and backlog."""
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
+    backlog = ordered_backlog(spark, data_dir)
     consumer = backlog.consumer()
     recorder = ProgressRecorder(consumer, backlog.subscription, backlog.path("progress"))
     messages = recorder.observed(backlog.stream(consumer, batches=5))
@@ -123,7 +127,7 @@ def stream_while_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
     A row's wave is the third of the UTC day in which it was created. The sink stamps each message
     with the wave during which it arrived.
     """
-    backlog = Site.new(spark).subscribe("live")
+    backlog = Site.open(spark).subscribe("live")
     consumer, received = backlog.consumer(), AppendTable(backlog.path("received"))
     outbox = load_table(spark, data_dir, "outbox")
     own_wave = floor_div(F.pmod(F.unix_seconds("created_at"), F.lit(DAY_S)), 8 * HOUR_S)
@@ -149,7 +153,7 @@ BODIES_BY_WAVE_SQL = """
 
 def fan_out_to_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every topic to all its subscriptions, each from the time when it was created."""
-    site = Site.new(spark)
+    site = Site.open(spark)
     broker, received = site.broker, AppendTable(site.path("received"))
     subscriptions, messages = load_tables(spark, data_dir, "subscriptions", "messages")
     stored = read_topics(spark, broker, import_in_order(broker, messages, F.col("topic_name")))
@@ -217,7 +221,7 @@ def count_united_texts(site: Site, batches: Mapping[str, int]) -> DataFrame:
 
 def rewind_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewind a subscription that has acknowledged the whole inbox by three days, and drain it."""
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True, start=None)
+    backlog = ordered_backlog(spark, data_dir, start=None)
     inbox = load_table(spark, data_dir, "inbox")
     (newest,) = inbox.agg(F.unix_seconds(F.max("publish_time"))).first()
     if newest is not None:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL
 from ackline.jobs.shared_sql import TIMED_INBOX_EVENTS, hour_start_sql
-from ackline.jobs.sites import inbox_backlog, kept_current
+from ackline.jobs.sites import Folder, Site, inbox_backlog
 from ackline.sinks.tables import MergeTable
 from ackline.sources.tables import stream_table
 from ackline.streaming import gaps, totals
 
 
-def key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_sessions(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Group each sender's streamed events into sessions that half an hour of silence ends."""
-    backlog = inbox_backlog(spark, data_dir)
+    backlog = inbox_backlog(spark, data_dir, folder)
     cells = MergeTable(backlog.path("cells"), partial(gaps.merge_cells, key="event_key"))
     backlog.drain(cells.write, gaps.key_activity, columns=["data"])
     return gaps.sessions(cells.read(spark))
@@ -31,10 +31,11 @@ SESSIONS_SQL = f"""
     FROM numbered GROUP BY key, session_no"""
 
 
-def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_silences(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Detect the spans in which a topic received nothing for over half an hour."""
     stored = stream_table(spark, data_dir, "messages", "topic_name", "publish_time")
-    return gaps.silences(kept_current(gaps.topic_activity(stored), ["topic_name", "cell"]))
+    cells = Site.open(spark, folder).aggregated(gaps.topic_activity(stored), ["topic_name", "cell"])
+    return gaps.silences(cells)
 
 
 SILENCES_SQL = f"""
@@ -46,10 +47,11 @@ SILENCES_SQL = f"""
     QUALIFY silent_until - silent_from > 1800"""
 
 
-def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_spikes(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Flag the hours in which a topic received far more messages than in the day before."""
     stored = stream_table(spark, data_dir, "messages", "topic_name", "publish_time")
-    return gaps.spikes(kept_current(totals.topic_hours(stored), ["topic_name", "window_start"]))
+    hours = totals.topic_hours(stored)
+    return gaps.spikes(Site.open(spark, folder).aggregated(hours, ["topic_name", "window_start"]))
 
 
 SPIKES_SQL = f"""
@@ -62,9 +64,9 @@ SPIKES_SQL = f"""
             AND n_messages >= 10 AND 6 * n_messages > n_before"""
 
 
-def number_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_sequence_gaps(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Check the inbox's numbered probes for numbers that are missing or came more than once."""
-    backlog = inbox_backlog(spark, data_dir)
+    backlog = inbox_backlog(spark, data_dir, folder)
     probes = MergeTable(backlog.path("probes"), gaps.add_up_probes)
     backlog.drain(probes.write, gaps.probe_numbers, columns=["data"])
     return gaps.sequence_findings(probes.read(spark))

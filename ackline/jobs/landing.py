@@ -26,7 +26,7 @@ def _queue_and_log(site: Site, data_dir: str) -> tuple[RecordedQueue, LandingLog
 
 def land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the logged deliveries in a durable log, interrupted once before acknowledging them."""
-    queue, log = _queue_and_log(Site.new(spark), data_dir)
+    queue, log = _queue_and_log(Site.open(spark), data_dir)
     crash = Crash()
 
     def acknowledge(deliveries: DataFrame) -> None:
@@ -45,7 +45,7 @@ LANDED_DELIVERIES_SQL = f"""
 
 def stream_landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry an external queue's deliveries through a landing log and a topic into a stream."""
-    site = Site.new(spark)
+    site = Site.open(spark)
     queue, log = _queue_and_log(site, data_dir)
     log.land(queue.pull, queue.acknowledge)
     log.forward(site.broker.topic(topic_name("landed")))
@@ -57,7 +57,7 @@ DELIVERED_ENVELOPES_SQL = f"SELECT {ENVELOPE_SQL} FROM (SELECT DISTINCT * FROM d
 
 def mirror_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror an external queue's listed subscriptions under their own names, and drain each."""
-    site = Site.new(spark)
+    site = Site.open(spark)
     broker, received = site.broker, AppendTable(site.path("received"))
     mirror = Mirror(broker, *_queue_and_log(site, data_dir))
     listed = load_table(spark, data_dir, "subscriptions")

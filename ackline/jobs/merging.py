@@ -14,11 +14,10 @@ from ackline.jobs.shared_sql import (
     INBOX_EVENTS,
     TIMED_INBOX_EVENTS,
 )
-from ackline.jobs.sites import DEFAULT_BATCHES, Site, inbox_backlog, merged
+from ackline.jobs.sites import Folder, Site, inbox_backlog
 from ackline.sinks.tables import MergeTable
 from ackline.sources.tables import load_table, stream_table
 from ackline.streaming import calls, changes, duplicates, ledger
-from ackline.streaming.queries import run_available
 
 
 def _streamed_ack_facts(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
@@ -29,20 +28,21 @@ def _streamed_ack_facts(spark: SparkSession, data_dir: str, min_batches: int = 1
     )
 
 
-def collapse_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def collapse_redeliveries(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Turn the at-least-once stream of deliveries into one row per subscription and message."""
     columns = (*ledger.DELIVERY_FACTS, "ack_id", "payload", "publish_time")
-    deliveries = stream_table(spark, data_dir, "deliveries", *columns, min_batches=DEFAULT_BATCHES)
+    site = Site.open(spark, folder)
+    deliveries = stream_table(spark, data_dir, "deliveries", *columns, min_batches=site.min_batches)
     copies = duplicates.delivered_envelopes(deliveries)
-    return merged(copies, duplicates.keep_first_deliveries).drop("received_at", "ack_id")
+    return site.merged(copies, duplicates.keep_first_deliveries).drop("received_at", "ack_id")
 
 
 FIRST_ENVELOPES_SQL = f"SELECT subscription_name, {ENVELOPE_SQL} FROM {FIRST_DELIVERIES}"
 
 
-def drop_publisher_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_publisher_retries(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Keep one copy of each event that a publisher sent again under a new message id."""
-    backlog = inbox_backlog(spark, data_dir)
+    backlog = inbox_backlog(spark, data_dir, folder)
     events = MergeTable(backlog.path("events"), duplicates.keep_first_copies)
     backlog.drain(events.write, duplicates.event_copies)
     return events.read(spark)
@@ -54,11 +54,15 @@ FIRST_COPIES_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY publishTime, messageId) = 1"""
 
 
-def upsert_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the inbox's puts and deletes into each key's current value, restarting once midway."""
-    backlog = inbox_backlog(spark, data_dir)
+def upsert_latest_state(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
+    """Merge the inbox's puts and deletes into each key's current value.
+
+    A rehearsal stops midway and starts again from the checkpoint.
+    """
+    backlog = inbox_backlog(spark, data_dir, folder)
     winners = MergeTable(backlog.path("winners"), changes.keep_winning_changes)
-    backlog.drain(winners.write, changes.key_changes, max_pulls=2)
+    if backlog.is_rehearsal:
+        backlog.drain(winners.write, changes.key_changes, max_pulls=2)
     backlog.drain(winners.write, changes.key_changes)
     return changes.current_values(winners.read(spark))
 
@@ -70,18 +74,20 @@ CURRENT_VALUES_SQL = f"""
             AND kind = 'put'"""
 
 
-def merge_delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivery and acknowledgement logs into a ledger load by load, one of them twice."""
-    site = Site.new(spark)
+def merge_delivery_ledger(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
+    """Merge the delivery and acknowledgement logs into a ledger, load by load.
+
+    A rehearsal merges the first load twice.
+    """
+    site = Site.open(spark, folder)
     entries = ledger.DeliveryLedger(site.path("ledger"))
 
     def merge(load: DataFrame, load_no: int) -> None:
         entries.merge(load)
-        if load_no == 0:
+        if site.is_rehearsal and load_no == 0:
             entries.merge(load)
 
-    loads = _streamed_ack_facts(spark, data_dir, DEFAULT_BATCHES)
-    run_available(spark, loads.writeStream.foreachBatch(merge), site.path("checkpoint"))
+    site.consume(_streamed_ack_facts(spark, data_dir, site.min_batches), merge)
     return entries.read(spark)
 
 
@@ -92,9 +98,10 @@ DELIVERY_LEDGER_SQL = f"""
     FROM {DELIVERIES} GROUP BY ALL"""
 
 
-def ack_deadline_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+def ack_deadline_overruns(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Join the streams of deliveries and acknowledgements to find missed deadlines."""
-    joined = merged(_streamed_ack_facts(spark, data_dir), ledger.join_facts)
+    facts = _streamed_ack_facts(spark, data_dir)
+    joined = Site.open(spark, folder).merged(facts, ledger.join_facts)
     return ledger.deadline_overruns(joined, load_table(spark, data_dir, "subscriptions"))
 
 
@@ -104,9 +111,11 @@ DEADLINE_OVERRUNS_SQL = f"""
     FROM {DELIVERIES_WITH_DEADLINES} WHERE acked_at IS NULL OR acked_at > deadline"""
 
 
-def match_requests_to_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_requests_to_replies(
+    spark: SparkSession, data_dir: str, folder: Folder = None
+) -> DataFrame:
     """Pair the streamed inbox's requests with their replies, and reveal the unanswered ones."""
-    return calls.match_replies(inbox_backlog(spark, data_dir).received(calls.call_events))
+    return calls.match_replies(inbox_backlog(spark, data_dir, folder).received(calls.call_events))
 
 
 REQUESTS_WITH_REPLIES_SQL = f"""

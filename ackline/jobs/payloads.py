@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ackline.functions.envelope import ENVELOPE_SQL, PAYLOAD_TEXT_SQL, envelope
 from ackline.functions.events import events_sql
 from ackline.jobs.shared_sql import INBOX_EVENTS
-from ackline.jobs.sites import inbox_backlog
+from ackline.jobs.sites import Folder, Site, inbox_backlog
 from ackline.operators.lineage import find_roots, parent_links
 from ackline.operators.payloads import (
     SOUND,
@@ -19,7 +19,7 @@ from ackline.operators.payloads import (
     typed_events,
 )
 from ackline.operators.rejects import rejected_families
-from ackline.session import materialize, workspace, write_parquet
+from ackline.session import materialize
 from ackline.sinks.tables import AppendTable
 from ackline.sinks.writers import through, to_all
 from ackline.sources.tables import load_table
@@ -33,10 +33,10 @@ def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_ENVELOPES_SQL = f"SELECT topic_name, {ENVELOPE_SQL} FROM messages"
 
 
-def payload_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_decode_report(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Show per topic what reading payloads as text damages, and quarantine those originals."""
     tally = materialize(decoding_tally(load_table(spark, data_dir, "messages")))
-    write_parquet(lossy_originals(tally), workspace(spark, "lossy-payloads"))
+    Site.open(spark, folder).stored("quarantine", lossy_originals(tally))
     return decoding_damage(tally)
 
 
@@ -49,9 +49,11 @@ DECODING_DAMAGE_SQL = f"""
     FROM (SELECT *, {PAYLOAD_TEXT_SQL} AS data FROM messages) GROUP BY topic_name"""
 
 
-def parse_events_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_events_with_quarantine(
+    spark: SparkSession, data_dir: str, folder: Folder = None
+) -> DataFrame:
     """Stream the inbox into a typed table, setting aside the texts that break its schema."""
-    backlog = inbox_backlog(spark, data_dir)
+    backlog = inbox_backlog(spark, data_dir, folder)
     events = AppendTable(backlog.path("events"))
     quarantine = AppendTable(backlog.path("quarantine"))
     is_sound = F.col("verdict") == SOUND

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ackline.functions.envelope import PAYLOAD_TEXT_SQL, envelope, payload_text
 from ackline.jobs.shared_sql import DELIVERED_MESSAGES, FIRST_DELIVERIES
-from ackline.jobs.sites import Site, topic_name
+from ackline.jobs.sites import Folder, Site, topic_name
 from ackline.operators.dead_letters import DeadLetterMover, dead_messages, open_dead_letters
 from ackline.operators.outbox import DEFAULT_PROBES, distinct_bodies, publish_probes, publish_table
 from ackline.operators.payloads import rows_from_json, rows_to_json
@@ -28,7 +28,7 @@ N_PUBLISHERS = 3
 
 def publish_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox's texts to their topics and quarantine the rows that cannot go."""
-    site = Site.new(spark)
+    site = Site.open(spark)
     outbox, topics = load_tables(spark, data_dir, "outbox", "topics")
     report = publish_table(site.broker, outbox, topics, AppendTable(site.path("quarantine")))
     return read_topics(spark, site.broker, report.published).select("topic_name", *envelope())
@@ -41,7 +41,7 @@ ACCEPTED_BODIES_SQL = """
 
 def publish_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a topic with as many numbered probes as the outbox has rows, but at least 10000."""
-    broker, topic = Site.new(spark).broker, topic_name("probes")
+    broker, topic = Site.open(spark).broker, topic_name("probes")
     n_probes = max(DEFAULT_PROBES, load_table(spark, data_dir, "outbox").count())
     n_published = publish_probes(spark, broker, topic, n_probes)
     return read_topics(spark, broker, [topic]).select(
@@ -58,7 +58,7 @@ PROBE_NUMBERS_SQL = """
 
 def publish_rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the events table through a topic as JSON and rebuild its rows from the stream."""
-    site, events = Site.new(spark), load_table(spark, data_dir, "events")
+    site, events = Site.open(spark), load_table(spark, data_dir, "events")
     publish(site.broker, rows_to_json(events, topic_name("rows")))
     return site.subscribe("rows").received(partial(rows_from_json, schema=events.schema))
 
@@ -68,7 +68,7 @@ EVENT_ROWS_SQL = "SELECT event_id, ts, user_id, event_type, value, props FROM ev
 
 def publish_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let three publishers append the outbox to one topic at once while one fails and retries."""
-    broker, topic, crash = Site.new(spark).broker, topic_name("shared"), Crash()
+    broker, topic, crash = Site.open(spark).broker, topic_name("shared"), Crash()
     outbox = load_table(spark, data_dir, "outbox")
     owner = F.pmod(F.xxhash64("outbox_id"), F.lit(N_PUBLISHERS))
     text = F.concat_ws(":", "outbox_id", "body")
@@ -96,12 +96,13 @@ def publish_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_BODIES_SQL = "SELECT DISTINCT outbox_id, body FROM outbox WHERE body IS NOT NULL"
 
 
-def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_messages(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Move messages that used up their attempts to their subscriptions' dead-letter topics."""
-    site = Site.new(spark)
+    site = Site.open(spark, folder)
     tables = load_tables(spark, data_dir, "subscriptions", "deliveries", "ack_requests")
-    moved = DeadLetterMover(site.broker, site.path("moved")).move(dead_messages(*tables))
-    return open_dead_letters(read_topics(spark, site.broker, moved))
+    mover = DeadLetterMover(site.broker, site.path("moved"))
+    mover.move(dead_messages(*tables))
+    return open_dead_letters(read_topics(spark, site.broker, mover.topics(spark)))
 
 
 DEAD_LETTERS_SQL = f"""

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ackline.functions.clock import utc_date
 from ackline.functions.envelope import ENVELOPE_SCHEMA, PAYLOAD_TEXT_SQL, envelope
 from ackline.jobs.shared_sql import INBOX_EVENTS, NUMBERED_INBOX, utc_date_sql
-from ackline.jobs.sites import inbox_backlog
+from ackline.jobs.sites import Folder, inbox_backlog, ordered_backlog
 from ackline.operators.payloads import route_by_kind
 from ackline.sinks.publish import publisher
 from ackline.sinks.tables import AppendTable, MergeTable
 from ackline.sinks.writers import BatchWriter, through, to_all
 from ackline.sources.stored import read_topics
-from ackline.streaming.faults import Crash, with_restart
+from ackline.streaming.faults import with_restart
 
 TOPICS_BY_KIND = {"put": "changes", "delete": "changes", "request": "calls", "reply": "calls"}
 OTHER_TOPIC = "other"
@@ -33,7 +33,7 @@ def _with_batch_no(table: AppendTable, **constants: int) -> BatchWriter:
 
 def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a consumer after two of four batches and let a second run finish from its checkpoint."""
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
+    backlog = ordered_backlog(spark, data_dir)
     received = AppendTable(backlog.path("received"))
     backlog.drain(_with_batch_no(received, run_no=1), batches=4, max_pulls=2)
     backlog.drain(_with_batch_no(received, run_no=2), batches=4)
@@ -48,7 +48,7 @@ BATCHES_OF_TWO_RUNS_SQL = f"""
 
 def resume_with_new_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandon a checkpoint after one of three batches; return what a brand-new consumer gets."""
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
+    backlog = ordered_backlog(spark, data_dir)
     backlog.received(batches=3, max_pulls=1)
     successor, resumed = backlog.consumer("successor"), AppendTable(backlog.path("resumed"))
     messages = backlog.stream(successor, batches=3)
@@ -66,7 +66,7 @@ def redeliver_after_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second consumer pulls a third at a time, so it takes the abandoned pull over in two parts.
     """
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True, ack_deadline_s=0)
+    backlog = ordered_backlog(spark, data_dir, ack_deadline_s=0)
     backlog.subscription.pull("vanished", backlog.pull_size(2))
     received = AppendTable(backlog.path("received"))
     backlog.drain(_with_batch_no(received), batches=3)
@@ -82,13 +82,13 @@ BATCHES_AFTER_A_TAKEOVER_SQL = f"""
 
 def redeliver_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail between writing and committing a batch; count each message in two kinds of sink."""
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
+    backlog = ordered_backlog(spark, data_dir)
     naive, idempotent = backlog.path("naive"), AppendTable(backlog.path("idempotent"))
 
     def append_blindly(batch: DataFrame, _: int) -> None:
         batch.write.parquet(naive, mode="append")
 
-    write = Crash().in_batch(1, after=to_all(append_blindly, idempotent.write))
+    write = backlog.crash().in_batch(1, after=to_all(append_blindly, idempotent.write))
     with_restart(lambda: backlog.drain(write, batches=4))
 
     def copies(sink: DataFrame, name: str) -> DataFrame:
@@ -117,12 +117,16 @@ def _add_up_days(figures: DataFrame) -> DataFrame:
     return figures.groupBy("publish_date").agg(*sums)
 
 
-def one_stream_two_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed a detail and a summary table from the same pulls, failing once between the writes."""
-    backlog = inbox_backlog(spark, data_dir)
+def one_stream_two_sinks(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
+    """Feed a detail and a summary table from the same pulls.
+
+    A rehearsal fails once between the two writes and starts again.
+    """
+    backlog = inbox_backlog(spark, data_dir, folder)
     detail = AppendTable(backlog.path("detail"))
     summary = MergeTable(backlog.path("summary"), _add_up_days)
-    write = to_all(Crash().in_batch(1, after=detail.write), through(_day_figures, summary.write))
+    write_detail = backlog.crash().in_batch(1, after=detail.write)
+    write = to_all(write_detail, through(_day_figures, summary.write))
     with_restart(lambda: backlog.drain(write))
     recount = _add_up_days(_day_figures(detail.read(spark)))
     stated = summary.read(spark).toDF("publish_date", "n_summary", "chars_summary")
@@ -141,11 +145,14 @@ DAILY_TOTALS_SQL = f"""
     GROUP BY publish_date"""
 
 
-def relay_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the inbox to three topics by event kind, exactly once in spite of a crash."""
-    backlog = inbox_backlog(spark, data_dir)
+def relay_by_kind(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
+    """Republish the inbox to three topics by event kind, each message exactly once.
+
+    A rehearsal fails once between publishing a batch and committing it, and starts again.
+    """
+    backlog = inbox_backlog(spark, data_dir, folder)
     route = partial(route_by_kind, routes=TOPICS_BY_KIND, default=OTHER_TOPIC)
-    write = Crash().in_batch(1, after=publisher(backlog.broker))
+    write = backlog.crash().in_batch(1, after=publisher(backlog.broker))
     with_restart(lambda: backlog.drain(write, route))
     relayed = read_topics(spark, backlog.broker, {*TOPICS_BY_KIND.values(), OTHER_TOPIC})
     target_topic = F.col("topic_name").alias("target_topic")

@@ -1,9 +1,16 @@
-"""What the streaming jobs begin with: a broker in scratch space and a subscription to read."""
+"""Where a job keeps its topics, checkpoints and tables, and the streams with which it begins.
+
+A job that is given a ``folder`` keeps them there. Run again on that folder, it goes on from its
+checkpoint and takes only the input files that were added since. Without one it is a rehearsal in
+new scratch space: even a small table comes in several batches, and planned failures do strike.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from inspect import signature
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ackline.broker import Broker, Subscription
 from ackline.session import shuffle_partitions, workspace
 from ackline.sinks.publish import attach_files, import_in_order
-from ackline.sinks.tables import MergeTable, UpsertTable
+from ackline.sinks.tables import AppendTable, MergeTable, UpsertTable
 from ackline.sinks.writers import BatchWriter
 from ackline.sources.options import MAX_COUNT, SUBSCRIPTION_NAME_FORMAT
 from ackline.sources.tables import load_table
 from ackline.streaming.consumer import Consumer
+from ackline.streaming.faults import Crash
 from ackline.streaming.queries import run_available
 
+log = logging.getLogger(__name__)
+
+Folder = str | None
 Transform = Callable[[DataFrame], DataFrame]
 
 PROJECT = "jobs"
@@ -32,27 +43,49 @@ def topic_name(name: str) -> str:
     return f"projects/{PROJECT}/topics/{name}"
 
 
+def takes_folder(job: Callable[..., DataFrame]) -> bool:
+    """Whether a job can keep its work from one run to the next."""
+    return "folder" in signature(job).parameters
+
+
 @dataclass(frozen=True)
 class Site:
-    """The scratch folder of one run of a job: its broker, checkpoints and tables."""
+    """The folder of one job: its broker, checkpoints and tables."""
 
     spark: SparkSession
     folder: str
+    is_rehearsal: bool
 
     @classmethod
-    def new(cls, spark: SparkSession) -> Site:
-        """An empty site in the cluster's shared scratch space."""
-        return cls(spark, workspace(spark, "job"))
+    def open(cls, spark: SparkSession, folder: Folder = None) -> Site:
+        """The site in ``folder``, or an empty one in the cluster's shared scratch space."""
+        site = cls(spark, folder or workspace(spark, "job"), is_rehearsal=not folder)
+        log.info("working in %s", site.folder)
+        return site
 
     @property
     def broker(self) -> Broker:
         """The site's topics and subscriptions."""
         return Broker(self.path("broker"))
 
+    @property
+    def min_batches(self) -> int:
+        """The least number of batches for a file stream whose cuts a rehearsal is to exercise."""
+        return DEFAULT_BATCHES if self.is_rehearsal else 1
+
+    @property
+    def state_partitions(self) -> int:
+        """The jobs' aggregates hold little state, so one wave of tasks is enough to commit it."""
+        return min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+
     def path(self, name: str) -> str:
         """A place in the site for a table."""
         return f"{self.folder}/{name}"
 
+    def crash(self) -> Crash:
+        """A planned failure that strikes only in a rehearsal."""
+        return Crash(armed=self.is_rehearsal)
+
     def consumer(self, name: str = "consumer", state_partitions: int | None = None) -> Consumer:
         """The consumer of that name; the same name means the same checkpoint."""
         return Consumer(self.spark, self.path(f"checkpoints/{name}"), state_partitions)
@@ -63,7 +96,30 @@ class Site:
         """Subscribe to the topic ``name``: by default from its start, and without a deadline."""
         full_name = SUBSCRIPTION_NAME_FORMAT % (PROJECT, name)
         subscription = self.broker.subscribe(full_name, topic_name(name), start, ack_deadline_s)
-        return Backlog(self.spark, self.folder, subscription)
+        return Backlog(self.spark, self.folder, self.is_rehearsal, subscription)
+
+    def stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the newest version of a table, beside earlier ones; read them back."""
+        versions = AppendTable(self.path(name))
+        versions.write(rows, versions.n_batches)
+        return versions.read_last_batch(self.spark)
+
+    def consume(self, files: DataFrame, write: BatchWriter) -> None:
+        """Give ``write`` each batch of a file stream, until no file is left."""
+        run_available(self.spark, files.writeStream.foreachBatch(write), self.path("checkpoint"))
+
+    def aggregated(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Run an aggregate over file streams to their end and return the table that holds it."""
+        table = UpsertTable(self.path("aggregate"), keys)
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(table.write)
+        run_available(self.spark, writer, self.path("checkpoint"), self.state_partitions)
+        return table.read(self.spark)
+
+    def merged(self, files: DataFrame, combine: Transform) -> DataFrame:
+        """Merge all batches of a file stream into a table and return the table."""
+        table = MergeTable(self.path("merged"), combine)
+        self.consume(files, table.write)
+        return table.read(self.spark)
 
 
 @dataclass(frozen=True)
@@ -85,7 +141,9 @@ class Backlog(Site):
         **settings: object,
     ) -> DataFrame:
         """The subscription as a stream whose slices keep the cluster busy."""
-        size = self.pull_size(batches, expected_messages)
+        # A short pull fills only the first slices, so the bound never exceeds what is to come.
+        n_to_come = max(self.subscription.backlog() + expected_messages, 1)
+        size = min(self.pull_size(batches, expected_messages), n_to_come)
         cores = self.spark.sparkContext.defaultParallelism
         slices = max(min(cores, size // MIN_SLICE_MESSAGES), ceil(size / MAX_SLICE_MESSAGES), 2)
         return consumer.stream(self.subscription, size, min(slices, size), **settings)
@@ -111,44 +169,21 @@ class Backlog(Site):
     ) -> DataFrame:
         """Drain the subscription through an aggregate and return the table that holds it."""
         table = UpsertTable(self.path("aggregate"), keys)
-        consumer = self.consumer(state_partitions=_state_partitions(self.spark))
+        consumer = self.consumer(state_partitions=self.state_partitions)
         changes = aggregate(self.stream(consumer, **settings)).writeStream.outputMode("update")
         consumer.drain(changes.foreachBatch(table.write))
         return table.read(self.spark)
 
 
-def inbox_backlog(
-    spark: SparkSession, data_dir: str, in_publish_order: bool = False, **terms: float | None
-) -> Backlog:
-    """The ``inbox`` table as a topic with one subscription on the ``terms`` of ``Site.subscribe``.
-
-    Its files are read where they lie, unless positions must follow publish order.
-    """
-    site, inbox, name = Site.new(spark), load_table(spark, data_dir, "inbox"), topic_name("inbox")
-    if in_publish_order:
-        import_in_order(site.broker, inbox, name)
-    else:
-        attach_files(site.broker.topic(name), inbox)
-    return site.subscribe("inbox", **terms)
+def inbox_backlog(spark: SparkSession, data_dir: str, folder: Folder = None) -> Backlog:
+    """The ``inbox`` table as a topic with one subscription. Its files are read where they lie."""
+    site = Site.open(spark, folder)
+    attach_files(site.broker.topic(topic_name("inbox")), load_table(spark, data_dir, "inbox"))
+    return site.subscribe("inbox")
 
 
-def kept_current(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Run an aggregate over file streams to their end and return the table that holds it."""
-    site = Site.new(aggregate.sparkSession)
-    table = UpsertTable(site.path("aggregate"), keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.write)
-    run_available(site.spark, writer, site.path("checkpoint"), _state_partitions(site.spark))
-    return table.read(site.spark)
-
-
-def merged(stream: DataFrame, combine: Transform) -> DataFrame:
-    """Merge all batches of a file stream into a new table and return the table."""
-    site = Site.new(stream.sparkSession)
-    table = MergeTable(site.path("merged"), combine)
-    run_available(site.spark, stream.writeStream.foreachBatch(table.write), site.path("checkpoint"))
-    return table.read(site.spark)
-
-
-def _state_partitions(spark: SparkSession) -> int:
-    """The jobs' aggregates hold little state, so one wave of tasks is enough to commit it."""
-    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+def ordered_backlog(spark: SparkSession, data_dir: str, **terms: float | None) -> Backlog:
+    """A copy of the ``inbox`` in publish order, subscribed to on the ``terms`` of ``subscribe``."""
+    site = Site.open(spark)
+    import_in_order(site.broker, load_table(spark, data_dir, "inbox"), topic_name("inbox"))
+    return site.subscribe("inbox", **terms)

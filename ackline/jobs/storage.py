@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL, payload_bytes
 from ackline.jobs.backlog import owed_and_outcomes
 from ackline.jobs.shared_sql import OWED_MESSAGES, utc_date_sql
-from ackline.jobs.sites import DEFAULT_BATCHES, Site
+from ackline.jobs.sites import Folder, Site
 from ackline.operators.backlog import purge_report, retained_messages, unacknowledged
-from ackline.session import workspace, write_parquet
 from ackline.sinks.archive import DEFAULT_FILE_BYTES, Archive
 from ackline.sources.tables import load_tables, stream_table
-from ackline.streaming.faults import Crash, with_restart
-from ackline.streaming.queries import run_available
+from ackline.streaming.faults import with_restart
 
 
-def archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all messages into folders by topic and day, with one restart, and sum them up."""
-    site = Site.new(spark)
+def archive_by_day(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
+    """Stream all messages into folders by topic and day, and sum up the archive.
+
+    A rehearsal fails once midway and starts again from the checkpoint.
+    """
+    site = Site.open(spark, folder)
     archive = Archive(site.path("archive"))
-    messages = stream_table(spark, data_dir, "messages", min_batches=DEFAULT_BATCHES)
-    writer = messages.writeStream.foreachBatch(Crash().in_batch(1, after=archive.write))
-    with_restart(lambda: run_available(spark, writer, site.path("checkpoint")))
+    messages = stream_table(spark, data_dir, "messages", min_batches=site.min_batches)
+    write = site.crash().in_batch(1, after=archive.write)
+    with_restart(lambda: site.consume(messages, write))
     return (
         archive.read(spark)
         .groupBy("topic_name", "publish_date")
@@ -64,13 +65,12 @@ def compact_and_report(
     )
 
 
-def purge_topic_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_topic_logs(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Write a new message store without what is both past retention and owed to nobody."""
     messages, topics = load_tables(spark, data_dir, "messages", "topics")
     waiting = unacknowledged(*owed_and_outcomes(spark, data_dir))
-    store = workspace(spark, "messages")
-    write_parquet(retained_messages(messages, topics, waiting), store)
-    return purge_report(messages, spark.read.schema(messages.schema).parquet(store))
+    retained = retained_messages(messages, topics, waiting)
+    return purge_report(messages, Site.open(spark, folder).stored("messages", retained))
 
 
 PURGE_COUNTS_SQL = f"""

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ackline.functions.envelope import PUBLISH_SECONDS_SQL
 from ackline.jobs.shared_sql import INBOX_EVENTS, hour_start_sql, utc_date_sql
-from ackline.jobs.sites import inbox_backlog, kept_current, merged
-from ackline.session import materialize
+from ackline.jobs.sites import Folder, Site, inbox_backlog, ordered_backlog
 from ackline.sources.tables import load_table, load_tables, stream_table
 from ackline.streaming import sketches, totals, usage
 
 
-def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_message_counts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Count the inbox's messages per hour of publish time as they stream in."""
-    backlog = inbox_backlog(spark, data_dir)
+    backlog = inbox_backlog(spark, data_dir, folder)
     return backlog.kept_current(totals.hourly_counts, ["window_start"], columns=["publishTime"])
 
 
@@ -25,19 +24,22 @@ HOURLY_COUNTS_SQL = f"""
     FROM inbox GROUP BY ALL"""
 
 
-def payload_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_counts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Count the streamed inbox by the integer member ``k`` of its JSON payloads."""
     by_code = partial(totals.member_counts, member="k")
-    return inbox_backlog(spark, data_dir).kept_current(by_code, ["k"], columns=["data"])
+    return inbox_backlog(spark, data_dir, folder).kept_current(by_code, ["k"], columns=["data"])
 
 
 CODE_COUNTS_SQL = f"SELECT k, count(*) AS n_messages FROM {INBOX_EVENTS} GROUP BY k"
 
 
-def sliding_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_topic_throughput(
+    spark: SparkSession, data_dir: str, folder: Folder = None
+) -> DataFrame:
     """Track each topic's messages and bytes over an hour that slides by 15 minutes."""
     stored = stream_table(spark, data_dir, "messages", "topic_name", "publish_time", "payload")
-    return kept_current(totals.sliding_throughput(stored), ["topic_name", "window_start"])
+    windows = totals.sliding_throughput(stored)
+    return Site.open(spark, folder).aggregated(windows, ["topic_name", "window_start"])
 
 
 SLIDING_THROUGHPUT_SQL = f"""
@@ -47,11 +49,11 @@ SLIDING_THROUGHPUT_SQL = f"""
     FROM (SELECT *, unnest(range(4)) AS age FROM messages) GROUP BY ALL"""
 
 
-def usage_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_by_project(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Charge streamed deliveries to the consuming project and the publishing team, per day."""
     columns = ("ack_id", "subscription_name", "received_at", "payload")
     deliveries = stream_table(spark, data_dir, "deliveries", *columns)
-    charged = merged(usage.charges(deliveries), DataFrame.distinct)
+    charged = Site.open(spark, folder).merged(usage.charges(deliveries), DataFrame.distinct)
     return usage.daily_usage(charged, *load_tables(spark, data_dir, "subscriptions", "topics"))
 
 
@@ -64,9 +66,9 @@ DAILY_USAGE_SQL = f"""
     GROUP BY ALL"""
 
 
-def event_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_totals(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Keep hourly totals by the time inside the payload, correcting past hours for late events."""
-    backlog, columns = inbox_backlog(spark, data_dir), ["data", "publishTime"]
+    backlog, columns = inbox_backlog(spark, data_dir, folder), ["data", "publishTime"]
     return backlog.kept_current(totals.event_hour_totals, ["window_start"], columns=columns)
 
 
@@ -79,25 +81,27 @@ EVENT_HOUR_TOTALS_SQL = f"""
 
 def watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events per hour of their own time with bounded state; very late ones may be dropped."""
-    backlog = inbox_backlog(spark, data_dir, in_publish_order=True)
+    backlog = ordered_backlog(spark, data_dir)
     return backlog.kept_current(totals.watermarked_counts, ["window_start"], columns=["data"])
 
 
-def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_messages(
+    spark: SparkSession, data_dir: str, folder: Folder = None
+) -> DataFrame:
     """Estimate distinct deliveries and messages per subscription and day, remembering no ids."""
     columns = ("subscription_name", "received_at", "ack_id", "message_id")
     estimates = sketches.distinct_estimates(stream_table(spark, data_dir, "deliveries", *columns))
-    return kept_current(estimates, ["subscription_name", "received_date"])
+    return Site.open(spark, folder).aggregated(estimates, ["subscription_name", "received_date"])
 
 
-def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_keys(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Find the senders that flood the inbox, without a counter for every sender."""
-    backlog = inbox_backlog(spark, data_dir)
+    backlog = inbox_backlog(spark, data_dir, folder)
     shards = backlog.kept_current(sketches.frequent_keys, ["shard"], columns=["data"])
     return sketches.flooding_keys(shards)
 
 
-def rolling_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_distinct_keys(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Estimate each topic's senders over the past seven days from stored daily sketches."""
-    summaries = materialize(sketches.daily_key_summaries(load_table(spark, data_dir, "messages")))
-    return sketches.rolling_key_estimates(summaries)
+    summaries = sketches.daily_key_summaries(load_table(spark, data_dir, "messages"))
+    return sketches.rolling_key_estimates(Site.open(spark, folder).stored("summaries", summaries))

@@ -64,6 +64,11 @@ class DeadLetterMover:
         self.moved.write(dead, self.moved.n_batches)
         return self._publish_last_record(spark)
 
+    def topics(self, spark: SparkSession) -> list[str]:
+        """The names of the topics to which any run has moved a message."""
+        names = self.moved.read(spark).select("dead_letter_topic").distinct()
+        return [name for (name,) in names.collect()]
+
     def _publish_last_record(self, spark: SparkSession) -> dict[str, int]:
         attributes = [
             F.struct(F.lit(name).alias("attr_key"), F.col(name).cast("string").alias("attr_value"))

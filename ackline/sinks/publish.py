@@ -59,7 +59,7 @@ def publisher(broker: Broker) -> BatchWriter:
 
 def stage(broker: Broker, messages: DataFrame) -> StagedFiles:
     """The first half of publishing: give ids and times and write the files, unseen by readers."""
-    message_id = F.concat(F.lit(f"{uuid.uuid4().hex}-"), F.monotonically_increasing_id())
+    message_id = F.concat(F.monotonically_increasing_id(), F.lit(f"-{uuid.uuid4().hex}"))
     stamps = {"message_id": message_id, "publish_time": F.current_timestamp()}
     return _write(broker, _in_stored_form(messages.withColumns(stamps)))
 
@@ -107,9 +107,12 @@ def attach_files(
     """Make the Parquet files behind an unfiltered ``table`` of messages part of a topic.
 
     Nothing is copied or scanned: the messages keep their ids, times and stored order, and the
-    files must stay in place. ``writer`` and ``batch_no`` work as in ``publish``.
+    files must stay in place. ``writer`` and ``batch_no`` work as in ``publish``; without a
+    writer, the files that the topic already holds are skipped.
     """
-    files = _describe_files(table, count_rows, "bigint")
+    known = set() if writer else {segment.uri for segment in topic.segments()}
+    uris = [uri for uri in _file_uris(table) if uri not in known]
+    files = _describe_files(table.sparkSession, uris, count_rows, "long")
     return topic.append([(uri, n_rows) for uri, n_rows in files if n_rows], writer, batch_no)
 
 
@@ -128,28 +131,30 @@ def _in_stored_form(messages: DataFrame) -> DataFrame:
 
 
 def _write(broker: Broker, rows: DataFrame) -> StagedFiles:
-    location = broker.new_segment_folder()
+    spark, location = rows.sparkSession, broker.new_segment_folder()
     write_parquet(rows, location, partitionBy="folder", **SMALL_ROW_GROUPS)
-    written = read_parquet(rows.sparkSession, rows.schema, location)
+    uris = _file_uris(read_parquet(spark, rows.schema, location))
     staged: StagedFiles = defaultdict(list)
-    for uri, (name, n_rows) in _describe_files(written, topic_and_rows, "name string, n bigint"):
+    for uri, (name, n_rows) in _describe_files(spark, uris, topic_and_rows, "name string, n long"):
         staged[name].append((uri, n_rows))
     return dict(staged)
 
 
+def _file_uris(table: DataFrame) -> list[str]:
+    """A table's files in the order written, named as scans name them: file:/path without a host."""
+    uris = [re.sub(r"^(\w+):///", r"\1:/", uri) for uri in table.inputFiles()]
+    return sorted(uris, key=_in_task_order)
+
+
 def _describe_files[Facts](
-    table: DataFrame, describe: Callable[[str], Facts], facts_type: str
+    spark: SparkSession, uris: list[str], describe: Callable[[str], Facts], facts_type: str
 ) -> list[tuple[str, Facts]]:
-    """Each file of a table, in the order written, with what ``describe`` finds in it."""
-    # Scans report a URI without a host as file:/path, so that is how topics name their files.
-    uris = [re.sub(r"^(\w+):///", r"\1:/", uri) for uri in table.inputFiles()]
+    """Each file with what ``describe`` finds in it."""
     if len(uris) <= MAX_FOOTERS_WITHOUT_A_JOB:
-        facts = {uri: describe(uri) for uri in uris}
-    else:
-        listing = table.sparkSession.createDataFrame(uris, "string")
-        described = F.udf(lambda uri: describe(uri), facts_type)("value")
-        facts = dict(listing.select("value", described).collect())
-    return [(uri, facts[uri]) for uri in sorted(uris, key=_in_task_order)]
+        return [(uri, describe(uri)) for uri in uris]
+    described = F.udf(lambda uri: describe(uri), facts_type)("value")
+    facts = dict(spark.createDataFrame(uris, "string").select("value", described).collect())
+    return [(uri, facts[uri]) for uri in uris]
 
 
 def _in_task_order(uri: str) -> list[str | int]:

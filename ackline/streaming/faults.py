@@ -20,21 +20,20 @@ class PlannedFailure(RuntimeError):
 class Crash:
     """Fails a job the first time that it passes a chosen point, and never again."""
 
-    def __init__(self) -> None:
-        self.happened = False
+    def __init__(self, armed: bool = True) -> None:
+        self.armed = armed
 
     def strike(self) -> None:
-        """Fail here, unless the crash has already happened."""
-        if not self.happened:
-            self.happened = True
+        """Fail here if the crash is still armed."""
+        if self.armed:
+            self.armed = False
             raise PlannedFailure("this failure is part of a recovery drill")
 
-    def in_batch(self, failing_batch_no: int, after: BatchWriter | None = None) -> BatchWriter:
-        """A batch writer that calls ``after``, if given, and then strikes in that batch."""
+    def in_batch(self, failing_batch_no: int, after: BatchWriter) -> BatchWriter:
+        """A batch writer that calls ``after`` and then strikes in that batch."""
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            if after is not None:
-                after(batch, batch_no)
+            after(batch, batch_no)
             if batch_no == failing_batch_no:
                 self.strike()
 

@@ -44,6 +44,11 @@ def test_subscribing_publishing_pulling_and_rewinding(command, broker):
     assert command("rewind", *address, 0) == [f"{SUBSCRIPTION} has 5 messages waiting"]
 
 
+def test_an_unknown_subscription_ends_with_one_line(command, broker):
+    with pytest.raises(SystemExit, match="there is no subscription unknown"):
+        command("backlog", broker.root, "unknown")
+
+
 def test_publishing_a_table(command, broker, odd_dir, tmp_path):
     tables = [f"{odd_dir}/{name}.parquet" for name in ("outbox", "topics")]
     n_accepted = len(sql_rows(odd_dir, ACCEPTED_BODIES_SQL))
@@ -76,6 +81,13 @@ def test_compacting_an_archive(command, spark, odd_dir, tmp_path):
     assert values_of(archive.folder_sizes(spark), "n_files") == [1] * 5
 
 
+def test_only_a_job_that_keeps_something_takes_a_folder(command, odd_dir, tmp_path):
+    command("run", "payload_decode_report", odd_dir, "--folder", tmp_path)
+    assert list(tmp_path.glob("quarantine/*/*.parquet"))
+    with pytest.raises(SystemExit, match="takes no folder"):
+        command("run", "read_envelopes", odd_dir, "--folder", tmp_path)
+
+
 def test_listing_and_running_jobs(command, spark, sample_dir, tmp_path):
     assert [line.partition(":")[0] for line in command("jobs")] == jobs.__all__
     command("run", "checkpoint_resume_points", sample_dir, "--output", tmp_path / "result")

@@ -16,7 +16,7 @@ from ackline.jobs.shared_sql import (
     TIMED_INBOX_EVENTS,
     utc_date_sql,
 )
-from ackline.jobs.sites import inbox_backlog
+from ackline.jobs.sites import ordered_backlog
 from ackline.operators.arrivals import sample_traces
 from ackline.sources.tables import load_table
 from ackline.streaming import sketches, totals
@@ -109,7 +109,7 @@ def test_watermarked_counts_drop_only_late_events(spark, data_dir):
 
 
 def test_watermarked_counts_release_the_state_of_closed_hours(spark, sample_dir):
-    backlog = inbox_backlog(spark, sample_dir, in_publish_order=True)
+    backlog = ordered_backlog(spark, sample_dir)
     consumer, hours = backlog.consumer(), set()
     counts = totals.watermarked_counts(backlog.stream(consumer)).writeStream.outputMode("update")
     writer = counts.foreachBatch(lambda batch, _: hours.update(rows_of(batch, "window_start")))

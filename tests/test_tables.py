@@ -110,7 +110,7 @@ def test_collapsed_messages_are_remembered_across_a_restart(spark, odd_dir, tmp_
         return table.read(spark).drop("received_at", "ack_id")
 
     assert_matches_sql(with_restart(run), odd_dir, FIRST_ENVELOPES_SQL)
-    assert crash.happened
+    assert not crash.armed
 
 
 @pytest.mark.usefixtures("is_large")
