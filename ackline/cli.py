@@ -8,6 +8,7 @@ import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
+from inspect import getdoc
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
@@ -92,7 +93,8 @@ def build_parser() -> ArgumentParser:
     command = add("compact", _compact_command, "archive")
     command.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
-    add("jobs", _jobs_command)
+    command = add("jobs", _jobs_command)
+    command.add_argument("job", nargs="?", choices=jobs.__all__, metavar="job")
 
     command = add("run", _run_command)
     command.add_argument("job", choices=jobs.__all__, metavar="job")
@@ -219,8 +221,11 @@ def _compact_command(options: Namespace) -> None:
     print(f"compacted {len(days)} days")
 
 
-def _jobs_command(_: Namespace) -> None:
-    """List the jobs and what each is for. Those with a star take a folder."""
+def _jobs_command(options: Namespace) -> None:
+    """Describe one job, or list them all. Those with a star take a folder."""
+    if options.job:
+        print(getdoc(getattr(jobs, options.job)))
+        return
     for name in jobs.__all__:
         job = getattr(jobs, name)
         print(f"{name}: {job.__doc__.splitlines()[0]}{' *' if takes_folder(job) else ''}")

@@ -21,7 +21,11 @@ def owed_and_outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def unacked_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every subscription's unacknowledged messages and how often each was delivered."""
+    """List every subscription's unacknowledged messages and how often each was delivered.
+
+    This is what a consumer started now would receive. A message counts as acknowledged once any of
+    its deliveries to that subscription is, however late.
+    """
     waiting = unacknowledged(*owed_and_outcomes(spark, data_dir))
     publish_seconds = F.unix_seconds("publish_time").alias("publishTime")
     return waiting.select(*MESSAGE_KEY, publish_seconds, "n_deliveries")
@@ -34,7 +38,11 @@ UNACKED_MESSAGES_SQL = f"""
 
 
 def reconcile_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check at-least-once delivery: published against delivered against acknowledged."""
+    """Check at-least-once delivery: published against delivered against acknowledged.
+
+    Each subscription's owed messages fall into acknowledged, delivered but open, and never
+    delivered. Strays, which it was sent without being owed them, point to gaps in the store.
+    """
     subscriptions = load_table(spark, data_dir, "subscriptions")
     return reconcile(subscriptions, *owed_and_outcomes(spark, data_dir))
 
@@ -54,7 +62,11 @@ RECONCILIATION_SQL = f"""
 
 
 def backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each subscription's backlog hour by hour."""
+    """Rebuild each subscription's backlog hour by hour.
+
+    It shows when a consumer fell behind and whether it caught up. An hour has a row only if a
+    message was added or cleared in it.
+    """
     return hourly_backlog(*owed_and_outcomes(spark, data_dir))
 
 
@@ -72,7 +84,11 @@ HOURLY_BACKLOG_SQL = f"""
 
 
 def ack_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn per-message acknowledgements into one safe resume position per subscription."""
+    """Turn per-message acknowledgements into one safe resume position per subscription.
+
+    A consumer that moves to positions can start there without losing anything. ``n_acked_beyond``
+    is the price: the acknowledged messages that it would see again.
+    """
     subscriptions, messages = load_tables(spark, data_dir, "subscriptions", "messages")
     return resume_positions(subscriptions, messages, *owed_and_outcomes(spark, data_dir))
 

@@ -15,7 +15,11 @@ from ackline.sources.tables import load_table, load_tables
 
 
 def plan_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the whole inbox into replayable pulls of 1000 and give each one's offsets and size."""
+    """Cut the whole inbox into replayable pulls of 1000 and give each one's offsets and size.
+
+    Positions follow publish time, then id, so a backfill can be planned without running it. An end
+    offset is the first position after the batch.
+    """
     return batch_ranges(load_table(spark, data_dir, "inbox"))
 
 
@@ -28,7 +32,10 @@ BATCH_RANGES_SQL = f"""
 
 
 def assign_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored message its batch, slice and place under pulls of 7 in 2 slices."""
+    """Give every stored message its batch, slice and place under pulls of 7 in 2 slices.
+
+    Each topic is a backlog of its own. The result tells which task would handle a message.
+    """
     messages = load_table(spark, data_dir, "messages")
     return slice_assignments(messages, max_messages=7, num_partitions=2)
 
@@ -63,7 +70,11 @@ _RUN_SETTINGS = f"""(
 
 
 def slice_sizes_per_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each logged pull was spread over partitions under its consumer's own settings."""
+    """Show how each logged pull was spread over partitions under its consumer's own settings.
+
+    A short pull fills only its first slices, so a consumer whose later slices have no rows here is
+    running with idle partitions.
+    """
     return logged_slices(*load_tables(spark, data_dir, "pulls", "consumer_runs", "deliveries"))
 
 
@@ -77,7 +88,11 @@ LOGGED_SLICES_SQL = f"""
 
 
 def validate_source_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every logged run's source, schema and options, and fill in their defaults."""
+    """Check every logged run's source, schema and options, and fill in their defaults.
+
+    ``verdict`` is ``ok`` or names a run's first fault. Only sound runs get their subscription's
+    full name and their effective settings.
+    """
     return option_verdicts(load_table(spark, data_dir, "consumer_runs"))
 
 

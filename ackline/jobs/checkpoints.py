@@ -16,7 +16,11 @@ _ENTRIES = """(
 
 
 def checkpoint_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each checkpoint's query would go on, and whether it must repeat a batch."""
+    """Find where each checkpoint's query would go on, and whether it must repeat a batch.
+
+    A checkpoint whose last batch never committed must replay it. An offset that is not a plain
+    64-bit number is reported as null.
+    """
     return resume_points(load_table(spark, data_dir, "offset_log"))
 
 
@@ -30,7 +34,11 @@ RESUME_POINTS_SQL = f"""
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find logged offsets that are unreadable, went backwards, stood still or jumped."""
+    """Find logged offsets that are unreadable, went backwards, stood still or jumped.
+
+    These offsets count batches, so they should move in step with the batch number. One that does
+    not usually betrays a restart that began counting from the wrong place.
+    """
     return offset_findings(load_table(spark, data_dir, "offset_log"))
 
 
@@ -49,7 +57,10 @@ OFFSET_FINDINGS_SQL = f"""
 
 
 def replay_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether the batches that were run again after a crash held the same messages."""
+    """Measure whether the batches that were run again after a crash held the same messages.
+
+    A sink that skips batch numbers it has seen loses the ``n_only_last`` messages.
+    """
     return diverging_replays(*load_tables(spark, data_dir, "offset_log", "pulls", "deliveries"))
 
 

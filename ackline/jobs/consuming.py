@@ -27,14 +27,20 @@ from ackline.streaming.progress import ProgressRecorder
 def stream_subscription_sliced(
     spark: SparkSession, data_dir: str, folder: Folder = None
 ) -> DataFrame:
-    """Stream the inbox through the sliced source, acknowledging each batch once it commits."""
+    """Stream the inbox through the sliced source, acknowledging each batch once it commits.
+
+    Returns the envelopes that the Parquet sink holds, one for each message.
+    """
     return inbox_backlog(spark, data_dir, folder).received(source=SLICED)
 
 
 def stream_subscription_plain(
     spark: SparkSession, data_dir: str, folder: Folder = None
 ) -> DataFrame:
-    """Stream the inbox through the plain source, which spreads each batch over all cores."""
+    """Stream the inbox through the plain source, which spreads each batch over all cores.
+
+    Returns the same envelopes as the sliced source; only the cut into tasks differs.
+    """
     return inbox_backlog(spark, data_dir, folder).received(source=PLAIN)
 
 
@@ -42,7 +48,10 @@ INBOX_ENVELOPES_SQL = f"SELECT {ENVELOPE_SQL} FROM inbox"
 
 
 def streamed_slice_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many messages each task really gets when three pulls are cut into seven slices."""
+    """Show how many messages each task really gets when three pulls are cut into seven slices.
+
+    The sizes are measured inside the running query, which confirms the slicing end to end.
+    """
     backlog = inbox_backlog(spark, data_dir)
     consumer, sizes = backlog.consumer(), AppendTable(backlog.path("sizes"))
 
@@ -66,7 +75,10 @@ STREAMED_SLICES_SQL = f"""
 
 
 def pull_once_and_ack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull and acknowledge the inbox's oldest 100 messages, twice, without a stream."""
+    """Pull and acknowledge the inbox's oldest 100 messages, twice, without a stream.
+
+    Each message comes with the size of its pull and the backlog left right after it.
+    """
     backlog = ordered_backlog(spark, data_dir)
     handed_over, pulls = AppendTable(backlog.path("handed_over")), []
     for pull_no in (1, 2):
@@ -93,7 +105,11 @@ TWO_PULLS_SQL = f"""
 
 
 def handle_each_message(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Call a handler that records a line for every message of the inbox."""
+    """Call a handler that records a line for every message of the inbox.
+
+    The handler runs on the executors, and a batch is acknowledged only when it has returned for all
+    messages. Returns the recorded lines.
+    """
     backlog = inbox_backlog(spark, data_dir, folder)
     consumer, recorder = backlog.consumer(), LineRecorder(backlog.path("lines"))
     consumer.handle_each(backlog.stream(consumer), recorder, time_limit_s=None)
@@ -104,7 +120,11 @@ MESSAGE_LINES_SQL = f"SELECT messageId, 'Data : ' || data AS line FROM ({INBOX_E
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the inbox in five batches; report each one's offsets, acknowledgements and backlog."""
+    """Drain the inbox in five batches; report each one's offsets, acknowledgements and backlog.
+
+    Sizes and times come from the running query, acknowledgements from the subscription, so a batch
+    whose two counts differ was written but not acknowledged.
+    """
     backlog = ordered_backlog(spark, data_dir)
     consumer = backlog.consumer()
     recorder = ProgressRecorder(consumer, backlog.subscription, backlog.path("progress"))
@@ -152,7 +172,11 @@ BODIES_BY_WAVE_SQL = """
 
 
 def fan_out_to_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every topic to all its subscriptions, each from the time when it was created."""
+    """Deliver every topic to all its subscriptions, each from the time when it was created.
+
+    Returns what each subscription received and ``n_left``, its backlog afterwards. A topic is read
+    once, however many subscriptions it has.
+    """
     site = Site.open(spark)
     broker, received = site.broker, AppendTable(site.path("received"))
     subscriptions, messages = load_tables(spark, data_dir, "subscriptions", "messages")
@@ -183,7 +207,10 @@ FAN_OUT_SQL = f"""
 
 
 def share_one_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let two streaming queries compete for the inbox, so that each message goes to one of them."""
+    """Let two streaming queries compete for the inbox, so that each message goes to one of them.
+
+    This is how a slow sink is scaled out. ``consumer_no`` tells which query got a message.
+    """
     backlog, batches = inbox_backlog(spark, data_dir), 6
     consumers = {number: backlog.consumer(f"consumer-{number}") for number in (1, 2)}
     tables = {number: AppendTable(backlog.path(f"received-{number}")) for number in consumers}
@@ -220,7 +247,10 @@ def count_united_texts(site: Site, batches: Mapping[str, int]) -> DataFrame:
 
 
 def rewind_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewind a subscription that has acknowledged the whole inbox by three days, and drain it."""
+    """Rewind a subscription that has acknowledged the whole inbox by three days, and drain it.
+
+    This is how a faulty consumer's work is redone. The messages keep their ids and times.
+    """
     backlog = ordered_backlog(spark, data_dir, start=None)
     inbox = load_table(spark, data_dir, "inbox")
     (newest,) = inbox.agg(F.unix_seconds(F.max("publish_time"))).first()

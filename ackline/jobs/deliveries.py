@@ -24,7 +24,11 @@ LOGS = ("deliveries", "ack_requests")
 
 
 def acks_due_on_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the acknowledgement requests that committed batches still owe."""
+    """Build the acknowledgement requests that committed batches still owe.
+
+    Sending them keeps messages that are safely written from coming again. There is one request per
+    batch and subscription, with its ack ids in the order pulled.
+    """
     batches = pull_batches(*load_tables(spark, data_dir, "pulls", "offset_log"))
     return owed_ack_requests(*load_tables(spark, data_dir, *LOGS), batches)
 
@@ -36,7 +40,11 @@ OWED_ACK_REQUESTS_SQL = f"""
 
 
 def early_ack_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find deliveries acknowledged before their batch committed, and those possibly lost by it."""
+    """Find deliveries acknowledged before their batch committed, and those possibly lost by it.
+
+    An acknowledged message never comes again, so one that is in no committed batch is
+    ``maybe_lost``.
+    """
     batches = pull_batches(*load_tables(spark, data_dir, "pulls", "offset_log"))
     return early_acks(*load_tables(spark, data_dir, *LOGS), batches)
 
@@ -49,7 +57,11 @@ EARLY_ACKS_SQL = f"""
 
 
 def redelivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each redelivery by what became of the previous delivery's acknowledgement."""
+    """Explain each redelivery by what became of the previous delivery's acknowledgement.
+
+    ``cause`` is ``duplicate`` if it came in time, ``late_ack`` if too late, ``failed_ack`` if no
+    request for it succeeded and ``no_ack`` if none was sent.
+    """
     return explain_redeliveries(*load_tables(spark, data_dir, *LOGS, "subscriptions"))
 
 
@@ -65,7 +77,10 @@ REDELIVERY_CAUSES_SQL = f"""
 
 
 def peak_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most messages and bytes that each subscription held unacknowledged at once."""
+    """Find the most messages and bytes that each subscription held unacknowledged at once.
+
+    The peaks size a consumer's memory. ``peak_at`` is when the peak of messages was first reached.
+    """
     return in_flight_peaks(*load_tables(spark, data_dir, *LOGS, "subscriptions"))
 
 
@@ -83,7 +98,11 @@ IN_FLIGHT_PEAKS_SQL = f"""
 
 
 def out_of_order_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far out of publish order messages arrive, to choose a watermark."""
+    """Measure how far out of publish order messages arrive, to choose a watermark.
+
+    Only first deliveries count. A message is overtaken if a younger one arrived before it, and its
+    lag is how much younger the youngest of those is.
+    """
     return disorder(load_table(spark, data_dir, "deliveries"))
 
 
@@ -100,7 +119,10 @@ DISORDER_SQL = f"""
 
 
 def pull_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often pulls fail, come back empty or hit their bound, to tune ``maxMessages``."""
+    """Show how often pulls fail, come back empty or hit their bound, to tune ``maxMessages``.
+
+    Mostly full pulls call for a higher bound, mostly empty ones for a longer trigger.
+    """
     return fill_rates(*load_tables(spark, data_dir, "pulls", "deliveries"))
 
 
@@ -116,10 +138,17 @@ FILL_RATES_SQL = f"""
 
 
 def delivery_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each subscription's median and tail delay from publishing to first delivery."""
+    """Estimate each subscription's median and tail delay from publishing to first delivery.
+
+    Delays are in microseconds. The count and the maximum are exact, and each quantile is a real
+    delay close to its rank.
+    """
     return latency_quantiles(load_table(spark, data_dir, "deliveries"))
 
 
 def sample_message_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable 5 percent sample of messages, each with all its deliveries."""
+    """Draw a repeatable 5 percent sample of messages, each with all its deliveries.
+
+    The choice depends on subscription and message id alone, so a trace is never cut in half.
+    """
     return sample_traces(load_table(spark, data_dir, "deliveries"))

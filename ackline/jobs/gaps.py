@@ -15,7 +15,11 @@ from ackline.streaming import gaps, totals
 
 
 def key_sessions(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Group each sender's streamed events into sessions that half an hour of silence ends."""
+    """Group each sender's streamed events into sessions that half an hour of silence ends.
+
+    Sessions follow the time inside the payload, in epoch milliseconds. A late event still extends a
+    session or joins two, and open sessions are included.
+    """
     backlog = inbox_backlog(spark, data_dir, folder)
     cells = MergeTable(backlog.path("cells"), partial(gaps.merge_cells, key="event_key"))
     backlog.drain(cells.write, gaps.key_activity, columns=["data"])
@@ -32,7 +36,11 @@ SESSIONS_SQL = f"""
 
 
 def topic_silences(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Detect the spans in which a topic received nothing for over half an hour."""
+    """Detect the spans in which a topic received nothing for over half an hour.
+
+    A silence may mean that a publisher is down. ``ongoing`` marks one that has lasted up to the
+    newest message of any topic.
+    """
     stored = stream_table(spark, data_dir, "messages", "topic_name", "publish_time")
     cells = Site.open(spark, folder).aggregated(gaps.topic_activity(stored), ["topic_name", "cell"])
     return gaps.silences(cells)
@@ -48,7 +56,11 @@ SILENCES_SQL = f"""
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Flag the hours in which a topic received far more messages than in the day before."""
+    """Flag the hours in which a topic received far more messages than in the day before.
+
+    An hour needs at least 10 messages and over four times the hourly mean of ``n_before``, the
+    count of the 24 hours before it.
+    """
     stored = stream_table(spark, data_dir, "messages", "topic_name", "publish_time")
     hours = totals.topic_hours(stored)
     return gaps.spikes(Site.open(spark, folder).aggregated(hours, ["topic_name", "window_start"]))
@@ -65,7 +77,11 @@ SPIKES_SQL = f"""
 
 
 def number_sequence_gaps(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Check the inbox's numbered probes for numbers that are missing or came more than once."""
+    """Check the inbox's numbered probes for numbers that are missing or came more than once.
+
+    Probes test a queue from end to end. Each run of absent numbers is one ``missing`` row, and each
+    number with several messages one ``repeated`` row.
+    """
     backlog = inbox_backlog(spark, data_dir, folder)
     probes = MergeTable(backlog.path("probes"), gaps.add_up_probes)
     backlog.drain(probes.write, gaps.probe_numbers, columns=["data"])

@@ -25,7 +25,10 @@ def _queue_and_log(site: Site, data_dir: str) -> tuple[RecordedQueue, LandingLog
 
 
 def land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the logged deliveries in a durable log, interrupted once before acknowledging them."""
+    """Land the logged deliveries in a durable log, interrupted once before acknowledging them.
+
+    Returns the log, one row per ack id, with whether the queue has had its acknowledgement.
+    """
     queue, log = _queue_and_log(Site.open(spark), data_dir)
     crash = Crash()
 
@@ -44,7 +47,11 @@ LANDED_DELIVERIES_SQL = f"""
 
 
 def stream_landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry an external queue's deliveries through a landing log and a topic into a stream."""
+    """Carry an external queue's deliveries through a landing log and a topic into a stream.
+
+    The topic shares the log's files. Every delivery arrives once, so a redelivered message arrives
+    again.
+    """
     site = Site.open(spark)
     queue, log = _queue_and_log(site, data_dir)
     log.land(queue.pull, queue.acknowledge)
@@ -56,7 +63,10 @@ DELIVERED_ENVELOPES_SQL = f"SELECT {ENVELOPE_SQL} FROM (SELECT DISTINCT * FROM d
 
 
 def mirror_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mirror an external queue's listed subscriptions under their own names, and drain each."""
+    """Mirror an external queue's listed subscriptions under their own names, and drain each.
+
+    Returns the envelopes that each mirrored subscription received, one for each delivery.
+    """
     site = Site.open(spark)
     broker, received = site.broker, AppendTable(site.path("received"))
     mirror = Mirror(broker, *_queue_and_log(site, data_dir))

@@ -29,7 +29,10 @@ def _streamed_ack_facts(spark: SparkSession, data_dir: str, min_batches: int = 1
 
 
 def collapse_redeliveries(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Turn the at-least-once stream of deliveries into one row per subscription and message."""
+    """Turn the at-least-once stream of deliveries into one row per subscription and message.
+
+    The earliest delivery wins, however far apart and in whatever order the copies arrive.
+    """
     columns = (*ledger.DELIVERY_FACTS, "ack_id", "payload", "publish_time")
     site = Site.open(spark, folder)
     deliveries = stream_table(spark, data_dir, "deliveries", *columns, min_batches=site.min_batches)
@@ -41,7 +44,11 @@ FIRST_ENVELOPES_SQL = f"SELECT subscription_name, {ENVELOPE_SQL} FROM {FIRST_DEL
 
 
 def drop_publisher_retries(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Keep one copy of each event that a publisher sent again under a new message id."""
+    """Keep one copy of each event that a publisher sent again under a new message id.
+
+    Copies share the ``id`` inside the payload. The one published first stays, with the number of
+    all copies.
+    """
     backlog = inbox_backlog(spark, data_dir, folder)
     events = MergeTable(backlog.path("events"), duplicates.keep_first_copies)
     backlog.drain(events.write, duplicates.event_copies)
@@ -57,7 +64,8 @@ FIRST_COPIES_SQL = f"""
 def upsert_latest_state(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Merge the inbox's puts and deletes into each key's current value.
 
-    A rehearsal stops midway and starts again from the checkpoint.
+    The change with the newest event time wins, so a late put never revives a deleted key. A
+    rehearsal stops midway and starts again from the checkpoint.
     """
     backlog = inbox_backlog(spark, data_dir, folder)
     winners = MergeTable(backlog.path("winners"), changes.keep_winning_changes)
@@ -77,7 +85,8 @@ CURRENT_VALUES_SQL = f"""
 def merge_delivery_ledger(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Merge the delivery and acknowledgement logs into a ledger, load by load.
 
-    A rehearsal merges the first load twice.
+    For each subscription and message it tells how often and when the message was delivered, and
+    when it was first acknowledged. A rehearsal merges the first load twice.
     """
     site = Site.open(spark, folder)
     entries = ledger.DeliveryLedger(site.path("ledger"))
@@ -99,7 +108,11 @@ DELIVERY_LEDGER_SQL = f"""
 
 
 def ack_deadline_overruns(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Join the streams of deliveries and acknowledgements to find missed deadlines."""
+    """Join the streams of deliveries and acknowledgements to find missed deadlines.
+
+    These are the deliveries that the queue may repeat. ``outcome`` is ``late``, by ``overrun_us``,
+    or ``never``.
+    """
     facts = _streamed_ack_facts(spark, data_dir)
     joined = Site.open(spark, folder).merged(facts, ledger.join_facts)
     return ledger.deadline_overruns(joined, load_table(spark, data_dir, "subscriptions"))
@@ -114,7 +127,11 @@ DEADLINE_OVERRUNS_SQL = f"""
 def match_requests_to_replies(
     spark: SparkSession, data_dir: str, folder: Folder = None
 ) -> DataFrame:
-    """Pair the streamed inbox's requests with their replies, and reveal the unanswered ones."""
+    """Pair the streamed inbox's requests with their replies, and reveal the unanswered ones.
+
+    A reply names its request as ``parent`` and follows within a minute of event time. Each request
+    gets its number of replies, the first of them and the wait for it.
+    """
     return calls.match_replies(inbox_backlog(spark, data_dir, folder).received(calls.call_events))
 
 

@@ -10,7 +10,11 @@ from ackline.sources.tables import load_table, load_tables
 
 
 def batch_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn how each subscription's batch time grows with batch size."""
+    """Learn how each subscription's batch time grows with batch size.
+
+    If ``full_batch_ms``, the fitted time for 1000 messages, nears the deadline, ``maxMessages`` is
+    too high. Batches that all have one size give no fit.
+    """
     logs = load_tables(spark, data_dir, "offset_log", "pulls", "deliveries")
     return models.fit_batch_times(*logs)
 
@@ -28,11 +32,18 @@ BATCH_TIME_LINES_SQL = f"""
 
 
 def missed_ack_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict on receipt which deliveries of the last four days will miss their deadline."""
+    """Predict on receipt which deliveries of the last four days will miss their deadline.
+
+    The model learns from the earlier deliveries only. Each ``risk`` stands beside what really
+    happened, so that the model can be scored.
+    """
     names = ("deliveries", "ack_requests", "subscriptions", "pulls", "consumer_runs")
     return models.predict_missed_acks(models.risk_examples(*load_tables(spark, data_dir, *names)))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the inbox's last 48 hourly counts from the hours before them."""
+    """Forecast the inbox's last 48 hourly counts from the hours before them.
+
+    It serves to size consumers two days ahead. Each forecast stands beside the true count.
+    """
     return models.forecast_traffic(models.hourly_traffic(load_table(spark, data_dir, "inbox")))

@@ -26,7 +26,10 @@ from ackline.sources.tables import load_table
 
 
 def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all stored messages in the sources' three-column form, acknowledging nothing."""
+    """Read all stored messages in the sources' three-column form, acknowledging nothing.
+
+    Code written for a stream can thus be tried on history. Each row also has its ``topic_name``.
+    """
     return load_table(spark, data_dir, "messages").select("topic_name", *envelope())
 
 
@@ -34,7 +37,11 @@ STORED_ENVELOPES_SQL = f"SELECT topic_name, {ENVELOPE_SQL} FROM messages"
 
 
 def payload_decode_report(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Show per topic what reading payloads as text damages, and quarantine those originals."""
+    """Show per topic what reading payloads as text damages, and quarantine those originals.
+
+    Consumers see ill-formed UTF-8 as U+FFFD and cannot get the bytes back. ``n_lossy`` counts such
+    payloads, and ``n_replaced`` the characters put in.
+    """
     tally = materialize(decoding_tally(load_table(spark, data_dir, "messages")))
     Site.open(spark, folder).stored("quarantine", lossy_originals(tally))
     return decoding_damage(tally)
@@ -52,7 +59,11 @@ DECODING_DAMAGE_SQL = f"""
 def parse_events_with_quarantine(
     spark: SparkSession, data_dir: str, folder: Folder = None
 ) -> DataFrame:
-    """Stream the inbox into a typed table, setting aside the texts that break its schema."""
+    """Stream the inbox into a typed table, setting aside the texts that break its schema.
+
+    One bad payload must not stop a stream. Returns both tables together: ``verdict`` is ``ok``,
+    ``not_object`` or ``bad_field``, and only sound events have typed columns.
+    """
     backlog = inbox_backlog(spark, data_dir, folder)
     events = AppendTable(backlog.path("events"))
     quarantine = AppendTable(backlog.path("quarantine"))
@@ -82,7 +93,10 @@ TYPED_EVENTS_SQL = f"""
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover each topic's JSON members and types, and when each first and last appeared."""
+    """Discover each topic's JSON members and types, and when each first and last appeared.
+
+    A member with two types, or one that begins late, shows that a publisher changed its format.
+    """
     return member_history(load_table(spark, data_dir, "messages"))
 
 
@@ -99,12 +113,19 @@ MEMBER_HISTORY_SQL = f"""
 
 
 def cluster_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the inbox's payloads that are not JSON objects into families, with an example each."""
+    """Group the inbox's payloads that are not JSON objects into families, with an example each.
+
+    A family's example and its first and last publish time lead to the publisher at fault.
+    """
     return rejected_families(load_table(spark, data_dir, "inbox"))
 
 
 def trace_event_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each inbox event's parent links back to the event that started its chain."""
+    """Follow each inbox event's parent links back to the event that started its chain.
+
+    An event whose parent is absent or unknown is a root, at depth 0. Links that run into a cycle
+    give neither root nor depth.
+    """
     return find_roots(parent_links(load_table(spark, data_dir, "inbox")))
 
 

@@ -27,7 +27,10 @@ N_PUBLISHERS = 3
 
 
 def publish_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the outbox's texts to their topics and quarantine the rows that cannot go."""
+    """Publish the outbox's texts to their topics and quarantine the rows that cannot go.
+
+    A row that was exported twice is published once. Returns the topics as read back.
+    """
     site = Site.open(spark)
     outbox, topics = load_tables(spark, data_dir, "outbox", "topics")
     report = publish_table(site.broker, outbox, topics, AppendTable(site.path("quarantine")))
@@ -40,7 +43,11 @@ ACCEPTED_BODIES_SQL = """
 
 
 def publish_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a topic with as many numbered probes as the outbox has rows, but at least 10000."""
+    """Load a topic with as many numbered probes as the outbox has rows, but at least 10000.
+
+    Returns the topic as read back, beside the count that publishing reported, so that any loss or
+    copy shows.
+    """
     broker, topic = Site.open(spark).broker, topic_name("probes")
     n_probes = max(DEFAULT_PROBES, load_table(spark, data_dir, "outbox").count())
     n_published = publish_probes(spark, broker, topic, n_probes)
@@ -57,7 +64,10 @@ PROBE_NUMBERS_SQL = """
 
 
 def publish_rows_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the events table through a topic as JSON and rebuild its rows from the stream."""
+    """Send the events table through a topic as JSON and rebuild its rows from the stream.
+
+    The result equals the table, with its nulls, microseconds, NaN and infinities.
+    """
     site, events = Site.open(spark), load_table(spark, data_dir, "events")
     publish(site.broker, rows_to_json(events, topic_name("rows")))
     return site.subscribe("rows").received(partial(rows_from_json, schema=events.schema))
@@ -67,7 +77,11 @@ EVENT_ROWS_SQL = "SELECT event_id, ts, user_id, event_type, value, props FROM ev
 
 
 def publish_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let three publishers append the outbox to one topic at once while one fails and retries."""
+    """Let three publishers append the outbox to one topic at once while one fails and retries.
+
+    Each text begins with its row's id. The topic, as read back, holds every row once and nothing of
+    the failed attempt.
+    """
     broker, topic, crash = Site.open(spark).broker, topic_name("shared"), Crash()
     outbox = load_table(spark, data_dir, "outbox")
     owner = F.pmod(F.xxhash64("outbox_id"), F.lit(N_PUBLISHERS))
@@ -97,7 +111,11 @@ DISTINCT_BODIES_SQL = "SELECT DISTINCT outbox_id, body FROM outbox WHERE body IS
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Move messages that used up their attempts to their subscriptions' dead-letter topics."""
+    """Move messages that used up their attempts to their subscriptions' dead-letter topics.
+
+    A message that is never acknowledged would otherwise come for ever. Returns the letters as read
+    back, each with its origin and number of deliveries.
+    """
     site = Site.open(spark, folder)
     tables = load_tables(spark, data_dir, "subscriptions", "deliveries", "ack_requests")
     mover = DeadLetterMover(site.broker, site.path("moved"))

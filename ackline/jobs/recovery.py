@@ -32,7 +32,10 @@ def _with_batch_no(table: AppendTable, **constants: int) -> BatchWriter:
 
 
 def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a consumer after two of four batches and let a second run finish from its checkpoint."""
+    """Stop a consumer after two of four batches and let a second run finish from its checkpoint.
+
+    Every message arrives once, stamped with its batch and with the run that wrote it.
+    """
     backlog = ordered_backlog(spark, data_dir)
     received = AppendTable(backlog.path("received"))
     backlog.drain(_with_batch_no(received, run_no=1), batches=4, max_pulls=2)
@@ -47,7 +50,10 @@ BATCHES_OF_TWO_RUNS_SQL = f"""
 
 
 def resume_with_new_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abandon a checkpoint after one of three batches; return what a brand-new consumer gets."""
+    """Abandon a checkpoint after one of three batches; return what a brand-new consumer gets.
+
+    Acknowledgements stay with the subscription, so it gets all but the first batch.
+    """
     backlog = ordered_backlog(spark, data_dir)
     backlog.received(batches=3, max_pulls=1)
     successor, resumed = backlog.consumer("successor"), AppendTable(backlog.path("resumed"))
@@ -81,7 +87,11 @@ BATCHES_AFTER_A_TAKEOVER_SQL = f"""
 
 
 def redeliver_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fail between writing and committing a batch; count each message in two kinds of sink."""
+    """Fail between writing and committing a batch; count each message in two kinds of sink.
+
+    The batch comes again. ``deliveries`` shows it twice in a sink that only appends, and ``kept``
+    once in a sink that knows its batch numbers.
+    """
     backlog = ordered_backlog(spark, data_dir)
     naive, idempotent = backlog.path("naive"), AppendTable(backlog.path("idempotent"))
 
@@ -120,7 +130,8 @@ def _add_up_days(figures: DataFrame) -> DataFrame:
 def one_stream_two_sinks(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Feed a detail and a summary table from the same pulls.
 
-    A rehearsal fails once between the two writes and starts again.
+    Returns each day's messages and characters from both tables, which must agree. A rehearsal fails
+    once between the two writes and starts again.
     """
     backlog = inbox_backlog(spark, data_dir, folder)
     detail = AppendTable(backlog.path("detail"))
@@ -148,6 +159,7 @@ DAILY_TOTALS_SQL = f"""
 def relay_by_kind(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Republish the inbox to three topics by event kind, each message exactly once.
 
+    Puts and deletes go to ``changes``, requests and replies to ``calls`` and all else to ``other``.
     A rehearsal fails once between publishing a batch and committing it, and starts again.
     """
     backlog = inbox_backlog(spark, data_dir, folder)

@@ -18,7 +18,8 @@ from ackline.streaming.faults import with_restart
 def archive_by_day(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Stream all messages into folders by topic and day, and sum up the archive.
 
-    A rehearsal fails once midway and starts again from the checkpoint.
+    Messages keep all their columns, and a late one goes to the day on which it was published. A
+    rehearsal fails once midway and starts again from the checkpoint.
     """
     site = Site.open(spark, folder)
     archive = Archive(site.path("archive"))
@@ -66,7 +67,11 @@ def compact_and_report(
 
 
 def purge_topic_logs(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Write a new message store without what is both past retention and owed to nobody."""
+    """Write a new message store without what is both past retention and owed to nobody.
+
+    No subscription's backlog changes, and the old store is left as it is. Returns what each topic
+    lost and kept.
+    """
     messages, topics = load_tables(spark, data_dir, "messages", "topics")
     waiting = unacknowledged(*owed_and_outcomes(spark, data_dir))
     retained = retained_messages(messages, topics, waiting)

@@ -14,7 +14,10 @@ from ackline.streaming import sketches, totals, usage
 
 
 def hourly_message_counts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Count the inbox's messages per hour of publish time as they stream in."""
+    """Count the inbox's messages per hour of publish time as they stream in.
+
+    ``window_start`` is the UTC hour in epoch seconds. No message is dropped for being late.
+    """
     backlog = inbox_backlog(spark, data_dir, folder)
     return backlog.kept_current(totals.hourly_counts, ["window_start"], columns=["publishTime"])
 
@@ -25,7 +28,10 @@ HOURLY_COUNTS_SQL = f"""
 
 
 def payload_field_counts(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Count the streamed inbox by the integer member ``k`` of its JSON payloads."""
+    """Count the streamed inbox by the integer member ``k`` of its JSON payloads.
+
+    Messages without such a member are counted under null, so the counts add up to the inbox.
+    """
     by_code = partial(totals.member_counts, member="k")
     return inbox_backlog(spark, data_dir, folder).kept_current(by_code, ["k"], columns=["data"])
 
@@ -36,7 +42,10 @@ CODE_COUNTS_SQL = f"SELECT k, count(*) AS n_messages FROM {INBOX_EVENTS} GROUP B
 def sliding_topic_throughput(
     spark: SparkSession, data_dir: str, folder: Folder = None
 ) -> DataFrame:
-    """Track each topic's messages and bytes over an hour that slides by 15 minutes."""
+    """Track each topic's messages and bytes over an hour that slides by 15 minutes.
+
+    Each message counts in four windows, so a burst across the top of an hour shows whole.
+    """
     stored = stream_table(spark, data_dir, "messages", "topic_name", "publish_time", "payload")
     windows = totals.sliding_throughput(stored)
     return Site.open(spark, folder).aggregated(windows, ["topic_name", "window_start"])
@@ -50,7 +59,11 @@ SLIDING_THROUGHPUT_SQL = f"""
 
 
 def usage_by_project(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Charge streamed deliveries to the consuming project and the publishing team, per day."""
+    """Charge streamed deliveries to the consuming project and the publishing team, per day.
+
+    A redelivery is charged again; a row that was logged twice is not. What has no known owner goes
+    to ``unknown``.
+    """
     columns = ("ack_id", "subscription_name", "received_at", "payload")
     deliveries = stream_table(spark, data_dir, "deliveries", *columns)
     charged = Site.open(spark, folder).merged(usage.charges(deliveries), DataFrame.distinct)
@@ -67,7 +80,10 @@ DAILY_USAGE_SQL = f"""
 
 
 def event_time_totals(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Keep hourly totals by the time inside the payload, correcting past hours for late events."""
+    """Keep hourly totals by the time inside the payload, correcting past hours for late events.
+
+    ``n_late`` counts the events that were published over an hour after they happened.
+    """
     backlog, columns = inbox_backlog(spark, data_dir, folder), ["data", "publishTime"]
     return backlog.kept_current(totals.event_hour_totals, ["window_start"], columns=columns)
 
@@ -80,7 +96,11 @@ EVENT_HOUR_TOTALS_SQL = f"""
 
 
 def watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count events per hour of their own time with bounded state; very late ones may be dropped."""
+    """Count events per hour of their own time with bounded state; very late ones may be dropped.
+
+    An hour is closed once an event from an hour past its end has been seen, so the query can run
+    for ever.
+    """
     backlog = ordered_backlog(spark, data_dir)
     return backlog.kept_current(totals.watermarked_counts, ["window_start"], columns=["data"])
 
@@ -88,20 +108,29 @@ def watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_messages(
     spark: SparkSession, data_dir: str, folder: Folder = None
 ) -> DataFrame:
-    """Estimate distinct deliveries and messages per subscription and day, remembering no ids."""
+    """Estimate distinct deliveries and messages per subscription and day, remembering no ids.
+
+    Their ratio shows how much is redelivered. The estimates are within a few percent.
+    """
     columns = ("subscription_name", "received_at", "ack_id", "message_id")
     estimates = sketches.distinct_estimates(stream_table(spark, data_dir, "deliveries", *columns))
     return Site.open(spark, folder).aggregated(estimates, ["subscription_name", "received_date"])
 
 
 def heavy_keys(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Find the senders that flood the inbox, without a counter for every sender."""
+    """Find the senders that flood the inbox, without a counter for every sender.
+
+    Every sender with one in 200 events is reported, and none with fewer than one in 400.
+    """
     backlog = inbox_backlog(spark, data_dir, folder)
     shards = backlog.kept_current(sketches.frequent_keys, ["shard"], columns=["data"])
     return sketches.flooding_keys(shards)
 
 
 def rolling_distinct_keys(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
-    """Estimate each topic's senders over the past seven days from stored daily sketches."""
+    """Estimate each topic's senders over the past seven days from stored daily sketches.
+
+    The sketches merge, so a sender who is active on several days counts once in the week.
+    """
     summaries = sketches.daily_key_summaries(load_table(spark, data_dir, "messages"))
     return sketches.rolling_key_estimates(Site.open(spark, folder).stored("summaries", summaries))

@@ -16,7 +16,11 @@ from ackline.sources.tables import load_table, load_tables
 
 
 def recommend_ack_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the deadline within which each subscription sent 99 percent of its acknowledgements."""
+    """Find the deadline within which each subscription sent 99 percent of its acknowledgements.
+
+    Where ``needed_deadline_s`` is above ``ack_deadline_s``, raising the deadline saves
+    redeliveries.
+    """
     tables = load_tables(spark, data_dir, "deliveries", "ack_requests", "subscriptions")
     return needed_deadlines(*tables)
 
@@ -31,7 +35,10 @@ NEEDED_DEADLINES_SQL = f"""
 
 
 def trigger_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which consumers fall behind because their batches outlast the trigger interval."""
+    """Show which consumers fall behind because their batches outlast the trigger interval.
+
+    Only committed batches of runs that have an interval count. Excess is in microseconds.
+    """
     return overrun_triggers(*load_tables(spark, data_dir, "offset_log", "consumer_runs"))
 
 
@@ -49,7 +56,10 @@ OVERRUN_TRIGGERS_SQL = """
 
 
 def repeated_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the batches that pulled more than once, and so could exceed ``maxMessages``."""
+    """Find the batches that pulled more than once, and so could exceed ``maxMessages``.
+
+    A source without replayable batches pulls again whenever a query uses its stream twice.
+    """
     return batches_pulled_again(*load_tables(spark, data_dir, "pulls", "deliveries"))
 
 
@@ -62,7 +72,11 @@ BATCHES_PULLED_AGAIN_SQL = f"""
 
 
 def poison_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that keep turning up in batches that crash."""
+    """Find the messages that keep turning up in batches that crash.
+
+    Those in three or more uncommitted batches are listed. One that was ``ever_committed`` most
+    likely only travelled with the culprit.
+    """
     batches = pull_batches(*load_tables(spark, data_dir, "pulls", "offset_log"))
     return crash_suspects(load_table(spark, data_dir, "deliveries"), batches)
 

@@ -56,7 +56,7 @@ class ExternalQueue(Protocol):
 class HostedQueue:
     """Pulls from a hosted queue and acknowledges to it on the executors.
 
-    ``connect`` runs once in every task and does the signing in. Each of the ``subscriptions`` is
+    ``connect`` runs within the tasks and does the signing in. Each of the ``subscriptions`` is
     pulled by ``pullers`` tasks at once. If a task is lost, nothing that it pulled has been
     acknowledged, so the service delivers it again.
     """
@@ -84,8 +84,8 @@ class HostedQueue:
         connect, max_messages, max_pulls = self._connect, self._max_messages, self._max_pulls
 
         def pull_each(work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with closing(connect()) as client:
-                for name in (name for batch in work for name in batch[0].to_pylist()):
+            for name in (name for batch in work for name in batch[0].to_pylist()):
+                with closing(connect()) as client:
                     for _ in range(max_pulls):
                         response = client.pull(name, max_messages)
                         if not response:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from inspect import getdoc
+
 import pytest
 
 from ackline import jobs
@@ -90,5 +92,6 @@ def test_only_a_job_that_keeps_something_takes_a_folder(command, odd_dir, tmp_pa
 
 def test_listing_and_running_jobs(command, spark, sample_dir, tmp_path):
     assert [line.partition(":")[0] for line in command("jobs")] == jobs.__all__
+    assert command("jobs", "heavy_keys") == getdoc(jobs.heavy_keys).splitlines()
     command("run", "checkpoint_resume_points", sample_dir, "--output", tmp_path / "result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sample_dir, RESUME_POINTS_SQL)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from ackline import jobs
+from ackline.broker import Subscription
 from ackline.jobs import (
     backlog,
     batching,
@@ -24,6 +29,7 @@ from ackline.jobs import (
     totals,
     tuning,
 )
+from ackline.jobs.sites import Site
 from tests.comparing import assert_matches_sql, rows_of, values_of
 
 JOBS_AT_ONCE = 6
@@ -116,34 +122,51 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+class Run(NamedTuple):
+    """A job's result, and the subscriptions that it made in its own site."""
+
+    rows: pa.Table
+    subscriptions: list[Subscription]
+
+
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dir):
     """The jobs of the selected tests. On small tables they mostly wait, so several run at once."""
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    current, subscribe = threading.local(), Site.subscribe
+
+    def subscribe_and_note(*arguments, **terms):
+        site = subscribe(*arguments, **terms)
+        current.subscriptions.append(site.subscription)
+        return site
 
     def run(name):
-        return getattr(jobs, name)(spark, data_dir).toArrow()
+        current.subscriptions = []
+        return Run(getattr(jobs, name)(spark, data_dir).toArrow(), current.subscriptions)
 
-    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with patch.object(Site, "subscribe", subscribe_and_note):
+        pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(name, runs, data_dir):
-    result = runs[name].result().drop_columns(OPEN_COLUMNS.get(name, []))
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
+def test_job_matches_its_sql_and_leaves_no_backlog(name, runs, data_dir):
+    rows, subscriptions = runs[name].result()
+    assert_matches_sql(rows.drop_columns(OPEN_COLUMNS.get(name, [])), data_dir, STATEMENTS[name])
+    if name != "pull_once_and_ack":
+        assert not any(subscription.backlog() for subscription in subscriptions)
 
 
 @pytest.mark.parametrize("name", PUBLISHING_JOBS)
 def test_every_published_message_has_an_id_of_its_own(name, runs):
-    result = runs[name].result()
+    result = runs[name].result().rows
     assert all(None not in row for row in rows_of(result, *OPEN_COLUMNS[name]))
     assert len(set(values_of(result, "messageId"))) == result.num_rows
 
 
 @pytest.mark.parametrize("name", ["share_one_subscription"])
 def test_both_competing_consumers_get_messages(name, runs):
-    result = runs[name].result()
+    result = runs[name].result().rows
     assert set(values_of(result, "consumer_no")) == ({1, 2} if result.num_rows else set())

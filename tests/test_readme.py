@@ -1,10 +1,12 @@
-"""The examples in the README run as they are written."""
+"""The examples in the README run as they are written, and the list of jobs is complete."""
 
 from __future__ import annotations
 
 import re
 from pathlib import Path
 
+from ackline import jobs
+
 README = Path(__file__).resolve().parents[1] / "README.md"
 
 
@@ -12,3 +14,8 @@ def test_the_examples_run_one_after_the_other(spark, tmp_path):
     examples = re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL)
     exec("\n".join(examples), {"spark": spark, "shared": f"file:{tmp_path}"})
     assert spark.read.parquet(f"{tmp_path}/billing").count() == 10_000
+
+
+def test_every_job_is_listed():
+    listed = re.findall(r"^\| `(\w+)`", README.with_name("JOBS.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == jobs.__all__
