@@ -84,6 +84,7 @@ def build_parser() -> ArgumentParser:
 
     command = add("pull", _pull_command, "root", "subscription")
     command.add_argument("--max-messages", type=int, default=DEFAULT_PULL_SIZE)
+    command.add_argument("--wait", type=float, default=0, metavar="S", help="for a first message")
 
     add("backlog", _backlog_command, "root", "subscription")
 
@@ -198,8 +199,8 @@ def _pull_command(options: Namespace) -> None:
         for message in messages.orderBy("position").toLocalIterator():
             print(message.data)
 
-    subscription = _subscription(options)
-    n_pulled = pull_once(application_session(), subscription, print_payloads, options.max_messages)
+    subscription, spark = _subscription(options), application_session()
+    n_pulled = pull_once(spark, subscription, print_payloads, options.max_messages, options.wait)
     print(f"pulled {n_pulled} messages")
 
 

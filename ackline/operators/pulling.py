@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable
 
@@ -18,6 +19,7 @@ from ackline.sources.stored import read_range
 log = logging.getLogger(__name__)
 
 DEFAULT_PULL_SIZE = 100
+POLL_INTERVAL_S = 0.2
 
 
 def pull_once(
@@ -25,14 +27,17 @@ def pull_once(
     subscription: Subscription,
     receive: Callable[[DataFrame], object],
     max_messages: int = DEFAULT_PULL_SIZE,
+    wait_s: float = 0,
 ) -> int:
     """Pull up to ``max_messages``, hand them over, acknowledge them and return their number.
 
-    ``receive`` gets the envelopes with their ``position``, an empty DataFrame if nothing waits.
-    If it raises, the messages go back to the subscription.
+    ``receive`` gets the envelopes with their ``position``, or an empty DataFrame if no message
+    came within ``wait_s``. If it raises, the messages go back to the subscription.
     """
-    consumer = uuid.uuid4().hex
-    pull = subscription.pull(consumer, max_messages) or NOTHING_PULLED
+    consumer, give_up_at = uuid.uuid4().hex, time.monotonic() + wait_s
+    while not (pull := subscription.pull(consumer, max_messages)) and time.monotonic() < give_up_at:
+        time.sleep(POLL_INTERVAL_S)
+    pull = pull or NOTHING_PULLED
     try:
         messages = read_range(spark, subscription.topic, pull.start, pull.end)
         receive(messages.select("position", *envelope()))

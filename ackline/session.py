@@ -44,12 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def using_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
+def using_settings(
+    spark: SparkSession, settings: Settings, overrule: bool = True
+) -> Iterator[None]:
     """Apply ``settings`` within the block, and then leave the session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    current = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in current.items() if overrule or value is None}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in before:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in before.items():
@@ -61,8 +64,7 @@ def using_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
 
 def using_defaults(spark: SparkSession, defaults: Settings) -> AbstractContextManager:
     """Within a block, apply those of ``defaults`` for which the session has no setting."""
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    return using_settings(spark, unset)
+    return using_settings(spark, defaults, overrule=False)
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from threading import Timer
 
 import pytest
 
@@ -11,7 +12,7 @@ from ackline.operators.pulling import drain_all
 from ackline.sources.stored import read_range
 from ackline.streaming.faults import Crash, PlannedFailure
 from tests.comparing import rows_of, values_of
-from tests.queues import SUBSCRIPTION, TOPIC, waiting_numbers
+from tests.queues import SUBSCRIPTION, TOPIC, add_numbers, waiting_numbers
 
 
 def test_a_pull_is_acknowledged_after_it_was_handed_over(spark, broker):
@@ -24,6 +25,13 @@ def test_a_pull_is_acknowledged_after_it_was_handed_over(spark, broker):
     assert seen == [(list(range(10)), 12), ([10, 11], 2), ([], 0)]
 
 
+def test_a_pull_can_wait_for_messages(spark, broker):
+    subscription = waiting_numbers(broker, 0)
+    assert pull_once(spark, subscription, lambda _: None, wait_s=0.3) == 0
+    Timer(0.5, add_numbers, (broker, [1, 2])).start()
+    assert pull_once(spark, subscription, lambda _: None, wait_s=60) == 2
+
+
 def test_a_failed_handover_gives_the_messages_back(spark, broker):
     subscription = waiting_numbers(broker, 5)
     with pytest.raises(PlannedFailure):

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ackline import Consumer, read_stream, register_sources
 from ackline.functions.envelope import ENVELOPE_SCHEMA
+from ackline.session import using_settings
 from ackline.sources.options import PLAIN, SLICED, address_options
-from ackline.streaming.faults import Crash
+from ackline.streaming.faults import Crash, with_restart
 from tests.queues import SUBSCRIPTION, TOPIC, add_numbers, waiting_numbers
 
 
@@ -63,6 +64,24 @@ def test_an_ordinary_query_gets_sliced_pulls_and_acknowledges_after_each_commit(
     assert sink.subscription.backlog() == 0
 
 
+def test_a_named_query_recovers_from_the_sessions_checkpoints(spark, broker, options, tmp_path):
+    sink = Recorder(waiting_numbers(broker, 5))
+    write = Crash().in_batch(1, after=sink.write)
+
+    def run():
+        messages = read_stream(spark, SLICED, {**options, "maxMessages": 2})
+        query = messages.writeStream.foreachBatch(write).queryName("numbers").start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    with using_settings(spark, {"spark.sql.streaming.checkpointLocation": str(tmp_path)}):
+        with_restart(run)
+    assert sink.numbers == [0, 1, 2, 3, 2, 3, 4]
+    assert sink.subscription.backlog() == 0
+
+
 def test_the_plain_source_spreads_a_pull_over_the_default_parallelism(spark, broker, consumer):
     cores = spark.sparkContext.defaultParallelism
     sink = Recorder(waiting_numbers(broker, 2 * cores + 1))
