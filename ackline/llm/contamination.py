@@ -55,10 +55,10 @@ def find_benchmark_passages(
     )
     start, length = F.col("position") - F.col("offset"), F.size("window")
     fits = (start >= F.col("first")) & (start + length <= F.col("n_words"))
-    is_equal = F.when(fits, F.slice("around", start - F.col("first") + 1, length) == F.col("window"))
+    found = F.when(fits, F.slice("around", start - F.col("first") + 1, length))
     return (
         sightings.join(prefixes, "shingle")
-        .where(is_equal)
+        .where(found == F.col("window"))
         .select(
             "row",
             "n_words",

@@ -57,14 +57,15 @@ class Shard:
     def read(cls, location: str) -> Shard:
         """Map a mounted file into memory, or load a remote one."""
         files, path = open_location(location)
-        with pa.memory_map(path) if _is_mounted(location) else files.open_input_file(path) as source:
+        open_file = pa.memory_map if _is_mounted(location) else files.open_input_file
+        with open_file(path) as source:
             batch = pa.ipc.open_file(source).get_batch(0)
         return cls(*[batch[field.name].values.to_numpy() for field in fields(cls)])
 
     def write(self, location: str) -> None:
         """Store the shard all at once, so that a task which runs twice does no harm."""
-        arrays = {name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in vars(self).items()}
-        batch = pa.record_batch(arrays)
+        lists = [pa.LargeListArray.from_arrays([0, len(a)], a) for a in vars(self).values()]
+        batch = pa.record_batch(lists, list(vars(self)))
         files, path = open_location(location)
         files.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid.uuid4().hex}.draft"

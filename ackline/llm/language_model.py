@@ -54,7 +54,7 @@ class LanguageModel:
         return cls(StoredTable(**saved.pop("vocabulary")), tables, **saved)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, two scores and the ``perplexity``.
 
         ``score`` is the text's log10 probability, and ``base_score`` the same under smoothed
         unigram counts. All unknown words share the probability of one word. A null or empty
@@ -130,7 +130,8 @@ def train_language_model(
     spectra = _spectra(spark, tables)
     total, n1, n2, *more = spectra[0]
     discounts = [estimate_discounts(spectrum[1:5]) for spectrum in spectra]
-    model = LanguageModel(vocabulary, tables, n_words, n_tokens, discounts, [total, n1, n2, sum(more)])
+    empty_context = [total, n1, n2, sum(more)]
+    model = LanguageModel(vocabulary, tables, n_words, n_tokens, discounts, empty_context)
     files, path = open_location(f"{folder}/{MANIFEST}")
     with files.open_output_stream(path) as stream:
         stream.write(json.dumps(asdict(model)).encode())
@@ -154,8 +155,8 @@ def _spectra(spark: SparkSession, tables: list[StoredTable]) -> list[list[int]]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for index, table in enumerate(tables):
                 shard = Shard.read(table.file(number))
-                columns = np.full(len(shard.uses), index), shard.value_rows[:, 0], shard.uses
-                yield pa.record_batch([c.astype(np.int64) for c in columns], ["table", "count", "n"])
+                counts, n = shard.value_rows[:, 0].astype(np.int64), shard.uses.astype(np.int64)
+                yield pa.record_batch({"table": np.full_like(n, index), "count": counts, "n": n})
 
     count, n = F.col("count"), F.col("n")
     classes = [F.sum(F.when(F.least(count, F.lit(5)) == c, n).otherwise(0)) for c in range(1, 6)]

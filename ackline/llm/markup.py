@@ -143,9 +143,8 @@ class Outline:
         element.digest = xxhash.xxh3_64_intdigest("\n".join([element.tag, *element.parts])) >> 1
         element.parts.clear()
         parent = self._boxes[-1]
-        parent.holds_story |= (
-            element.holds_story or element.tag == "main" or (element.tag == "h1" and element.in_content)
-        )
+        is_story = element.tag == "main" or (element.tag == "h1" and element.in_content)
+        parent.holds_story |= is_story or element.holds_story
         if element.end > element.first:
             parent.parts.append(f"\t{element.digest}")
             self.elements.append(element)

@@ -31,6 +31,7 @@ MIN_PERCENT = 80
 # A tile has two sides of about this many shingles, each set counting for some more than its own.
 TILE_SHINGLES = 1 << 20
 SET_OVERHEAD = 256
+LINK_SCHEMA = "a long, b long, jaccard double"
 
 
 def near_duplicate_components(
@@ -129,12 +130,9 @@ class _Join:
             .where(F.col("count") > 1)
             .drop("count")
         )
-        pivots = (
-            prefixes.groupBy("key")
-            .agg(F.max(F.struct("typicality", "node", "size")).alias("pivot"), F.count("*").alias("n"))
-            .where(F.col("n") > 1)
-        )
-        return settle(lookup(prefixes, pivots, ["key"], "inner").select("key", "node", "size", "pivot"))
+        pivot = F.max(F.struct("typicality", "node", "size")).alias("pivot")
+        pivots = prefixes.groupBy("key").agg(pivot, F.count("*").alias("n")).where(F.col("n") > 1)
+        return settle(lookup(prefixes, pivots, ["key"], "inner").drop("typicality", "n"))
 
     @cached_property
     def sets(self) -> DataFrame:
@@ -159,9 +157,9 @@ class _Join:
         """
         groups = settle(groups)
         weight = F.least(F.col("size") + SET_OVERHEAD, F.lit(TILE_SHINGLES))
+        sides = {"rows": F.when(F.col("probes"), weight), "columns": weight}
         grids = groups.groupBy("pivot").agg(
-            F.ceil(F.sum(F.when(F.col("probes"), weight)) / TILE_SHINGLES).cast("int").alias("rows"),
-            F.ceil(F.sum(weight) / TILE_SHINGLES).cast("int").alias("columns"),
+            *[F.ceil(F.sum(w) / TILE_SHINGLES).cast("int").alias(side) for side, w in sides.items()]
         )
         placed = lookup(groups, grids, ["pivot"], "inner").select(
             "node", "label", "probes", F.col("pivot.node").alias("group"), _tiles().alias("tiles")
@@ -174,7 +172,7 @@ class _Join:
         def compare(tile: pa.Table) -> pa.Table:
             return tasks.compare(tile, every_pair)
 
-        return tiled.groupBy("group", "tile").applyInArrow(compare, "a long, b long, jaccard double")
+        return tiled.groupBy("group", "tile").applyInArrow(compare, LINK_SCHEMA)
 
     def _around_pivots(self) -> DataFrame:
         """Each node in the group of its most typical pivot, which alone probes."""
@@ -190,19 +188,18 @@ class _Join:
     def _still_divided(self, stars: DataFrame) -> DataFrame:
         """The buckets that span several stars. All but a group's largest star probe."""
         labels = stars.select(F.col("b").alias("node"), F.col("a").alias("label"))
-        labelled = settle(
-            self.buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        )
+        labelled = self.buckets.join(labels, "node", "left")
+        labelled = settle(labelled.withColumn("label", F.coalesce("label", "node")))
         divided = labelled.groupBy("key").agg((F.min("label") < F.max("label")).alias("divided"))
         groups = settle(
             lookup(labelled, divided.where("divided"), ["key"], "inner")
             .select(F.col("pivot").dropFields("typicality").alias("pivot"), "node", "size", "label")
             .distinct()
         )
-        star_sizes = groups.groupBy("pivot", "label").count()
-        largest = star_sizes.groupBy("pivot").agg(F.max(F.struct("count", "label")).alias("largest"))
-        probes = F.col("label") != F.col("largest.label")
-        return lookup(groups, largest, ["pivot"], "inner").withColumn("probes", probes).drop("largest")
+        sizes = groups.groupBy("pivot", "label").count()
+        largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label")).alias("largest"))
+        sized = lookup(groups, largest, ["pivot"], "inner")
+        return sized.withColumn("probes", F.col("label") != F.col("largest.label")).drop("largest")
 
 
 def _tiles() -> Column:

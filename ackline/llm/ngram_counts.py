@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from ackline.llm.hash_arrays import HashTable, Shard, StoredTable, narrowed, shard_of
 from ackline.llm.shuffles import settle
-from ackline.llm.words import Words, bounds_of, chain, chunks, mix, ranges, run_starts, sorting_order
+from ackline.llm.words import (
+    Words,
+    bounds_of,
+    chain,
+    chunks,
+    mix,
+    ranges,
+    run_starts,
+    sorting_order,
+)
 
 # Ids 0 and 1 are an unknown word and the padding before a text. The end of a text is a word.
 START_ID, FIRST_WORD_ID = 1, 2
@@ -94,7 +103,7 @@ class Grams:
         shift = max(spare_bits - int(leading.max(initial=0)).bit_length(), 0)
         order = sorting_order((shards << spare_bits | leading << shift).view(np.uint64))
         columns = [column[order] for column in (*self.words, *self.statistics)]
-        planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns])
+        planes = np.vstack([c.view(np.uint8).reshape(-1, c.itemsize).T for c in columns])
         planes, starts = np.ascontiguousarray(planes), run_starts(shards[order])
         compressor = zstandard.ZstdCompressor(level=1)
         blocks = [_compress(compressor, part) for part in np.split(planes, starts, axis=1)[1:]]

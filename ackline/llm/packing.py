@@ -149,9 +149,8 @@ def piece_index(sequences: DataFrame) -> DataFrame:
     pieces = sequences.select(
         "sequence_id", "harmonic_class", F.inline(F.transform("pieces", with_checksum))
     )
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "harmonic_class"
-    )
+    in_document = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    return pieces.select(*in_document, "sequence_id", "offset", "harmonic_class")
 
 
 def _sequence_row(number: int, harmonic_class: int, pieces: list[Piece], capacity: int) -> tuple:
@@ -165,6 +164,7 @@ def _sequence_row(number: int, harmonic_class: int, pieces: list[Piece], capacit
 
 
 def _sequence_type() -> pa.StructType:
-    counts = [(name, pa.int64()) for name in ("sequence_id", "harmonic_class", "n_tokens", "n_padding")]
+    numbers = ("sequence_id", "harmonic_class", "n_tokens", "n_padding")
+    counts = [(name, pa.int64()) for name in numbers]
     piece = pa.struct([(name, pa.int64()) for name in PIECE_FIELDS])
     return pa.struct([*counts, ("token_ids", pa.binary()), ("pieces", pa.list_(piece))])

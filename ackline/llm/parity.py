@@ -115,7 +115,8 @@ def sketch_blocks(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarr
     sketch = np.repeat(np.arange(len(numbers)), cut.sizes)
     block = _part(cut.values, n_blocks[sketch])
     firsts = run_starts(sketch, block)
-    sketch, block, parity = sketch[firsts], block[firsts], np.bitwise_xor.reduceat(cut.values, firsts)
+    sketch, block = sketch[firsts], block[firsts]
+    parity = np.bitwise_xor.reduceat(cut.values, firsts)
 
     largest_partner = np.minimum(cut.sizes * 100 // percent, (1 << band) - 1)
     allowed = max_difference(cut.sizes + largest_partner, percent)

@@ -73,14 +73,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     The texts are read once and never shuffled, and no secret is written to scratch space.
     """
     text = F.col("text")
-    known = F.concat(*[F.transform(_matches(text, form), lambda m: m["span"]) for form in KNOWN_FORMS])
+    known = F.concat(*[_matches(text, form)["span"] for form in KNOWN_FORMS]).alias("known")
     texts = with_computed(docs.select("doc_id", "text"), text=whole_text())
-    scanned = settle(texts.select("doc_id", known.alias("known"), _candidates(text).alias("tested")))
+    scanned = settle(texts.select("doc_id", known, _candidates(text).alias("tested")))
     bars = _bars(scanned.select(F.inline("tested")), false_discovery_rate)
 
     def is_new_secret(candidate: Column) -> Column:
-        span = candidate["span"]
-        covered = F.exists("known", lambda k: (k["start"] <= span["start"]) & (k["end"] >= span["end"]))
+        start, end = candidate["span"]["start"], candidate["span"]["end"]
+        covered = F.exists("known", lambda span: (span["start"] <= start) & (span["end"] >= end))
         return (candidate["step"] >= F.try_element_at(bars, candidate["stratum"])) & ~covered
 
     def named(span: Column) -> Column:
@@ -181,14 +181,15 @@ def _bars(candidates: DataFrame, rate: float) -> Column:
     random tokens' share is a false alarm. A token counts once, however often it occurs.
     """
     step, count = F.col("step"), F.col("count")
-    histogram = candidates.select("stratum", "step", "token_hash").distinct().groupBy("stratum", "step")
+    tokens = candidates.select("stratum", "step", "token_hash").distinct()
     stratum = Window.partitionBy("stratum")
     upper_half = F.sum(F.when(step >= P_STEPS // 2, count).otherwise(0)).over(stratum) + 1
     random_passing = 2 * (upper_half + 2 * F.sqrt(upper_half)) * (1 - step / P_STEPS)
     passing = F.sum(count).over(stratum.orderBy(step.desc()))
     # One row per encoding and length class: a few hundred at most.
     bars = (
-        histogram.count()
+        tokens.groupBy("stratum", "step")
+        .count()
         .withColumn("false_share", 1 - random_passing / passing)
         .where((step > 0) & (F.col("false_share") <= rate))
         .groupBy("stratum")

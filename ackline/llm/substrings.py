@@ -70,7 +70,8 @@ def _anchor_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for chunk in chunks(batches, CHUNK_BYTES):
         words = Words.split(chunk["text"])
         n_windows = np.maximum(words.counts - window + 1, 0)
-        starts, rows = ranges(words.bounds[:-1], n_windows), np.repeat(np.arange(len(chunk)), n_windows)
+        starts = ranges(words.bounds[:-1], n_windows)
+        rows = np.repeat(np.arange(len(chunk)), n_windows)
         anchors = window_anchors(words.hashes(), starts, window)
         firsts = run_starts(anchors, rows)
         rows, lengths = rows[firsts], np.diff(firsts, append=len(starts))
@@ -90,7 +91,11 @@ def _hash_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _keyed(
-    chunk: pa.RecordBatch, keys: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    chunk: pa.RecordBatch,
+    keys: np.ndarray,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
 ) -> pa.RecordBatch:
     doc_ids = chunk["row"].field("doc_id").to_numpy()[rows]
     return pa.record_batch(
@@ -116,7 +121,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, bounds = split_words(chunk["text"])
         rows, positions, lengths = _unpack(chunk["stretches"])
         starts = bounds[rows] + positions
-        opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (starts, starts + lengths))
+        opened = np.bincount(starts, minlength=len(words) + 1)
+        closed = np.bincount(starts + lengths, minlength=len(words) + 1)
         is_kept = np.cumsum(opened - closed)[:-1] == 0
         kept_bounds = bounds_of(is_kept)[bounds]
         kept = pa.LargeListArray.from_arrays(kept_bounds, words.filter(is_kept))

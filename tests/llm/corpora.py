@@ -81,7 +81,9 @@ def documents(spark: SparkSession, rows: Iterable[Row], n_partitions: int = 3) -
     return table(spark, rows, "doc_id long, text string", n_partitions)
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema: str, n_partitions: int = 3) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], schema: str, n_partitions: int = 3
+) -> DataFrame:
     """Rows of any schema, with further columns whose names invite clashes."""
     clashing = {name: F.lit("extra") for name in CLASHING_NAMES}
     return spark.createDataFrame(list(rows), schema).coalesce(n_partitions).withColumns(clashing)

@@ -40,7 +40,8 @@ def plain_measure(rows, items):
             if words[start : start + length] in windows:
                 hit.update(range(start, start + length))
                 found |= windows[words[start : start + length]] - {None}
-        yield doc_id, len(words), len(hit), tuple(sorted(found)), bool(hit) and 20 * len(hit) >= len(words)
+        is_contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        yield doc_id, len(words), len(hit), tuple(sorted(found)), is_contaminated
 
 
 def measured(spark, rows, items):
@@ -59,7 +60,7 @@ def test_odd_rows_and_items_of_every_length(spark, monkeypatch, sieve_cell_bits)
     for doc_id in range(200):
         passage = edited(rng, rng.choice(items[1:45])[1], rng.randrange(3))
         passage = passage.upper().replace(" ", ", ") if doc_id % 3 == 0 else passage
-        rows.append((doc_id, " ".join([prose(rng, doc_id % 7), passage, prose(rng, doc_id % 5 * 90)])))
+        rows.append((doc_id, f"{prose(rng, doc_id % 7)} {passage} {prose(rng, doc_id % 5 * 90)}"))
     assert_same_rows(measured(spark, rows, items), plain_measure(rows, items))
 
 

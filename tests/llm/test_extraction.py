@@ -33,7 +33,7 @@ UNLABELLED = "<div class=x1><div>Welcome to {0}</div><p>Offers</div><div>{1}</di
         ("<div id=cookie-notice>c</div><p>x<span class=ad>a</span>y<form><p>f</form>", "xy"),
         ("<p hidden>h<p style='display: none'>n<p>x<svg/>y<button>b</button>", "xy"),
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><p>x", "x"),
-        ("<p>out<article><header><h1>t</h1></header>x<div class=comments>c</div></article>", "t\n\nx"),
+        ("<p>out<article><header><h1>t</h1></header>x<div class=comments>c</article>", "t\n\nx"),
         ("<main><p>x</main><div id=comments><article>c</article></div>", "x"),
         ("<form><div class=has-sidebar><article><h1>t</h1></article></div></form>", "t"),
     ],
@@ -42,7 +42,9 @@ def test_one_page_by_its_markup(page, text):
     assert main_text(Outline(page)) == (text, 0)
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b></i>", "<a b='", "<!--", "<script>", "<p a=b ", "<"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b></i>", "<a b='", "<!--", "<script>", "<p a=b ", "<"]
+)
 def test_broken_markup_takes_linear_time(unit):
     began = time.process_time()
     main_text(Outline(unit * 50_000))
@@ -71,7 +73,8 @@ def test_copied_pages_and_an_articles_own_paragraphs_stay(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "http://a/", None), (None, None, "<p>x"), (2, "?", ""), (3, "", "<p>y</p>" * 50_000)]
+    rows = [(1, "http://a/", None), (None, None, "<p>x"), (2, "?", "")]
+    rows += [(3, "", "<p>y</p>" * 50_000)]
     found = tuples(extract_main_text(table(spark, rows, SCHEMA)), "page_id", "text")
     assert_same_rows(found, [(1, ""), (None, "x"), (2, ""), (3, "\n\n".join("y" * 50_000))])
     assert extract_main_text(table(spark, [], SCHEMA)).count() == 0

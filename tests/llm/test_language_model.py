@@ -44,7 +44,8 @@ class PlainModel:
         if not gram:
             return 1 / (len(self.words) + 1)
         lower, total = self.probability(gram[1:]), self.totals[gram[:-1]]
-        return (self.counts.get(gram, 0) + self.freed[gram[:-1]] * lower) / total if total else lower
+        mass = self.counts.get(gram, 0) + self.freed[gram[:-1]] * lower
+        return mass / total if total else lower
 
     def scores(self, text):
         counts = [self.words[token] for token in tokens_of(text)]

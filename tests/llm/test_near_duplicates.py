@@ -31,7 +31,8 @@ from tests.llm.corpora import (
 
 def shingles(text, width=5):
     words = words_of(lowered(text))
-    return {hash(tuple(words[i : i + width])) for i in range(max(len(words) - width + 1, bool(words)))}
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {hash(tuple(words[start : start + width])) for start in starts}
 
 
 def plain_links(texts, width=5, percent=80):
@@ -65,7 +66,8 @@ def families(seed, n_families=40):
             parent = rng.choice(family)
             n_words = len(parent.split())
             grown = f"{parent} {prose(rng, rng.randrange(n_words // 3 + 2))}"
-            family.append(rng.choice([grown, edited(rng, parent, rng.randrange(n_words // 30 + 2))]))
+            changed = edited(rng, parent, rng.randrange(n_words // 30 + 2))
+            family.append(rng.choice([grown, changed]))
         texts += family
     rng.shuffle(texts)
     return texts
@@ -79,7 +81,9 @@ def test_hamming_distance_never_exceeds_the_symmetric_difference():
         assert len(a ^ b) // 4 <= distance <= len(a ^ b)
 
 
-@pytest.mark.parametrize(("percent", "min_blocks", "surplus"), [(80, 64, 1.2), (80, 4, 0.9), (55, 64, 1.2)])
+@pytest.mark.parametrize(
+    ("percent", "min_blocks", "surplus"), [(80, 64, 1.2), (80, 4, 0.9), (55, 64, 1.2)]
+)
 def test_similar_sets_share_the_promised_blocks(monkeypatch, percent, min_blocks, surplus):
     monkeypatch.setattr(parity, "MIN_BLOCKS", min_blocks)
     monkeypatch.setattr(parity, "BLOCK_SURPLUS", surplus)
@@ -96,7 +100,8 @@ def test_similar_sets_share_the_promised_blocks(monkeypatch, percent, min_blocks
 
 def test_roots_of_a_long_path_a_hub_and_a_loop(spark):
     path = random.Random(3).sample(range(200), 200)
-    edges = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(300, 400)], (500, 500), (300, 999)]
+    edges = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(300, 400)]]
+    edges += [(500, 500), (300, 999)]
     roots = component_roots(spark.createDataFrame(edges, "a long, b long"))
     expected = [(node, 0) for node in range(1, 200)] + [(n, 300) for n in (*range(301, 400), 999)]
     assert_same_rows(tuples(roots), expected)
@@ -110,7 +115,8 @@ def test_components_of_families_and_odd_rows(spark, monkeypatch, tile_shingles):
     texts = families(tile_shingles) + [edited(rng, popular, rng.randrange(6)) for _ in range(200)]
     texts += ["a b c d e f g h", "A B C D E F G H I", "a b c d e f g", "two words", "TWO  words"]
     rows = [*enumerate(texts), *odd_rows()]
-    assert_same_rows(tuples(near_duplicate_components(documents(spark, rows))), plain_components(rows))
+    found = near_duplicate_components(documents(spark, rows))
+    assert_same_rows(tuples(found), plain_components(rows))
 
 
 def test_pairs_between_representatives(spark, monkeypatch):
@@ -119,14 +125,15 @@ def test_pairs_between_representatives(spark, monkeypatch):
     sets = [shingles(text, 3) for text in texts]
     pairs, membership = similar_pairs(documents(spark, enumerate(texts)), width=3, percent=70)
     first = [sets.index(own) for own in sets]
-    links = [link for link in plain_links(texts, 3, 70) if (first[link[0]], first[link[1]]) == link[:2]]
+    links = [link for link in plain_links(texts, 3, 70) if set(link[:2]) <= set(first)]
     assert_same_rows(tuples(pairs), links)
     assert_same_rows(tuples(membership), enumerate(first))
 
 
 def test_one_row_of_each_component_stays(spark):
     text = prose(random.Random(5), 100)
-    rows = [(None, text), (7, f"{text} more"), (3, text), (3, text), (3, "other"), (4, ""), (5, None)]
+    rows = [(None, text), (7, f"{text} more"), (3, text), (3, text), (3, "other")]
+    rows += [(4, ""), (5, None)]
     docs = documents(spark, rows)
     kept = keep_one_per_component(docs)
     assert kept.columns == docs.columns
@@ -135,7 +142,8 @@ def test_one_row_of_each_component_stays(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
-    assert_same_rows(tuples(near_duplicate_components(documents(spark, rows))), plain_components(rows))
+    found = near_duplicate_components(documents(spark, rows))
+    assert_same_rows(tuples(found), plain_components(rows))
 
 
 def test_job_on_the_sample(spark, sample_dir):

@@ -33,7 +33,8 @@ def packed(lengths, **settings):
 
 def test_classes_worked_by_hand():
     found = packed([60, 40, 30, 45, 26, 33, 5, 230], capacity=100, n_classes=5, max_waste=1)
-    assert found == [(1, [60]), (2, [40, 45]), (3, [30, 26, 33]), (1, [100]), (1, [100]), (5, [5, 30])]
+    assert found[:3] == [(1, [60]), (2, [40, 45]), (3, [30, 26, 33])]
+    assert found[3:] == [(1, [100]), (1, [100]), (5, [5, 30])]
 
 
 def test_a_wasteful_document_is_cut_to_fill_slots():

@@ -28,7 +28,8 @@ def plain_counts(doc_id, text):
     seen = Counter(windows)
     repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)}
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return doc_id, len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    n_dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), n_symbols, n_dup_lines, len(repeated)
 
 
 def test_counts_of_odd_and_repetitive_texts(spark):

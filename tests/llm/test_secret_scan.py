@@ -13,7 +13,7 @@ from tests.llm.corpora import assert_same_rows, documents, odd_rows, stored_rows
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FORMS = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
-NAME_PARTS = "get set user account manager factory request handler config item list view 2 v1".split()
+PARTS = "get set user account manager factory request handler config item list view 2 v1".split()
 
 
 def plain_spans(text):
@@ -37,7 +37,8 @@ def drawn(rng, encoding, length):
 
 def test_known_forms_in_odd_and_random_texts(spark):
     rng = random.Random(10)
-    parts = ["token", "API_KEY", "ſecret", "toKen", "=", ": ", "'", " ", "😀", "\n", "AKIA", "ABCDEFG", "0123abcd"]
+    parts = ["token", "API_KEY", "ſecret", "toKen", "=", ": ", "'", " ", "😀", "\n"]
+    parts += ["AKIA", "ABCDEFG", "0123abcd"]
     rows = [(i, "".join(rng.choices(parts, k=40))) for i in range(600)] + odd_rows()
     rows += [(700, "token: token: abcdefghijkl"), (701, "é 0123456789abcdef" * 20_000)]
     found = [(i, tuple(s for s in spans if s[0] != "random")) for i, spans in scanned(spark, rows)]
@@ -49,7 +50,8 @@ def test_known_forms_in_odd_and_random_texts(spark):
 def test_random_tokens_get_about_uniform_p_values(spark, encoding, length):
     rng = random.Random(11)
     docs = documents(spark, [(i, drawn(rng, encoding, length)) for i in range(2000)])
-    p_values = [p for (p,) in tuples(docs.select(randomness(F.col("text"), F.lit(ENCODINGS[encoding]))))]
+    tested = docs.select(randomness(F.col("text"), F.lit(ENCODINGS[encoding])))
+    p_values = [p for (p,) in tuples(tested)]
     assert 0.45 < sum(p >= 0.5 for p in p_values) / 2000 < 0.62
     assert sum(p < 0.001 for p in p_values) / 2000 < 0.02
 
@@ -74,11 +76,12 @@ def test_random_tokens_are_found_and_patterned_ones_are_not(spark):
 
 def test_false_alarms_stay_few_among_many_identifiers(spark):
     rng = random.Random(13)
-    names = {"".join(map(str.title, rng.choices(NAME_PARTS, k=12)))[:22] for _ in range(3000)}
+    names = {"".join(map(str.title, rng.choices(PARTS, k=12)))[:22] for _ in range(3000)}
     tokens = [drawn(rng, "base62", 22) for _ in range(500)] + sorted(names)
 
     def outcome(rate):
-        flagged = [i for i, spans in scanned(spark, enumerate(tokens), false_discovery_rate=rate) if spans]
+        found = scanned(spark, enumerate(tokens), false_discovery_rate=rate)
+        flagged = [i for i, spans in found if spans]
         return sum(i < 500 for i in flagged) / 500, sum(i >= 500 for i in flagged) / len(flagged)
 
     (recall, false_share), (_, uncontrolled) = outcome(0.1), outcome(1)

@@ -7,7 +7,10 @@ from ackline.llm.shuffles import ALONE, OUTRANKED, SHARED, local_standing, salte
 from ackline.llm.words import sorting_order
 from ackline.session import using_settings
 
-PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+PLAIN_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 def test_a_key_with_half_of_all_rows_is_joined_by_many_tasks(spark):

@@ -37,7 +37,8 @@ def plain_removal(rows, window=13):
         gone = {start + shift for start in starts for shift in range(window)}
         kept = " ".join(word for i, word in enumerate(words_of(text)) if i not in gone)
         runs = [list(run) for _, run in groupby(enumerate(sorted(gone)), lambda x: x[1] - x[0])]
-        yield doc_id, len(words_of(text)), len(gone), kept, tuple((r[0][1], r[-1][1] + 1) for r in runs)
+        spans = tuple((run[0][1], run[-1][1] + 1) for run in runs)
+        yield doc_id, len(words_of(text)), len(gone), kept, spans
 
 
 def removed(spark, rows, window=13):
@@ -45,7 +46,9 @@ def removed(spark, rows, window=13):
     return [(*row[:4], tuple(map(tuple, row.removed))) for row in result]
 
 
-@pytest.mark.parametrize(("alphabet", "window"), [(1, 13), (2, 13), (3, 8), (5, 1), (50, 13), (3, 50)])
+@pytest.mark.parametrize(
+    ("alphabet", "window"), [(1, 13), (2, 13), (3, 8), (5, 1), (50, 13), (3, 50)]
+)
 def test_equal_windows_have_equal_anchors_wherever_they_lie(alphabet, window):
     rng = np.random.default_rng(alphabet)
     source = rng.integers(0, alphabet, 3000)
@@ -72,7 +75,7 @@ def test_overlapping_passages_runs_and_odd_rows(spark, window):
 
     def text():
         parts = [edited(rng, p, rng.randrange(2)) for p in rng.sample(passages, 2)]
-        return f"{prose(rng, rng.randrange(4))} {parts[0]}\n{prose(rng, rng.randrange(9))} {parts[1]}"
+        return "\n".join(f"{prose(rng, rng.randrange(9))} {part}" for part in parts)
 
     rows = [(doc_id, text()) for doc_id in rng.sample(range(-200, 200), 300)] + odd_rows()
     assert_same_rows(removed(spark, rows, window), plain_removal(rows, window))

@@ -26,8 +26,8 @@ def sizes(encoder, rows):
 
 def test_a_proven_string_is_one_token_after_any_word(encoder, vocabulary):
     assert len(vocabulary.whole_tokens) > 10_000
-    counts = {len(ids) for ids in encoder.encode([f"a{token}" for token in vocabulary.whole_tokens])}
-    assert counts == {2}
+    encoded = encoder.encode([f"a{token}" for token in vocabulary.whole_tokens])
+    assert set(map(len, encoded)) == {2}
 
 
 def test_odd_and_random_texts(spark, encoder, vocabulary):
