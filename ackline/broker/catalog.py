@@ -8,7 +8,7 @@ import uuid
 
 from ackline.broker.subscription import Subscription
 from ackline.broker.topic import Topic
-from ackline.journal import Journal
+from ackline.journal import Journal, is_object_store
 
 DEFAULT_ACK_DEADLINE_S = 600
 
@@ -18,9 +18,15 @@ class UnknownSubscription(LookupError):
 
 
 class Broker:
-    """The topics and subscriptions under ``root``, a folder that every executor can reach."""
+    """The topics and subscriptions under ``root``, a folder that every executor can reach.
 
-    def __init__(self, root: str) -> None:
+    On an object store two processes that change one topic or subscription at once could both
+    succeed, and one change would be lost. Such a root needs the promise of a ``single_writer``.
+    """
+
+    def __init__(self, root: str, single_writer: bool = False) -> None:
+        if is_object_store(root) and not single_writer:
+            raise ValueError(f"{root} has no atomic rename, so it needs a declared single writer")
         self.root = root.rstrip("/")
 
     def topic(self, name: str) -> Topic:

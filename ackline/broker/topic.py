@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from ackline.journal import Journal
@@ -15,6 +17,8 @@ MESSAGE_SCHEMA = (
 )
 # A task decodes whole row groups, so small ones let many tasks share one file of a small batch.
 SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
+# A longer list of files is kept in pages beside the journal, so that every record stays small.
+FILES_PER_RECORD = 500
 
 
 class Segment(NamedTuple):
@@ -24,6 +28,10 @@ class Segment(NamedTuple):
     start: int
     end: int
 
+    def shifted(self, distance: int) -> Segment:
+        """The same file at positions that are ``distance`` greater."""
+        return Segment(self.uri, self.start + distance, self.end + distance)
+
 
 def overlapping(segments: Sequence[Sequence], start: int, end: int) -> list[Segment]:
     """Those of some consecutive segments that hold any position from ``start`` up to ``end``."""
@@ -60,20 +68,36 @@ class Topic:
 
         A named ``writer`` numbers its batches upwards; one that it already added adds nothing.
         """
+        return len(self.place(files, writer, batch_no))
+
+    def place(
+        self, files: Sequence[tuple[str, int]], writer: str | None = None, batch_no: int = 0
+    ) -> range:
+        """Like ``append``, but return the positions that the messages were given."""
+        n_messages, pages = sum(n_rows for _, n_rows in files), None
+        if len(files) > FILES_PER_RECORD:
+            pages = uuid.uuid4().hex
+            paged = self._paged(pages)
+            for page in batched(files, FILES_PER_RECORD):
+                paged.append(page)
 
         def extended(latest: dict | None) -> dict | None:
-            end, writers = (latest["end"], latest["writers"]) if latest else (0, {})
+            start, writers = (latest["end"], latest["writers"]) if latest else (0, {})
             if writer is not None:
                 if batch_no <= writers.get(writer, -1):
                     return None
                 writers = {**writers, writer: batch_no}
+            record = {"topic_name": self.name, "end": start + n_messages, "writers": writers}
+            if pages:
+                return {**record, "start": start, "pages": pages}
             segments = []
             for uri, n_rows in files:
-                segments.append((uri, end, end + n_rows))
-                end += n_rows
-            return {"topic_name": self.name, "end": end, "segments": segments, "writers": writers}
+                segments.append((uri, start, start + n_rows))
+                start += n_rows
+            return {**record, "segments": segments}
 
-        return sum(n_rows for _, n_rows in files) if self._journal.advance(extended) else 0
+        record = self._journal.advance(extended)
+        return range(record["end"] - n_messages, record["end"]) if record else range(0)
 
     def segments(self, start: int = 0, end: int | None = None) -> list[Segment]:
         """The files that hold any position from ``start`` up to ``end``, in order."""
@@ -82,6 +106,15 @@ class Topic:
         number = bisect_right(self._journal, start, key=lambda record: record["end"])
         while start < end:
             record = self._journal[number]
-            found += overlapping(record["segments"], start, end)
+            if "pages" in record:
+                origin = record["start"]
+                paged = self._paged(record["pages"]).segments(start - origin, end - origin)
+                found += [segment.shifted(origin) for segment in paged]
+            else:
+                found += overlapping(record["segments"], start, end)
             start, number = record["end"], number + 1
         return found
+
+    def _paged(self, pages: str) -> Topic:
+        """The files of one long append, as a log of their own that counts from 0."""
+        return Topic(self.name, Journal(f"{self._journal.location}/pages-{pages}"))

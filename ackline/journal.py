@@ -16,8 +16,8 @@ from pyarrow import fs
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-# File systems without an atomic rename. A journal on them takes one writer at a time.
-OBJECT_STORES = ("s3", "gcs")
+# The schemes of storage without an atomic rename. A journal there takes one writer at a time.
+OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "gcs")
 
 RECORD_FILE = "record.json"
 # A stream adds records for as long as it runs, and file systems limit the entries of a folder.
@@ -25,6 +25,11 @@ RECORDS_PER_FOLDER = 10_000
 CACHED_RECORDS = 64
 
 
+def is_object_store(location: str) -> bool:
+    """Whether a location lies on storage that cannot rename atomically."""
+    return urlsplit(location).scheme in OBJECT_STORES
+
+
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
     """Resolve a local path or a Hadoop URI to an Arrow file system and a path within it."""
     parts = urlsplit(location)
@@ -107,7 +112,7 @@ class Journal:
         """
         token = uuid.uuid4().hex
         content = json.dumps({**record, "token": token}).encode()
-        if self._files.type_name in OBJECT_STORES:
+        if is_object_store(self.location):
             if not self._holds(number):
                 self._write(self._slot(number), content)
         else:

@@ -18,7 +18,9 @@ def subscribe(broker, n_messages, **terms):
     return broker.subscribe(SUBSCRIPTION, TOPIC, start=0, **terms)
 
 
-def test_a_range_finds_exactly_the_files_that_hold_it(broker):
+@pytest.mark.parametrize("files_per_record", [500, 1])
+def test_a_range_finds_exactly_the_files_that_hold_it(broker, monkeypatch, files_per_record):
+    monkeypatch.setattr("ackline.broker.topic.FILES_PER_RECORD", files_per_record)
     topic = broker.topic(TOPIC)
     for files in ([("a", 3), ("b", 1)], [], [("c", 5)], [("d", 2), ("e", 2)]):
         topic.append(files)
@@ -31,6 +33,19 @@ def test_a_range_finds_exactly_the_files_that_hold_it(broker):
             assert topic.segments(start, end) == wanted
 
 
+def test_no_record_grows_with_the_number_of_files(broker, tmp_path):
+    broker.topic(TOPIC).append([(f"file-{number}", 2) for number in range(50_000)])
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.json")) < 20_000
+    assert broker.topic(TOPIC).segments(77_777, 77_778) == [Segment("file-38888", 77_776, 77_778)]
+
+
+@pytest.mark.parametrize("root", ["s3a://bucket/queue", "gs://bucket/queue"])
+def test_an_object_store_needs_a_declared_single_writer(root):
+    with pytest.raises(ValueError, match="single writer"):
+        Broker(root)
+    assert Broker(root, single_writer=True).root == root
+
+
 def test_a_topic_takes_each_batch_of_a_writer_once(broker):
     topic = broker.topic(TOPIC)
     attempts = [("one", 0), ("one", 0), ("two", 0), ("one", 2), ("one", 1), (None, 0), (None, 0)]
