@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from ackline.functions.envelope import ENVELOPE_SQL
 from ackline.plans.expressions import with_computed
+from ackline.session import REPEATED_MEMBERS_SETTING
 
 EVENT = "event"
 
 # Event times beyond this many epoch milliseconds (the year 2096) are taken for mistakes.
 MAX_EVENT_TIME_MS = 4_000_000_000_000
 
+# The limits of Spark's JSON parser, beyond which it reports a sound text as malformed.
+MAX_NUMBER_CHARS = MAX_DEPTH = 1000
+MAX_NAME_CHARS = 50_000
+MAX_TEXT_BYTES = 20_000_000
+# Brackets that close within this many levels cannot add much to a text's depth.
+SHALLOW_LEVELS = 8
+
 # How the names of variant types begin, and the JSON type of each. All others are numbers.
 JSON_TYPES = {
     "STRING": "string",
@@ -31,16 +39,21 @@ JSON_TYPES = {
 def with_event(messages: DataFrame) -> DataFrame:
     """Add the column ``event``, which the member functions read; null if ``data`` is no event.
 
-    JSON allows a member name to repeat, so this turns on the session setting that lets variants
-    accept it; the last of the members counts.
+    The session needs ``prepare_for_events``. A text in braces that the parser refuses fails the
+    query if it exceeds one of the parser's limits, since it may well be an event.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if messages.sparkSession.conf.get(REPEATED_MEMBERS_SETTING).lower() != "true":
+        raise RuntimeError("call ackline.prepare_for_events(spark) before reading events")
     # Spark's parser ignores whatever follows the first value. Parsing [text, hash of text] and
     # finding the hash in second place shows that the text was one value and nothing more.
     seal = F.xxhash64("data")
     sealed = F.concat(F.lit("["), "data", F.lit(","), seal.cast("string"), F.lit("]"))
     pair = F.when(_is_in_braces(F.col("data")), F.try_parse_json(sealed))
-    whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT))
+    data = F.col("data")
+    complaint = F.concat(F.lit("a payload exceeds the JSON parser's limits: "), data.substr(1, 200))
+    whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT)).when(
+        F.col(EVENT).isNull() & _exceeds_parser_limits(data), F.raise_error(complaint)
+    )
     return with_computed(with_computed(messages, event=pair), event=whole)
 
 
@@ -54,6 +67,24 @@ def _is_in_braces(text: Column) -> Column:
     return (text.startswith("{") & text.endswith("}")) | text.rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
 
 
+def _exceeds_parser_limits(text: Column) -> Column:
+    """Whether a text in braces is too long or too deep, or has too long a number or name."""
+    unescaped = F.regexp_replace(text, r"(?s)\\.", "_")
+    names = F.regexp_replace(unescaped, r'("[^"]*+")\s*+:|"[^"]*+"?|[^"]++', "$1")
+    outside_strings = F.regexp_replace(unescaped, r'"[^"]*+"?', " ")
+    brackets = F.translate(F.regexp_replace(outside_strings, r"[^\[\]{}]++", ""), "{}", "[]")
+    for _ in range(SHALLOW_LEVELS):
+        brackets = F.replace(brackets, F.lit("[]"))
+    # The parser counts a name in UTF-16 units, of which a character takes up to two.
+    exceeds = (
+        (F.octet_length(text) > MAX_TEXT_BYTES)
+        | outside_strings.rlike(f"(?<![-+.eE0-9])[-+.eE0-9]{{{MAX_NUMBER_CHARS}}}")
+        | names.rlike(f'"[^"]{{{MAX_NAME_CHARS // 2}}}')
+        | (F.length(brackets) >= 2 * (MAX_DEPTH - SHALLOW_LEVELS))
+    )
+    return (F.octet_length(text) > MAX_NUMBER_CHARS) & _is_in_braces(text) & exceeds
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant; null if there is no value, as for an absent member."""
     names = F.create_map(*[F.lit(name) for pair in JSON_TYPES.items() for name in pair])

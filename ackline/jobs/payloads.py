@@ -19,7 +19,7 @@ from ackline.operators.payloads import (
     typed_events,
 )
 from ackline.operators.rejects import rejected_families
-from ackline.session import materialize
+from ackline.session import materialize, prepare_for_events
 from ackline.sinks.tables import AppendTable
 from ackline.sinks.writers import through, to_all
 from ackline.sources.tables import load_table
@@ -97,6 +97,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A member with two types, or one that begins late, shows that a publisher changed its format.
     """
+    prepare_for_events(spark)
     return member_history(load_table(spark, data_dir, "messages"))
 
 
@@ -117,6 +118,7 @@ def cluster_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A family's example and its first and last publish time lead to the publisher at fault.
     """
+    prepare_for_events(spark)
     return rejected_families(load_table(spark, data_dir, "inbox"))
 
 
@@ -126,6 +128,7 @@ def trace_event_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     An event whose parent is absent or unknown is a root, at depth 0. Links that run into a cycle
     give neither root nor depth.
     """
+    prepare_for_events(spark)
     return find_roots(parent_links(load_table(spark, data_dir, "inbox")))
 
 

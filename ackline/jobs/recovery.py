@@ -38,8 +38,8 @@ def restart_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     backlog = ordered_backlog(spark, data_dir)
     received = AppendTable(backlog.path("received"))
-    backlog.drain(_with_batch_no(received, run_no=1), batches=4, max_pulls=2)
-    backlog.drain(_with_batch_no(received, run_no=2), batches=4)
+    backlog.drain(_with_batch_no(received, run_no=1), batches=4, exactly=True, max_pulls=2)
+    backlog.drain(_with_batch_no(received, run_no=2), batches=4, exactly=True)
     return received.read(spark)
 
 
@@ -55,9 +55,9 @@ def resume_with_new_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     Acknowledgements stay with the subscription, so it gets all but the first batch.
     """
     backlog = ordered_backlog(spark, data_dir)
-    backlog.received(batches=3, max_pulls=1)
+    backlog.received(batches=3, exactly=True, max_pulls=1)
     successor, resumed = backlog.consumer("successor"), AppendTable(backlog.path("resumed"))
-    messages = backlog.stream(successor, batches=3)
+    messages = backlog.stream(successor, batches=3, exactly=True)
     successor.drain(messages.writeStream.foreachBatch(_with_batch_no(resumed)))
     return resumed.read(spark)
 
@@ -73,9 +73,9 @@ def redeliver_after_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     The second consumer pulls a third at a time, so it takes the abandoned pull over in two parts.
     """
     backlog = ordered_backlog(spark, data_dir, ack_deadline_s=0)
-    backlog.subscription.pull("vanished", backlog.pull_size(2))
+    backlog.subscription.pull("vanished", backlog.pull_size(2, exactly=True))
     received = AppendTable(backlog.path("received"))
-    backlog.drain(_with_batch_no(received), batches=3)
+    backlog.drain(_with_batch_no(received), batches=3, exactly=True)
     return received.read(spark)
 
 
@@ -99,7 +99,7 @@ def redeliver_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.write.parquet(naive, mode="append")
 
     write = backlog.crash().in_batch(1, after=to_all(append_blindly, idempotent.write))
-    with_restart(lambda: backlog.drain(write, batches=4))
+    with_restart(lambda: backlog.drain(write, batches=4, exactly=True))
 
     def copies(sink: DataFrame, name: str) -> DataFrame:
         return sink.groupBy("messageId").agg(F.count("*").cast("int").alias(name))

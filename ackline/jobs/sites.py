@@ -16,7 +16,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from ackline.broker import Broker, Subscription
-from ackline.session import shuffle_partitions, workspace
+from ackline.session import prepare_for_events, require_unambiguous, shuffle_partitions, workspace
 from ackline.sinks.publish import attach_files, import_in_order
 from ackline.sinks.tables import AppendTable, MergeTable, UpsertTable
 from ackline.sinks.writers import BatchWriter
@@ -60,6 +60,8 @@ class Site:
     def open(cls, spark: SparkSession, folder: Folder = None) -> Site:
         """The site in ``folder``, or an empty one in the cluster's shared scratch space."""
         site = cls(spark, folder or workspace(spark, "job"), is_rehearsal=not folder)
+        require_unambiguous(spark, site.folder)
+        prepare_for_events(spark)
         log.info("working in %s", site.folder)
         return site
 
@@ -128,22 +130,32 @@ class Backlog(Site):
 
     subscription: Subscription
 
-    def pull_size(self, batches: int, expected_messages: int = 0) -> int:
-        """The ``maxMessages`` that takes the topic, and what it still expects, in ``batches``."""
-        n_messages = self.subscription.head() + expected_messages
-        return min(max(ceil(n_messages / batches), 1), MAX_COUNT)
+    def pull_size(self, batches: int, expected_messages: int = 0, exactly: bool = False) -> int:
+        """The ``maxMessages`` that takes the topic, and what it still expects, in ``batches``.
+
+        Unless it must be ``exactly`` that many, a large topic takes more: a pull is then one
+        slice per core at most, which bounds what a batch caches and what a failure repeats.
+        """
+        size = max(ceil((self.subscription.head() + expected_messages) / batches), 1)
+        if not exactly:
+            cores = self.spark.sparkContext.defaultParallelism
+            return min(size, cores * MAX_SLICE_MESSAGES, MAX_COUNT)
+        if size > MAX_COUNT:
+            raise ValueError(f"{batches} batches need pulls of {size}, but the most is {MAX_COUNT}")
+        return size
 
     def stream(
         self,
         consumer: Consumer,
         batches: int = DEFAULT_BATCHES,
         expected_messages: int = 0,
+        exactly: bool = False,
         **settings: object,
     ) -> DataFrame:
         """The subscription as a stream whose slices keep the cluster busy."""
         # A short pull fills only the first slices, so the bound never exceeds what is to come.
         n_to_come = max(self.subscription.backlog() + expected_messages, 1)
-        size = min(self.pull_size(batches, expected_messages), n_to_come)
+        size = min(self.pull_size(batches, expected_messages, exactly), n_to_come)
         cores = self.spark.sparkContext.defaultParallelism
         slices = max(min(cores, size // MIN_SLICE_MESSAGES), ceil(size / MAX_SLICE_MESSAGES), 2)
         return consumer.stream(self.subscription, size, min(slices, size), **settings)
@@ -175,11 +187,13 @@ class Backlog(Site):
         return table.read(self.spark)
 
 
-def inbox_backlog(spark: SparkSession, data_dir: str, folder: Folder = None) -> Backlog:
+def inbox_backlog(
+    spark: SparkSession, data_dir: str, folder: Folder = None, start: int | None = 0
+) -> Backlog:
     """The ``inbox`` table as a topic with one subscription. Its files are read where they lie."""
     site = Site.open(spark, folder)
     attach_files(site.broker.topic(topic_name("inbox")), load_table(spark, data_dir, "inbox"))
-    return site.subscribe("inbox")
+    return site.subscribe("inbox", start)
 
 
 def ordered_backlog(spark: SparkSession, data_dir: str, **terms: float | None) -> Backlog:

@@ -132,5 +132,6 @@ def rolling_distinct_keys(spark: SparkSession, data_dir: str, folder: Folder = N
 
     The sketches merge, so a sender who is active on several days counts once in the week.
     """
+    site = Site.open(spark, folder)
     summaries = sketches.daily_key_summaries(load_table(spark, data_dir, "messages"))
-    return sketches.rolling_key_estimates(Site.open(spark, folder).stored("summaries", summaries))
+    return sketches.rolling_key_estimates(site.stored("summaries", summaries))

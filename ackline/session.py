@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Spark's default timestamp encoding is slower and has no statistics by which to skip row groups.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
+def prepare_for_events(spark: SparkSession) -> None:
+    """Let a session read JSON objects in which a member's name repeats; the last one counts.
+
+    Reading payloads as events needs this. Spark looks the setting up as late as when a query
+    runs, so it has to stay on. The jobs turn it on themselves, the operators never do.
+    """
+    spark.conf.set(REPEATED_MEMBERS_SETTING, "true")
 
 
 def application_session() -> SparkSession:
@@ -32,6 +43,7 @@ def local_session(cores: int = 8, memory: str = "4g", task_attempts: int = 1) ->
         .config("spark.driver.memory", memory)
         .config(SHUFFLE_SETTING, cores)
         .config("spark.sql.session.timeZone", "UTC")
+        .config(REPEATED_MEMBERS_SETTING, "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -67,6 +79,14 @@ def using_defaults(spark: SparkSession, defaults: Settings) -> AbstractContextMa
     return using_settings(spark, defaults, overrule=False)
 
 
+def require_unambiguous(spark: SparkSession, location: str) -> None:
+    """Refuse a bare path that Spark and the journals would look for on different file systems."""
+    if not urlsplit(location).scheme:
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+        if urlsplit(default).scheme != "file":
+            raise ValueError(f"give {location} as a full URI: Spark would look for it on {default}")
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
     """Read any number of files or folders, listed by one task per core instead of one for each."""
     with using_defaults(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
@@ -75,6 +95,7 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str)
 
 def write_parquet(rows: DataFrame, location: str, **options: object) -> None:
     """Write ``rows`` with the arguments of ``DataFrameWriter.save``; by default to a new folder."""
+    require_unambiguous(rows.sparkSession, location)
     with using_defaults(rows.sparkSession, PARQUET_DEFAULTS):
         rows.write.save(location, "parquet", **options)
 

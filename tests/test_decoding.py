@@ -24,9 +24,12 @@ from ackline.functions.events import (
     string_member,
     with_event,
 )
+from ackline.jobs.payloads import TYPED_EVENTS_SQL
 from ackline.jobs.shared_sql import INBOX_EVENTS
 from ackline.operators.payloads import decoding_tally, lossy_originals
 from ackline.operators.rejects import rejected_families
+from ackline.session import REPEATED_MEMBERS_SETTING, prepare_for_events
+from ackline.sinks.tables import AppendTable
 from ackline.sources.segments import decode_payloads, read_envelopes
 from tests.comparing import rows_of, sql_rows, values_of
 
@@ -117,6 +120,48 @@ def test_events_are_read_strictly_and_no_type_is_coerced(spark):
     assert rows_of(found) == [(text, *read_strictly(text)) for text in sorted(texts)]
 
 
+@pytest.mark.parametrize(
+    "member",
+    [
+        lambda: '"x": "' + "a" * 21_000_000 + '"',
+        lambda: '"x": ' + "1" * 1001,
+        lambda: '"' + "n" * 60_000 + '": 1',
+        lambda: '"x": ' + "[" * 1001 + "]" * 1001,
+    ],
+    ids=["string", "number", "name", "depth"],
+)
+def test_an_event_beyond_the_parsers_limits_is_an_error_and_not_a_reject(spark, member):
+    events = with_event(spark.createDataFrame(pa.table({"data": ['{"m": 1, %s}' % member()]})))
+    with pytest.raises(Exception, match="exceeds the JSON parser's limits"):
+        events.select(integer_member("m")).collect()
+
+
+def test_long_texts_within_the_limits_are_read_or_rejected_as_usual(spark):
+    members = ['"x": "' + "1[" * 60_000 + '"', '"x": [' + "[{}], " * 2000 + "1]"]
+    members += ['"x": ' + "1" * 999]
+    texts = [frame % member for member in members for frame in ('{"m": 1, %s}', '{"m": 1, %s,}')]
+    events = with_event(spark.createDataFrame(pa.table({"data": texts})))
+    assert [value for (value,) in events.select(integer_member("m")).collect()] == [1, None] * 3
+
+
+def test_reading_events_asks_for_its_setting_instead_of_changing_it(spark):
+    session = spark.newSession()
+    session.conf.set(REPEATED_MEMBERS_SETTING, "false")
+    texts = session.createDataFrame(['{"m": 1, "m": 2}'], "string").toDF("data")
+    with pytest.raises(RuntimeError, match="prepare_for_events"):
+        with_event(texts)
+    prepare_for_events(session)
+    assert rows_of(with_event(texts).select(integer_member("m"))) == [(2,)]
+
+
+def test_the_quarantine_holds_the_text_of_every_refused_message(spark, odd_dir, tmp_path):
+    jobs.parse_events_with_quarantine(spark, odd_dir, str(tmp_path))
+    refused = f"""SELECT messageId, verdict, data FROM ({TYPED_EVENTS_SQL})
+                  JOIN {INBOX_EVENTS} USING (messageId) WHERE verdict <> 'ok'"""
+    quarantined = rows_of(AppendTable(f"{tmp_path}/quarantine").read(spark))
+    assert quarantined and quarantined == sql_rows(odd_dir, refused)
+
+
 def test_only_lossy_payloads_are_quarantined_and_keep_their_bytes(spark):
     proper_mark = "\N{REPLACEMENT CHARACTER}".encode()
     payloads = [b"", b"plain", proper_mark, proper_mark + b"\xff\xfe", b"\xe2\x82"]

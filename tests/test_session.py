@@ -6,7 +6,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from ackline.session import SHARED_FOLDER_SETTING, SHUFFLE_SETTING, materialize, workspace
+from ackline.session import (
+    SHARED_FOLDER_SETTING,
+    SHUFFLE_SETTING,
+    materialize,
+    workspace,
+    write_parquet,
+)
 from ackline.sources.tables import stream_table
 from ackline.streaming.queries import STATE_DEFAULTS, run_available
 
@@ -30,6 +36,16 @@ def test_a_cluster_never_gets_a_local_folder():
         workspace(cluster_session({}), "rows")
 
 
+def test_a_bare_path_is_refused_where_it_would_not_mean_a_mounted_folder():
+    rows = Mock()
+    settings = {"fs.defaultFS": "hdfs://cluster"}
+    rows.sparkSession.sparkContext._jsc.hadoopConfiguration.return_value = settings
+    with pytest.raises(ValueError, match="full URI"):
+        write_parquet(rows, "/queue/table")
+    write_parquet(rows, "hdfs://cluster/queue/table")
+    rows.write.save.assert_called_once()
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(5))
     folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
