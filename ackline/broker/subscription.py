@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from ackline.broker.topic import Topic
+from ackline.broker.topic import Segment, Topic
 from ackline.journal import Journal
 
 log = logging.getLogger(__name__)
 
+# Requeued messages are numbered from here, so they lie before all of a topic's positions.
+FIRST_REQUEUED = -(2**52)
+
 
 class Pull(NamedTuple):
     """The positions from ``start`` up to ``end``, as handed to one consumer.
@@ -22,6 +26,11 @@ class Pull(NamedTuple):
     start: int
     end: int
 
+    @property
+    def positions(self) -> range:
+        """The positions of the messages in the pull."""
+        return range(self.start, self.end)
+
     @property
     def size(self) -> int:
         """The number of messages in the pull."""
@@ -55,7 +64,9 @@ class Subscription:
     """At-least-once delivery of one topic, kept apart from any streaming checkpoint.
 
     The state is the first position never handed out, plus one lease per unacknowledged pull.
-    It grows with the number of consumers, not with the number of messages.
+    It grows with the number of consumers, not with the number of messages. Messages that are to
+    stay waiting among acknowledged ones are therefore *requeued*: Spark copies them to files of
+    their own, which the subscription hands out as further ranges of positions.
     """
 
     def __init__(self, root: str, name: str, topic: Topic | None, journal: Journal) -> None:
@@ -63,6 +74,7 @@ class Subscription:
         self.name = name
         self.topic = topic
         self.journal = journal
+        self._requeued = Topic(name, Journal(f"{journal.location}/requeued"))
 
     @staticmethod
     def first_state(
@@ -84,11 +96,25 @@ class Subscription:
 
     def backlog(self) -> int:
         """The number of messages not acknowledged yet, whether handed out or not."""
+        return self._backlog(self.journal.latest())
+
+    def unacknowledged(self) -> list[range]:
+        """The positions of the backlog."""
         state = self.journal.latest()
-        return self.head() - state["next_position"] + _size(_leases(state))
+        leases = [*sorted(_leases(state)), Lease(state["next_position"], self.head())]
+        return [range(lease.start, lease.end) for lease in leases if lease.start < lease.end]
+
+    def segments(self, positions: range) -> list[Segment]:
+        """The files that hold the positions of a pull, in order."""
+        if positions.start < 0:
+            own = (position - FIRST_REQUEUED for position in (positions.start, positions.stop))
+            return [segment.shifted(FIRST_REQUEUED) for segment in self._requeued.segments(*own)]
+        return self.topic.segments(positions.start, positions.stop) if self.topic else []
 
-    def pull(self, consumer: str, max_messages: int | None = None) -> Pull | None:
-        """Lease up to ``max_messages`` positions to ``consumer``; None if there are none.
+    def pull(
+        self, consumer: str, max_messages: int | None = None, end_position: int | None = None
+    ) -> Pull | None:
+        """Lease up to ``max_messages`` positions before ``end_position``; None if there are none.
 
         A consumer holds one pull at a time and gets it again until it acknowledges it. After
         that come messages that another consumer gave up or held too long, then new ones.
@@ -99,9 +125,10 @@ class Subscription:
             offers = [lease for lease in leases if lease.consumer == consumer]
             offers = offers or [lease for lease in leases if lease.is_free(now)]
             offer = min(offers) if offers else Lease(next_position, self.head())
-            if offer.start >= offer.end:
-                return None
             end = offer.end if max_messages is None else min(offer.end, offer.start + max_messages)
+            end = end if end_position is None else min(end, end_position)
+            if offer.start >= end:
+                return None
             others = [lease for lease in leases if lease != offer]
             if offers and end < offer.end:
                 others.append(Lease(end, offer.end))
@@ -134,16 +161,33 @@ class Subscription:
         held = [lease for lease in _leases(state) if lease.consumer == consumer] if state else []
         return [Pull(state["epoch"], lease.start, lease.end) for lease in held]
 
-    def acknowledge(self, pull: Pull) -> int:
-        """Never deliver the messages of ``pull`` again; return how many were still open."""
+    def acknowledge(
+        self,
+        pull: Pull,
+        failed: Sequence[tuple[str, int]] = (),
+        holder: str | None = None,
+        expiring: bool = True,
+    ) -> int:
+        """Never deliver the messages of ``pull`` again; return how many were still open.
+
+        ``failed`` are ``(uri, row count)`` files with copies of those that must stay waiting.
+        They are requeued in the same step, and leased to ``holder`` so as not to return at once:
+        until it releases them or, if ``expiring``, until the subscription's deadline.
+        """
+        kept = self._requeue(failed)
 
         def settled(state: dict) -> dict | None:
             leases = _leases(state)
             remaining = [part for lease in leases for part in lease.without(pull)]
-            n_acked = _size(leases) - _size(remaining)
-            if n_acked == 0 or pull.epoch != state["epoch"]:
+            if _size(remaining) == _size(leases) or pull.epoch != state["epoch"]:
                 return None
-            return _changed(state, leases=remaining, acked={**pull._asdict(), "n_acked": n_acked})
+            expiry = _expiry(state, time.time()) if expiring else None
+            for lease in kept:
+                remaining = _joined(remaining, Lease(lease.start, lease.end, holder, expiry))
+            changed = _changed(state, leases=remaining)
+            n_acked = max(_size(leases) - _size(remaining), 0)
+            acked = {**pull._asdict(), "n_acked": n_acked, "n_left": self._backlog(changed)}
+            return {**changed, "acked": acked}
 
         state = self.journal.advance(settled)
         if state is None:
@@ -164,16 +208,38 @@ class Subscription:
 
         self.journal.advance(freed)
 
-    def seek(self, position: int) -> None:
-        """Count everything before ``position`` as acknowledged and everything else as waiting."""
+    def seek(self, position: int, earlier: Sequence[tuple[str, int]] = ()) -> None:
+        """Count everything before ``position`` as acknowledged and everything else as waiting.
+
+        ``earlier`` are ``(uri, row count)`` files of further messages that are to wait.
+        """
         if not 0 <= position <= self.head():
             raise ValueError(f"position {position} lies outside the topic of {self.name}")
+        leases = self._requeue(earlier)
         self.journal.advance(
             lambda state: _changed(
-                state, epoch=state["epoch"] + 1, next_position=position, leases=[]
+                state, epoch=state["epoch"] + 1, next_position=position, leases=leases
             )
         )
 
+    def _backlog(self, state: dict) -> int:
+        return self.head() - state["next_position"] + _size(_leases(state))
+
+    def _requeue(self, files: Sequence[tuple[str, int]]) -> list[Lease]:
+        """Give files their positions. They count only once the state holds the lease on them."""
+        if not files:
+            return []
+        placed = self._requeued.place(files)
+        return [Lease(placed.start + FIRST_REQUEUED, placed.stop + FIRST_REQUEUED)]
+
+
+def _joined(leases: list[Lease], new: Lease) -> list[Lease]:
+    """Add a lease, by lengthening one of the same consumer if that ends where it begins."""
+    for number, lease in enumerate(leases):
+        if (lease.end, lease.consumer) == (new.start, new.consumer):
+            return [*leases[:number], lease._replace(end=new.end), *leases[number + 1 :]]
+    return [*leases, new]
+
 
 def _leases(state: dict) -> list[Lease]:
     return [Lease(*entry) for entry in state["leases"]]

@@ -17,6 +17,7 @@ from ackline import jobs
 from ackline.broker import Broker, Subscription
 from ackline.broker.catalog import DEFAULT_ACK_DEADLINE_S, UnknownSubscription
 from ackline.jobs.sites import takes_folder
+from ackline.operators.handling import handle_messages
 from ackline.operators.landing import LandingLog, Mirror
 from ackline.operators.outbox import DEFAULT_PROBES, probe_messages, publish_probes, publish_table
 from ackline.operators.pulling import DEFAULT_PULL_SIZE, pull_once, rewind
@@ -53,13 +54,17 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for positional in positionals:
             command.add_argument(positional)
+        if "root" in positionals:
+            promise = "nothing else changes this broker meanwhile (needed on an object store)"
+            command.add_argument("--single-writer", action="store_true", help=promise)
         return command
 
     command = add("subscribe", _subscribe_command, "root", "subscription", "topic")
     command.add_argument("--start", type=int, help="first position (default: new messages only)")
     command.add_argument("--ack-deadline", type=float, default=DEFAULT_ACK_DEADLINE_S, metavar="S")
 
-    add("publish", _publish_command, "root", "outbox_table", "topics_table", "quarantine")
+    command = add("publish", _publish_command, "root", "outbox_table", "topics_table", "quarantine")
+    command.add_argument("--run-id", help="a name under which the run can be repeated safely")
 
     command = add("probes", _probes_command, "root", "topic")
     command.add_argument("--count", type=int, default=DEFAULT_PROBES)
@@ -82,6 +87,15 @@ def build_parser() -> ArgumentParser:
     command = add("handle", _handle_command, "root", "subscription")
     _add_stream_options(command, time_limit_s=DEFAULT_HANDLING_TIME_S)
 
+    command = add("ack-each", _ack_each_command, "root", "subscription")
+    command.add_argument("--handler", default="ackline.sinks.lines:print_line", metavar="M:F")
+    command.add_argument("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES)
+    command.add_argument("--time-limit", type=float, metavar="S", help="default: what waits now")
+
+    command = add("catch-up", _catch_up_command, "root", "subscription", "table", "checkpoint")
+    command.add_argument("--max-messages", type=int, default=DEFAULT_MAX_MESSAGES)
+    command.add_argument("--partitions", type=int, default=DEFAULT_NUM_PARTITIONS)
+
     command = add("pull", _pull_command, "root", "subscription")
     command.add_argument("--max-messages", type=int, default=DEFAULT_PULL_SIZE)
     command.add_argument("--wait", type=float, default=0, metavar="S", help="for a first message")
@@ -124,8 +138,12 @@ def _connector(options: Namespace) -> Callable[[], QueueClient]:
     return partial(resolve_name(options.client), options.key_file)
 
 
+def _broker(options: Namespace) -> Broker:
+    return Broker(options.root, options.single_writer)
+
+
 def _subscription(options: Namespace) -> Subscription:
-    return Broker(options.root).subscription(options.subscription)
+    return _broker(options).subscription(options.subscription)
 
 
 def _open_stream(options: Namespace) -> tuple[Consumer, DataFrame]:
@@ -138,7 +156,7 @@ def _open_stream(options: Namespace) -> tuple[Consumer, DataFrame]:
 def _subscribe_command(options: Namespace) -> None:
     """Create a subscription, named projects/<project>/subscriptions/<name>, on a topic."""
     terms = (options.topic, options.start, options.ack_deadline)
-    subscription = Broker(options.root).subscribe(options.subscription, *terms)
+    subscription = _broker(options).subscribe(options.subscription, *terms)
     print(f"{subscription.name} has {subscription.backlog()} messages waiting")
 
 
@@ -146,13 +164,14 @@ def _publish_command(options: Namespace) -> None:
     """Publish a Parquet table of outbox_id, topic_name and body."""
     spark = application_session()
     outbox, topics = map(spark.read.parquet, (options.outbox_table, options.topics_table))
-    report = publish_table(Broker(options.root), outbox, topics, AppendTable(options.quarantine))
+    quarantine = AppendTable(options.quarantine)
+    report = publish_table(_broker(options), outbox, topics, quarantine, options.run_id)
     print(f"published {report.n_published} messages, refused {report.n_refused} rows")
 
 
 def _probes_command(options: Namespace) -> None:
     """Publish numbered probe messages to a topic."""
-    spark, broker = application_session(), Broker(options.root)
+    spark, broker = application_session(), _broker(options)
     print(f"published {publish_probes(spark, broker, options.topic, options.count)} messages")
 
 
@@ -168,21 +187,23 @@ def _mirror_command(options: Namespace) -> None:
     names = spark.createDataFrame(options.subscriptions, "string").toDF("subscription_name")
     queue = HostedQueue(_connector(options), names, options.max_messages, options.pullers)
     log = LandingLog(spark, options.log, ack_ids_repeat=False)
-    mirror = Mirror(Broker(options.root), queue, log)
+    mirror = Mirror(_broker(options), queue, log)
     mirror.subscribe(names)
     while True:
-        n_mirrored = sum(mirror.refresh().values())
+        n_mirrored = 0
+        while n_new := sum(mirror.refresh().values()):
+            n_mirrored += n_new
         print(f"mirrored {n_mirrored} messages")
         if options.every is None:
             break
-        if not n_mirrored:
-            time.sleep(options.every)
+        time.sleep(options.every)
 
 
 def _console_command(options: Namespace) -> None:
     """Print a subscription's batches, by default one every 7 seconds until interrupted."""
     consumer, messages = _open_stream(options)
-    writer = messages.writeStream.format("console")
+    in_full = {"numRows": options.max_messages, "truncate": False}
+    writer = messages.writeStream.format("console").options(**in_full)
     consumer.run(writer, options.time_limit or None, options.trigger)
 
 
@@ -192,6 +213,23 @@ def _handle_command(options: Namespace) -> None:
     consumer.handle_each(messages, print_line, options.time_limit or None)
 
 
+def _ack_each_command(options: Namespace) -> None:
+    """Call a module:function for every message, and leave waiting only those for which it fails."""
+    limits = options.max_messages, options.time_limit
+    subscription, handler = _subscription(options), resolve_name(options.handler)
+    report = handle_messages(application_session(), subscription, handler, *limits)
+    print(f"handled {report.n_handled} messages, {report.n_failed} calls failed")
+
+
+def _catch_up_command(options: Namespace) -> None:
+    """Append all that is waiting now to a Parquet table, acknowledge it and end."""
+    consumer = Consumer(application_session(), options.checkpoint)
+    sizes = options.max_messages, options.partitions
+    messages = consumer.stream(_subscription(options), *sizes, only_waiting=True)
+    n_left = consumer.drain(messages.writeStream.format("parquet").option("path", options.table))
+    print(f"{options.subscription} has {n_left} messages waiting")
+
+
 def _pull_command(options: Namespace) -> None:
     """Pull once, print each payload, acknowledge them all and print their number."""
 
@@ -217,9 +255,10 @@ def _rewind_command(options: Namespace) -> None:
 
 
 def _compact_command(options: Namespace) -> None:
-    """Rewrite an archive's small files into large ones."""
-    days = Archive(options.archive).compact(application_session(), options.file_bytes)
-    print(f"compacted {len(days)} days")
+    """Rewrite an archive's small files into large ones, and list the folders that may go."""
+    archive = Archive(options.archive)
+    days = archive.compact(application_session(), options.file_bytes)
+    print(f"compacted {len(days)} days", *archive.replaced_folders(), sep="\n")
 
 
 def _jobs_command(options: Namespace) -> None:

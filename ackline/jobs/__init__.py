@@ -19,6 +19,8 @@ from ackline.jobs.batching import (
 )
 from ackline.jobs.checkpoints import checkpoint_resume_points, offset_audit, replay_divergence
 from ackline.jobs.consuming import (
+    ack_each_message,
+    catch_up_on_schedule,
     fan_out_to_subscriptions,
     handle_each_message,
     pull_once_and_ack,
@@ -46,6 +48,7 @@ from ackline.jobs.merging import (
     ack_deadline_overruns,
     collapse_redeliveries,
     drop_publisher_retries,
+    enrich_requests_as_of,
     match_requests_to_replies,
     merge_delivery_ledger,
     upsert_latest_state,
@@ -95,6 +98,7 @@ from ackline.jobs.tuning import (
 
 __all__ = [
     "ack_deadline_overruns",
+    "ack_each_message",
     "ack_positions",
     "acks_due_on_commit",
     "approx_distinct_messages",
@@ -102,6 +106,7 @@ __all__ = [
     "assign_slices",
     "backlog_by_hour",
     "batch_time_model",
+    "catch_up_on_schedule",
     "checkpoint_resume_points",
     "cluster_rejected_payloads",
     "collapse_redeliveries",
@@ -109,6 +114,7 @@ __all__ = [
     "delivery_latency_quantiles",
     "drop_publisher_retries",
     "early_ack_audit",
+    "enrich_requests_as_of",
     "event_time_totals",
     "fan_out_to_subscriptions",
     "handle_each_message",

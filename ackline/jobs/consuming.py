@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ackline.functions.clock import DAY_S, HOUR_S, floor_div
+from ackline.functions.clock import DAY_S, HOUR_S, floor_div, utc_date
 from ackline.functions.envelope import ENVELOPE_SQL, PUBLISH_SECONDS_SQL
-from ackline.jobs.shared_sql import NUMBERED_INBOX
-from ackline.jobs.sites import Folder, Site, inbox_backlog, ordered_backlog, topic_name
+from ackline.jobs.shared_sql import NUMBERED_INBOX, utc_date_sql
+from ackline.jobs.sites import (
+    DEFAULT_BATCHES,
+    Folder,
+    Site,
+    inbox_backlog,
+    ordered_backlog,
+    topic_name,
+)
+from ackline.operators.handling import handle_messages
 from ackline.operators.outbox import distinct_bodies
-from ackline.operators.pulling import drain_all, pull_once, rewind, subscribe_all, with_backlogs
-from ackline.sinks.lines import LineRecorder
-from ackline.sinks.publish import import_in_order, publish, text_messages
+from ackline.operators.payloads import REPLACEMENT_CHARACTER
+from ackline.operators.pulling import TableCursor, drain_all, rewind, subscribe_all, with_backlogs
+from ackline.sinks.lines import LineRecorder, data_line
+from ackline.sinks.publish import import_in_order, import_messages, publish, text_messages
 from ackline.sinks.tables import AppendTable
 from ackline.sources.options import PLAIN, SLICED
-from ackline.sources.stored import read_topics
+from ackline.sources.stored import read_backlog, read_positioned
 from ackline.sources.tables import load_table, load_tables
 from ackline.streaming.progress import ProgressRecorder
 
@@ -60,7 +70,7 @@ def streamed_slice_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         slices = batch.select(task).toDF("batch_no", "slice_no")
         sizes.write(slices.groupBy(slices.columns).agg(F.count("*").alias("n_messages")), batch_no)
 
-    max_messages = backlog.pull_size(3)
+    max_messages = backlog.pull_size(3, exactly=True)
     messages = consumer.stream(backlog.subscription, max_messages, min(7, max_messages))
     consumer.drain(messages.writeStream.foreachBatch(measure))
     return sizes.read(spark)
@@ -79,11 +89,11 @@ def pull_once_and_ack(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each message comes with the size of its pull and the backlog left right after it.
     """
-    backlog = ordered_backlog(spark, data_dir)
-    handed_over, pulls = AppendTable(backlog.path("handed_over")), []
+    site = Site.open(spark)
+    cursor = TableCursor(load_table(spark, data_dir, "inbox"), site.path("cursor"))
+    handed_over, pulls = AppendTable(site.path("handed_over")), []
     for pull_no in (1, 2):
-        receive = partial(handed_over.write, batch_no=pull_no)
-        n_pulled = pull_once(spark, backlog.subscription, receive)
+        n_pulled = cursor.pull_once(partial(handed_over.write, batch_no=pull_no))
         pulls.append(
             handed_over.read_last_batch(spark).select(
                 F.lit(pull_no).alias("pull_no"),
@@ -91,7 +101,7 @@ def pull_once_and_ack(spark: SparkSession, data_dir: str) -> DataFrame:
                 "data",
                 "publishTime",
                 F.lit(n_pulled).cast("bigint").alias("n_pulled"),
-                F.lit(backlog.subscription.backlog()).cast("bigint").alias("n_left"),
+                F.lit(cursor.backlog()).cast("bigint").alias("n_left"),
             )
         )
     return reduce(DataFrame.union, pulls)
@@ -119,6 +129,99 @@ def handle_each_message(spark: SparkSession, data_dir: str, folder: Folder = Non
 MESSAGE_LINES_SQL = f"SELECT messageId, 'Data : ' || data AS line FROM ({INBOX_ENVELOPES_SQL})"
 
 
+def _readable_line(message: Row) -> str:
+    if REPLACEMENT_CHARACTER in message.data:
+        raise ValueError("the text is damaged")
+    return data_line(message)
+
+
+def _filled_line(message: Row) -> str:
+    if not message.data:
+        raise ValueError("the text is empty")
+    return _readable_line(message)
+
+
+def ack_each_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle the inbox message by message, then offer what failed to a more lenient handler.
+
+    The first handler refuses empty and damaged texts, the second only damaged ones. From the
+    records of their calls, each message gets the number of runs that saw it, and the run and the
+    line of its success. ``waiting`` tells whether the subscription still holds it.
+    """
+    backlog, calls = inbox_backlog(spark, data_dir), []
+    for run_no, render in enumerate((_filled_line, _readable_line), start=1):
+        recorder = LineRecorder(backlog.path(f"calls-{run_no}"), render)
+        handle_messages(spark, backlog.subscription, recorder, backlog.pull_size(DEFAULT_BATCHES))
+        calls.append(recorder.read(spark).withColumn("run_no", F.lit(run_no)))
+    outcomes = (
+        reduce(DataFrame.union, calls)
+        .groupBy("messageId")
+        .agg(
+            F.size(F.collect_set("run_no")).alias("n_runs"),
+            F.count("line").cast("int").alias("n_handled"),
+            F.max(F.when(F.col("line").isNotNull(), F.col("run_no"))).alias("run_no"),
+            F.max("line").alias("line"),
+        )
+    )
+    left = read_backlog(spark, backlog.subscription)
+    waiting = left.select(F.col("message_id").alias("messageId"), F.lit(True).alias("waiting"))
+    return outcomes.join(waiting, "messageId", "left").fillna(False, "waiting")
+
+
+HANDLING_OUTCOMES_SQL = f"""
+    SELECT messageId, if(damaged OR data = '', 2, 1) AS n_runs, if(damaged, 0, 1) AS n_handled,
+           if(damaged, NULL, n_runs) AS run_no, if(damaged, NULL, 'Data : ' || data) AS line,
+           damaged AS waiting
+    FROM (SELECT *, contains(data, chr(65533)) AS damaged FROM ({INBOX_ENVELOPES_SQL}))"""
+
+
+def load_on_schedule(site: Site, arrivals: Sequence[DataFrame]) -> DataFrame:
+    """Load a subscription into one table by scheduled runs, while further messages arrive.
+
+    The first of the ``arrivals`` waits before run 1, each later one comes during the run before
+    its own, and a last run finds nothing. Each message has the run that wrote it, and the first
+    run after which the subscription had acknowledged it.
+    """
+    backlog, topic = site.subscribe("loads"), topic_name("loads")
+    table, acknowledged = AppendTable(site.path("loaded")), []
+    coming = (load.withColumn("topic_name", F.lit(topic)) for load in arrivals)
+
+    def arrive() -> None:
+        for load in islice(coming, 1):
+            import_messages(site.broker, load)
+
+    arrive()
+    for run_no in range(1, len(arrivals) + 2):
+        consumer = site.consumer()
+        messages = backlog.stream(consumer, only_waiting=True).withColumn("run_no", F.lit(run_no))
+        with consumer.running(messages.writeStream.foreachBatch(table.write)) as query:
+            arrive()
+            query.processAllAvailable()
+        open_from = [positions.start for positions in backlog.subscription.unacknowledged()]
+        first_open = min(open_from, default=backlog.subscription.head())
+        acknowledged.append(F.when(F.col("position") < first_open, run_no))
+    acks = read_positioned(site.spark, site.broker, [topic]).select(
+        F.col("message_id").alias("messageId"), F.coalesce(*acknowledged).alias("ack_run_no")
+    )
+    return table.read(site.spark).join(acks, "messageId", "left")
+
+
+def catch_up_on_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the inbox by three scheduled runs, each taking only what waited at its start.
+
+    The inbox's last UTC day arrives while the first run is at work, and so is left to the second.
+    """
+    inbox, day = load_table(spark, data_dir, "inbox"), utc_date(F.unix_seconds("publish_time"))
+    is_late = day == F.lit(inbox.agg(F.max(day)).first()[0])
+    return load_on_schedule(Site.open(spark), [inbox.where(~is_late), inbox.where(is_late)])
+
+
+SCHEDULED_LOADS_SQL = f"""
+    SELECT {ENVELOPE_SQL}, run_no, run_no AS ack_run_no
+    FROM (SELECT *, if(day = max(day) OVER (), 2, 1) AS run_no
+          FROM (SELECT *, {utc_date_sql("publish_time")} AS day FROM inbox))"""
+
+
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the inbox in five batches; report each one's offsets, acknowledgements and backlog.
 
@@ -128,7 +231,7 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = ordered_backlog(spark, data_dir)
     consumer = backlog.consumer()
     recorder = ProgressRecorder(consumer, backlog.subscription, backlog.path("progress"))
-    messages = recorder.observed(backlog.stream(consumer, batches=5))
+    messages = recorder.observed(backlog.stream(consumer, batches=5, exactly=True))
     with recorder.listening(spark):
         consumer.drain(messages.writeStream.format("noop"))
     return recorder.report(spark)
@@ -180,7 +283,7 @@ def fan_out_to_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site.open(spark)
     broker, received = site.broker, AppendTable(site.path("received"))
     subscriptions, messages = load_tables(spark, data_dir, "subscriptions", "messages")
-    stored = read_topics(spark, broker, import_in_order(broker, messages, F.col("topic_name")))
+    stored = read_positioned(spark, broker, import_in_order(broker, messages, F.col("topic_name")))
 
     def summarize(delivered: DataFrame) -> None:
         summary = delivered.groupBy("subscription_name").agg(
@@ -251,7 +354,7 @@ def rewind_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is how a faulty consumer's work is redone. The messages keep their ids and times.
     """
-    backlog = ordered_backlog(spark, data_dir, start=None)
+    backlog = inbox_backlog(spark, data_dir, start=None)
     inbox = load_table(spark, data_dir, "inbox")
     (newest,) = inbox.agg(F.unix_seconds(F.max("publish_time"))).first()
     if newest is not None:

@@ -13,13 +13,12 @@ from ackline.operators.landing import LandingLog, Mirror
 from ackline.operators.pulling import drain_all
 from ackline.sinks.tables import AppendTable
 from ackline.sources.external import RecordedQueue
-from ackline.sources.stored import read_topics
-from ackline.sources.tables import load_table
+from ackline.sources.stored import read_positioned
+from ackline.sources.tables import load_table, load_tables
 from ackline.streaming.faults import Crash, with_restart
 
 
-def _queue_and_log(site: Site, data_dir: str) -> tuple[RecordedQueue, LandingLog]:
-    deliveries = load_table(site.spark, data_dir, "deliveries")
+def _queue_and_log(site: Site, deliveries: DataFrame) -> tuple[RecordedQueue, LandingLog]:
     queue = RecordedQueue(deliveries, site.path("receipts"))
     return queue, LandingLog(site.spark, site.path("log"))
 
@@ -29,7 +28,7 @@ def land_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the log, one row per ack id, with whether the queue has had its acknowledgement.
     """
-    queue, log = _queue_and_log(Site.open(spark), data_dir)
+    queue, log = _queue_and_log(Site.open(spark), load_table(spark, data_dir, "deliveries"))
     crash = Crash()
 
     def acknowledge(deliveries: DataFrame) -> None:
@@ -53,7 +52,7 @@ def stream_landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     again.
     """
     site = Site.open(spark)
-    queue, log = _queue_and_log(site, data_dir)
+    queue, log = _queue_and_log(site, load_table(spark, data_dir, "deliveries"))
     log.land(queue.pull, queue.acknowledge)
     log.forward(site.broker.topic(topic_name("landed")))
     return site.subscribe("landed").received()
@@ -65,14 +64,16 @@ DELIVERED_ENVELOPES_SQL = f"SELECT {ENVELOPE_SQL} FROM (SELECT DISTINCT * FROM d
 def mirror_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror an external queue's listed subscriptions under their own names, and drain each.
 
-    Returns the envelopes that each mirrored subscription received, one for each delivery.
+    Returns the envelopes that each mirrored subscription received, one for each delivery. Other
+    subscriptions' deliveries are neither pulled nor acknowledged.
     """
     site = Site.open(spark)
     broker, received = site.broker, AppendTable(site.path("received"))
-    mirror = Mirror(broker, *_queue_and_log(site, data_dir))
-    listed = load_table(spark, data_dir, "subscriptions")
+    listed, deliveries = load_tables(spark, data_dir, "subscriptions", "deliveries")
+    wanted = deliveries.join(listed, "subscription_name", "left_semi")
+    mirror = Mirror(broker, *_queue_and_log(site, wanted))
     mirror.subscribe(listed)
-    read_mirrored = partial(read_topics, spark, broker, mirror.refresh())
+    read_mirrored = partial(read_positioned, spark, broker, mirror.refresh())
     mirrored = listed.withColumn("topic_name", F.col("subscription_name"))
     drain_all(broker, mirrored, read_mirrored, partial(received.write, batch_no=0))
     return received.read(spark)

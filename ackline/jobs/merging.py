@@ -17,7 +17,7 @@ from ackline.jobs.shared_sql import (
 from ackline.jobs.sites import Folder, Site, inbox_backlog
 from ackline.sinks.tables import MergeTable
 from ackline.sources.tables import load_table, stream_table
-from ackline.streaming import calls, changes, duplicates, ledger
+from ackline.streaming import calls, changes, duplicates, enrichment, ledger
 
 
 def _streamed_ack_facts(spark: SparkSession, data_dir: str, min_batches: int = 1) -> DataFrame:
@@ -82,6 +82,28 @@ CURRENT_VALUES_SQL = f"""
             AND kind = 'put'"""
 
 
+def enrich_requests_as_of(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
+    """Give each streamed request the value that its key had at the request's own time.
+
+    The stored result is current after every batch: a put or a delete that arrives late corrects
+    the requests that it precedes.
+    """
+    backlog = inbox_backlog(spark, data_dir, folder)
+    requests = enrichment.EnrichedRequests(backlog.path("enriched"))
+    backlog.drain(requests.write, enrichment.changes_and_requests)
+    return requests.read(spark)
+
+
+REQUESTS_WITH_VALUES_SQL = f"""
+    WITH keyed AS MATERIALIZED (FROM {INBOX_EVENTS} WHERE key IS NOT NULL AND ts IS NOT NULL),
+    changes AS (FROM keyed WHERE kind IN ('put', 'delete')
+                QUALIFY row_number() OVER (PARTITION BY key, ts ORDER BY messageId DESC) = 1)
+    SELECT q.messageId, q.key AS event_key, q.ts AS ts_ms, c.messageId AS change_message_id,
+           c.kind AS change_kind, if(c.kind = 'put', c.value, NULL) AS event_value
+    FROM (FROM keyed WHERE kind = 'request') q
+    ASOF LEFT JOIN changes c ON q.key = c.key AND q.ts >= c.ts"""
+
+
 def merge_delivery_ledger(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Merge the delivery and acknowledgement logs into a ledger, load by load.
 

@@ -10,7 +10,9 @@ from ackline.jobs.backlog import owed_and_outcomes
 from ackline.jobs.shared_sql import OWED_MESSAGES, utc_date_sql
 from ackline.jobs.sites import Folder, Site
 from ackline.operators.backlog import purge_report, retained_messages, unacknowledged
+from ackline.session import materialize
 from ackline.sinks.archive import DEFAULT_FILE_BYTES, Archive
+from ackline.sinks.tables import DEFAULT_GRACE_S
 from ackline.sources.tables import load_tables, stream_table
 from ackline.streaming.faults import with_restart
 
@@ -47,16 +49,19 @@ TOPIC_DAYS_SQL = f"""
 
 
 def compact_and_report(
-    spark: SparkSession, archive: Archive, file_bytes: int = DEFAULT_FILE_BYTES
+    spark: SparkSession,
+    archive: Archive,
+    file_bytes: int = DEFAULT_FILE_BYTES,
+    grace_s: float = DEFAULT_GRACE_S,
 ) -> DataFrame:
-    """Compact an archive and report each day's content and its files before and after."""
+    """Compact and expire an archive; report each day's content and its files before and after."""
 
     def files_per_day(name: str) -> DataFrame:
         return archive.folder_sizes(spark).groupBy("publish_date").agg(F.sum("n_files").alias(name))
 
-    # A DataFrame keeps seeing the files that were current when it was made.
-    before = files_per_day("n_files_before")
+    before = materialize(files_per_day("n_files_before"))
     archive.compact(spark, file_bytes)
+    archive.expire(grace_s)
     return (
         archive.read(spark)
         .groupBy("publish_date")

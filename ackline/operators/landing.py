@@ -25,7 +25,7 @@ class LandingLog:
     """Holds every pulled delivery once per ``ack_id``, with all its columns unchanged.
 
     A live queue gives every delivery a new ack id. With ``ack_ids_repeat=False`` a landing relies
-    on that and does not look at earlier ones, so its cost stays the same as the log grows.
+    on that: it shuffles nothing and does not look at earlier ones, however long the log grows.
     """
 
     def __init__(self, spark: SparkSession, location: str, ack_ids_repeat: bool = True) -> None:
@@ -41,7 +41,7 @@ class LandingLog:
         first sends the acknowledgements that are still owed.
         """
         self._settle(acknowledge)
-        unseen = pull().dropDuplicates(["ack_id"])
+        unseen = pull().dropDuplicates(["ack_id"]) if self._ack_ids_repeat else pull()
         if self._ack_ids_repeat and self._table.n_batches:
             unseen = unseen.join(self.read(), "ack_id", "left_anti")
         self._table.write(unseen, self._table.n_batches)

@@ -36,12 +36,17 @@ def distinct_bodies(outbox: DataFrame) -> DataFrame:
 
 
 def publish_table(
-    broker: Broker, outbox: DataFrame, topics: DataFrame, quarantine: AppendTable
+    broker: Broker,
+    outbox: DataFrame,
+    topics: DataFrame,
+    quarantine: AppendTable,
+    run_id: str | None = None,
 ) -> OutboxReport:
     """Publish each distinct row's ``body`` to its ``topic_name``.
 
     Rows without a body, or whose topic is not exactly one of ``topics``, go to ``quarantine``
     with the reason. They are stored first, so nothing is published unless that succeeded.
+    Topics commit one by one; a run repeated under its ``run_id`` fills only those still missing.
     """
     reason = (
         F.when(F.col("body").isNull(), "no_body")
@@ -51,15 +56,17 @@ def publish_table(
     known = topics.select("topic_name", F.lit(True).alias("is_known"))
     judged = outbox.join(known, "topic_name", "left").withColumn("reason", reason).drop("is_known")
 
-    # Copies share their verdict, so each half is reduced alone and no row is shuffled twice.
+    writer = None if run_id is None else f"outbox run {run_id}"
     refused = judged.where(F.col("reason").isNotNull()).dropDuplicates(["outbox_id"])
-    quarantine.write(refused, quarantine.n_batches)
-    accepted = distinct_bodies(judged.where(F.col("reason").isNull()))
-    messages = text_messages(accepted, F.col("body"), F.col("topic_name"))
+    quarantine.write(refused, 0 if writer else quarantine.n_batches, writer)
 
-    # Rebalancing gathers a quiet topic into one file and splits a busy one into several.
+    # One shuffle by range brings copies together, gathers a quiet topic and splits a busy one.
+    keys = ["topic_name", "outbox_id"]
+    accepted = judged.where(F.col("reason").isNull()).select(*keys, "body")
+    distinct = accepted.repartitionByRange(*keys).dropDuplicates(keys)
+    messages = text_messages(distinct, F.col("body"), F.col("topic_name"))
     report = OutboxReport(
-        published=publish(broker, messages.hint("rebalance", "topic_name")),
+        published=publish(broker, messages, writer),
         n_refused=quarantine.read_last_batch(outbox.sparkSession).count(),
     )
     log.info("published %d rows and refused %d", report.n_published, report.n_refused)

@@ -5,15 +5,22 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ackline.broker import Broker, Pull, Subscription
+from ackline.broker.catalog import UnknownSubscription
 from ackline.broker.subscription import NOTHING_PULLED, PULL_SCHEMA
 from ackline.functions.envelope import envelope
+from ackline.journal import Journal
 from ackline.session import materialize
+from ackline.sinks.publish import copy_aside
 from ackline.sources.stored import read_range
 
 log = logging.getLogger(__name__)
@@ -39,7 +46,7 @@ def pull_once(
         time.sleep(POLL_INTERVAL_S)
     pull = pull or NOTHING_PULLED
     try:
-        messages = read_range(spark, subscription.topic, pull.start, pull.end)
+        messages = read_range(spark, subscription, pull.positions)
         receive(messages.select("position", *envelope()))
         subscription.acknowledge(pull)
     finally:
@@ -48,24 +55,64 @@ def pull_once(
     return pull.size
 
 
+class TableCursor:
+    """Pulls from a table of messages in order of publish time, then id, without sorting it.
+
+    The last acknowledged time and id are kept under ``location``. A pull is a top-n scan of what
+    lies beyond them, so messages added later must not be older. It takes one puller at a time.
+    """
+
+    def __init__(self, messages: DataFrame, location: str) -> None:
+        self._messages = messages
+        self._journal = Journal(location)
+
+    def backlog(self) -> int:
+        """The number of messages not acknowledged yet."""
+        return self._waiting().count()
+
+    def pull_once(
+        self, receive: Callable[[DataFrame], object], max_messages: int = DEFAULT_PULL_SIZE
+    ) -> int:
+        """Hand the oldest envelopes to ``receive``, then acknowledge them; return their number."""
+        oldest_first = self._waiting().orderBy("publish_time", "message_id")
+        pulled = materialize(oldest_first.limit(max_messages))
+        receive(pulled.select(*envelope()))
+        last = F.max(F.struct(F.unix_micros("publish_time"), "message_id"))
+        n_pulled, reached = pulled.agg(F.count("*"), last).first()
+        if n_pulled:
+            self._journal.append({"publish_time_us": reached[0], "message_id": reached[1]})
+        log.info("pulled %d messages", n_pulled)
+        return n_pulled
+
+    def _waiting(self) -> DataFrame:
+        if (reached := self._journal.latest()) is None:
+            return self._messages
+        published = F.col("publish_time")
+        moment = F.timestamp_micros(F.lit(reached["publish_time_us"]))
+        is_later = (published > moment) | (F.col("message_id") > reached["message_id"])
+        return self._messages.where((published >= moment) & is_later)
+
+
 def rewind(spark: SparkSession, subscription: Subscription, epoch_seconds: int) -> int:
-    """Go on from the first message published at or after that time, and return its position.
+    """Make exactly the messages published at or after that time wait; return the new backlog.
 
-    The time filter reaches the Parquet scan, which skips older row groups by their statistics.
+    The subscription goes back to the position after the last older message. Due messages that
+    lie before that one, as in a topic that is not in time order, are requeued. Both time filters
+    reach the Parquet scan.
     """
-    head = subscription.head()
     is_due = F.col("publish_time") >= F.timestamp_seconds(F.lit(epoch_seconds))
-    due = read_range(spark, subscription.topic, 0, head).where(is_due)
-    (position,) = due.agg(F.coalesce(F.min("position"), F.lit(head))).first()
-    subscription.seek(position)
-    return position
+    older = read_range(spark, subscription, range(subscription.head())).where(~is_due)
+    (position,) = older.agg(F.coalesce(F.max("position") + 1, F.lit(0))).first()
+    stragglers = read_range(spark, subscription, range(position)).where(is_due)
+    subscription.seek(position, copy_aside(subscription, stragglers))
+    return subscription.backlog()
 
 
 def subscribe_all(broker: Broker, subscriptions: DataFrame, stored: DataFrame) -> None:
     """Create a table of subscriptions, each at its topic's first message since ``created_at``.
 
-    ``stored`` is their topics as ``read_topics`` gives them. One scan finds all starting points,
-    and executors create the subscriptions, which is safe to repeat.
+    ``stored`` is their topics as ``read_positioned`` gives them. One scan finds all starting
+    points, and executors create the subscriptions, which is safe to repeat.
     """
     is_owed = F.col("publish_time") >= F.col("created_at")
     starts = (
@@ -79,7 +126,7 @@ def subscribe_all(broker: Broker, subscriptions: DataFrame, stored: DataFrame) -
         broker.subscribe(row.subscription_name, row.topic_name, row.start, row.ack_deadline_s)
 
     settings = subscriptions.select("subscription_name", "topic_name", "ack_deadline_s")
-    settings.join(starts, "subscription_name", "left").foreach(subscribe)
+    _spread(settings.join(starts, "subscription_name", "left")).foreach(subscribe)
 
 
 def drain_all(
@@ -95,29 +142,52 @@ def drain_all(
     and acknowledges nothing twice. If ``receive`` raises, the messages go back.
     """
     consumer = uuid.uuid4().hex
-    pull_all = F.udf(
-        lambda name: broker.subscription(name).pull_all(consumer), f"array<struct<{PULL_SCHEMA}>>"
-    ).asNondeterministic()
+
+    def pull_all(row: dict) -> list[dict]:
+        pulls = broker.subscription(row["subscription_name"]).pull_all(consumer)
+        return [pull._asdict() for pull in pulls]
 
     def acknowledge(row: Row) -> None:
         broker.subscription(row.subscription_name).acknowledge(Pull(row.epoch, row.start, row.end))
 
     def release(row: Row) -> None:
-        broker.subscription(row.subscription_name).release(consumer)
+        with suppress(UnknownSubscription):
+            broker.subscription(row.subscription_name).release(consumer)
 
-    leased = subscriptions.withColumn("pulls", pull_all("subscription_name"))
-    pulls = materialize(leased.select("subscription_name", "topic_name", F.inline("pulls")))
+    listed = subscriptions.select("subscription_name", "topic_name")
     is_pulled = F.col("position").between(F.col("start"), F.col("end") - 1)
     try:
+        pulls = _ask_each(listed, pull_all, PULL_SCHEMA)
         pulled = read_stored().join(pulls, "topic_name").where(is_pulled)
         receive(pulled.select("subscription_name", *envelope()))
     except Exception:
-        pulls.foreach(release)
+        _spread(listed).foreach(release)
         raise
     pulls.foreach(acknowledge)
 
 
 def with_backlogs(broker: Broker, subscriptions: DataFrame) -> DataFrame:
-    """Add ``n_left``, each named subscription's backlog at the time when the row is computed."""
-    backlog = F.udf(lambda name: broker.subscription(name).backlog(), "bigint")
-    return subscriptions.withColumn("n_left", backlog.asNondeterministic()("subscription_name"))
+    """Add ``n_left``, each named subscription's backlog as it is now."""
+
+    def backlog(row: dict) -> list[dict]:
+        return [{"n_left": broker.subscription(row["subscription_name"]).backlog()}]
+
+    return _ask_each(subscriptions, backlog, "n_left bigint")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Each row costs several requests to storage, so even a small table is worth all cores."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _ask_each(rows: DataFrame, ask: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
+    """Extend each row by each of the answers that executors get for it, and store the result."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answered = [row | answer for row in batch.to_pylist() for answer in ask(row)]
+            yield pa.RecordBatch.from_pylist(answered, arrow_schema)
+
+    return materialize(_spread(rows).mapInArrow(extend, schema))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import time
+from collections.abc import Iterator, Sequence
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ackline.functions.clock import utc_date
-from ackline.journal import Journal
+from ackline.journal import Journal, open_location
 from ackline.session import materialize, read_parquet, shuffle_partitions, write_parquet
+from ackline.sinks.tables import DEFAULT_GRACE_S
 from ackline.sinks.writers import current_writer, is_repeat, writers_after
 
 BY_DAY = ("publish_date",)
@@ -18,6 +22,7 @@ BY_TOPIC_AND_DAY = ("topic", "publish_date")
 
 DEFAULT_FILE_BYTES = 128 * 2**20
 EMPTY_STATE = {"generations": 0, "unfinished": [], "compacted": {}, "writers": {}}
+GENERATION_FOLDER = re.compile(r".*/publish_date=([^/]+)/generation=([0-9]+)")
 
 
 class Archive:
@@ -26,7 +31,7 @@ class Archive:
     Every write, whether a batch or a compaction, is one generation. The journal says which
     generations finished and from which one each compacted day counts, so a reader gets a day's
     old files or its new ones, never both. Replaced files stay in place for readers that are
-    still at work. An archive takes one writer at a time.
+    still at work; see ``expire`` and ``replaced_folders``. An archive takes one writer at a time.
     """
 
     def __init__(self, location: str, folders: Sequence[str] = BY_TOPIC_AND_DAY) -> None:
@@ -34,6 +39,7 @@ class Archive:
         self._data = f"{location}/data"
         self._journal = Journal(f"{location}/journal")
         self._folders = (self._journal.latest() or {}).get("folders", list(folders))
+        self._finished_at: dict[int, float] = {}
 
     def write(self, batch: DataFrame, batch_no: int) -> None:
         """Add a batch with about one file per folder; a busy folder is shared among tasks."""
@@ -89,6 +95,36 @@ class Archive:
             self._write_generation(rows.select(*current.columns), replaced_days=days)
         return days
 
+    def expire(self, grace_s: float = DEFAULT_GRACE_S) -> int:
+        """Remove the folders that this object wrote and compacted away ``grace_s`` ago or more.
+
+        Returns their number. What other runs wrote is never removed, only listed below.
+        """
+        files, data = open_location(self._data)
+        cutoff = time.monotonic() - grace_s
+        due = {number for number, finished in self._finished_at.items() if finished <= cutoff}
+        own = [
+            folder
+            for folder, generation, successor in self._replaced()
+            if generation in self._finished_at and successor in due
+        ]
+        for folder in own:
+            files.delete_dir(data + folder)
+        return len(own)
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that no new reader will open. Without them the data is plain Parquet."""
+        return sorted(self._data + folder for folder, _, _ in self._replaced())
+
+    def _replaced(self) -> Iterator[tuple[str, int, int]]:
+        """Each replaced folder within the data, its generation and the one that replaces it."""
+        compacted = (self._journal.latest() or EMPTY_STATE)["compacted"]
+        files, data = open_location(self._data)
+        for entry in files.get_file_info(FileSelector(data, allow_not_found=True, recursive=True)):
+            match = GENERATION_FOLDER.fullmatch(entry.path.removeprefix(data))
+            if match and int(match[2]) < compacted.get(match[1], 0):
+                yield match[0], int(match[2]), compacted[match[1]]
+
     def _with_folders(self, messages: DataFrame) -> DataFrame:
         """The topic's folder is a portable form of its name; the rows keep the exact name."""
         portable = F.url_encode(F.substring_index("topic_name", "/", -1)).substr(1, 60)
@@ -120,6 +156,7 @@ class Archive:
         rows = rows.withColumn("generation", F.lit(generation))
         write_parquet(rows, self._data, mode="append", partitionBy=[*self._folders, "generation"])
         self._journal.advance(finished)
+        self._finished_at[generation] = time.monotonic()
 
 
 def _is_current(state: dict) -> Column:

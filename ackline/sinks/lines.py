@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from ackline.journal import open_location
+from ackline.session import require_unambiguous
 
 LINE_PREFIX = "Data : "
 BUFFER_BYTES = 2**20
 
 
+def data_line(message: Row) -> str:
+    """A message's line."""
+    return LINE_PREFIX + message.data
+
+
 def print_line(message: Row) -> None:
     """Print a message's line to the output of the executor that handles it."""
-    print(LINE_PREFIX + message.data, flush=True)
+    print(data_line(message), flush=True)
 
 
 class LineRecorder:
@@ -23,10 +30,11 @@ class LineRecorder:
 
     A file gets its final name when its task ends, which is before the batch commits. A task that
     runs again produces the same file, so every message is recorded once. Use one folder for
-    each checkpoint.
+    each checkpoint or run. A message for which ``render`` raises is recorded without a line.
     """
 
-    def __init__(self, location: str) -> None:
+    def __init__(self, location: str, render: Callable[[Row], str] = data_line) -> None:
+        self._render = render
         self._location = location
         self._files, self._folder = open_location(location)
         self._files.create_dir(self._folder)
@@ -40,8 +48,11 @@ class LineRecorder:
 
     def process(self, message: Row) -> None:
         """Record one message."""
-        record = {"messageId": message.messageId, "line": LINE_PREFIX + message.data}
-        self._stream.write(f"{json.dumps(record)}\n".encode())
+        record = {"messageId": message.messageId}
+        try:
+            record["line"] = self._render(message)
+        finally:
+            self._stream.write(f"{json.dumps(record)}\n".encode())
 
     def close(self, error: BaseException | None) -> None:
         """Make the file visible, unless the task failed or an earlier attempt finished it."""
@@ -53,5 +64,6 @@ class LineRecorder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything recorded so far."""
+        require_unambiguous(spark, self._location)
         reader = spark.read.schema("messageId string, line string")
         return reader.json(self._location, mode="FAILFAST")

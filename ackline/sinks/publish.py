@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ackline.broker import Broker, Topic
+from ackline.broker import Broker, Subscription, Topic
 from ackline.broker.topic import MESSAGE_SCHEMA, SMALL_ROW_GROUPS
 from ackline.session import read_parquet, write_parquet
 from ackline.sinks.writers import BatchWriter, current_writer
@@ -116,6 +116,15 @@ def attach_files(
     return topic.append([(uri, n_rows) for uri, n_rows in files if n_rows], writer, batch_no)
 
 
+def copy_aside(subscription: Subscription, messages: DataFrame) -> list[tuple[str, int]]:
+    """Write stored messages as ``(uri, row count)`` files that the subscription can requeue."""
+    spark, location = messages.sparkSession, f"{subscription.root}/segments/{uuid.uuid4().hex}"
+    columns = StructType.fromDDL(MESSAGE_SCHEMA).names
+    write_parquet(messages.select(columns), location, **SMALL_ROW_GROUPS)
+    uris = _file_uris(read_parquet(spark, MESSAGE_SCHEMA, location))
+    return [file for file in _describe_files(spark, uris, count_rows, "long") if file[1]]
+
+
 def _in_stored_form(messages: DataFrame) -> DataFrame:
     """The stored columns and the topic's folder. An incomplete message fails the whole write."""
     fields = [

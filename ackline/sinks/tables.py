@@ -1,11 +1,12 @@
 """Parquet tables that a stream keeps current. Pass a table's ``write`` to ``foreachBatch``.
 
 Every write goes to a new folder that counts only once the table's journal names it. Readers
-never see an unfinished write, and no file is overwritten or removed.
+never see an unfinished write, and no file is overwritten.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -21,6 +22,8 @@ from ackline.sinks.writers import current_writer, is_repeat, writers_after
 # A merge rewrites a stored layer that is this small, or that newer layers outweigh this often.
 SMALL_LAYER_BYTES = 8 * 2**20
 LAYER_GROWTH = 4
+# How long replaced files stay for readers that began before they were replaced.
+DEFAULT_GRACE_S = 3600
 
 
 class JournaledTable:
@@ -35,9 +38,9 @@ class JournaledTable:
         """The number of batches stored so far."""
         return len(self._journal)
 
-    def write(self, batch: DataFrame, batch_no: int) -> None:
-        """Store a batch, unless this writer has stored that batch number before."""
-        version, writer = self.n_batches, current_writer(batch)
+    def write(self, batch: DataFrame, batch_no: int, writer: str | None = None) -> None:
+        """Store a batch, unless its writer, by default the running query, has done so before."""
+        version, writer = self.n_batches, writer or current_writer(batch)
         previous = self._journal[version - 1] if version else None
         if is_repeat(previous, writer, batch_no):
             return
@@ -57,7 +60,10 @@ class JournaledTable:
                 "writers": writers_after(previous, writer, batch_no),
             }
 
-        self._journal.advance(committed)
+        self._committed(self._journal.advance(committed))
+
+    def _committed(self, record: dict) -> None:
+        """What to do once a write counts."""
 
     def _prepare(self, batch: DataFrame, previous: dict | None) -> tuple[DataFrame, dict]:
         """The rows to write for a batch, and what to note about them in the journal."""
@@ -98,11 +104,22 @@ class MergeTable(JournaledTable):
     quadratic time, so a large table grows in layers, and a batch is merged only with those that
     are cheap to rewrite. That keeps the number of layers, and of rewrites per row, logarithmic;
     ``read`` combines the layers that remain.
+
+    A layer that this object wrote and later merged away is removed once ``grace_s`` has passed,
+    so a long-running stream does not pile up files. Those of other runs are never touched.
     """
 
-    def __init__(self, location: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def __init__(
+        self,
+        location: str,
+        combine: Callable[[DataFrame], DataFrame],
+        grace_s: float = DEFAULT_GRACE_S,
+    ) -> None:
         super().__init__(location)
         self._combine = combine
+        self._grace_s = grace_s
+        self._own_layers: set[str] = set()
+        self._replaced_at: dict[str, float] = {}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's current rows."""
@@ -117,6 +134,16 @@ class MergeTable(JournaledTable):
             batch = batch.unionByName(self._scan(batch.sparkSession, absorbed))
         return self._combine(batch), {"below": layers[:n_kept]}
 
+    def _committed(self, record: dict) -> None:
+        now, live = time.monotonic(), {folder for folder, _ in self._layers(record)}
+        self._replaced_at |= dict.fromkeys(self._own_layers - live, now)
+        self._own_layers = (self._own_layers & live) | {record["folder"]}
+        for folder, replaced_at in list(self._replaced_at.items()):
+            if now - replaced_at >= self._grace_s:
+                del self._replaced_at[folder]
+                files, path = open_location(f"{self.location}/{folder}")
+                files.delete_dir(path)
+
     @staticmethod
     def _layers(record: dict) -> list[tuple[str, int]]:
         """The live folders, oldest first, each with its size in bytes."""
@@ -126,13 +153,15 @@ class MergeTable(JournaledTable):
 class UpsertTable(MergeTable):
     """Holds the newest row per key: the sink for an aggregate in update output mode."""
 
-    def __init__(self, location: str, keys: Sequence[str]) -> None:
-        super().__init__(location, self._newest)
+    def __init__(
+        self, location: str, keys: Sequence[str], grace_s: float = DEFAULT_GRACE_S
+    ) -> None:
+        super().__init__(location, self._newest, grace_s)
         self._keys = keys
 
-    def write(self, batch: DataFrame, batch_no: int) -> None:
+    def write(self, batch: DataFrame, batch_no: int, writer: str | None = None) -> None:
         """Insert the batch's new keys and replace the rows of its known ones."""
-        super().write(batch.withColumn("_version", F.lit(self.n_batches)), batch_no)
+        super().write(batch.withColumn("_version", F.lit(self.n_batches)), batch_no, writer)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest row of every key."""

@@ -33,18 +33,23 @@ class SourceOptions:
     num_partitions: int | None
     consumer_id: str
     max_pulls: int | None
+    end_position: int | None
+    single_writer: bool
     columns: tuple[str, ...]
 
 
-def parse_options(source: str, options: Mapping[str, object]) -> SourceOptions:
+def parse_options(
+    source: str, options: Mapping[str, object], default_root: str | None = None
+) -> SourceOptions:
     """Check the options of a source, or raise a ValueError that names the faulty one.
 
     Keys ignore case, None means unset and unknown keys are ignored. So is ``numPartitions`` for
-    the plain source.
+    the plain source. ``path`` may be left out if there is a ``default_root``.
     """
     if source not in (SLICED, PLAIN):
         raise ValueError(f"unknown source {source!r}: use {SLICED!r} or {PLAIN!r}")
     given = {key.lower(): value for key, value in options.items()}
+    given["path"] = given.get("path") or default_root
     for key in REQUIRED_OPTIONS:
         if given.get(key.lower()) is None:
             raise ValueError(f"the option {key} is required")
@@ -61,6 +66,8 @@ def parse_options(source: str, options: Mapping[str, object]) -> SourceOptions:
         num_partitions=num_partitions,
         consumer_id=str(given.get("consumerid") or uuid.uuid4().hex),
         max_pulls=_count(given, "maxPulls"),
+        end_position=_position(given.get("endposition")),
+        single_writer=str(given.get("singlewriter")).lower() == "true",
         columns=_columns(given.get("columns")),
     )
 
@@ -83,6 +90,12 @@ def _count(given: Mapping[str, object], key: str) -> int | None:
     return int(text)
 
 
+def _position(given: object) -> int | None:
+    if given is not None and not re.fullmatch(COUNT_PATTERN, str(given)):
+        raise ValueError(f"endPosition must be a whole number, not {given!r}")
+    return None if given is None else int(str(given))
+
+
 def _columns(listed: object) -> tuple[str, ...]:
     known = ENVELOPE_SCHEMA.fieldNames()
     names = known if listed is None else [name.strip() for name in str(listed).split(",")]

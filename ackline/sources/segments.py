@@ -52,12 +52,24 @@ def read_envelopes(
             for batch in parquet.iter_batches(n_rows, [number], stored, use_threads=False):
                 wanted = batch[max(first_row - row, 0) : end_row - row]
                 if len(wanted):
-                    yield _envelopes(wanted, columns)
+                    yield to_envelopes(wanted, columns)
                 row += len(batch)
                 if row >= end_row:
                     return
 
 
+def to_envelopes(
+    messages: pa.RecordBatch, columns: Sequence[str] = tuple(STORED_AS)
+) -> pa.RecordBatch:
+    """Stored messages as ``columns`` of their envelopes."""
+    conversions = {
+        "messageId": lambda ids: ids.cast(pa.string()),
+        "data": decode_payloads,
+        "publishTime": _epoch_seconds,
+    }
+    return pa.record_batch({name: conversions[name](messages[STORED_AS[name]]) for name in columns})
+
+
 def decode_payloads(payloads: pa.Array) -> pa.Array:
     """Read bytes as UTF-8, each maximal ill-formed subpart becoming U+FFFD.
 
@@ -81,12 +93,3 @@ def _open(uri: str) -> pq.ParquetFile:
 
 def _epoch_seconds(times: pa.Array) -> pa.Array:
     return pa.array(times.cast(pa.timestamp("us")).cast(pa.int64()).to_numpy() // SECOND_US)
-
-
-def _envelopes(messages: pa.RecordBatch, columns: Sequence[str]) -> pa.RecordBatch:
-    conversions = {
-        "messageId": lambda ids: ids.cast(pa.string()),
-        "data": decode_payloads,
-        "publishTime": _epoch_seconds,
-    }
-    return pa.record_batch({name: conversions[name](messages[STORED_AS[name]]) for name in columns})

@@ -2,53 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from hashlib import md5
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ackline.broker import Broker, Segment, Topic
+from ackline.broker import Broker, Segment, Subscription
 from ackline.broker.topic import MESSAGE_SCHEMA
 from ackline.session import read_parquet
 
-# Up to this many files (about 100 MB of names) the file list is broadcast; beyond it, shuffled.
-MAX_BROADCAST_FILES = 500_000
+# Positions come from a broadcast list of files, of which none is longer than this (about 10 MB).
+FILES_PER_LIST = 50_000
 
 
 def read_topics(spark: SparkSession, broker: Broker, names: Iterable[str]) -> DataFrame:
-    """Every stored message of the named topics, with its ``topic_name`` and ``position``."""
+    """Every stored message of the named topics with its ``topic_name``, by plain scans.
+
+    Files written by publishing hold their topic's name, and attached ones are given it.
+    """
+    published, scans = [], []
+    for name in names:
+        own_folder, attached = f"/folder={md5(name.encode()).hexdigest()}/", []
+        for segment in broker.topic(name).segments():
+            (published if own_folder in segment.uri else attached).append(unquote(segment.uri))
+        if attached:
+            messages = read_parquet(spark, MESSAGE_SCHEMA, *attached)
+            scans.append(messages.select(F.lit(name).alias("topic_name"), "*"))
+    named = read_parquet(spark, f"topic_name string, {MESSAGE_SCHEMA}", *published)
+    return reduce(DataFrame.union, scans, named)
+
+
+def read_positioned(spark: SparkSession, broker: Broker, names: Iterable[str]) -> DataFrame:
+    """Like ``read_topics``, and with each message's ``position`` in its topic."""
     return _scan(spark, [(name, file) for name in names for file in broker.topic(name).segments()])
 
 
-def read_range(spark: SparkSession, topic: Topic | None, start: int, end: int) -> DataFrame:
-    """The messages from position ``start`` up to ``end``; other files are not opened.
+def read_range(spark: SparkSession, subscription: Subscription, positions: range) -> DataFrame:
+    """A subscription's messages at some positions, with those; other files are not opened."""
+    messages = _scan(spark, [(None, file) for file in subscription.segments(positions)])
+    is_wanted = F.col("position").between(positions.start, positions.stop - 1)
+    return messages.where(is_wanted).drop("topic_name")
 
-    None stands for a subscription's deleted topic, which holds nothing.
-    """
-    segments = topic.segments(start, end) if topic else []
-    messages = _scan(spark, [(topic.name, file) for file in segments])
-    return messages.where(F.col("position").between(start, end - 1))
-
-
-def _scan(spark: SparkSession, files: list[tuple[str, Segment]]) -> DataFrame:
-    listing = spark.createDataFrame(
-        pa.table(
-            {
-                "topic_name": pa.array([name for name, _ in files], pa.string()),
-                "uri": pa.array([file.uri for _, file in files], pa.string()),
-                "start": pa.array([file.start for _, file in files], pa.int64()),
-            }
-        )
+
+def read_backlog(spark: SparkSession, subscription: Subscription) -> DataFrame:
+    """The messages that a subscription has not acknowledged, with their ``position``."""
+    ranges = subscription.unacknowledged() or [range(0)]
+    return reduce(DataFrame.union, [read_range(spark, subscription, part) for part in ranges])
+
+
+def _scan(spark: SparkSession, files: Sequence[tuple[str | None, Segment]]) -> DataFrame:
+    groups = list(batched(files, FILES_PER_LIST)) or [()]
+    return reduce(DataFrame.union, [_scan_group(spark, group) for group in groups])
+
+
+def _scan_group(spark: SparkSession, files: Sequence[tuple[str | None, Segment]]) -> DataFrame:
+    listing = pa.table(
+        {
+            "topic_name": pa.array([name for name, _ in files], pa.string()),
+            "uri": pa.array([file.uri for _, file in files], pa.string()),
+            "start": pa.array([file.start for _, file in files], pa.int64()),
+        }
     )
-    if len(files) <= MAX_BROADCAST_FILES:
-        listing = F.broadcast(listing)
-    paths = sorted({unquote(file.uri) for _, file in files})
-    stored = read_parquet(spark, MESSAGE_SCHEMA, *paths)
+    stored = read_parquet(spark, MESSAGE_SCHEMA, *sorted({unquote(file.uri) for _, file in files}))
     position = F.col("start") + F.col("row_index")
     return (
         stored.select("*", F.col("_metadata.file_path").alias("uri"), "_metadata.row_index")
-        .join(listing, "uri")
+        .join(F.broadcast(spark.createDataFrame(listing)), "uri")
         .select("topic_name", position.alias("position"), *stored.columns)
     )

@@ -7,25 +7,37 @@ executors read the messages straight from the topic's files.
 
 from __future__ import annotations
 
+import json
 import logging
+import os
+import signal
 from collections.abc import Callable, Iterator, Mapping
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+    StreamingQueryProgress,
+)
 from pyspark.sql.types import StructType
 
-from ackline.broker import Broker, Pull
+from ackline.broker import Broker, Pull, Subscription
 from ackline.broker.subscription import NOTHING_PULLED
 from ackline.functions.envelope import ENVELOPE_SCHEMA
+from ackline.session import require_unambiguous
 from ackline.sources.options import PLAIN, SLICED, SourceOptions, parse_options
 from ackline.sources.segments import read_envelopes
 from ackline.sources.slices import even_slices, file_pieces, fixed_slices
 
 FIXED_SCHEMA_ERROR = "the %s source has a fixed schema and takes no other"
 
-_registered: WeakSet[SparkSession] = WeakSet()
+# The sessions that know the sources, each with its default root.
+_registered: WeakKeyDictionary[SparkSession, str | None] = WeakKeyDictionary()
 
 
 def pull_at(offset: Mapping) -> Pull:
@@ -33,14 +45,44 @@ def pull_at(offset: Mapping) -> Pull:
     return Pull(offset["epoch"], offset["start"], offset["end"])
 
 
+def committed_offsets(progress: StreamingQueryProgress) -> list[dict]:
+    """The offsets of these sources in the batch that ``progress`` reports as committed."""
+    offsets = [source["endOffset"] for source in json.loads(progress.json)["sources"]]
+    fields = {"subscription", *Pull._fields}
+    return [offset for offset in offsets if isinstance(offset, dict) and fields <= offset.keys()]
+
+
+def _open_subscription(options: SourceOptions) -> Subscription:
+    return Broker(options.root, options.single_writer).subscription(options.subscription_name)
+
+
+class Acknowledger(StreamingQueryListener):
+    """Acknowledges each batch as soon as it is committed.
+
+    A source itself hears of a commit only at the next trigger, and so never of the last one.
+    """
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """Nothing has been pulled yet."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        for offset in committed_offsets(event.progress):
+            if "root" in offset:
+                broker = Broker(offset["root"])
+                broker.subscription(offset["subscription"]).acknowledge(pull_at(offset))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """The reader hands back what it still holds."""
+
+
 class SubscriptionReader(DataSourceStreamReader):
     """Turns triggers into pulls, and commits into acknowledgements."""
 
     def __init__(self, options: SourceOptions, cut: Callable[[range], list[range]]) -> None:
         self._options = options
         self._cut = cut
-        self._subscription = Broker(options.root).subscription(options.subscription_name)
-        self._newest = NOTHING_PULLED
+        self._subscription = _open_subscription(options)
+        self._newest = self._offset(NOTHING_PULLED)
         self._in_progress: Pull | None = None
         self._pulls_made = 0
 
@@ -54,25 +96,28 @@ class SubscriptionReader(DataSourceStreamReader):
         Spark asks only once the previous batch is committed, but calls ``commit`` only when a
         further batch follows. Acknowledging here covers the last batch before a quiet spell.
         """
+        # Spark ends this process with a signal, and would otherwise never get to call stop().
+        signal.signal(signal.SIGTERM, self._stop_and_exit)
         if self._in_progress is not None:
             self._subscription.acknowledge(self._in_progress)
             self._in_progress = None
-        if self._pulls_made != self._options.max_pulls:
-            pull = self._subscription.pull(self._options.consumer_id, self._options.max_messages)
-            if pull is not None:
-                self._newest = pull
+        options = self._options
+        if self._pulls_made != options.max_pulls:
+            bounds = options.max_messages, options.end_position
+            if (pull := self._subscription.pull(options.consumer_id, *bounds)) is not None:
+                self._newest = self._offset(pull)
                 self._pulls_made += 1
-        return self._offset(self._newest)
+        return self._newest
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         """Give each slice its file pieces. After a restart this call restores the position."""
         if end["subscription"] != self._subscription.name:
             raise ValueError(f"this checkpoint belongs to {end['subscription']}")
-        pull = self._newest = self._in_progress = pull_at(end)
-        if start == end:
+        self._newest = end
+        pull = self._in_progress = pull_at(end)
+        if pull == pull_at(start):
             return []
-        segments = self._subscription.topic.segments(pull.start, pull.end)
-        slices = self._cut(range(pull.start, pull.end))
+        segments, slices = self._subscription.segments(pull.positions), self._cut(pull.positions)
         return [InputPartition(file_pieces(segments, positions)) for positions in slices]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -88,8 +133,16 @@ class SubscriptionReader(DataSourceStreamReader):
         """Hand an unfinished pull back to the subscription."""
         self._subscription.release(self._options.consumer_id)
 
+    def _stop_and_exit(self, *_: object) -> None:
+        try:
+            self.stop()
+        finally:
+            os._exit(0)
+
     def _offset(self, pull: Pull) -> dict:
-        return {"subscription": self._subscription.name, **pull._asdict()}
+        """The root is for the ``Acknowledger``, which must not become a second writer."""
+        where = {} if self._options.single_writer else {"root": self._subscription.root}
+        return {**where, "subscription": self._subscription.name, **pull._asdict()}
 
 
 class SubscriptionSource(DataSource):
@@ -97,12 +150,13 @@ class SubscriptionSource(DataSource):
 
     # Planning runs in a process without a session; register_sources fills these in.
     default_parallelism = 1
+    default_root: str | None = None
     log_level = logging.WARNING
 
     def __init__(self, options: dict[str, str]) -> None:
         super().__init__(options)
-        self.settings = parse_options(self.name(), options)
-        Broker(self.settings.root).subscription(self.settings.subscription_name)
+        self.settings = parse_options(self.name(), options, self.default_root)
+        _open_subscription(self.settings)
         self.own_schema = StructType([ENVELOPE_SCHEMA[name] for name in self.settings.columns])
         self.caller_gave_schema = True
 
@@ -153,17 +207,23 @@ class PlainSource(SubscriptionSource):
         return even_slices(positions, self.default_parallelism)
 
 
-def register_sources(spark: SparkSession) -> None:
-    """Make ``readStream.format("sliced")`` and ``readStream.format("plain")`` available."""
-    if spark in _registered:
+def register_sources(spark: SparkSession, root: str | None = None) -> None:
+    """Make ``readStream.format("sliced")`` and ``readStream.format("plain")`` available.
+
+    Once a broker's ``root`` has been given, the sources need no option ``path``.
+    """
+    if spark not in _registered:
+        spark.streams.addListener(Acknowledger())
+    elif root in (None, _registered[spark]):
         return
     session_facts = {
         "default_parallelism": spark.sparkContext.defaultParallelism,
+        "default_root": root,
         "log_level": logging.getLogger("ackline").getEffectiveLevel(),
     }
     for source in (SlicedSource, PlainSource):
         spark.dataSource.register(type(source.__name__, (source,), session_facts))
-    _registered.add(spark)
+    _registered[spark] = root
 
 
 def read_stream(
@@ -181,7 +241,7 @@ def read_stream(
     source = source.lower()
     if source == PLAIN and schema is not None:
         raise ValueError(FIXED_SCHEMA_ERROR % source)
-    parse_options(source, options)
+    require_unambiguous(spark, parse_options(source, options, _registered.get(spark)).root)
     register_sources(spark)
     given = {key: str(value) for key, value in options.items() if value is not None}
     return spark.readStream.format(source).options(**given).load()

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ackline.functions.events import integer_member, number_member, string_member, with_members
 
+CHANGE_KINDS = ("put", "delete")
+
 
 def key_changes(messages: DataFrame) -> DataFrame:
     """The puts and deletes among the messages."""
+    return key_events(messages, CHANGE_KINDS)
+
+
+def key_events(messages: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The events of some kinds that have a key and a time."""
     members = {
         "event_key": string_member("key"),
         "ts_ms": integer_member("ts"),
@@ -19,7 +28,7 @@ def key_changes(messages: DataFrame) -> DataFrame:
     return (
         with_members(messages, **members)
         .select("messageId", *members)
-        .where(F.col("kind").isin("put", "delete"))
+        .where(F.col("kind").isin(*kinds))
         .dropna(subset=["event_key", "ts_ms"])
     )
 

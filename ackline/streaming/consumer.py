@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-import json
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,21 +13,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from ackline.broker import Pull, Subscription
+from ackline.journal import is_object_store
 from ackline.sources.options import DEFAULT_MAX_MESSAGES, SLICED, address_options
-from ackline.sources.stream import pull_at, read_stream
+from ackline.sources.stream import committed_offsets, pull_at, read_stream
 from ackline.streaming.queries import start_query
 
+log = logging.getLogger(__name__)
+
 DEFAULT_HANDLING_TIME_S = 30
 
 
 def committed_pulls(progress: StreamingQueryProgress) -> list[tuple[str, Pull]]:
     """The subscription names and pulls of the batch that ``progress`` reports as committed."""
-    offsets = [source["endOffset"] for source in json.loads(progress.json)["sources"]]
-    return [
-        (offset["subscription"], pull_at(offset))
-        for offset in offsets
-        if isinstance(offset, dict) and isinstance(offset.get("subscription"), str)
-    ]
+    return [(offset["subscription"], pull_at(offset)) for offset in committed_offsets(progress)]
 
 
 class Consumer:
@@ -60,10 +58,12 @@ class Consumer:
         max_pulls: int | None = None,
         columns: Sequence[str] | None = None,
         key_file: str = "",
+        only_waiting: bool = False,
     ) -> DataFrame:
         """The subscription as a stream of envelopes, or of those of their ``columns`` alone.
 
-        With ``max_pulls``, a run ends after that many batches.
+        With ``max_pulls``, a run ends after that many batches. With ``only_waiting``, it takes
+        nothing that is published after this call, so a drain ends however busy the topic is.
         """
         self._subscriptions[subscription.name] = subscription
         options = {
@@ -73,6 +73,8 @@ class Consumer:
             "maxMessages": max_messages,
             "numPartitions": num_partitions,
             "maxPulls": max_pulls,
+            "endPosition": subscription.head() if only_waiting else None,
+            "singleWriter": is_object_store(subscription.root),
             "columns": None if columns is None else ",".join(columns),
             "consumerId": self.consumer_id,
         }
@@ -105,9 +107,16 @@ class Consumer:
                 raise RuntimeError(f"{self.query_name} was stopped before it had caught up")
             query.processAllAvailable()
 
-    def drain(self, writer: DataStreamWriter, trigger_s: float = 0) -> None:
-        """Run a query until there is nothing left for it to pull."""
+    def drain(self, writer: DataStreamWriter, trigger_s: float = 0) -> int:
+        """Run a query until there is nothing left for it to pull; return the backlog that stays.
+
+        That is what other consumers hold, or what lies beyond the limits of its streams.
+        """
         self.run(writer, time_limit_s=None, trigger_s=trigger_s)
+        n_left = sum(subscription.backlog() for subscription in self._subscriptions.values())
+        if n_left:
+            log.warning("%s has ended with %d messages unacknowledged", self.query_name, n_left)
+        return n_left
 
     def drain_to_parquet(self, rows: DataFrame, location: str) -> DataFrame:
         """Drain a stream into Spark's exactly-once Parquet sink; return what the sink holds."""
@@ -134,7 +143,8 @@ class Consumer:
 
         The handler is a function of a row, or an object with ``process`` and optionally ``open``
         and ``close``. A batch is acknowledged once the handler has returned for all its
-        messages; if it raises, the query fails and the batch stays unacknowledged.
+        messages; if it raises, the query fails and the batch stays unacknowledged. To go on
+        past failing messages, use ``handle_messages`` instead.
         """
         self.run(messages.writeStream.foreach(handler), time_limit_s)
 

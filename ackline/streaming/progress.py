@@ -68,7 +68,6 @@ class ProgressRecorder(StreamingQueryListener):
             **pull._asdict(),
             **progress.observedMetrics[OBSERVATION].asDict(),
             "batch_no": progress.batchId,
-            "n_left": self._subscription.head() - pull.end,
         }
         self._journal.append(record)
 
@@ -79,11 +78,10 @@ class ProgressRecorder(StreamingQueryListener):
     def report(self, spark: SparkSession) -> DataFrame:
         """Each non-empty batch, with the number that the subscription noted as acknowledged."""
         batches = spark.read.schema(
-            f"{PULL_SCHEMA}, batch_no bigint, n_messages bigint, n_left bigint, "
-            "newest_publish_time bigint"
+            f"{PULL_SCHEMA}, batch_no bigint, n_messages bigint, newest_publish_time bigint"
         ).json([self._journal.record_files] if len(self._journal) else [])
         acknowledged = (
-            spark.read.schema(f"acked struct<{PULL_SCHEMA}, n_acked bigint>")
+            spark.read.schema(f"acked struct<{PULL_SCHEMA}, n_acked bigint, n_left bigint>")
             .json(self._subscription.journal.record_files)
             .select("acked.*")
         )
