@@ -43,9 +43,10 @@ def values_of(result: DataFrame | pa.Table, column: str) -> list:
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
-    """The result has the statement's columns and rows. Only doubles may differ, by rounding."""
+    """The result has the statement's columns, types and rows. Doubles may differ by rounding."""
     expected = run_sql(data_dir, statement)
-    assert result.schema.names == expected.schema.names
+    result = result if isinstance(result, pa.Table) else result.toArrow()
+    assert _columns(result) == _columns(expected)
     found, wanted = rows_of(result), rows_of(expected)
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted, strict=True):
@@ -53,6 +54,14 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: s
             assert row == tuple(map(_tolerant, wanted_row))
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    return f"list of {_type_name(kind.value_type)}" if pa.types.is_list(kind) else str(kind)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(UTC)

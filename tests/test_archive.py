@@ -43,6 +43,20 @@ def test_readers_see_a_days_old_files_or_its_new_ones(spark, inbox, fragmented):
     assert fragmented.compact(spark) == []
 
 
+def test_after_expiry_the_archive_is_plain_parquet(spark, inbox, fragmented, tmp_path):
+    report = compact_and_report(spark, fragmented, grace_s=0).toArrow()
+    assert len(list(tmp_path.rglob("*.parquet"))) == sum(values_of(report, "n_files_after"))
+    assert sum(values_of(report, "n_messages")) == inbox.count()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/data"), *inbox.columns) == rows_of(inbox)
+
+
+def test_what_another_run_wrote_is_listed_but_not_removed(spark, fragmented, tmp_path):
+    old = sorted(map(str, tmp_path.glob("data/*/generation=0")))
+    later_run = Archive(str(tmp_path))
+    later_run.compact(spark)
+    assert (later_run.expire(grace_s=0), later_run.replaced_folders()) == (0, old)
+
+
 def test_a_large_day_is_rewritten_into_files_of_the_set_size(spark, inbox, fragmented):
     largest = max(values_of(fragmented.folder_sizes(spark), "stored_bytes"))
     fragmented.compact(spark, file_bytes=largest // 3 + 1)

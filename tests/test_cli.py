@@ -1,19 +1,26 @@
-"""The commands, run in this process on the tests' session."""
+"""The commands, run on the tests' session unless their output comes from Spark's own processes."""
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from inspect import getdoc
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from ackline import jobs
+from ackline import jobs, publish, text_messages
 from ackline.cli import build_parser, main
 from ackline.jobs.checkpoints import RESUME_POINTS_SQL
 from ackline.jobs.publishing import ACCEPTED_BODIES_SQL
 from ackline.sinks.archive import BY_DAY, Archive
 from ackline.sources.tables import load_table
 from tests.comparing import assert_matches_sql, sql_rows, values_of
-from tests.queues import SUBSCRIPTION, TOPIC, waiting_numbers
+from tests.queues import SUBSCRIPTION, TOPIC, FolderClient, add_numbers, waiting_numbers
+
+REPOSITORY = Path(__file__).resolve().parents[1]
 
 
 @pytest.fixture
@@ -68,6 +75,47 @@ def test_streaming_until_nothing_is_left(command, broker, arguments):
     assert subscription.backlog() == 0
 
 
+@pytest.mark.parametrize(
+    ("arguments", "line"), [(["console", "--trigger", "0"], "|{}|"), (["handle"], "Data : {}\n")]
+)
+def test_every_consumed_message_is_printed_in_full(spark, broker, arguments, line):
+    subscription = broker.subscribe(SUBSCRIPTION, TOPIC)
+    texts = [f"the text of message number {number:04d}" for number in range(50)]
+    rows = spark.createDataFrame(texts, "string")
+    publish(broker, text_messages(rows, F.col("value"), TOPIC))
+    submission = "--master local[1] --conf spark.ui.enabled=false pyspark-shell"
+    printed = subprocess.check_output(
+        [sys.executable, "-m", "ackline", *arguments, broker.root, SUBSCRIPTION, "--time-limit=0"],
+        cwd=REPOSITORY,
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": submission},
+        stderr=subprocess.STDOUT,
+        timeout=300,
+    )
+    assert [printed.decode().count(line.format(text)) for text in texts] == [1] * 50
+    assert subscription.backlog() == 0
+
+
+def test_catching_up_twice_and_handling_each_message(command, spark, broker, tmp_path):
+    waiting_numbers(broker, 5)
+    places = (broker.root, SUBSCRIPTION, tmp_path / "table", tmp_path / "checkpoint")
+    for number in (5, 6):
+        printed = command("catch-up", *places, "--max-messages", 3)
+        assert printed == [f"{SUBSCRIPTION} has 0 messages waiting"]
+        add_numbers(broker, [number])
+    assert values_of(spark.read.parquet(f"{tmp_path}/table"), "publishTime") == list(range(6))
+    failing = command("ack-each", broker.root, SUBSCRIPTION, "--handler", "math:sqrt")
+    assert failing == ["handled 0 messages, 1 calls failed"]
+    assert command("ack-each", broker.root, SUBSCRIPTION) == ["handled 1 messages, 0 calls failed"]
+
+
+def test_a_mirror_goes_on_until_the_hosted_queue_is_empty(command, broker, tmp_path):
+    key_file = tmp_path / "service/key.json"
+    FolderClient(key_file).publish(TOPIC, [b"x"] * 130)
+    client = ["--client", "tests.queues:FolderClient", "--key-file", key_file, "--max-messages", 1]
+    printed = command("mirror", broker.root, tmp_path / "log", SUBSCRIPTION, *client)
+    assert printed == ["mirrored 130 messages"]
+
+
 def test_probes_travel_through_a_hosted_queue_and_its_mirror(command, broker, tmp_path):
     client = ["--client", "tests.queues:FolderClient", "--key-file", tmp_path / "service/key.json"]
     assert command("hosted-probes", TOPIC, "--count", 4, *client) == ["published 4 messages"]
@@ -79,7 +127,8 @@ def test_probes_travel_through_a_hosted_queue_and_its_mirror(command, broker, tm
 def test_compacting_an_archive(command, spark, odd_dir, tmp_path):
     archive = Archive(str(tmp_path), BY_DAY)
     archive.write_unshuffled(load_table(spark, odd_dir, "inbox"), 0)
-    assert command("compact", tmp_path) == ["compacted 5 days"]
+    replaced = sorted(map(str, tmp_path.glob("data/*/generation=0")))
+    assert command("compact", tmp_path) == ["compacted 5 days", *replaced]
     assert values_of(archive.folder_sizes(spark), "n_files") == [1] * 5
 
 

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from ackline import read_topics, text_messages
+from ackline import jobs, read_topics, text_messages
 from ackline.operators.landing import LandingLog, Mirror
 from ackline.operators.outbox import probe_messages
 from ackline.sinks.external import publish_hosted
 from ackline.sources.external import HostedQueue
-from ackline.sources.tables import load_table
+from ackline.sources.tables import load_table, load_tables
 from ackline.streaming.faults import Crash, PlannedFailure
 from tests.comparing import rows_of, values_of
 from tests.queues import SUBSCRIPTION, TOPIC, FolderClient
@@ -78,6 +78,19 @@ def test_a_mirror_takes_a_backlog_over_in_several_runs(spark, broker, connect, l
     assert [broker.subscription(name).backlog() for name in (SUBSCRIPTION, "idle")] == [25, 0]
 
 
+def test_only_listed_subscriptions_are_mirrored(spark, odd_dir, tmp_path, monkeypatch):
+    deliveries, subscriptions = load_tables(spark, odd_dir, "deliveries", "subscriptions")
+    name = subscriptions.join(deliveries, "subscription_name").first().subscription_name
+    is_listed = F.col("subscription_name") == name
+    deliveries.write.parquet(f"{tmp_path}/deliveries.parquet")
+    subscriptions.where(is_listed).write.parquet(f"{tmp_path}/subscriptions.parquet")
+    monkeypatch.setattr("ackline.jobs.sites.workspace", lambda *_: f"{tmp_path}/site")
+    received = jobs.mirror_subscriptions(spark, str(tmp_path))
+    landed = LandingLog(spark, f"{tmp_path}/site/log").read()
+    assert landed.count() == received.count() == deliveries.where(is_listed).distinct().count()
+    assert len(list(tmp_path.glob("site/broker/topics/*"))) == 1
+
+
 def test_requests_hold_one_topic_and_stay_within_their_bounds(spark, connect):
     rows = [*[("a", "x"), ("b", "y" * 4)] * 4, ("c", "z" * 50)]
     texts = spark.createDataFrame(rows, "topic string, text string").coalesce(1)

@@ -30,6 +30,7 @@ from ackline.jobs import (
     tuning,
 )
 from ackline.jobs.sites import Site
+from ackline.streaming.faults import Crash
 from tests.comparing import assert_matches_sql, rows_of, values_of
 
 JOBS_AT_ONCE = 6
@@ -51,6 +52,8 @@ STATEMENTS = {
     "streamed_slice_sizes": consuming.STREAMED_SLICES_SQL,
     "pull_once_and_ack": consuming.TWO_PULLS_SQL,
     "handle_each_message": consuming.MESSAGE_LINES_SQL,
+    "ack_each_message": consuming.HANDLING_OUTCOMES_SQL,
+    "catch_up_on_schedule": consuming.SCHEDULED_LOADS_SQL,
     "stream_progress_metrics": consuming.BATCH_PROGRESS_SQL,
     "stream_while_publishing": consuming.BODIES_BY_WAVE_SQL,
     "fan_out_to_subscriptions": consuming.FAN_OUT_SQL,
@@ -72,6 +75,7 @@ STATEMENTS = {
     "collapse_redeliveries": merging.FIRST_ENVELOPES_SQL,
     "drop_publisher_retries": merging.FIRST_COPIES_SQL,
     "upsert_latest_state": merging.CURRENT_VALUES_SQL,
+    "enrich_requests_as_of": merging.REQUESTS_WITH_VALUES_SQL,
     "merge_delivery_ledger": merging.DELIVERY_LEDGER_SQL,
     "ack_deadline_overruns": merging.DEADLINE_OVERRUNS_SQL,
     "match_requests_to_replies": merging.REQUESTS_WITH_REPLIES_SQL,
@@ -115,6 +119,14 @@ OPEN_COLUMNS = {
     "share_one_subscription": ["consumer_no"],
 }
 PUBLISHING_JOBS = [name for name, columns in OPEN_COLUMNS.items() if "messageId" in columns]
+CRASHING_JOBS = [
+    "archive_by_day",
+    "land_deliveries",
+    "one_stream_two_sinks",
+    "publish_concurrently",
+    "redeliver_after_crash",
+    "relay_by_kind",
+]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
@@ -123,10 +135,11 @@ def data_dir(request):
 
 
 class Run(NamedTuple):
-    """A job's result, and the subscriptions that it made in its own site."""
+    """A job's result, the subscriptions that it made in its own site and its planned failures."""
 
     rows: pa.Table
     subscriptions: list[Subscription]
+    crashes: list[Crash]
 
 
 @pytest.fixture(scope="module")
@@ -134,18 +147,26 @@ def runs(request, spark, data_dir):
     """The jobs of the selected tests. On small tables they mostly wait, so several run at once."""
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    current, subscribe = threading.local(), Site.subscribe
+    current, subscribe, plan_crash = threading.local(), Site.subscribe, Crash.__init__
 
     def subscribe_and_note(*arguments, **terms):
         site = subscribe(*arguments, **terms)
         current.subscriptions.append(site.subscription)
         return site
 
-    def run(name):
-        current.subscriptions = []
-        return Run(getattr(jobs, name)(spark, data_dir).toArrow(), current.subscriptions)
+    def plan_and_note(crash, armed=True):
+        plan_crash(crash, armed)
+        current.crashes += [crash] if armed else []
 
-    with patch.object(Site, "subscribe", subscribe_and_note):
+    def run(name):
+        current.subscriptions, current.crashes = [], []
+        rows = getattr(jobs, name)(spark, data_dir).toArrow()
+        return Run(rows, current.subscriptions, current.crashes)
+
+    with (
+        patch.object(Site, "subscribe", subscribe_and_note),
+        patch.object(Crash, "__init__", plan_and_note),
+    ):
         pool = ThreadPoolExecutor(JOBS_AT_ONCE)
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
@@ -153,10 +174,16 @@ def runs(request, spark, data_dir):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql_and_leaves_no_backlog(name, runs, data_dir):
-    rows, subscriptions = runs[name].result()
+    rows, subscriptions, _ = runs[name].result()
     assert_matches_sql(rows.drop_columns(OPEN_COLUMNS.get(name, [])), data_dir, STATEMENTS[name])
-    if name != "pull_once_and_ack":
-        assert not any(subscription.backlog() for subscription in subscriptions)
+    n_refused = sum(values_of(rows, "waiting")) if name == "ack_each_message" else 0
+    assert sum(subscription.backlog() for subscription in subscriptions) == n_refused
+
+
+@pytest.mark.parametrize("name", CRASHING_JOBS)
+def test_the_planned_failure_really_strikes(name, runs):
+    rows, _, (crash,) = runs[name].result()
+    assert not (rows.num_rows and crash.armed)
 
 
 @pytest.mark.parametrize("name", PUBLISHING_JOBS)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ackline import jobs
 from ackline.functions.envelope import envelope
+from ackline.jobs.sites import MAX_SLICE_MESSAGES, Site
+from ackline.operators import outbox
 from ackline.operators.payloads import typed_events
 from ackline.plans.joins import lookup
 from ackline.plans.running import highest, nearest, row_count, spreads_evenly, total, with_preceding
@@ -126,3 +128,27 @@ def test_reading_envelopes_needs_no_shuffle(spark, sample_dir):
 def test_a_payload_is_parsed_once_and_each_number_typed_once(spark, sample_dir, read, n_numbers):
     plan = plan_of(read(load_table(spark, sample_dir, "inbox").select(*envelope())))
     assert (plan.count("parseJson"), plan.count("schemaOfVariant")) == (1, n_numbers)
+
+
+def test_topics_are_read_back_without_a_join(spark, sample_dir):
+    assert not re.search("Join|Exchange", plan_of(jobs.publish_outbox(spark, sample_dir)))
+
+
+def test_accepted_bodies_are_shuffled_once(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(outbox, "publish", lambda _, rows, __: plans.append(plan_of(rows)) or {})
+    jobs.publish_outbox(spark, sample_dir)
+    assert len(re.findall(r"^\(\d+\) Exchange", plans[0], re.MULTILINE)) == 1
+
+
+def test_a_fan_outs_result_does_not_ask_the_broker_again(spark, odd_dir):
+    assert not re.search("Python|Arrow", plan_of(jobs.fan_out_to_subscriptions(spark, odd_dir)))
+
+
+def test_pulls_stop_growing_with_the_topic_unless_their_number_is_fixed(spark):
+    backlog = Site.open(spark).subscribe("huge")
+    backlog.subscription.topic.append([("file", 10**10)])
+    assert backlog.pull_size(3) == spark.sparkContext.defaultParallelism * MAX_SLICE_MESSAGES
+    assert backlog.pull_size(5, exactly=True) == 2 * 10**9
+    with pytest.raises(ValueError, match="the most is"):
+        backlog.pull_size(3, exactly=True)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ackline import Broker, publish, read_topics, text_messages
+from ackline.broker import Topic
 from ackline.jobs.publishing import DEAD_LETTERS_SQL
 from ackline.operators import dead_letters
 from ackline.operators.dead_letters import DeadLetterMover, dead_messages, open_dead_letters
@@ -29,7 +32,7 @@ def test_messages_get_consecutive_positions_and_the_time_of_publishing(spark, br
     started = time.time()
     for _ in range(2):
         assert publish(broker, probe_messages(spark, TOPIC, 50)) == {TOPIC: 50}
-    stored = read_topics(spark, broker, [TOPIC])
+    stored = stored_topics.read_positioned(spark, broker, [TOPIC])
     assert values_of(stored, "position") == list(range(100))
     assert len(set(values_of(stored, "message_id"))) == 100
     assert all(started <= at.timestamp() <= time.time() for at in values_of(stored, "publish_time"))
@@ -63,10 +66,10 @@ def test_an_ordered_import_keeps_every_column_with_file_lists_of_any_size(
     spark, broker, odd_dir, monkeypatch
 ):
     monkeypatch.setattr(publishing, "MAX_FOOTERS_WITHOUT_A_JOB", 0)
-    monkeypatch.setattr(stored_topics, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr(stored_topics, "FILES_PER_LIST", 2)
     messages = load_table(spark, odd_dir, "messages")
     counts = publishing.import_in_order(broker, messages, F.col("topic_name"))
-    stored = read_topics(spark, broker, counts)
+    stored = stored_topics.read_positioned(spark, broker, counts)
     assert rows_of(stored, *messages.columns) == rows_of(messages)
     by_position = rows_of(stored, "topic_name", "position", "publish_time", "message_id")
     in_publish_order = rows_of(messages, "topic_name", "publish_time", "message_id")
@@ -99,13 +102,29 @@ def test_refused_rows_are_quarantined_once_with_their_reason(spark, broker, tmp_
     assert reasons == [(2, "no_body"), (3, "no_topic"), (4, "unknown_topic")]
 
 
+def test_a_run_repeated_after_a_partial_failure_doubles_nothing(spark, broker, tmp_path):
+    rows = [(1, "a", "x"), (2, "b", "y"), (3, "b", None)]
+    outbox = spark.createDataFrame(rows, "outbox_id bigint, topic_name string, body string")
+    topics, quarantine = outbox.select("topic_name").distinct(), AppendTable(f"{tmp_path}/refused")
+    run, append = partial(publish_table, broker, outbox, topics, quarantine, "monday"), Topic.append
+
+    def append_only_to_a(topic, *arguments):
+        return append(topic, *arguments) if topic.name == "a" else Crash().strike()
+
+    with patch.object(Topic, "append", append_only_to_a), pytest.raises(PlannedFailure):
+        run()
+    assert run().published == {"a": 0, "b": 1}
+    assert values_of(read_topics(spark, broker, "ab"), "payload") == [b"x", b"y"]
+    assert quarantine.read(spark).count() == 1
+
+
 def test_dead_letters_move_once_over_interrupted_and_repeated_runs(
     spark, broker, odd_dir, tmp_path, monkeypatch
 ):
     tables = load_tables(spark, odd_dir, "subscriptions", "deliveries", "ack_requests")
     dead, mover = dead_messages(*tables), DeadLetterMover(broker, str(tmp_path / "moved"))
-    with monkeypatch.context() as patch, pytest.raises(PlannedFailure):
-        patch.setattr(dead_letters, "publish", lambda *_: Crash().strike())
+    with monkeypatch.context() as broken, pytest.raises(PlannedFailure):
+        broken.setattr(dead_letters, "publish", lambda *_: Crash().strike())
         mover.move(dead)
     mover.move(dead)
     assert mover.move(dead) == {}

@@ -6,10 +6,13 @@ from functools import partial
 from threading import Timer
 
 import pytest
+from pyspark.sql import functions as F
 
-from ackline import pull_once, read_topics, rewind
-from ackline.operators.pulling import drain_all
-from ackline.sources.stored import read_range
+from ackline import pull_once, read_backlog, read_topics, rewind
+from ackline.operators.pulling import TableCursor, drain_all
+from ackline.sinks.publish import import_messages
+from ackline.sources.stored import read_positioned, read_range
+from ackline.sources.tables import load_table
 from ackline.streaming.faults import Crash, PlannedFailure
 from tests.comparing import rows_of, values_of
 from tests.queues import SUBSCRIPTION, TOPIC, add_numbers, waiting_numbers
@@ -40,7 +43,7 @@ def test_a_failed_handover_gives_the_messages_back(spark, broker):
 
 
 def test_a_range_opens_only_its_own_files(spark, broker):
-    messages = read_range(spark, waiting_numbers(broker, 45).topic, 17, 19)
+    messages = read_range(spark, waiting_numbers(broker, 45), range(17, 19))
     assert len(messages.inputFiles()) == 2
     assert rows_of(messages, "position", "payload") == [(17, b"17"), (18, b"18")]
 
@@ -54,11 +57,42 @@ def test_rewinding_twice_is_rewinding_once(spark, broker, epoch_seconds, n_waiti
         assert broker.subscription(SUBSCRIPTION).backlog() == n_waiting
 
 
+def test_rewinding_an_unsorted_topic_reopens_exactly_the_due_messages(spark, broker):
+    subscription, seen = broker.subscribe(SUBSCRIPTION, TOPIC), []
+    for numbers in ([50, 1, 60], [2, 70, 3, 80], [90]):
+        add_numbers(broker, numbers)
+    assert [rewind(spark, subscription, 60) for _ in range(2)] == [4, 4]
+    add_numbers(broker, [4])
+    while pull_once(spark, subscription, lambda rows: seen.extend(values_of(rows, "publishTime"))):
+        pass
+    assert (sorted(seen), subscription.head()) == ([4, 60, 70, 80, 90], 9)
+
+
+def test_rewinding_an_imported_topic(spark, broker, odd_dir):
+    inbox = load_table(spark, odd_dir, "inbox")
+    import_messages(broker, inbox.withColumn("topic_name", F.lit(TOPIC)))
+    subscription, seconds = broker.subscribe(SUBSCRIPTION, TOPIC), F.unix_seconds("publish_time")
+    (middle,) = inbox.agg(F.median(seconds).cast("long")).first()
+    rewind(spark, subscription, middle)
+    due = inbox.where(seconds >= middle)
+    assert rows_of(read_backlog(spark, subscription), *inbox.columns) == rows_of(due)
+
+
+def test_a_table_cursor_moves_only_after_a_handover_and_lasts(spark, broker, tmp_path):
+    add_numbers(broker, [3, 1, 2])
+    cursor, seen = partial(TableCursor, read_topics(spark, broker, [TOPIC]), f"{tmp_path}/at"), []
+    with pytest.raises(PlannedFailure):
+        cursor().pull_once(lambda _: Crash().strike())
+    for _ in range(3):
+        cursor().pull_once(lambda rows: seen.append(values_of(rows, "data")), max_messages=2)
+    assert (seen, cursor().backlog()) == ([["1", "2"], ["3"], []], 0)
+
+
 def test_a_failed_fan_out_acknowledges_nothing_and_can_be_run_again(spark, broker):
     both = [waiting_numbers(broker, 4), broker.subscribe("late", TOPIC, start=3)]
     rows = [(subscription.name, TOPIC) for subscription in both]
     listed = spark.createDataFrame(rows, "subscription_name string, topic_name string")
-    drain = partial(drain_all, broker, listed, partial(read_topics, spark, broker, [TOPIC]))
+    drain = partial(drain_all, broker, listed, partial(read_positioned, spark, broker, [TOPIC]))
     with pytest.raises(PlannedFailure):
         drain(lambda _: Crash().strike())
     assert [subscription.backlog() for subscription in both] == [4, 1]

@@ -9,9 +9,11 @@ from shutil import copyfile
 import pytest
 
 from ackline import jobs
-from ackline.jobs.sites import Site, takes_folder
+from ackline.jobs.consuming import count_united_texts
+from ackline.jobs.sites import Site, takes_folder, topic_name
 from ackline.streaming.faults import PlannedFailure
 from tests.comparing import assert_matches_sql, rows_of
+from tests.queues import add_numbers
 from tests.test_jobs import JOBS_AT_ONCE, OPEN_COLUMNS, STATEMENTS
 
 # A letter that has been moved stays moved, even if its acknowledgement turns up in a later file.
@@ -62,3 +64,12 @@ def test_planned_failures_strike_only_in_a_rehearsal(spark, tmp_path):
     Site.open(spark, str(tmp_path)).crash().strike()
     with pytest.raises(PlannedFailure):
         Site.open(spark).crash().strike()
+
+
+def test_united_topics_are_counted_apart_and_both_emptied(spark, tmp_path):
+    site = Site.open(spark, str(tmp_path))
+    for origin, numbers in {"long": [1, 22, 22, 1, 1], "short": [22]}.items():
+        add_numbers(site.broker, numbers, topic_name(origin))
+    counts = rows_of(count_united_texts(site, {"long": 3, "short": 1}))
+    assert counts == [("long", "1", 3, 1), ("long", "22", 2, 2), ("short", "22", 1, 2)]
+    assert not any(site.subscribe(origin).subscription.backlog() for origin in ("long", "short"))

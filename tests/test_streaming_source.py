@@ -64,6 +64,53 @@ def test_an_ordinary_query_gets_sliced_pulls_and_acknowledges_after_each_commit(
     assert sink.subscription.backlog() == 0
 
 
+def wait_until(condition, limit_s=60):
+    give_up_at = time.monotonic() + limit_s
+    while not condition():
+        assert time.monotonic() < give_up_at
+        time.sleep(0.05)
+
+
+def holders(subscription):
+    return {consumer for _, _, consumer, _ in subscription.journal.latest()["leases"]} - {None}
+
+
+@pytest.mark.parametrize("source", [SLICED, PLAIN])
+def test_three_options_suffice_and_a_stop_between_triggers_leaves_nothing(
+    spark, broker, options, tmp_path, source
+):
+    subscription = waiting_numbers(broker, 7)
+    register_sources(spark, root=options.pop("path"))
+    writer = spark.readStream.format(source).options(**options).load().writeStream.format("noop")
+    query = writer.trigger(processingTime="1 day").start(checkpointLocation=f"{tmp_path}/offsets")
+    try:
+        wait_until(lambda: query.lastProgress)
+    finally:
+        query.stop()
+    wait_until(lambda: subscription.backlog() == 0, limit_s=5)
+    assert not holders(subscription)
+
+
+@pytest.mark.parametrize("source", [SLICED, PLAIN])
+def test_an_ordinary_query_that_fails_hands_its_pull_back(spark, broker, options, consumer, source):
+    sink = Recorder(waiting_numbers(broker, 20))
+    messages = read_stream(spark, source, {**options, "maxMessages": 7})
+    with pytest.raises(StreamingQueryException, match="PlannedFailure"):
+        messages.writeStream.foreachBatch(lambda *_: Crash().strike()).start().awaitTermination()
+    wait_until(lambda: not holders(sink.subscription), limit_s=5)
+    writer = consumer.stream(sink.subscription).writeStream.foreachBatch(sink.write)
+    assert (consumer.drain(writer), sink.numbers) == (0, list(range(20)))
+
+
+def test_a_drain_reports_what_others_hold_and_what_came_after_its_start(broker, consumer):
+    sink = Recorder(waiting_numbers(broker, 10))
+    sink.subscription.pull("another consumer", 3)
+    messages = consumer.stream(sink.subscription, 4, only_waiting=True)
+    add_numbers(broker, [10, 11])
+    assert consumer.drain(messages.writeStream.foreachBatch(sink.write)) == 5
+    assert sink.batches == [[[3, 4, 5, 6]], [[7, 8, 9]]]
+
+
 def test_a_named_query_recovers_from_the_sessions_checkpoints(spark, broker, options, tmp_path):
     sink = Recorder(waiting_numbers(broker, 5))
     write = Crash().in_batch(1, after=sink.write)
@@ -108,10 +155,11 @@ def test_a_callers_schema_is_ignored_by_one_source_and_refused_by_the_other(spar
         read_stream(spark, PLAIN, options, schema=ENVELOPE_SCHEMA)
 
 
-def test_the_plain_source_also_refuses_a_schema_given_to_spark(spark, broker, options, consumer):
+@pytest.mark.parametrize(("source", "schema"), [(PLAIN, ENVELOPE_SCHEMA), (SLICED, "x int")])
+def test_a_schema_forced_on_spark_is_refused(spark, broker, options, consumer, source, schema):
     waiting_numbers(broker, 1)
     register_sources(spark)
-    messages = spark.readStream.format(PLAIN).schema(ENVELOPE_SCHEMA).options(**options).load()
+    messages = spark.readStream.format(source).schema(schema).options(**options).load()
     with pytest.raises(StreamingQueryException, match="fixed schema"):
         consumer.drain(messages.writeStream.format("noop"))
 

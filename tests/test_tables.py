@@ -13,6 +13,7 @@ from ackline.sinks.tables import AppendTable, MergeTable, UpsertTable
 from ackline.sinks.writers import to_all
 from ackline.sources.tables import load_tables, stream_table
 from ackline.streaming.duplicates import delivered_envelopes, keep_first_deliveries
+from ackline.streaming.enrichment import EnrichedRequests
 from ackline.streaming.faults import Crash, with_restart
 from ackline.streaming.ledger import DeliveryLedger, ack_facts
 from ackline.streaming.queries import run_available
@@ -121,3 +122,31 @@ def test_the_ledger_takes_acknowledgements_first_and_loads_twice(spark, odd_dir,
     for load in (acknowledgements, arrivals, arrivals):
         DeliveryLedger(str(tmp_path)).merge(load)
     assert_matches_sql(DeliveryLedger(str(tmp_path)).read(spark), odd_dir, DELIVERY_LEDGER_SQL)
+
+
+@pytest.mark.parametrize(("grace_s", "n_folders"), [(0, 2), (3600, 4)])
+def test_a_run_frees_its_own_replaced_layers_after_the_grace(spark, tmp_path, grace_s, n_folders):
+    rows = spark.range(1).withColumn("n", F.lit(1).cast("long"))
+    MergeTable(str(tmp_path), add_up).write(rows, 0)
+    table = MergeTable(str(tmp_path), add_up, grace_s)
+    for batch_no in (1, 2, 3):
+        table.write(rows, batch_no)
+    assert rows_of(table.read(spark)) == [(0, 4)]
+    assert len(list(tmp_path.glob("data-*"))) == n_folders
+
+
+def test_a_late_change_corrects_only_the_requests_that_it_precedes(spark, tmp_path):
+    schema = "messageId string, event_key string, ts_ms bigint, kind string, event_value double"
+    requests = [(f"r{ts}", "k", ts, "request", None) for ts in (15, 20, 40)]
+    batches = [
+        [("p", "k", 10, "put", 1.5), *requests],
+        [("d", "k", 20, "delete", 9.0), ("q", "k", 30, "put", 2.5), ("x", "other", 1, "put", 0.0)],
+        [("r50", "k", 50, "request", None), ("r05", "k", 5, "request", None)],
+    ]
+    table, states = EnrichedRequests(str(tmp_path)), []
+    for batch_no in (0, 1, 1, 2):
+        table.write(spark.createDataFrame(batches[batch_no], schema), batch_no)
+        states.append(rows_of(table.read(spark), "ts_ms", "change_message_id", "event_value"))
+    assert states[0] == [(15, "p", 1.5), (20, "p", 1.5), (40, "p", 1.5)]
+    assert states[1] == states[2] == [(15, "p", 1.5), (20, "d", None), (40, "q", 2.5)]
+    assert states[3] == [(5, None, None), *states[2], (50, "q", 2.5)]
