@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ackline.llm.expressions import indices, row_key, whole_text
-from ackline.llm.shuffles import settle
+from ackline.llm.shuffles import settle, sieved
 from ackline.plans.expressions import with_computed
 
 WINDOW = 13
@@ -23,8 +23,6 @@ SHINGLE = 4
 MAX_HIT_PERCENT = 5
 # All of ASCII but digits and small letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The sieve has 2**20 cells of 64 bits at most, however large the benchmark is.
-SIEVE_CELL_BITS = 20
 
 
 def find_benchmark_passages(
@@ -45,7 +43,7 @@ def find_benchmark_passages(
     reach = F.when(F.col("width") == shingle, max(window - shingle, 0)).otherwise(0)
     first = F.greatest(F.col("position") - reach, F.lit(0))
     around = F.slice("words", first + 1, F.col("position") - first + F.col("width") + reach)
-    sightings = _sieved(_shingles(words, widths), prefixes).select(
+    sightings = sieved(_shingles(words, widths), prefixes, "shingle").select(
         "row",
         "shingle",
         "position",
@@ -153,19 +151,10 @@ def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
     return placed.withColumn("shingle", F.xxhash64(*members))
 
 
-def _sieved(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``shingles`` that are ``wanted`` and few others, chosen before any shuffle."""
-    cell = F.shiftrightunsigned("shingle", 64 - SIEVE_CELL_BITS)
-    bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
-    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return shingles.join(F.broadcast(sieve), passes, "left_semi")
-
-
 def _prefixes(windows: DataFrame, words: DataFrame, widths: list[int]) -> DataFrame:
     """Each window with its ``shingle`` that is rarest in the corpus, and that one's ``offset``."""
     members = _shingles(windows.withColumn("words", F.col("window")), widths)
-    counts = _sieved(_shingles(words, widths), members).groupBy("shingle").count()
+    counts = sieved(_shingles(words, widths), members, "shingle").groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", F.col("position").alias("offset"))
     return (
         members.join(counts, "shingle", "left")

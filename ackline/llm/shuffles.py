@@ -15,6 +15,8 @@ from ackline.session import materialize, shuffle_partitions, using_defaults
 # Spark otherwise keeps a finished query's shuffle files until its plan is garbage-collected.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 LOAD_SLOTS = 4096
+# A sieve has 2**20 cells of 64 bits at most, however many keys it stands for.
+SIEVE_CELL_BITS = 20
 
 # What a batch alone shows about a row: no other owner has its key, a greater one, a smaller one.
 ALONE, SHARED, OUTRANKED = range(3)
@@ -43,6 +45,19 @@ def salted_lookup(rows: DataFrame, summary: DataFrame, key: str, spread: Column)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key``, a 64-bit hash, is in ``wanted``, and some others.
+
+    This shuffles no row, and so thins a table out before an exact join. The sieve is a broadcast
+    bitmap of bounded size, through which more rows slip as the wanted keys run into the millions.
+    """
+    cell = F.shiftrightunsigned(key, 64 - SIEVE_CELL_BITS)
+    bit = F.expr(f"shiftleft(1L, cast({key} & 63 as int))")
+    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def local_standing(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """The ``standing`` column for one batch of the rows given to the two functions below."""
     order = sorting_order(keys)

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from ackline.llm import contamination, jobs
+from ackline.llm import jobs, shuffles
 from ackline.llm.contamination import drop_contaminated, measure_contamination
 from tests.llm.corpora import (
     assert_same_rows,
@@ -51,7 +51,7 @@ def measured(spark, rows, items):
 
 @pytest.mark.parametrize("sieve_cell_bits", [20, 1])
 def test_odd_rows_and_items_of_every_length(spark, monkeypatch, sieve_cell_bits):
-    monkeypatch.setattr(contamination, "SIEVE_CELL_BITS", sieve_cell_bits)
+    monkeypatch.setattr(shuffles, "SIEVE_CELL_BITS", sieve_cell_bits)
     rng = random.Random(9)
     items = [(n, prose(rng, n, vocabulary=40)) for n in range(45)]
     items += [(50, None), (51, "?!"), (None, "Two, words"), (52, "echo " * 20), (53, items[30][1])]
