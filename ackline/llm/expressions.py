@@ -41,13 +41,16 @@ def array_sum(values: Column, kind: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 
 
-def running_sums(values: Column) -> Column:
-    """The sums of the first one, two, three... elements, by doubling the stride."""
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of numbers that are not negative, by doubling the stride."""
 
-    def add(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - stride), F.lit(0)))
+    def step(folded: Column, stride: Column) -> Column:
+        def with_earlier(own: Column, i: Column) -> Column:
+            return combine(own, F.coalesce(F.get(folded, i - stride), F.lit(0)))
 
-    return let(values, lambda bound: F.aggregate(_strides(bound), bound, add))
+        return F.transform(folded, with_earlier)
+
+    return let(values, lambda bound: F.aggregate(_strides(bound), bound, step))
 
 
 def sorted_contains(values: Column, wanted: Column) -> Column:

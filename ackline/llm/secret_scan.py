@@ -9,13 +9,14 @@ alarms.
 
 from __future__ import annotations
 
+import operator
 import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ackline.llm.expressions import array_sum, indices, let, running_sums, whole_text
+from ackline.llm.expressions import array_sum, indices, let, running, whole_text
 from ackline.llm.shuffles import settle
 from ackline.plans.expressions import with_computed
 
@@ -78,16 +79,14 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     scanned = settle(texts.select("doc_id", known, _candidates(text).alias("tested")))
     bars = _bars(scanned.select(F.inline("tested")), false_discovery_rate)
 
-    def is_new_secret(candidate: Column) -> Column:
-        start, end = candidate["span"]["start"], candidate["span"]["end"]
-        covered = F.exists("known", lambda span: (span["start"] <= start) & (span["end"] >= end))
-        return (candidate["step"] >= F.try_element_at(bars, candidate["stratum"])) & ~covered
+    def passes(candidate: Column) -> Column:
+        return candidate["step"] >= F.try_element_at(bars, candidate["stratum"])
 
     def named(span: Column) -> Column:
         kind = F.get(F.lit(KINDS), span["rank"])
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    spans = F.sort_array(F.concat("known", F.filter("tested", is_new_secret)["span"]))
+    spans = let(F.sort_array(F.concat("known", F.filter("tested", passes)["span"])), _uncovered)
     return scanned.select("doc_id", F.transform(spans, named).alias("spans"))
 
 
@@ -126,6 +125,19 @@ def randomness(token: Column, alphabet: Column) -> Column:
     return let(statistic / 2, lambda half: F.exp(-half) * (1 + half))
 
 
+def _uncovered(spans: Column) -> Column:
+    """Ordered spans, without the random ones that lie within an earlier span."""
+
+    def keep(reach: Column) -> Column:
+        def stays(span: Column, i: Column) -> Column:
+            is_known = span["rank"] < len(KNOWN_FORMS)
+            return is_known | (span["end"] > F.coalesce(F.get(reach, i - 1), F.lit(0)))
+
+        return F.filter(spans, stays)
+
+    return let(running(spans["end"], F.greatest), keep)
+
+
 def _matches(text: Column, form: Form) -> Column:
     """The leftmost non-overlapping matches that are long enough, each a ``token`` and ``span``."""
 
@@ -140,7 +152,7 @@ def _matches(text: Column, form: Form) -> Column:
 
         gaps = F.when(F.size(tokens) > 0, F.split(text, form.pattern)).otherwise(F.array())
         steps = F.zip_with(gaps, tokens, lambda gap, token: F.length(gap) + F.length(token))
-        return let(running_sums(steps), place)
+        return let(running(steps, operator.add), place)
 
     def is_long_enough(match: Column) -> Column:
         value = F.regexp_extract(match["token"], form.pattern, form.group)

@@ -88,6 +88,12 @@ def test_false_alarms_stay_few_among_many_identifiers(spark):
     assert recall > 0.85 and false_share < 0.25 < uncontrolled
 
 
+def test_a_long_list_of_random_tokens_of_a_known_form_is_reported_once(spark):
+    rng = random.Random(14)
+    text = "\n".join(drawn(rng, "hex", 32) for _ in range(20_000))
+    assert scanned(spark, [(1, text)]) == [(1, plain_spans(text))]
+
+
 def test_empty_table(spark):
     assert scanned(spark, []) == []
 
