@@ -22,9 +22,10 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))
 
 # HTML elements by how they affect text: without content, running text, and layout boxes.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE = frozenset(
-    "blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre summary table tbody td "
-    "tfoot th thead tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset(
+    "blockquote caption dd dl dt figcaption li ol p pre summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
 BLOCKS = PROSE | frozenset(
     "address article aside body center details dialog div fieldset figure footer form header "
@@ -110,6 +111,9 @@ class Outline:
         parent = self._boxes[-1]
         element = Element(tag, len(self.blocks), in_content=parent.in_content or parent.is_content)
         words, is_hidden, role = _labels(attributes) if attributes else (set(), False, "")
+        if element.in_content and (tag in HEADINGS or self._open["pre"] or self._open["code"]):
+            # These are named after their topic or their syntax, not after their place on the page.
+            words = set()
         element.is_content = tag in ("article", "main") or role == "main"
         element.is_furniture = tag not in ("html", "body") and (
             is_hidden

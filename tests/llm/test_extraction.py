@@ -34,6 +34,7 @@ UNLABELLED = "<div class=x1><div>Welcome to {0}</div><p>Offers</div><div>{1}</di
         ("<p hidden>h<p style='display: none'>n<p>x<svg/>y<button>b</button>", "xy"),
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><p>x", "x"),
         ("<p>out<article><header><h1>t</h1></header>x<div class=comments>c</article>", "t\n\nx"),
+        ("<main><h2 id=related-work>h</h2><pre>x <span class=comment># y</span>", "h\n\nx # y"),
         ("<main><p>x</main><div id=comments><article>c</article></div>", "x"),
         ("<form><div class=has-sidebar><article><h1>t</h1></article></div></form>", "t"),
     ],
