@@ -22,6 +22,8 @@ from ackline.sinks.writers import current_writer, is_repeat, writers_after
 # A merge rewrites a stored layer that is this small, or that newer layers outweigh this often.
 SMALL_LAYER_BYTES = 8 * 2**20
 LAYER_GROWTH = 4
+# A record also names the batches before its own, so a reader opens only one record in this many.
+FOLDERS_PER_RECORD = 200
 # How long replaced files stay for readers that began before they were replaced.
 DEFAULT_GRACE_S = 3600
 
@@ -85,7 +87,10 @@ class AppendTable(JournaledTable):
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows stored so far."""
-        return self._scan(spark, [record["folder"] for record in self._journal])
+        folders, n_batches = [], self.n_batches
+        while len(folders) < n_batches:
+            folders += _named_folders(self._journal[n_batches - len(folders) - 1])
+        return self._scan(spark, reversed(folders))
 
     def read_batch(self, spark: SparkSession, number: int) -> DataFrame:
         """The rows of one batch, counted from 0 in the order stored."""
@@ -95,6 +100,10 @@ class AppendTable(JournaledTable):
         """The rows of the newest batch."""
         return self._scan(spark, [self._latest()["folder"]])
 
+    def _prepare(self, batch: DataFrame, previous: dict | None) -> tuple[DataFrame, dict]:
+        earlier = _named_folders(previous) if previous else []
+        return batch, {"earlier": earlier if len(earlier) < FOLDERS_PER_RECORD else []}
+
 
 class MergeTable(JournaledTable):
     """Holds ``combine`` of all rows written so far, however they were cut into batches.
@@ -180,6 +189,11 @@ def layers_to_keep(sizes: Sequence[int]) -> int:
     return len(sizes)
 
 
+def _named_folders(record: dict) -> list[str]:
+    """The folders of an appended batch and of those just before it, newest first."""
+    return [record["folder"], *record.get("earlier", [])]
+
+
 def _stored_bytes(location: str) -> int:
     files, folder = open_location(location)
     return sum(file.size or 0 for file in files.get_file_info(FileSelector(folder)))

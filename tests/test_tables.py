@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from ackline.jobs.merging import DELIVERY_LEDGER_SQL, FIRST_ENVELOPES_SQL
+from ackline.journal import Journal
 from ackline.sinks import tables
 from ackline.sinks.tables import AppendTable, MergeTable, UpsertTable
 from ackline.sinks.writers import to_all
@@ -150,3 +152,13 @@ def test_a_late_change_corrects_only_the_requests_that_it_precedes(spark, tmp_pa
     assert states[0] == [(15, "p", 1.5), (20, "p", 1.5), (40, "p", 1.5)]
     assert states[1] == states[2] == [(15, "p", 1.5), (20, "d", None), (40, "q", 2.5)]
     assert states[3] == [(5, None, None), *states[2], (50, "q", 2.5)]
+
+
+def test_appended_batches_are_found_through_few_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_RECORD", 3)
+    for batch_no in range(7):
+        AppendTable(str(tmp_path)).write(spark.range(batch_no, batch_no + 1, 1, 1), batch_no)
+    read = Journal.__getitem__
+    with patch.object(Journal, "__getitem__", autospec=True, side_effect=read) as opened:
+        assert values_of(AppendTable(str(tmp_path)).read(spark), "id") == list(range(7))
+    assert {call.args[1] for call in opened.call_args_list} == {2, 5, 6}
