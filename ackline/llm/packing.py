@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import batched
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -117,12 +118,17 @@ def pack_sequences(
     """
     if capacity < 1 or n_classes < 1 or max_waste < 0:
         raise ValueError("capacity and n_classes must be positive, and max_waste not negative")
-    # A broadcast value outlives a task, and so does the encoder's cache of words.
-    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
+    definition = Path(tokenizer_path).read_bytes()
+    # Refuse an unsuitable tokenizer before any task starts.
+    WordEncoder(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        # A worker keeps a broadcast value between tasks, and with it the encoder's cache of words.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(shared.value["definition"])
         for chunk in chunks(batches, CHUNK_BYTES):
-            ids, bounds = encoder.value.encode(chunk["text"])
+            ids, bounds = shared.value["encoder"].encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             bounds = (bounds + np.arange(len(bounds))).tolist()
             for owner, start, end in zip(chunk["doc_id"].to_pylist(), bounds, bounds[1:]):

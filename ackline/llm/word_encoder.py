@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,25 +15,17 @@ INDEPENDENCE_PROBE = " It's  a\ttest,\nÉté ́x 42 !?\r\n"
 
 
 class WordEncoder:
-    """Encodes like a ``tokenizers`` file that drops white space, and adds no special tokens."""
+    """Encodes like a ``tokenizers`` definition that drops white space; adds no special tokens."""
 
-    def __init__(self, tokenizer_path: str) -> None:
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    def __init__(self, definition: bytes) -> None:
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
         whole = self._tokenizer.encode(INDEPENDENCE_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([INDEPENDENCE_PROBE]))[0].tolist() != whole:
-            raise ValueError(f"{tokenizer_path} does not encode words independently of white space")
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+            raise ValueError("the tokenizer does not encode words independently of white space")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the bounds of each text in it."""

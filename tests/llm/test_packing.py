@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -54,14 +55,14 @@ def test_each_class_holds_its_fixed_count():
 
 def test_encoder_is_exact_while_its_cache_overflows(path, tokenize, monkeypatch):
     monkeypatch.setattr(word_encoder, "CACHED_WORDS", 50)
-    encoder, rng = word_encoder.WordEncoder(path), random.Random(2)
+    encoder, rng = word_encoder.WordEncoder(Path(path).read_bytes()), random.Random(2)
     for text in [prose(rng, 40, vocabulary=80) for _ in range(20)]:
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenize(text)[:-1]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="independently"):
-        word_encoder.WordEncoder(jobs.tokenizer_file("byte_bpe_50k.json"))
+        word_encoder.WordEncoder(Path(jobs.tokenizer_file("byte_bpe_50k.json")).read_bytes())
 
 
 def test_round_trip_of_odd_rows(spark, path, tokenize):
