@@ -1,6 +1,10 @@
 """Preparing text corpora for training language models: cleaning, deduplicating and packing.
 
 The operators take DataFrames with an integer ``doc_id`` and a ``text``. Unless a function says
-otherwise, a null text is an empty one, every input row gets its own output row even if its id is
-null or repeated, and other columns are ignored or passed through whatever their names are.
+otherwise:
+
+- a null text is an empty one, and a text of any length is processed whole;
+- every input row gets its own output row, even if its id is null or the row is repeated;
+- an empty table gives an empty result with the usual columns;
+- other columns are ignored or passed through, whatever their names and values are.
 """
