@@ -21,7 +21,7 @@ from ackline.functions.envelope import envelope
 from ackline.journal import Journal
 from ackline.session import materialize
 from ackline.sinks.publish import copy_aside
-from ackline.sources.stored import read_range
+from ackline.sources.stored import read_pulled_files, read_range
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +158,9 @@ def drain_all(
     is_pulled = F.col("position").between(F.col("start"), F.col("end") - 1)
     try:
         pulls = _ask_each(listed, pull_all, PULL_SCHEMA)
-        pulled = read_stored().join(pulls, "topic_name").where(is_pulled)
+        of_topics = read_stored().join(pulls, "topic_name")
+        requeued = _read_requeued(broker, pulls).join(pulls, "subscription_name")
+        pulled = of_topics.unionByName(requeued).where(is_pulled)
         receive(pulled.select("subscription_name", *envelope()))
     except Exception:
         _spread(listed).foreach(release)
@@ -175,6 +177,13 @@ def with_backlogs(broker: Broker, subscriptions: DataFrame) -> DataFrame:
     return _ask_each(subscriptions, backlog, "n_left bigint")
 
 
+def _read_requeued(broker: Broker, pulls: DataFrame) -> DataFrame:
+    """The files of those pulls that lie outside the topics; a subscription has few such pulls."""
+    requeued = pulls.where(F.col("start") < 0).select("subscription_name", "start", "end").collect()
+    ranges = [(broker.subscription(name), range(start, end)) for name, start, end in requeued]
+    return read_pulled_files(pulls.sparkSession, ranges)
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Each row costs several requests to storage, so even a small table is worth all cores."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

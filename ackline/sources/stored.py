@@ -55,6 +55,14 @@ def read_backlog(spark: SparkSession, subscription: Subscription) -> DataFrame:
     return reduce(DataFrame.union, [read_range(spark, subscription, part) for part in ranges])
 
 
+def read_pulled_files(
+    spark: SparkSession, pulls: Iterable[tuple[Subscription, range]]
+) -> DataFrame:
+    """The whole files behind some pulls, with each message's ``subscription_name``."""
+    files = {(owner.name, file) for owner, positions in pulls for file in owner.segments(positions)}
+    return _scan(spark, sorted(files)).withColumnRenamed("topic_name", "subscription_name")
+
+
 def _scan(spark: SparkSession, files: Sequence[tuple[str | None, Segment]]) -> DataFrame:
     groups = list(batched(files, FILES_PER_LIST)) or [()]
     return reduce(DataFrame.union, [_scan_group(spark, group) for group in groups])

@@ -100,3 +100,13 @@ def test_a_failed_fan_out_acknowledges_nothing_and_can_be_run_again(spark, broke
     drain(lambda messages: received.extend(rows_of(messages, "subscription_name", "data")))
     assert received == [("late", "3"), *((SUBSCRIPTION, text) for text in "0123")]
     assert [subscription.backlog() for subscription in both] == [0, 0]
+
+
+def test_a_fan_out_also_delivers_what_was_requeued(spark, broker):
+    subscription, received = broker.subscribe(SUBSCRIPTION, TOPIC), []
+    add_numbers(broker, [50, 1, 60])
+    rewind(spark, subscription, 50)
+    listed = spark.createDataFrame([(SUBSCRIPTION, TOPIC)], ["subscription_name", "topic_name"])
+    read = partial(read_positioned, spark, broker, [TOPIC])
+    drain_all(broker, listed, read, lambda messages: received.extend(values_of(messages, "data")))
+    assert (received, subscription.backlog()) == (["50", "60"], 0)
