@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from ackline.broker import Broker
 from ackline.operators.handling import handle_messages
 from ackline.operators.pulling import pull_once, rewind
-from ackline.session import prepare_for_events
+from ackline.session import prepare_for_events, temporary_workspace
 from ackline.sinks.publish import publish, publisher, text_messages
 from ackline.sources.stored import read_backlog, read_topics
 from ackline.sources.stream import read_stream, register_sources
@@ -28,6 +28,7 @@ __all__ = [
     "read_topics",
     "register_sources",
     "rewind",
+    "temporary_workspace",
     "text_messages",
 ]
 

@@ -7,6 +7,7 @@ import math
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 from inspect import getdoc
 from pkgutil import resolve_name
@@ -21,7 +22,7 @@ from ackline.operators.handling import handle_messages
 from ackline.operators.landing import LandingLog, Mirror
 from ackline.operators.outbox import DEFAULT_PROBES, probe_messages, publish_probes, publish_table
 from ackline.operators.pulling import DEFAULT_PULL_SIZE, pull_once, rewind
-from ackline.session import application_session, workspace
+from ackline.session import application_session, temporary_workspace, workspace
 from ackline.sinks.archive import DEFAULT_FILE_BYTES, Archive
 from ackline.sinks.external import publish_hosted
 from ackline.sinks.lines import print_line
@@ -278,8 +279,11 @@ def _run_command(options: Namespace) -> None:
         if not takes_folder(job):
             raise SystemExit(f"ackline: {options.job} keeps nothing, and so takes no folder")
         job = partial(job, folder=options.folder)
-    result = job(application_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    spark = application_session()
+    # A rehearsal keeps all of its work in scratch space, where it stays to be looked at.
+    with temporary_workspace(spark) if options.folder else nullcontext():
+        result = job(spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=60)

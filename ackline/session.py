@@ -18,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Spark's default timestamp encoding is slower and has no statistics by which to skip row groups.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# The thread-local property that names the folder of the innermost ``temporary_workspace``.
+WORKSPACE_PROPERTY = "ackline.workspace"
 REPEATED_MEMBERS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -108,7 +110,25 @@ def workspace(spark: SparkSession, purpose: str) -> str:
         if shared is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the cluster shares")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ackline-"))
-    return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
+    parent = context.getLocalProperty(WORKSPACE_PROPERTY) or context.getCheckpointDir()
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Put this thread's scratch tables into a new folder, and remove it when the block ends.
+
+    Results that are read from them must therefore be stored elsewhere within the block.
+    """
+    context, folder = spark.sparkContext, workspace(spark, "temporary")
+    outer = context.getLocalProperty(WORKSPACE_PROPERTY)
+    context.setLocalProperty(WORKSPACE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(WORKSPACE_PROPERTY, outer)
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

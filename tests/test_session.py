@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -10,6 +12,7 @@ from ackline.session import (
     SHARED_FOLDER_SETTING,
     SHUFFLE_SETTING,
     materialize,
+    temporary_workspace,
     workspace,
     write_parquet,
 )
@@ -53,6 +56,17 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in stored.inputFiles())
 
 
+def test_only_what_was_stored_within_a_temporary_workspace_is_removed(spark):
+    def stored_file():
+        return Path(urlsplit(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with temporary_workspace(spark):
+        within = stored_file()
+        assert within.exists()
+    assert [file.exists() for file in (before, within, stored_file())] == [True, False, True]
+
+
 def test_a_query_gets_the_state_defaults_unless_the_session_has_its_own(spark, odd_dir, tmp_path):
     session, seen = spark.newSession(), {}
     own = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
