@@ -16,7 +16,14 @@ from ackline.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, tokenizer_file
 from ackline.llm.near_duplicates import keep_one_per_component
 from ackline.llm.packing import pack_sequences
 from ackline.llm.quality import keep_good_documents
-from ackline.llm.shuffles import settle
+from ackline.llm.shuffles import FREE_SHUFFLES
+from ackline.session import (
+    read_parquet,
+    temporary_workspace,
+    using_defaults,
+    workspace,
+    write_parquet,
+)
 from ackline.sources.tables import load_table
 
 
@@ -56,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result as Parquet."""
+    """Apply all stages to the documents in ``sf_dir``, storing each result as Parquet.
+
+    The results stay in scratch space. What a stage needed on the way is removed after it.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        location = workspace(spark, name)
+        with temporary_workspace(spark), using_defaults(spark, FREE_SHUFFLES):
+            result = stage(spark, docs, sf_dir)
+            write_parquet(result, location)
+        docs = read_parquet(spark, result.schema, location)
     return docs
