@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ackline.llm.components import component_roots
 from ackline.llm.expressions import indices, row_key, whole_text
 from ackline.llm.parity import ShingleSets, max_difference, sketch_blocks
-from ackline.llm.shuffles import local_standing, settle, shared_rows
+from ackline.llm.shuffles import local_standing, settle, shared_rows, sieved
 from ackline.llm.words import chunks
 from ackline.plans.joins import lookup
 
@@ -139,7 +139,8 @@ class _Join:
         """The ``shingles`` of each ``node`` that is in a bucket, from one of its texts."""
         sources = self.members.groupBy("node").agg(F.min("row").alias("row"))
         wanted = settle(sources.join(self.buckets.select("node").distinct(), "node"))
-        texts = self._texts.join(wanted, "row").select("node", "text").dropDuplicates(["node"])
+        texts = sieved(self._texts, wanted, "row.text_hash").dropDuplicates(["row"])
+        texts = texts.join(wanted, "row").select("node", "text")
         return settle(texts.mapInArrow(self._tasks.list_sets, "node long, shingles array<long>"))
 
     def members_by_component(self) -> DataFrame:
