@@ -158,9 +158,12 @@ class _Join:
         """
         groups = settle(groups)
         weight = F.least(F.col("size") + SET_OVERHEAD, F.lit(TILE_SHINGLES))
-        sides = {"rows": F.when(F.col("probes"), weight), "columns": weight}
+        probing = F.sum(F.when(F.col("probes"), weight))
+        # Each column gets a copy of the probes, so the fewer they are, the narrower it can be.
+        column = F.least(probing + TILE_SHINGLES // 16, F.lit(TILE_SHINGLES))
         grids = groups.groupBy("pivot").agg(
-            *[F.ceil(F.sum(w) / TILE_SHINGLES).cast("int").alias(side) for side, w in sides.items()]
+            F.ceil(probing / TILE_SHINGLES).cast("int").alias("rows"),
+            F.ceil(F.sum(weight) / column).cast("int").alias("columns"),
         )
         placed = lookup(groups, grids, ["pivot"], "inner").select(
             "node", "label", "probes", F.col("pivot.node").alias("group"), _tiles().alias("tiles")
