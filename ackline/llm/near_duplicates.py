@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,9 @@ def similar_pairs(
     ``representative_id``. Unlike components, pairs grow with the square of a family's size.
     """
     join = _Join(docs, width, percent)
-    groups = join.buckets.select("pivot", "node", "size").distinct()
-    links = join.verify(groups.withColumns({"label": F.col("node"), "probes": F.lit(True)}), True)
+    nodes = join.buckets.select(F.col("pivot.node").alias("group"), "node", "size").distinct()
+    groups = settle(nodes).withColumns({"label": F.col("node"), "probes": F.lit(True)})
+    links = join.verify(groups, every_pair=True)
     firsts = join.members.groupBy("node").agg(F.min("row.doc_id").alias("id"))
     for end in ("a", "b"):
         links = lookup(links, firsts.toDF(end, f"{end}_id"), [end], "inner")
@@ -144,66 +146,77 @@ class _Join:
         return settle(texts.mapInArrow(self._tasks.list_sets, "node long, shingles array<long>"))
 
     def members_by_component(self) -> DataFrame:
-        """``members``, each with the ``root`` node of its component."""
-        stars = settle(self.verify(self._around_pivots()))
-        roots = component_roots(stars.union(self.verify(self._still_divided(stars))))
+        """``members``, each with the ``root`` node of its component.
+
+        A group with more probes than a tile takes needs a whole grid of tiles. It is therefore
+        first dealt at random into single tiles, for as long as that halves its probes.
+        """
+        links = settle(self.verify(self._around_pivots()))
+        groups = self._divided(links.select(F.col("b").alias("node"), F.col("a").alias("root")))
+        n_before = inf
+        while 0 < (n_probes := groups.where("crowded AND probes").count()) <= n_before / 2:
+            tile = F.pmod(F.xxhash64("node", F.lit(n_probes)), "n_tiles")
+            dealt = groups.where("crowded").withColumn("group", F.xxhash64("group", tile))
+            links, n_before = settle(links.union(self.verify(dealt))), n_probes
+            groups = self._divided(component_roots(links))
+        roots = component_roots(links.union(self.verify(groups)))
         rooted = self.members.join(roots, "node", "left")
         return settle(rooted.select("row", "n_shingles", F.coalesce("root", "node").alias("root")))
 
     def verify(self, groups: DataFrame, every_pair: bool = False) -> DataFrame:
-        """Compare each group's nodes that are ``probes`` with its nodes of another ``label``.
+        """Compare the nodes of each ``group`` that are ``probes`` with those of another ``label``.
 
         The links that result join the probe's label ``a`` to the other's label ``b``. Unless
         ``every_pair`` is asked for, a tile reports just enough of them to connect its labels.
         """
-        groups = settle(groups)
-        weight = F.least(F.col("size") + SET_OVERHEAD, F.lit(TILE_SHINGLES))
-        probing = F.sum(F.when(F.col("probes"), weight))
+        probing = F.sum(F.when(F.col("probes"), _weight()))
         # Each column gets a copy of the probes, so the fewer they are, the narrower it can be.
         column = F.least(probing + TILE_SHINGLES // 16, F.lit(TILE_SHINGLES))
-        grids = groups.groupBy("pivot").agg(
+        grids = groups.groupBy("group").agg(
             F.ceil(probing / TILE_SHINGLES).cast("int").alias("rows"),
-            F.ceil(F.sum(weight) / column).cast("int").alias("columns"),
+            F.ceil(F.sum(_weight()) / column).cast("int").alias("columns"),
         )
-        placed = lookup(groups, grids, ["pivot"], "inner").select(
-            "node", "label", "probes", F.col("pivot.node").alias("group"), _tiles().alias("tiles")
-        )
-        tiled = placed.join(self.sets, "node").select(
-            "group", F.explode("tiles").alias("tile"), "node", "label", "probes", "shingles"
+        placed = lookup(groups, grids, ["group"], "inner").select(
+            "group", F.explode(_tiles()).alias("tile"), "node", "label", "probes"
         )
         tasks = self._tasks
 
         def compare(tile: pa.Table) -> pa.Table:
             return tasks.compare(tile, every_pair)
 
-        return tiled.groupBy("group", "tile").applyInArrow(compare, LINK_SCHEMA)
+        tiles = placed.join(self.sets, "node").groupBy("group", "tile")
+        return tiles.applyInArrow(compare, LINK_SCHEMA)
 
     def _around_pivots(self) -> DataFrame:
         """Each node in the group of its most typical pivot, which alone probes."""
         others = self.buckets.where(F.col("node") != F.col("pivot.node"))
         nodes = others.groupBy("node", "size").agg(F.max("pivot").alias("pivot"))
         ends = F.array(F.struct("node", "size"), F.struct("pivot.node", "pivot.size"))
-        return (
-            nodes.select(F.col("pivot").dropFields("typicality").alias("pivot"), F.inline(ends))
-            .distinct()
-            .withColumns({"label": F.col("node"), "probes": F.col("node") == F.col("pivot.node")})
-        )
-
-    def _still_divided(self, stars: DataFrame) -> DataFrame:
-        """The buckets that span several stars. All but a group's largest star probe."""
-        labels = stars.select(F.col("b").alias("node"), F.col("a").alias("label"))
-        labelled = self.buckets.join(labels, "node", "left")
-        labelled = settle(labelled.withColumn("label", F.coalesce("label", "node")))
+        groups = nodes.select(F.col("pivot.node").alias("group"), F.inline(ends)).distinct()
+        is_pivot = F.col("node") == F.col("group")
+        return settle(groups).withColumns({"label": F.col("node"), "probes": is_pivot})
+
+    def _divided(self, roots: DataFrame) -> DataFrame:
+        """The buckets whose nodes have several ``roots``. All but a group's largest part probe."""
+        group, label = F.col("pivot.node").alias("group"), F.coalesce("root", "node").alias("label")
+        rooted = self.buckets.join(roots, "node", "left")
+        labelled = settle(rooted.select("key", group, "node", "size", label))
         divided = labelled.groupBy("key").agg((F.min("label") < F.max("label")).alias("divided"))
-        groups = settle(
-            lookup(labelled, divided.where("divided"), ["key"], "inner")
-            .select(F.col("pivot").dropFields("typicality").alias("pivot"), "node", "size", "label")
-            .distinct()
+        members = lookup(labelled, divided.where("divided"), ["key"], "inner")
+        groups = settle(members.select("group", "node", "size", "label").distinct())
+        parts = groups.groupBy("group", "label").agg(F.sum(_weight()).alias("weight"))
+        shapes = parts.groupBy("group").agg(
+            F.max(F.struct("weight", "label"))["label"].alias("largest"),
+            F.ceil(F.sum("weight") / TILE_SHINGLES).alias("n_tiles"),
+            (F.sum("weight") - F.max("weight") > TILE_SHINGLES).alias("crowded"),
         )
-        sizes = groups.groupBy("pivot", "label").count()
-        largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "label")).alias("largest"))
-        sized = lookup(groups, largest, ["pivot"], "inner")
-        return sized.withColumn("probes", F.col("label") != F.col("largest.label")).drop("largest")
+        shaped = lookup(groups, shapes, ["group"], "inner")
+        return settle(shaped.withColumn("probes", F.col("label") != F.col("largest")))
+
+
+def _weight() -> Column:
+    """How much of a tile a node takes."""
+    return F.least(F.col("size") + SET_OVERHEAD, F.lit(TILE_SHINGLES))
 
 
 def _tiles() -> Column:
