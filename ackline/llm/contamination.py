@@ -21,8 +21,8 @@ from ackline.plans.expressions import with_computed
 WINDOW = 13
 SHINGLE = 4
 MAX_HIT_PERCENT = 5
-# All of ASCII but digits and small letters.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters.
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def find_benchmark_passages(
@@ -80,7 +80,7 @@ def measure_contamination(
     is clean. An item without an id hits words but is not listed; a repeated one is listed once.
     """
     hits = _hits(docs, benchmark, window, max_hit_percent).drop("n_words")
-    n_words = F.size(_split(whole_text(), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    n_words = F.size(_split(whole_text()))
     return (
         docs.select(row_key(), n_words.cast("long").alias("n_words"))
         .join(hits, "row", "left")
@@ -118,13 +118,13 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_hit_percent: i
     )
 
 
-def _split(text: Column, separators: str) -> Column:
-    return F.array_remove(F.split(text, separators), "")
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, SEPARATORS), "")
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return with_computed(rows, words=_split(lowered, SEPARATORS)).drop("text")
+    return with_computed(rows, words=_split(lowered)).drop("text")
 
 
 def _windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
