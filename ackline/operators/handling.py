@@ -7,20 +7,21 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ackline.broker import Subscription
+from ackline.broker.topic import MESSAGE_SCHEMA
 from ackline.functions.envelope import ENVELOPE_SCHEMA
 from ackline.operators.pulling import POLL_INTERVAL_S
 from ackline.sinks.publish import copy_aside
 from ackline.sources.options import DEFAULT_MAX_MESSAGES
-from ackline.sources.segments import to_envelopes
-from ackline.sources.stored import read_range
+from ackline.sources.segments import read_rows, to_envelopes
+from ackline.sources.slices import even_slices, file_pieces
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +42,19 @@ def handle_messages(
     handler: Handler,
     max_messages: int = DEFAULT_MAX_MESSAGES,
     time_limit_s: float | None = None,
+    num_partitions: int | None = None,
 ) -> HandlingReport:
     """Offer messages to ``handler`` on the executors, and acknowledge those for which it returns.
 
     A message for which it raises stays waiting, unchanged, and holds up no other. It comes again
     after the subscription's deadline, or to the next consumer once this one has ended. Without a
     time limit, the run offers what is waiting at its start and ends; it needs no checkpoint.
+    Each pull is shared among ``num_partitions`` tasks, by default one per core.
     """
     consumer = uuid.uuid4().hex
     holder, is_timed = f"{consumer}-failed", time_limit_s is not None
     end_at, end_position = time.monotonic() + (time_limit_s or 0), subscription.head()
+    n_tasks = num_partitions or spark.sparkContext.defaultParallelism
     n_offered = n_failed = pull_no = 0
     try:
         while not is_timed or time.monotonic() < end_at:
@@ -60,9 +64,9 @@ def handle_messages(
                     break
                 time.sleep(POLL_INTERVAL_S)
                 continue
-            messages = read_range(spark, subscription, pull.positions)
-            failing = messages.mapInArrow(partial(_failures, handler, pull_no), messages.schema)
-            failed = copy_aside(subscription, failing)
+            segments = subscription.segments(pull.positions)
+            slices = [file_pieces(segments, part) for part in even_slices(pull.positions, n_tasks)]
+            failed = copy_aside(subscription, _failures(spark, slices, handler, pull_no))
             subscription.acknowledge(pull, failed, holder, expiring=is_timed)
             n_offered, pull_no = n_offered + pull.size, pull_no + 1
             n_failed += sum(n_rows for _, n_rows in failed)
@@ -74,29 +78,40 @@ def handle_messages(
 
 
 def _failures(
-    handler: Handler, pull_no: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The stored messages for which the handler raises. Each batch's first error is logged."""
-    message = Row(*ENVELOPE_SCHEMA.names)
-    with _opened(handler, pull_no) as process:
-        for batch in batches:
-            failed = []
-            columns = [column.to_pylist() for column in to_envelopes(batch).columns]
-            for number, values in enumerate(zip(*columns)):
-                try:
-                    process(message(*values))
-                except Exception:
-                    if not failed:
-                        log.exception("the handler failed for message %s", values[0])
-                    failed.append(number)
-            yield batch.take(pa.array(failed, pa.int32()))
+    spark: SparkSession, slices: list[list[tuple[str, int, int]]], handler: Handler, pull_no: int
+) -> DataFrame:
+    """The stored messages for which the handler raises, with one task per slice of file pieces."""
+    schema = to_arrow_schema(StructType.fromDDL(MESSAGE_SCHEMA))
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            with _opened(handler, number, pull_no) as process:
+                for messages in (rows for piece in slices[number] for rows in read_rows(*piece)):
+                    if failed := _offer_each(messages, process):
+                        yield pa.RecordBatch.from_pylist(messages.take(failed).to_pylist(), schema)
+
+    return spark.range(0, len(slices), 1, len(slices)).mapInArrow(offer, MESSAGE_SCHEMA)
+
+
+def _offer_each(messages: pa.RecordBatch, process: Callable[[Row], object]) -> list[int]:
+    """The numbers of the rows for which ``process`` raises. The first error is logged."""
+    message, failed = Row(*ENVELOPE_SCHEMA.names), []
+    columns = [column.to_pylist() for column in to_envelopes(messages).columns]
+    for number, values in enumerate(zip(*columns)):
+        try:
+            process(message(*values))
+        except Exception:
+            if not failed:
+                log.exception("the handler failed for message %s", values[0])
+            failed.append(number)
+    return failed
 
 
 @contextmanager
-def _opened(handler: Handler, pull_no: int) -> Iterator[Callable[[Row], object]]:
+def _opened(handler: Handler, slice_no: int, pull_no: int) -> Iterator[Callable[[Row], object]]:
     """Open and close a handler around a task, as Spark does for a streaming ``foreach``."""
     if hasattr(handler, "open"):
-        handler.open(TaskContext.get().partitionId(), pull_no)
+        handler.open(slice_no, pull_no)
     close = getattr(handler, "close", lambda error: None)
     try:
         yield getattr(handler, "process", handler)

@@ -36,11 +36,18 @@ def topic_and_rows(uri: str) -> tuple[str, int]:
 def read_envelopes(
     uri: str, first_row: int, end_row: int, columns: Sequence[str] = tuple(STORED_AS)
 ) -> Iterator[pa.RecordBatch]:
-    """Yield ``columns`` of the rows from ``first_row`` up to ``end_row``.
+    """Yield ``columns`` of the envelopes from ``first_row`` up to ``end_row``."""
+    for messages in read_rows(uri, first_row, end_row, [STORED_AS[name] for name in columns]):
+        yield to_envelopes(messages, columns)
+
+
+def read_rows(
+    uri: str, first_row: int, end_row: int, stored: Sequence[str] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Yield the ``stored`` columns, by default all, from ``first_row`` up to ``end_row``.
 
     Only the row groups that hold those rows are opened, and only the columns that are needed.
     """
-    stored = [STORED_AS[name] for name in columns]
     with _open(uri) as parquet:
         group_end = 0
         for number in range(parquet.num_row_groups):
@@ -52,7 +59,7 @@ def read_envelopes(
             for batch in parquet.iter_batches(n_rows, [number], stored, use_threads=False):
                 wanted = batch[max(first_row - row, 0) : end_row - row]
                 if len(wanted):
-                    yield to_envelopes(wanted, columns)
+                    yield wanted
                 row += len(batch)
                 if row >= end_row:
                     return
