@@ -93,18 +93,24 @@ class Grams:
                 parts = np.split(planes.reshape(sum(widths), -1), np.cumsum(list(widths))[:-1])
                 for column, part in zip(columns, parts, strict=True):
                     column.append(part.T.ravel().view(f"<u{len(part)}"))
+                steps = columns[0].pop()
+                columns[0].append(np.cumsum(steps, dtype=steps.dtype))
         whole = [np.concatenate(column) for column in columns]
         return cls.summed(whole[:order], whole[order:])
 
     def to_blocks(self, n_shards: int) -> pa.Table:
-        """One row per shard. Sorted by first word and laid out by byte, ids compress to a third."""
+        """One row per shard, laid out by byte. The first words are sorted and stored as steps."""
         shards, spare_bits = shard_of(self.hashes, n_shards), 63 - n_shards.bit_length()
         leading = self.words[0].astype(np.int64)
         shift = max(spare_bits - int(leading.max(initial=0)).bit_length(), 0)
         order = sorting_order((shards << spare_bits | leading << shift).view(np.uint64))
-        columns = [column[order] for column in (*self.words, *self.statistics)]
-        planes = np.vstack([c.view(np.uint8).reshape(-1, c.itemsize).T for c in columns])
-        planes, starts = np.ascontiguousarray(planes), run_starts(shards[order])
+        starts = run_starts(shards[order])
+        first_words, *others = (column[order] for column in (*self.words, *self.statistics))
+        steps = first_words - np.roll(first_words, 1)
+        steps[starts] = first_words[starts]
+        columns = [steps, *others]
+        by_byte = [column.view(np.uint8).reshape(-1, column.itemsize).T for column in columns]
+        planes = np.ascontiguousarray(np.vstack(by_byte))
         compressor = zstandard.ZstdCompressor(level=1)
         blocks = [_compress(compressor, part) for part in np.split(planes, starts, axis=1)[1:]]
         widths = bytes(column.itemsize for column in columns)
