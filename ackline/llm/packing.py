@@ -31,7 +31,6 @@ N_CLASSES = 16
 MAX_WASTE = 0.02
 
 ID_BYTES = 4
-CHUNK_BYTES = 8 << 20
 SEQUENCES_PER_BATCH = 256
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 SEQUENCE_SCHEMA = (
@@ -127,9 +126,9 @@ def pack_sequences(
         # A worker keeps a broadcast value between tasks, and with it the encoder's cache of words.
         if "encoder" not in shared.value:
             shared.value["encoder"] = WordEncoder(shared.value["definition"])
-        for chunk in chunks(batches, CHUNK_BYTES):
+        for chunk in chunks(batches):
             ids, bounds = shared.value["encoder"].encode(chunk["text"])
-            ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+            ids = np.insert(ids.astype("<u4"), bounds[1:], end_id)
             bounds = (bounds + np.arange(len(bounds))).tolist()
             for owner, start, end in zip(chunk["doc_id"].to_pylist(), bounds, bounds[1:]):
                 yield Piece(owner, 0, end - start, ids[start:end].copy())

@@ -9,11 +9,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ackline.llm.words import run_starts, sorting_order
+from ackline.llm.words import CHUNK_BYTES, run_starts, sorting_order
 from ackline.session import materialize, shuffle_partitions, using_defaults
 
 # Spark otherwise keeps a finished query's shuffle files until its plan is garbage-collected.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's usual batches hold up to 64 MB of text, in buffers that the JVM and Python both keep.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES}
 LOAD_SLOTS = 4096
 # A sieve has 2**20 cells of 64 bits at most, however many keys it stands for.
 SIEVE_CELL_BITS = 20
@@ -24,7 +26,7 @@ ALONE, SHARED, OUTRANKED = range(3)
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared scratch folder, and free the shuffles that led to them."""
-    with using_defaults(rows.sparkSession, FREE_SHUFFLES):
+    with using_defaults(rows.sparkSession, FREE_SHUFFLES | SMALL_BATCHES):
         return materialize(rows)
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ackline.llm.words import Words, bounds_of, ranges
+from ackline.llm.words import Words, bounds_of
 
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 200
@@ -21,8 +21,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._words = pa.array([], pa.string())
+        self._ids = self._tokenize(self._words)
         whole = self._tokenizer.encode(INDEPENDENCE_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([INDEPENDENCE_PROBE]))[0].tolist() != whole:
             raise ValueError("the tokenizer does not encode words independently of white space")
@@ -30,30 +31,30 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the bounds of each text in it."""
         words = Words.split(texts)
-        encoded = self._look_up(words.distinct.cast(pa.large_string()))
-        starts = bounds_of(encoded.value_lengths().to_numpy())
-        lengths = np.diff(starts)[words.index]
-        ids = encoded.flatten().to_numpy()[ranges(starts[words.index], lengths)]
-        return ids, bounds_of(lengths)[words.bounds]
+        encoded = self._look_up(words.distinct.cast(pa.string()))
+        in_order = encoded.take(words.index)
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[words.bounds]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, which then displace the least recently used of the cache."""
         place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        is_used = place >= 0
-        source = np.full(len(words), -1)
-        source[place[is_used]] = np.flatnonzero(is_used)
-        is_new = source < 0
-        source[is_new] = len(self._words) + np.arange(is_new.sum())
-        ids = pa.concat_arrays([self._ids, self._tokenize(words.filter(is_new))]).take(source)
-        self._words = pa.concat_arrays([words, self._words.filter(~is_used)])[:CACHED_WORDS]
-        self._ids = pa.concat_arrays([ids, self._ids.filter(~is_used)])[:CACHED_WORDS]
+        is_used, is_new = place >= 0, np.ones(len(words), bool)
+        is_new[place[is_used]] = False
+        used_ids, new_ids = self._ids.filter(is_used), self._tokenize(words.filter(is_new))
+        order = np.argsort(np.append(place[is_used], np.flatnonzero(is_new)))
+        ids = pa.concat_arrays([used_ids, new_ids]).take(order)
+        stays = ~is_used & (np.cumsum(~is_used, dtype=np.int32) <= CACHED_WORDS - len(words))
+        self._words = self._words.filter(stays)
+        self._words = pa.concat_arrays([words, self._words])
+        self._ids = self._ids.filter(stays)
+        self._ids = pa.concat_arrays([ids, self._ids])
         return ids
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(words), np.int64)
+        ids, lengths = [np.empty(0, self._id_type)], np.zeros(len(words), np.int64)
         for start in range(0, len(words), WORDS_PER_CALL):
             batch = words.slice(start, WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             result = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(result.ids, np.uint32))
+            ids.append(np.array(result.ids, self._id_type))
             np.add.at(lengths, start + np.array(result.word_ids, np.int64), 1)
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.concatenate(ids))
+        return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), np.concatenate(ids))

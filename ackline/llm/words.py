@@ -18,12 +18,17 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into parts with about ``limit`` bytes in their ``text``."""
+    """Cut batches between rows into parts with about ``limit`` bytes in their ``text``.
+
+    Workers outlive their tasks, so the memory that a batch has used is handed back after it.
+    """
     for batch in batches:
         begins = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         cuts = [*run_starts(begins // limit).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
