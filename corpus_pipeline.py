@@ -16,7 +16,7 @@ from ackline.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, tokenizer_file
 from ackline.llm.near_duplicates import keep_one_per_component
 from ackline.llm.packing import pack_sequences
 from ackline.llm.quality import keep_good_documents
-from ackline.llm.shuffles import FREE_SHUFFLES
+from ackline.llm.shuffles import FREE_SHUFFLES, SMALL_BATCHES
 from ackline.session import (
     read_parquet,
     temporary_workspace,
@@ -49,7 +49,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them; one row per training sequence."""
+    """Tokenize the documents and pack them; one row per training sequence.
+
+    Earlier stages have grown the executors' heaps, which leaves little room for Python. The result
+    runs later, so this gives the session small Arrow batches unless it has a size of its own.
+    """
+    for setting, value in SMALL_BATCHES.items():
+        spark.conf.set(setting, spark.conf.get(setting, None) or value)
     return pack_sequences(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
