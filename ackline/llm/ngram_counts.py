@@ -3,13 +3,14 @@
 Each shuffle adds up rows by n-gram. Every distinct n-gram then sends two rows to the order below:
 its suffix gains one continuation, and its prefix gains it as a follower. Rows are added up before
 they travel and are dealt by the hash of the whole n-gram, so no frequent word or context overloads
-a task. There is about one row per token, so they travel as compressed blocks of word ids.
+a task. There is about one row per token, so they travel as compressed blocks of word ids. Each
+order's sums are stored before the next begins, which frees its shuffle and cuts the lineage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -83,20 +84,18 @@ class Grams:
         return cls([column[firsts] for column in words], sums, hashes[firsts])
 
     @classmethod
-    def of_blocks(cls, blocks: pa.Table, order: int, n_statistics: int) -> Grams:
-        """Unpack and add up what ``to_blocks`` made."""
-        columns = [[np.empty(0, np.uint8)] for _ in range(order + n_statistics)]
-        decompressor = zstandard.ZstdDecompressor()
-        for widths, block in zip(blocks["widths"].to_pylist(), blocks["block"].to_pylist()):
-            if block is not None:
-                planes = np.frombuffer(decompressor.decompress(block), np.uint8)
-                parts = np.split(planes.reshape(sum(widths), -1), np.cumsum(list(widths))[:-1])
-                for column, part in zip(columns, parts, strict=True):
-                    column.append(part.T.ravel().view(f"<u{len(part)}"))
-                steps = columns[0].pop()
-                columns[0].append(np.cumsum(steps, dtype=steps.dtype))
-        whole = [np.concatenate(column) for column in columns]
-        return cls.summed(whole[:order], whole[order:])
+    def below(cls, words: list[np.ndarray], counts: np.ndarray) -> Grams:
+        """What distinct n-grams add to the statistics of those one word shorter."""
+        seen = counts > 0
+        words, counts = [column[seen] for column in words], counts[seen]
+        # Nothing can precede the start of a text, so n-grams that begin there keep their counts.
+        continuations = np.where(words[1] == START_ID, counts, 1)
+        as_follower = [counts, counts == 1, counts == 2, counts >= 3]
+        nothing = np.zeros(len(counts), np.uint8)
+        return cls.summed(
+            [np.concatenate(pair) for pair in zip(words[1:], words)],
+            [np.append(continuations, nothing), *[np.append(nothing, c) for c in as_follower]],
+        )
 
     def to_blocks(self, n_shards: int) -> pa.Table:
         """One row per shard, laid out by byte. The first words are sorted and stored as steps."""
@@ -122,19 +121,6 @@ class Grams:
             }
         )
 
-    def lower_order(self) -> Grams:
-        """What these n-grams add to the statistics of those one word shorter."""
-        seen = self.statistics[0] > 0
-        words, counts = [column[seen] for column in self.words], self.statistics[0][seen]
-        # Nothing can precede the start of a text, so n-grams that begin there keep their counts.
-        continuations = np.where(words[1] == START_ID, counts, 1)
-        as_follower = [counts, counts == 1, counts == 2, counts >= 3]
-        nothing = np.zeros(len(counts), np.uint8)
-        return Grams.summed(
-            [np.concatenate(pair) for pair in zip(words[1:], words)],
-            [np.append(continuations, nothing), *[np.append(nothing, c) for c in as_follower]],
-        )
-
 
 def gram_hashes(words: list[np.ndarray]) -> np.ndarray:
     """The hash of each n-gram, from its columns of word ids."""
@@ -185,21 +171,33 @@ def count_ngrams(texts: DataFrame, vocabulary: StoredTable, tables: list[StoredT
             grams = Grams.summed(tokens.grams(len(tables), tokens.places), [ones])
             yield from grams.to_blocks(tables[-1].n_shards).to_batches()
 
-    def stored(blocks: DataFrame, order: int, table: StoredTable) -> DataFrame:
-        def store(shard: pa.Table) -> pa.Table:
-            grams = Grams.of_blocks(shard, order, table.n_values)
-            file = table.file(shard["shard"][0].as_py())
-            Shard.of(grams.hashes, grams.statistics, np.uint32).write(file)
-            if order == 1:
-                return shard.slice(0, 0)
-            return grams.lower_order().to_blocks(tables[order - 2].n_shards)
+    blocks = texts.mapInArrow(count, BLOCK_SCHEMA)
+    for order in range(len(tables), 1, -1):
+        counts = _store(blocks, order, tables[order - 1])
+        blocks = _pass_down(counts, order, tables[order - 2].n_shards)
+    _store(blocks, 1, tables[0])
 
-        return _every_shard(blocks, table.n_shards).applyInArrow(store, BLOCK_SCHEMA)
 
-    blocks = texts.mapInArrow(count, BLOCK_SCHEMA)
-    for order in range(len(tables), 0, -1):
-        blocks = stored(blocks, order, tables[order - 1])
-    settle(blocks)
+def _store(blocks: DataFrame, order: int, table: StoredTable) -> DataFrame:
+    """Add up blocks into ``table``; return its n-grams and their counts, one block per shard."""
+
+    def store(shard: pa.Table) -> pa.Table:
+        columns = _unpack(shard, order + table.n_values)
+        grams = Grams.summed(columns[:order], columns[order:])
+        file = table.file(shard["shard"][0].as_py())
+        Shard.of(grams.hashes, grams.statistics, np.uint32).write(file)
+        return replace(grams, statistics=grams.statistics[:1]).to_blocks(n_shards=1)
+
+    return settle(_every_shard(blocks, table.n_shards).applyInArrow(store, BLOCK_SCHEMA))
+
+
+def _pass_down(counts: DataFrame, order: int, n_shards: int) -> DataFrame:
+    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            *words, own_counts = _unpack(block, order + 1)
+            yield from Grams.below(words, own_counts).to_blocks(n_shards).to_batches()
+
+    return counts.mapInArrow(lower, BLOCK_SCHEMA)
 
 
 def _words_and_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -221,3 +219,17 @@ def _compress(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes
     stream = compressor.compressobj(planes.size)
     parts = [stream.compress(p) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes]
     return b"".join([*parts, stream.flush()])
+
+
+def _unpack(blocks: pa.Table | pa.RecordBatch, n_columns: int) -> list[np.ndarray]:
+    """The words and statistics of all rows in what ``Grams.to_blocks`` made."""
+    columns = [[np.empty(0, np.uint8)] for _ in range(n_columns)]
+    decompressor = zstandard.ZstdDecompressor()
+    for widths, block in zip(blocks["widths"].to_pylist(), blocks["block"].to_pylist()):
+        if block is not None:
+            planes = np.frombuffer(decompressor.decompress(block), np.uint8)
+            parts = np.split(planes.reshape(sum(widths), -1), np.cumsum(list(widths))[:-1])
+            steps, *others = (part.T.ravel().view(f"<u{len(part)}") for part in parts)
+            for column, values in zip(columns, [steps.cumsum(dtype=steps.dtype), *others]):
+                column.append(values)
+    return [np.concatenate(column) for column in columns]
