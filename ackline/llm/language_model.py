@@ -89,7 +89,7 @@ class LanguageModel:
         context = np.array([self.empty_context])
         for order, (table, discounts) in enumerate(zip(tables, self.discounts), start=1):
             ends = np.arange(order - 1, len(tokens.ids))
-            found = table.look_up(gram_hashes(tokens.grams(order, ends)))
+            found = _look_up(table, tokens.grams(order, ends))
             own = tokens.places - (order - 1)
             counts, totals = found[:, 0][own], context[:, 0]
             kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
@@ -148,6 +148,15 @@ def estimate_discounts(n: Sequence[int]) -> list[float]:
     return list(FALLBACK_DISCOUNTS)
 
 
+def _look_up(table: HashTable, grams: list[np.ndarray]) -> np.ndarray:
+    """The statistics of n-grams. Single words repeat so much that each is looked up only once."""
+    if len(grams) > 1:
+        return table.look_up(gram_hashes(grams))
+    words = pa.array(grams[0]).dictionary_encode()
+    found = table.look_up(gram_hashes([words.dictionary.to_numpy()]))
+    return found.take(words.indices.to_numpy(), axis=0)
+
+
 def _spectra(spark: SparkSession, tables: list[StoredTable]) -> list[list[int]]:
     """Per order: the sum of all counts, and how many are 1, 2, 3, 4 and more."""
 
