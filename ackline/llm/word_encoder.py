@@ -2,39 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from ackline.llm.words import Words, bounds_of
 
 CACHED_WORDS = 1_000_000
+# Longer words, such as whole paragraphs of a script without spaces, are forgotten after a batch.
+CACHED_WORD_BYTES = 64
 WORDS_PER_CALL = 200
 INDEPENDENCE_PROBE = " It's  a\ttest,\nÉté ́x 42 !?\r\n"
+# The bytes with which a white-space character can begin in UTF-8, and the control characters.
+SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class WordEncoder:
-    """Encodes like a ``tokenizers`` definition that drops white space; adds no special tokens."""
+    """Encodes like a ``tokenizers`` definition, without adding special tokens.
+
+    The definition must drop white space or be plainly byte-level; others raise a ValueError.
+    """
 
     def __init__(self, definition: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._split = _splitter(self._tokenizer)
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._words = pa.array([], pa.string())
         self._ids = self._tokenize(self._words)
         whole = self._tokenizer.encode(INDEPENDENCE_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([INDEPENDENCE_PROBE]))[0].tolist() != whole:
-            raise ValueError("the tokenizer does not encode words independently of white space")
+            raise ValueError("the tokenizer does not encode words independently of each other")
+
+    @property
+    def cached_bytes(self) -> int:
+        """The size of the remembered words and their ids."""
+        return self._words.nbytes + self._ids.nbytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the bounds of each text in it."""
-        words = Words.split(texts)
+        words = self.pre_tokens(texts)
         encoded = self._look_up(words.distinct.cast(pa.string()))
         in_order = encoded.take(words.index)
         return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[words.bounds]
 
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        """Parts of the texts that have the same ids alone as in their place."""
+        return self._split(texts)
+
+    def lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of ids in each pre-token."""
+        return self._tokenize(pre_tokens).value_lengths().to_numpy()
+
+    def vocabulary(self) -> list[str]:
+        """How the vocabulary's entries may be spelled in a text."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        entries = {entry.removesuffix(suffix) for entry in self._tokenizer.get_vocab()}
+        decoder = decoders.ByteLevel()
+        return sorted(entries | {decoder.decode([entry]) for entry in entries})
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, which then displace the least recently used of the cache."""
         place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -43,7 +74,8 @@ class WordEncoder:
         used_ids, new_ids = self._ids.filter(is_used), self._tokenize(words.filter(is_new))
         order = np.argsort(np.append(place[is_used], np.flatnonzero(is_new)))
         ids = pa.concat_arrays([used_ids, new_ids]).take(order)
-        stays = ~is_used & (np.cumsum(~is_used, dtype=np.int32) <= CACHED_WORDS - len(words))
+        stays = ~is_used & (pc.binary_length(self._words).to_numpy() <= CACHED_WORD_BYTES)
+        stays &= np.cumsum(stays, dtype=np.int32) <= CACHED_WORDS - len(words)
         self._words = self._words.filter(stays)
         self._words = pa.concat_arrays([words, self._words])
         self._ids = self._ids.filter(stays)
@@ -58,3 +90,26 @@ class WordEncoder:
             ids.append(np.array(result.ids, self._id_type))
             np.add.at(lengths, start + np.array(result.word_ids, np.int64), 1)
         return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), np.concatenate(ids))
+
+
+def _splitter(tokenizer: Tokenizer) -> Callable[[pa.Array], Words]:
+    """How to cut texts for this tokenizer without changing their ids.
+
+    The byte-level pattern always begins a match at a space that no white space follows. Added
+    tokens are taken out before that pattern applies, so a space before one is no such place.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(token.content.split() != [token.content] for token in added):
+        raise ValueError("an added token holds white space, so words do not encode independently")
+    pattern = tokenizer.pre_tokenizer
+    is_byte_level = isinstance(pattern, pre_tokenizers.ByteLevel) and pattern.use_regex
+    if not is_byte_level or tokenizer.normalizer or any(token.rstrip for token in added):
+        return Words.split
+    begins_word = np.ones(256, bool)
+    begins_word[[*SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+
+    def before_words(content: np.ndarray) -> np.ndarray:
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        return spaces[begins_word[content[spaces + 1]]]
+
+    return partial(Words.cut, places=before_words)

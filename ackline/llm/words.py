@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +44,19 @@ class Words:
         """Split at ASCII white space: space, tab, line feed, vertical tab, form feed, return."""
         return cls.encode(*split_words(texts))
 
+    @classmethod
+    def cut(cls, texts: pa.Array, places: Callable[[np.ndarray], np.ndarray]) -> Words:
+        """Cut at the ``places`` found in the bytes of all texts laid end to end; drop nothing."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, content = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        content, ends = content[ends[0] : ends[-1]], ends - ends[0]
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[places(np.frombuffer(content, np.uint8))] = is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        return cls.encode(words, np.searchsorted(cuts, ends))
+
     @classmethod
     def encode(cls, words: pa.Array, bounds: np.ndarray) -> Words:
         """Hold each distinct word once, so that work on words is not repeated."""

@@ -76,6 +76,14 @@ def odd_rows(first_id: int = 10_000) -> list[Row]:
     return [*rows, (repeated, twice), (repeated, twice), (repeated, prose(rng, 30)), (None, twice)]
 
 
+def spacing_rows(n_rows: int = 4000) -> list[Row]:
+    """Short texts in which all kinds of white space meet letters, marks and special strings."""
+    rng = random.Random(4)
+    spaces = [" ", " ", " ", "  ", *"\n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000"]
+    parts = [*spaces, "the", "ing", "'s", "<|endoftext|>", *"é\u0301Σ中“😀<;7"]
+    return [(i, "".join(rng.choices(parts, k=rng.randrange(16)))) for i in range(n_rows)]
+
+
 def documents(spark: SparkSession, rows: Iterable[Row], n_partitions: int = 3) -> DataFrame:
     """Rows as a table of documents, with further columns whose names invite clashes."""
     return table(spark, rows, "doc_id long, text string", n_partitions)

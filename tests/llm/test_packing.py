@@ -8,11 +8,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ackline.llm import jobs, word_encoder
 from ackline.llm.packing import HarmonicPacker, Piece, pack_sequences
-from tests.llm.corpora import documents, odd_rows, plan_of, prose, stored_rows, tuples
+from tests.llm.corpora import documents, odd_rows, plan_of, prose, spacing_rows, stored_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -60,9 +60,32 @@ def test_encoder_is_exact_while_its_cache_overflows(path, tokenize, monkeypatch)
         assert encoder.encode(pa.array([text]))[0].tolist() == tokenize(text)[:-1]
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="independently"):
-        word_encoder.WordEncoder(Path(jobs.tokenizer_file("byte_bpe_50k.json")).read_bytes())
+def test_texts_without_spaces_do_not_pile_up_in_the_cache(path, tokenize):
+    encoder, sizes = word_encoder.WordEncoder(Path(path).read_bytes()), []
+    for text in [f"{number}{'中文字符' * 200}" for number in range(10, 40)]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenize(text)[:-1]
+        sizes.append(encoder.cached_bytes)
+    assert max(sizes) < 2 * sizes[0]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_is_exact_around_any_white_space(name):
+    definition = Path(jobs.tokenizer_file(name)).read_bytes()
+    tokenizer, encoder = Tokenizer.from_buffer(definition), word_encoder.WordEncoder(definition)
+    texts = pa.array([text for _, text in spacing_rows()])
+    for batch in (texts[:1000], texts[1000:], pa.array(["", ""])):
+        ids, bounds = encoder.encode(batch)
+        expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in batch.to_pylist()]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_a_tokenizer_whose_tokens_may_span_words_is_refused():
+    uncut, phrased = (Tokenizer.from_file(jobs.tokenizer_file("byte_bpe_50k.json")) for _ in "ab")
+    uncut.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
+    phrased.add_tokens(["two words"])
+    for tokenizer in (uncut, phrased):
+        with pytest.raises(ValueError, match="independently"):
+            word_encoder.WordEncoder(tokenizer.to_str().encode())
 
 
 def test_round_trip_of_odd_rows(spark, path, tokenize):
