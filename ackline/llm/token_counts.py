@@ -1,10 +1,9 @@
 """Exact token counts that run the merge algorithm only where it is needed.
 
-A SentencePiece BPE model never merges across the start of a run of spaces, so a text's count is
-the sum over its pre-tokens: a run of spaces with what follows it. Many of these are vocabulary
-strings, but a vocabulary string need not encode as itself, since the merges may take another
-path. Each is therefore encoded once beforehand. Pre-tokens that match a proven string count as
-one, and only the others are merged.
+A text's count is the sum over its pre-tokens, the parts across which its tokenizer never merges.
+Many of these are vocabulary strings, but a vocabulary string need not encode as itself, since the
+merges may take another path. Each is therefore encoded once beforehand. Pre-tokens that match a
+proven string count as one, and only the others are merged.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from ackline.llm.expressions import doc_id, whole_text
-from ackline.llm.words import Words, bounds_of, chunks, sums_between
+from ackline.llm.word_encoder import WordEncoder
+from ackline.llm.words import Words, chunks, sums_between
 
 # How SentencePiece writes a space.
 SPACE_MARK = "▁"
@@ -30,48 +30,83 @@ CHUNK_BYTES = 16 << 20
 MERGE_BATCH = 20_000
 
 
+class PieceEncoder:
+    """A SentencePiece BPE model, whose pre-tokens are a run of spaces with what follows it."""
+
+    def __init__(self, model: bytes) -> None:
+        self._processor = SentencePieceProcessor(model_proto=model)
+        spaced = f" {NORMALIZER_PROBE}".replace(" ", SPACE_MARK)
+        if self._processor.normalize(NORMALIZER_PROBE) != spaced:
+            raise ValueError("the model must only put a space before a text, not normalize it")
+
+    def vocabulary(self) -> list[str]:
+        """The pieces that could be a pre-token. Raises ValueError if one spans two of them."""
+        marked = self._processor.id_to_piece(list(range(self._processor.piece_size())))
+        pieces = [piece.replace(SPACE_MARK, " ") for piece in marked]
+        if " " not in pieces or any(" " in piece.lstrip(" ") for piece in pieces):
+            raise ValueError("the model must have a space token and none that spans two words")
+        return [piece for piece in pieces if piece.startswith(" ")]
+
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        """Put the model's space before each text, and cut before every run of spaces."""
+
+        def before_spaces(content: np.ndarray) -> np.ndarray:
+            is_space = content == ord(" ")
+            return np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+
+        spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
+        return Words.cut(pc.if_else(pc.equal(texts, ""), texts, spaced), before_spaces)
+
+    def lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of tokens in each pre-token."""
+        # The model puts the first space back, except before an empty text.
+        bare, lengths = pc.utf8_slice_codeunits(pre_tokens, 1), []
+        for start in range(0, len(bare), MERGE_BATCH):
+            batch = bare.slice(start, MERGE_BATCH).to_numpy(zero_copy_only=False).tolist()
+            lengths += map(len, self._processor.encode(batch, num_threads=1))
+        return np.maximum(np.array(lengths, np.int32), 1)
+
+
 @dataclass(frozen=True)
 class ProvenVocabulary:
-    """A serialized model and the pre-tokens that it encodes as exactly one token."""
+    """A serialized model, what reads it, and the pre-tokens that it encodes as one token."""
 
+    encoder_type: type[PieceEncoder | WordEncoder]
     model: bytes
     whole_tokens: tuple[str, ...]
 
 
 def prove_vocabulary(model_path: str) -> ProvenVocabulary:
-    """Find the whole tokens of a model. Raises ValueError if its pre-tokens are not independent."""
-    model = Path(model_path).read_bytes()
-    encoder = SentencePieceProcessor(model_proto=model)
-    pieces = [encoder.id_to_piece(i).replace(SPACE_MARK, " ") for i in range(encoder.piece_size())]
-    if encoder.normalize(NORMALIZER_PROBE) != f" {NORMALIZER_PROBE}".replace(" ", SPACE_MARK):
-        raise ValueError("the model must only put a space before a text, not normalize it")
-    if " " not in pieces or any(" " in piece.lstrip(" ") for piece in pieces):
-        raise ValueError("the model must have a space token and none that spans two words")
-    proven = [
-        piece
-        for token, piece in enumerate(pieces)
-        if piece.startswith(" ") and encoder.encode(piece[1:]) == [token]
-    ]
-    return ProvenVocabulary(model, (" ", *proven))
+    """Find the whole tokens of a ``tokenizers`` .json file or a SentencePiece model.
+
+    Raises ValueError if its pre-tokens are not independent.
+    """
+    path = Path(model_path)
+    encoder_type, model = WordEncoder if path.suffix == ".json" else PieceEncoder, path.read_bytes()
+    encoder = encoder_type(model)
+    strings = pa.array(encoder.vocabulary())
+    proven = strings.filter(encoder.lengths(strings) == 1)
+    return ProvenVocabulary(encoder_type, model, tuple(proven.to_pylist()))
 
 
 def count_tokens(docs: DataFrame, vocabulary: ProvenVocabulary) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``n_whole``, those counted unmerged.
 
-    No begin or end token is added, and the strings of special tokens are ordinary text. A null
-    or empty text has no tokens. Nothing is shuffled.
+    No begin or end token is added. The strings of special tokens count as their library has it:
+    as ordinary text for SentencePiece, as one token for ``tokenizers``. A null or empty text has
+    no tokens. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.model, vocabulary.whole_tokens))
+    encoder_type = vocabulary.encoder_type
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, whole_tokens = shared.value
-        encoder = SentencePieceProcessor(model_proto=model)
-        proven = pa.array(whole_tokens, pa.large_string())
+        encoder, proven = encoder_type(model), pa.array(whole_tokens, pa.large_string())
         for chunk in chunks(batches, CHUNK_BYTES):
-            words = _pre_tokens(chunk["text"])
+            words = encoder.pre_tokens(chunk["text"])
             is_whole = pc.is_in(words.distinct, proven).to_numpy(zero_copy_only=False)
             lengths = np.ones(len(is_whole), np.int32)
-            lengths[~is_whole] = list(_merged_lengths(encoder, words.distinct.filter(~is_whole)))
+            lengths[~is_whole] = encoder.lengths(words.distinct.filter(~is_whole))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -83,26 +118,3 @@ def count_tokens(docs: DataFrame, vocabulary: ProvenVocabulary) -> DataFrame:
 
     schema = "doc_id long, n_bytes long, n_tokens long, n_whole long"
     return docs.select(doc_id(), whole_text()).mapInArrow(count, schema)
-
-
-def _pre_tokens(texts: pa.Array) -> Words:
-    """Put the model's space before each text, and cut before every run of spaces."""
-    spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE_MARK, " "), " ")
-    spaced = pc.if_else(pc.equal(texts, ""), "", spaced)
-    text_bounds = bounds_of(pc.binary_length(spaced).to_numpy())
-    content = spaced.buffers()[2]
-    is_space = np.frombuffer(content, np.uint8, text_bounds[-1]) == ord(" ")
-    is_cut = np.zeros(len(is_space) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return Words.encode(words, np.searchsorted(cuts, text_bounds))
-
-
-def _merged_lengths(encoder: SentencePieceProcessor, pre_tokens: pa.Array) -> Iterator[int]:
-    # The encoder puts the first space back.
-    bare = pc.utf8_slice_codeunits(pre_tokens, 1)
-    for start in range(0, len(bare), MERGE_BATCH):
-        batch = bare.slice(start, MERGE_BATCH).to_numpy(zero_copy_only=False).tolist()
-        yield from map(len, encoder.encode(batch, num_threads=1))

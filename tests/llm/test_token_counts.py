@@ -4,10 +4,20 @@ import random
 
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from ackline.llm import jobs
 from ackline.llm.token_counts import count_tokens, prove_vocabulary
-from tests.llm.corpora import assert_same_rows, documents, odd_rows, plan_of, stored_rows, tuples
+from ackline.session import using_settings
+from tests.llm.corpora import (
+    assert_same_rows,
+    documents,
+    odd_rows,
+    plan_of,
+    spacing_rows,
+    stored_rows,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +49,24 @@ def test_odd_and_random_texts(spark, encoder, vocabulary):
     assert_same_rows(tuples(counts, "doc_id", "n_bytes", "n_tokens"), sizes(encoder, rows))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_tokenizers_are_counted_exactly_and_by_the_shortcut(spark, name):
+    path = jobs.tokenizer_file(name)
+    tokenizer = Tokenizer.from_file(path)
+    rows = [(-1, "the house of zzyzxq"), *odd_rows(), *spacing_rows()]
+    counts = count_tokens(documents(spark, rows), prove_vocabulary(path)).toArrow()
+    expected = [(i, len(tokenizer.encode(t or "", add_special_tokens=False))) for i, t in rows]
+    assert_same_rows(tuples(counts, "doc_id", "n_tokens"), expected)
+    assert dict(tuples(counts, "doc_id", "n_whole"))[-1] == 3
+
+
+def test_texts_may_arrive_with_64_bit_offsets(spark, encoder, vocabulary):
+    rows = spacing_rows()
+    with using_settings(spark, {"spark.sql.execution.arrow.useLargeVarTypes": "true"}):
+        counts = count_tokens(documents(spark, rows), vocabulary)
+        assert_same_rows(tuples(counts, "doc_id", "n_bytes", "n_tokens"), sizes(encoder, rows))
+
+
 def test_common_words_are_not_merged(spark, vocabulary):
     counts = count_tokens(documents(spark, [(1, "the house of zzyzxq")]), vocabulary)
     assert counts.first().n_whole == 3
