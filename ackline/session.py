@@ -89,10 +89,12 @@ def require_unambiguous(spark: SparkSession, location: str) -> None:
             raise ValueError(f"give {location} as a full URI: Spark would look for it on {default}")
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, *locations: str) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, schema: StructType | str, *locations: str, **options: str
+) -> DataFrame:
     """Read any number of files or folders, listed by one task per core instead of one for each."""
     with using_defaults(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
-        return spark.read.schema(schema).parquet(*locations)
+        return spark.read.schema(schema).options(**options).parquet(*locations)
 
 
 def write_parquet(rows: DataFrame, location: str, **options: object) -> None:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import re
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,15 @@ BY_TOPIC_AND_DAY = ("topic", "publish_date")
 
 DEFAULT_FILE_BYTES = 128 * 2**20
 EMPTY_STATE = {"generations": 0, "unfinished": [], "compacted": {}, "writers": {}}
-GENERATION_FOLDER = re.compile(r".*/publish_date=([^/]+)/generation=([0-9]+)")
+PARALLEL_LISTINGS = 32
+
+
+class Replaced(NamedTuple):
+    """A folder that holds one ``generation`` of a day, and the generation that replaces it."""
+
+    folder: str
+    generation: int
+    successor: int
 
 
 class Archive:
@@ -55,11 +64,14 @@ class Archive:
             self._write_generation(self._with_folders(batch), replaced_days=(), writers=writers)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every archived message, with its ``publish_date``."""
+        """Every archived message, with its ``publish_date``. Replaced files are not even listed."""
         state = self._journal.latest()
         if state is None or "schema" not in state:
             raise LookupError(f"nothing has been archived in {self._data} yet")
-        stored = read_parquet(spark, StructType.fromJson(state["schema"]), self._data)
+        live, replaced = self._sort_folders(state["compacted"])
+        roots = [self._data + folder for folder in live] if replaced else [self._data]
+        schema = StructType.fromJson(state["schema"])
+        stored = read_parquet(spark, schema, *roots, basePath=self._data)
         return stored.where(_is_current(state)).drop("generation")
 
     def folder_sizes(self, spark: SparkSession) -> DataFrame:
@@ -116,14 +128,35 @@ class Archive:
         """The folders that no new reader will open. Without them the data is plain Parquet."""
         return sorted(self._data + folder for folder, _, _ in self._replaced())
 
-    def _replaced(self) -> Iterator[tuple[str, int, int]]:
-        """Each replaced folder within the data, its generation and the one that replaces it."""
-        compacted = (self._journal.latest() or EMPTY_STATE)["compacted"]
+    def _replaced(self) -> list[Replaced]:
+        return self._sort_folders((self._journal.latest() or EMPTY_STATE)["compacted"])[1]
+
+    def _sort_folders(self, compacted: Mapping[str, int]) -> tuple[list[str], list[Replaced]]:
+        """The live and the replaced folders within the data. Only compacted days are entered."""
+        days = [""]
+        for _ in self._folders if compacted else ():
+            days = self._subfolders(days)
+        is_compacted = {day: _value_in(day, "publish_date") in compacted for day in days}
+        live, replaced = [day for day in days if not is_compacted[day]], []
+        for folder in self._subfolders([day for day in days if is_compacted[day]]):
+            generation = int(_value_in(folder, "generation"))
+            successor = compacted[_value_in(folder, "publish_date")]
+            if generation < successor:
+                replaced.append(Replaced(folder, generation, successor))
+            else:
+                live.append(folder)
+        return live, replaced
+
+    def _subfolders(self, folders: Sequence[str]) -> list[str]:
+        """The ``column=value`` folders right inside those that are given within the data."""
         files, data = open_location(self._data)
-        for entry in files.get_file_info(FileSelector(data, allow_not_found=True, recursive=True)):
-            match = GENERATION_FOLDER.fullmatch(entry.path.removeprefix(data))
-            if match and int(match[2]) < compacted.get(match[1], 0):
-                yield match[0], int(match[2]), compacted[match[1]]
+
+        def inside(folder: str) -> list[str]:
+            entries = files.get_file_info(FileSelector(data + folder, allow_not_found=True))
+            return [f"{folder}/{entry.base_name}" for entry in entries if "=" in entry.base_name]
+
+        with ThreadPoolExecutor(PARALLEL_LISTINGS) as pool:
+            return [subfolder for found in pool.map(inside, folders) for subfolder in found]
 
     def _with_folders(self, messages: DataFrame) -> DataFrame:
         """The topic's folder is a portable form of its name; the rows keep the exact name."""
@@ -159,6 +192,11 @@ class Archive:
         self._finished_at[generation] = time.monotonic()
 
 
+def _value_in(folder: str, column: str) -> str:
+    """What a folder's path gives as the value of a column; empty if it gives none."""
+    return folder.partition(f"/{column}=")[2].partition("/")[0]
+
+
 def _is_current(state: dict) -> Column:
     """A condition on folder columns alone, so that other files are pruned and never opened."""
     generation = F.col("generation")

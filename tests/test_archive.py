@@ -57,6 +57,18 @@ def test_what_another_run_wrote_is_listed_but_not_removed(spark, fragmented, tmp
     assert (later_run.expire(grace_s=0), later_run.replaced_folders()) == (0, old)
 
 
+def test_a_reader_lists_no_replaced_file(spark, odd_dir, tmp_path):
+    messages, archive = load_table(spark, odd_dir, "messages"), Archive(f"file:{tmp_path}")
+    next_year = messages.withColumn("publish_time", F.expr("publish_time + INTERVAL 365 DAYS"))
+    archive.write_unshuffled(messages.repartition(2), 0)
+    archive.compact(spark)
+    archive.write(messages.union(next_year), 1)
+    stored = archive.read(spark)
+    n_live = sum(values_of(archive.folder_sizes(spark), "n_files"))
+    assert len(stored.inputFiles()) == n_live < len(list(tmp_path.rglob("*.parquet")))
+    assert rows_of(stored, *messages.columns) == rows_of(messages.union(messages).union(next_year))
+
+
 def test_a_large_day_is_rewritten_into_files_of_the_set_size(spark, inbox, fragmented):
     largest = max(values_of(fragmented.folder_sizes(spark), "stored_bytes"))
     fragmented.compact(spark, file_bytes=largest // 3 + 1)
