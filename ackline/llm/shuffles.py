@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from math import ceil
 
 import numpy as np
@@ -78,15 +79,19 @@ def shared_rows(rows: DataFrame, owner: str) -> DataFrame:
     return _keep(rows, (F.col("standing") != ALONE) | differ)
 
 
-def outranked_rows(rows: DataFrame, owner: str) -> DataFrame:
-    """The rows whose ``key`` also occurs with a smaller owner."""
-    later = F.col(owner) > F.min(owner).over(_peers(owner))
+def outranked_rows(rows: DataFrame, owner: str, also_equal: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``key`` also occurs with a smaller owner.
+
+    Rows of different batches must agree in the columns ``also_equal`` too.
+    """
+    later = F.col(owner) > F.min(owner).over(_peers(owner, *also_equal))
     return _keep(rows, (F.col("standing") == OUTRANKED) | later)
 
 
-def _peers(owner: str) -> WindowSpec:
+def _peers(owner: str, *also_equal: str) -> WindowSpec:
     """Only each batch's smallest owner of a key meets the others; the rest are decided already."""
-    return Window.partitionBy("key", F.when(F.col("standing") == OUTRANKED, F.col(owner)))
+    decided = F.when(F.col("standing") == OUTRANKED, F.col(owner))
+    return Window.partitionBy("key", *also_equal, decided)
 
 
 def _keep(rows: DataFrame, condition: Column) -> DataFrame:

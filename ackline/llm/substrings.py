@@ -2,7 +2,8 @@
 
 Every window of words is anchored at a high-level symbol inside it. Only the anchors are shuffled
 for the whole corpus. Those that several documents share reveal where repeats can be, and only the
-windows anchored there are then compared, by a 64-bit hash of their words.
+windows anchored there are then compared, by two hashes of their words with 96 bits in all. Among
+the trillions of windows in a large corpus, 64 bits alone would pair up a million by chance.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from ackline.llm.words import (
     Words,
     bounds_of,
     chunks,
+    mix,
     ranges,
     run_starts,
     split_words,
@@ -55,8 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ranked = texts.where(F.col("row.doc_id").isNotNull())
     anchors = ranked.mapInArrow(partial(_anchor_windows, window), KEYED_SCHEMA)
     suspects = ranked.join(_stretches(shared_rows(anchors, "doc_id")), "row")
-    windows = suspects.mapInArrow(partial(_hash_windows, window), KEYED_SCHEMA)
-    repeats = _stretches(outranked_rows(windows, "doc_id"))
+    windows = suspects.mapInArrow(partial(_hash_windows, window), f"{KEYED_SCHEMA}, seal int")
+    repeats = _stretches(outranked_rows(windows, "doc_id", also_equal=["seal"]))
     return texts.join(repeats, "row", "left").mapInArrow(_remove, RESULT_SCHEMA)
 
 
@@ -84,10 +86,13 @@ def _hash_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         words = Words.split(chunk["text"])
         rows, positions, lengths = _unpack(chunk["stretches"])
         rows, positions = np.repeat(rows, lengths), ranges(positions, lengths)
-        hashes = window_hashes(words.hashes(), window)[words.bounds[rows] + positions]
-        firsts = run_starts(hashes, rows, positions - np.arange(len(positions)))
+        hashes, starts = words.hashes(), words.bounds[rows] + positions
+        keys = window_hashes(hashes, window)[starts]
+        seals = window_hashes(mix(hashes), window)[starts].astype(np.int32)
+        firsts = run_starts(keys, seals, rows, positions - np.arange(len(positions)))
         n_words = np.diff(firsts, append=len(positions)) + window - 1
-        yield _keyed(chunk, hashes[firsts], rows[firsts], positions[firsts], n_words)
+        keyed = _keyed(chunk, keys[firsts], rows[firsts], positions[firsts], n_words)
+        yield keyed.append_column("seal", pa.array(seals[firsts]))
 
 
 def _keyed(

@@ -3,7 +3,14 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from ackline.llm.shuffles import ALONE, OUTRANKED, SHARED, local_standing, salted_lookup
+from ackline.llm.shuffles import (
+    ALONE,
+    OUTRANKED,
+    SHARED,
+    local_standing,
+    outranked_rows,
+    salted_lookup,
+)
 from ackline.llm.words import sorting_order
 from ackline.session import using_settings
 
@@ -30,6 +37,12 @@ def test_only_a_batchs_smallest_owner_of_a_key_is_undecided():
     assert standing.tolist() == [OUTRANKED, SHARED, OUTRANKED, ALONE, ALONE, ALONE]
 
 
+def test_a_second_hash_tells_colliding_keys_apart(spark):
+    colliding = [(5, seal, owner, ALONE) for seal, owner in [(1, 10), (2, 20), (1, 30)]]
+    rows = spark.createDataFrame(colliding, "key long, seal int, owner long, standing byte")
+    assert [row.owner for row in outranked_rows(rows, "owner", ["seal"]).collect()] == [30]
+
+
 def test_keys_that_differ_only_in_low_bits_are_sorted_too():
     keys = np.random.default_rng(0).integers(0, 5000, 10_000).astype(np.uint64)
     assert np.array_equal(keys[sorting_order(keys)], np.sort(keys))
