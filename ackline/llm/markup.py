@@ -12,7 +12,7 @@ import xxhash
 TOKEN = re.compile(
     r"""([^<]++)
     | <!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|iframe)\b.*?(?:</\2[^>]*+>?|\Z)
+    | <(script|style|title|textarea|noscript|iframe)(?![^\s/>]).*?(?:</\2(?![^\s/>])[^>]*+>?|\Z)
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
     | <(?:[!?/][^>]*+>?|\Z)
     | (<)""",
@@ -52,8 +52,11 @@ FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply search "
     "share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-# Class names such as "has-sidebar" describe a layout, not the element itself.
-LAYOUT_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]")
+# Names such as "has-sidebar" and "tag-cookies" tell a layout or a topic, not what the element is.
+INCIDENTAL_NAME = re.compile(r"(?:^(?:category|tag)|(?:^|[-_])(?:has|no|with|without))[-_]")
+CAMEL_JOINT = re.compile("(?<=[a-z])(?=[A-Z][a-z])")
+# A word may be numbered, as in "sidebar2". Letters within a generated id, as in "7ad3f", are none.
+LABEL_WORD = re.compile("(?<![a-z0-9])([a-z]++)[0-9]*+(?![a-z])")
 
 
 @dataclass(slots=True)
@@ -166,8 +169,10 @@ class Outline:
 
 def _labels(attributes: str) -> tuple[set[str], bool, str]:
     """The words of an element's class, id and role, whether it is hidden, and its role."""
-    values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    own = " ".join(name for name in names if not LAYOUT_NAME.search(name))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return set(re.findall("[a-z]+", own)), is_hidden, values.get("role", "")
+    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    written = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = CAMEL_JOINT.sub("-", written).lower().split()
+    own = " ".join(name for name in names if not INCIDENTAL_NAME.search(name))
+    style = values.get("style", "").lower().replace(" ", "")
+    is_hidden = "hidden" in values or "display:none" in style
+    return set(LABEL_WORD.findall(own)), is_hidden, values.get("role", "").lower()

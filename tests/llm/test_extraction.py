@@ -37,6 +37,10 @@ UNLABELLED = "<div class=x1><div>Welcome to {0}</div><p>Offers</div><div>{1}</di
         ("<main><h2 id=related-work>h</h2><pre>x <span class=comment># y</span>", "h\n\nx # y"),
         ("<main><p>x</main><div id=comments><article>c</article></div>", "x"),
         ("<form><div class=has-sidebar><article><h1>t</h1></article></div></form>", "t"),
+        ("<div class=cookieBanner>c</div><div ID=userComments>u</div><p class=hasSidebar>x", "x"),
+        ("<article class='post tag-cookies category-social'><h2>t</h2>x</article>", "t\n\nx"),
+        ("<article><p id=7ad3>x<p class=css-ad4f>y<div class=ad2>a</div></article>", "x\n\ny"),
+        ("<style-guide>x</style-guide><script>'</scripts>'</script>", "x"),
     ],
 )
 def test_one_page_by_its_markup(page, text):
