@@ -26,6 +26,8 @@ from ackline.llm.words import bounds_of, chain, mix, run_starts
 ENTRIES_PER_RANGE_BITS = 4
 # Operating systems limit the mappings of a process.
 MAPPED_SHARDS = 8192
+# The schemes of locations that a worker can map in place.
+MOUNTED_SCHEMES = ("", "file")
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,7 @@ def narrowed(values: np.ndarray) -> np.ndarray:
 
 
 def _is_mounted(location: str) -> bool:
-    return urlsplit(location).scheme in ("", "file")
+    return urlsplit(location).scheme in MOUNTED_SCHEMES
 
 
 def _by_shard(hashes: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -4,11 +4,13 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
-from ackline.llm import jobs
+from ackline.llm import hash_arrays, jobs
 from ackline.llm.hash_arrays import Shard
 from ackline.llm.language_model import LanguageModel, estimate_discounts, train_language_model
 from tests.llm.corpora import documents, lowered, odd_rows, plan_of, stored_rows, tuples, words_of
@@ -114,6 +116,16 @@ def test_a_reloaded_model_predicts_held_out_texts(spark, tmp_path):
     assert modelled > 0.6 * base
 
 
+def test_a_model_that_executors_must_fetch_scores_alike(spark, tmp_path, monkeypatch):
+    docs = documents(spark, chained_rows(1, 100))
+    mounted = tuples(train_language_model(docs, str(tmp_path / "mounted")).score(docs))
+    # Local URIs stand in for a remote file system.
+    monkeypatch.setattr(hash_arrays, "MOUNTED_SCHEMES", ("",))
+    model = train_language_model(docs, f"file:{tmp_path}/remote")
+    assert tuples(model.score(docs)) == mounted
+    assert Path(SparkFiles.get(Path(model.tables[-1].folder).name)).is_dir()
+
+
 def test_a_model_of_nothing(spark):
     model = train_language_model(documents(spark, []))
     assert tuples(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0, 1)]
