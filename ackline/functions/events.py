@@ -36,11 +36,12 @@ JSON_TYPES = {
 }
 
 
-def with_event(messages: DataFrame) -> DataFrame:
+def with_event(messages: DataFrame, tolerate_oversize: bool = False) -> DataFrame:
     """Add the column ``event``, which the member functions read; null if ``data`` is no event.
 
     The session needs ``prepare_for_events``. A text in braces that the parser refuses fails the
-    query if it exceeds one of the parser's limits, since it may well be an event.
+    query if it exceeds one of the parser's limits, since it may well be an event. With
+    ``tolerate_oversize`` it gets null, and the caller tells it apart by ``is_oversize``.
     """
     if messages.sparkSession.conf.get(REPEATED_MEMBERS_SETTING).lower() != "true":
         raise RuntimeError("call ackline.prepare_for_events(spark) before reading events")
@@ -49,14 +50,19 @@ def with_event(messages: DataFrame) -> DataFrame:
     seal = F.xxhash64("data")
     sealed = F.concat(F.lit("["), "data", F.lit(","), seal.cast("string"), F.lit("]"))
     pair = F.when(_is_in_braces(F.col("data")), F.try_parse_json(sealed))
-    data = F.col("data")
-    complaint = F.concat(F.lit("a payload exceeds the JSON parser's limits: "), data.substr(1, 200))
-    whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT)).when(
-        F.col(EVENT).isNull() & _exceeds_parser_limits(data), F.raise_error(complaint)
-    )
+    whole = F.when(F.try_variant_get(EVENT, "$[1]", "bigint") == seal, F.col(EVENT))
+    if not tolerate_oversize:
+        complaint = F.lit("a payload exceeds the JSON parser's limits: ")
+        failure = F.raise_error(F.concat(complaint, F.substring("data", 1, 200)))
+        whole = whole.when(is_oversize(), failure)
     return with_computed(with_computed(messages, event=pair), event=whole)
 
 
+def is_oversize() -> Column:
+    """Whether ``event`` may be null only because ``data`` exceeds one of the parser's limits."""
+    return F.col(EVENT).isNull() & _exceeds_parser_limits(F.col("data"))
+
+
 def with_members(messages: DataFrame, **members: Column) -> DataFrame:
     """Parse ``data`` and add a column for each of the member functions' results."""
     return with_computed(with_event(messages), **members).drop(EVENT)

@@ -62,7 +62,8 @@ def parse_events_with_quarantine(
     """Stream the inbox into a typed table, setting aside the texts that break its schema.
 
     One bad payload must not stop a stream. Returns both tables together: ``verdict`` is ``ok``,
-    ``not_object`` or ``bad_field``, and only sound events have typed columns.
+    ``not_object``, ``bad_field`` or, beyond the JSON parser's limits, ``oversize``. Only sound
+    events have typed columns.
     """
     backlog = inbox_backlog(spark, data_dir, folder)
     events = AppendTable(backlog.path("events"))

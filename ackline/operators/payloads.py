@@ -17,6 +17,7 @@ from ackline.functions.events import (
     EVENT,
     all_members,
     integer_member,
+    is_oversize,
     is_unset,
     json_type,
     number_member,
@@ -37,7 +38,10 @@ EXACT_JSON = {
 
 
 def typed_events(messages: DataFrame) -> DataFrame:
-    """Give each message a ``verdict`` and, if that is ``ok``, its six members as columns."""
+    """Give each message a ``verdict`` and, if that is ``ok``, its six members as columns.
+
+    No text fails the query: one that the JSON parser cannot judge gets the verdict ``oversize``.
+    """
     required = {
         "event_id": string_member("id"),
         "event_key": string_member("key"),
@@ -49,9 +53,10 @@ def typed_events(messages: DataFrame) -> DataFrame:
     is_sound &= F.col("parent_id").isNotNull() | is_unset("parent")
     for name in required:
         is_sound &= F.col(name).isNotNull()
-    verdict = F.when(F.col(EVENT).isNull(), "not_object").when(is_sound, SOUND)
+    unread = F.when(is_oversize(), "oversize").when(F.col(EVENT).isNull(), "not_object")
+    verdict = unread.when(is_sound, SOUND)
     members = {**required, **optional}
-    events = with_computed(with_event(messages), **members)
+    events = with_computed(with_event(messages, tolerate_oversize=True), **members)
     return (
         with_computed(events, verdict=verdict.otherwise("bad_field"))
         .withColumns({name: F.when(F.col("verdict") == SOUND, F.col(name)) for name in members})

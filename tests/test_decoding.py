@@ -26,7 +26,7 @@ from ackline.functions.events import (
 )
 from ackline.jobs.payloads import TYPED_EVENTS_SQL
 from ackline.jobs.shared_sql import INBOX_EVENTS
-from ackline.operators.payloads import decoding_tally, lossy_originals
+from ackline.operators.payloads import decoding_tally, lossy_originals, typed_events
 from ackline.operators.rejects import rejected_families
 from ackline.session import REPEATED_MEMBERS_SETTING, prepare_for_events
 from ackline.sinks.tables import AppendTable
@@ -136,6 +136,14 @@ def test_an_event_beyond_the_parsers_limits_is_an_error_and_not_a_reject(spark,
         events.select(integer_member("m")).collect()
 
 
+def test_an_oversize_text_is_set_aside_without_holding_up_the_others(spark):
+    sound = '{"id": "i", "key": "k", "kind": "put", "ts": 1, "x": %s}'
+    texts = [sound % value for value in ("1", "1" * 1001, "[" * 1001 + "]" * 1001, "?")]
+    messages = spark.createDataFrame(list(zip("abcd", texts)), "messageId string, data string")
+    verdicts = dict(rows_of(typed_events(messages), "data", "verdict"))
+    assert [verdicts[text] for text in texts] == ["ok", "oversize", "oversize", "not_object"]
+
+
 def test_long_texts_within_the_limits_are_read_or_rejected_as_usual(spark):
     members = ['"x": "' + "1[" * 60_000 + '"', '"x": [' + "[{}], " * 2000 + "1]"]
     members += ['"x": ' + "1" * 999]
