@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from ackline.streaming.faults import with_restart
 
 TOPICS_BY_KIND = {"put": "changes", "delete": "changes", "request": "calls", "reply": "calls"}
 OTHER_TOPIC = "other"
+TAKEOVER_DEADLINE_S = 2
 
 
 def _with_batch_no(table: AppendTable, **constants: int) -> BatchWriter:
@@ -72,8 +74,9 @@ def redeliver_after_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second consumer pulls a third at a time, so it takes the abandoned pull over in two parts.
     """
-    backlog = ordered_backlog(spark, data_dir, ack_deadline_s=0)
+    backlog = ordered_backlog(spark, data_dir, ack_deadline_s=TAKEOVER_DEADLINE_S)
     backlog.subscription.pull("vanished", backlog.pull_size(2, exactly=True))
+    time.sleep(TAKEOVER_DEADLINE_S)
     received = AppendTable(backlog.path("received"))
     backlog.drain(_with_batch_no(received), batches=3, exactly=True)
     return received.read(spark)
