@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from ackline.llm.expressions import row_key, whole_text
 from ackline.llm.recompression import window_anchors
-from ackline.llm.shuffles import local_standing, outranked_rows, settle, shared_rows
+from ackline.llm.shuffles import OUTRANKED, local_standing, outranked_rows, settle, shared_rows
 from ackline.llm.words import (
     Words,
     bounds_of,
+    chain,
     chunks,
     mix,
     ranges,
@@ -35,7 +36,9 @@ WINDOW = 13
 CHUNK_BYTES = 2 << 20
 # A stretch of words or windows is one integer: its first position above its length.
 LENGTH_BITS = 32
-KEYED_SCHEMA = "key long, doc_id long, text_hash long, stretch long, standing byte"
+KEYED_SCHEMA = (
+    "doc_id long, text_hash long, stretch long, again array<long>, key long, standing byte"
+)
 RESULT_SCHEMA = (
     "doc_id long, n_words long, n_removed long, text string, "
     "removed array<struct<start: long, end: long>>"
@@ -63,12 +66,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
 
 def _stretches(rows: DataFrame) -> DataFrame:
-    by_row = rows.groupBy("doc_id", "text_hash").agg(F.collect_set("stretch").alias("stretches"))
+    stretch = F.explode(F.array_append(F.coalesce("again", F.array()), F.col("stretch")))
+    each = rows.select("doc_id", "text_hash", stretch.alias("stretch"))
+    by_row = each.groupBy("doc_id", "text_hash").agg(F.collect_set("stretch").alias("stretches"))
     return settle(by_row.select(F.struct("doc_id", "text_hash").alias("row"), "stretches"))
 
 
 def _anchor_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each stretch of windows with the same anchor."""
+    """The stretches of windows that have the same anchor."""
     for chunk in chunks(batches, CHUNK_BYTES):
         words = Words.split(chunk["text"])
         n_windows = np.maximum(words.counts - window + 1, 0)
@@ -76,12 +81,16 @@ def _anchor_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         rows = np.repeat(np.arange(len(chunk)), n_windows)
         anchors = window_anchors(words.hashes(), starts, window)
         firsts = run_starts(anchors, rows)
-        rows, lengths = rows[firsts], np.diff(firsts, append=len(starts))
-        yield _keyed(chunk, anchors[firsts], rows, starts[firsts] - words.bounds[rows], lengths)
+        keys, rows, lengths = anchors[firsts], rows[firsts], np.diff(firsts, append=len(starts))
+        stretches = _pack(starts[firsts] - words.bounds[rows], lengths)
+        yield _keyed(chunk, rows, stretches, keys, standing=_standing(chunk, rows, keys))
 
 
 def _hash_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each suspect window, or stretch of equal ones, with the words that it covers."""
+    """The suspect windows, each with the words that it covers.
+
+    Neighbours make one stretch if they are equal, or if their batch alone shows them to be repeats.
+    """
     for chunk in chunks(batches, CHUNK_BYTES):
         words = Words.split(chunk["text"])
         rows, positions, lengths = _unpack(chunk["stretches"])
@@ -89,31 +98,50 @@ def _hash_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         hashes, starts = words.hashes(), words.bounds[rows] + positions
         keys = window_hashes(hashes, window)[starts]
         seals = window_hashes(mix(hashes), window)[starts].astype(np.int32)
-        firsts = run_starts(keys, seals, rows, positions - np.arange(len(positions)))
-        n_words = np.diff(firsts, append=len(positions)) + window - 1
-        keyed = _keyed(chunk, keys[firsts], rows[firsts], positions[firsts], n_words)
-        yield keyed.append_column("seal", pa.array(seals[firsts]))
+        standing = _standing(chunk, rows, keys)
+        open_keys = np.where(standing == OUTRANKED, 0, keys)
+        firsts = run_starts(open_keys, standing, rows, positions - np.arange(len(positions)))
+        stretches = _pack(positions[firsts], np.diff(firsts, append=len(positions)) + window - 1)
+        facts = {"standing": standing[firsts], "seal": seals[firsts]}
+        yield _keyed(chunk, rows[firsts], stretches, keys[firsts], **facts)
+
+
+def _standing(chunk: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return local_standing(keys, chunk["row"].field("doc_id").to_numpy()[rows])
 
 
 def _keyed(
     chunk: pa.RecordBatch,
-    keys: np.ndarray,
     rows: np.ndarray,
-    starts: np.ndarray,
-    lengths: np.ndarray,
+    stretches: np.ndarray,
+    keys: np.ndarray,
+    **facts: np.ndarray,
 ) -> pa.RecordBatch:
-    doc_ids = chunk["row"].field("doc_id").to_numpy()[rows]
+    """One row per text and key, with its first ``stretch`` and those where the key comes ``again``.
+
+    A text that says the same over and over thus adds one row to its key's group, not thousands.
+    """
+    numbers = pa.array(chain(keys, rows.view(np.uint64))).dictionary_encode().indices.to_numpy()
+    order = np.argsort(numbers, kind="stable")
+    heads = run_starts(numbers[order])
+    firsts, n_again = order[heads], np.diff(heads, append=len(order)) - 1
+    bounds, again = bounds_of(n_again).astype(np.int32), stretches[np.delete(order, heads)]
     return pa.record_batch(
         {
-            "key": keys.view(np.int64),
-            "doc_id": doc_ids,
-            "text_hash": chunk["row"].field("text_hash").to_numpy()[rows],
-            "stretch": starts << LENGTH_BITS | lengths,
-            "standing": local_standing(keys, doc_ids),
+            "doc_id": chunk["row"].field("doc_id").take(rows[firsts]),
+            "text_hash": chunk["row"].field("text_hash").take(rows[firsts]),
+            "stretch": stretches[firsts],
+            "again": pa.ListArray.from_arrays(bounds, again, mask=pa.array(n_again == 0)),
+            "key": keys[firsts].view(np.int64),
+            **{name: values[firsts] for name, values in facts.items()},
         }
     )
 
 
+def _pack(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return starts << LENGTH_BITS | lengths
+
+
 def _unpack(stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the first position and the length of each stretch in a column of lists."""
     packed = stretches.flatten().to_numpy()

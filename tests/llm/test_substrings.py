@@ -5,9 +5,11 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ackline.llm import jobs
+from ackline.llm import jobs, substrings
+from ackline.llm.expressions import row_key, whole_text
 from ackline.llm.recompression import window_anchors
 from ackline.llm.substrings import remove_repeated_passages
 from ackline.llm.words import mix, run_starts
@@ -90,3 +92,13 @@ def test_job_on_the_sample(spark, sample_dir):
     plain = plain_removal(stored_rows(sample_dir, "documents", "doc_id", "text"))
     expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in plain]
     assert_same_rows(tuples(jobs.repeated_passages(spark, sample_dir)), expected)
+
+
+def test_a_periodic_text_sends_each_of_its_keys_once(spark):
+    rows = [(i, f"opening{i} " + "tick tock tack " * 2000) for i in range(3)]
+    texts = documents(spark, rows).select(row_key(), whole_text()).toArrow()
+    all_suspect = texts.append_column("stretches", pa.array([[6001 - 12]] * len(rows)))
+    (windows,) = substrings._hash_windows(13, all_suspect.combine_chunks().to_batches())
+    assert windows["doc_id"].to_pylist() == [0, 0, 0, 0, 1, 1, 2, 2]
+    kept = remove_repeated_passages(documents(spark, rows))
+    assert sorted(tuples(kept, "doc_id", "n_removed")) == [(0, 0), (1, 6000), (2, 6000)]
