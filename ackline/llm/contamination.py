@@ -4,7 +4,8 @@ Each window of a benchmark item is a set of word shingles. A document contains t
 it has all of them, so with the shingles ordered from rare to common in the corpus, the prefix
 that it must share is the first shingle alone. Documents are joined on those prefixes only. The
 shingle's place in the window says where the window would have to lie in the document; if it fits
-there, its words are compared with the document's.
+there, its words are compared with the document's. Items often share windows, such as those of a
+common instruction, so each is searched for once and meets its items only after it has been found.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from ackline.llm.expressions import indices, row_key, whole_text
 from ackline.llm.shuffles import settle, sieved
 from ackline.plans.expressions import with_computed
+from ackline.plans.joins import lookup
 
 WINDOW = 13
 SHINGLE = 4
@@ -34,7 +36,9 @@ def find_benchmark_passages(
     anything beyond ASCII, with A to Z lowered. A window is ``window`` consecutive words of an
     item, or the whole of a shorter item. Null texts have no words and so no windows.
     """
-    windows = settle(_windows(benchmark, window, shingle))
+    item_windows = settle(_item_windows(benchmark, window))
+    shingle_width = F.least(F.size("window"), F.lit(shingle)).alias("width")
+    windows = settle(item_windows.select("window", shingle_width).distinct())
     widths = [width for (width,) in windows.select("width").distinct().collect()] or [shingle]
     words = _with_words(docs.select(row_key(), whole_text()))
     prefixes = settle(_prefixes(windows, words, widths))
@@ -57,13 +61,8 @@ def find_benchmark_passages(
     return (
         sightings.join(prefixes, "shingle")
         .where(found == F.col("window"))
-        .select(
-            "row",
-            "n_words",
-            start.alias("start"),
-            length.alias("length"),
-            F.explode_outer("item_ids").alias("item_id"),
-        )
+        .join(item_windows, "window")
+        .select("row", "n_words", start.alias("start"), length.alias("length"), "item_id")
     )
 
 
@@ -127,18 +126,13 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return with_computed(rows, words=_split(lowered)).drop("text")
 
 
-def _windows(benchmark: DataFrame, window: int, shingle: int) -> DataFrame:
-    """Each distinct ``window``, the ``item_ids`` that have it and the ``width`` of its shingles."""
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """One row for each ``item_id`` and each distinct ``window`` of its words."""
     items = _with_words(benchmark.select("item_id", whole_text()))
     n_words = F.size("words")
     n_windows = F.least(n_words, F.greatest(n_words - window + 1, F.lit(1)))
     cut = F.transform(indices(n_windows), lambda start: F.slice("words", start + 1, window))
-    return (
-        items.select("item_id", F.explode(cut).alias("window"))
-        .groupBy("window")
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("width", F.least(F.size("window"), F.lit(shingle)))
-    )
+    return items.select("item_id", F.explode(cut).alias("window")).distinct()
 
 
 def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
@@ -157,8 +151,8 @@ def _prefixes(windows: DataFrame, words: DataFrame, widths: list[int]) -> DataFr
     counts = sieved(_shingles(words, widths), members, "shingle").groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", F.col("position").alias("offset"))
     return (
-        members.join(counts, "shingle", "left")
-        .groupBy("window", "item_ids")
+        lookup(members, counts, ["shingle"], "left")
+        .groupBy("window")
         .agg(F.min(rarity).alias("rarest"))
-        .select("window", "item_ids", "rarest.shingle", "rarest.offset")
+        .select("window", "rarest.shingle", "rarest.offset")
     )

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from ackline.llm import jobs, shuffles
+from ackline.llm import contamination, jobs, shuffles
 from ackline.llm.contamination import drop_contaminated, measure_contamination
 from tests.llm.corpora import (
     assert_same_rows,
@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     edited,
     lowered,
     odd_rows,
+    plan_of,
     prose,
     stored_rows,
     table,
@@ -73,6 +74,21 @@ def test_a_twentieth_is_enough_to_be_dropped(spark):
     assert_same_rows(tuples(clean, "doc_id", "text"), [rows[1], rows[3]])
 
 
+def test_an_instruction_that_all_items_share_is_never_gathered_into_one_row(spark, monkeypatch):
+    stored = []
+
+    def settle(rows):
+        stored.append(plan_of(rows))
+        return shuffles.settle(rows)
+
+    monkeypatch.setattr(contamination, "settle", settle)
+    instruction = " ".join(f"i{i}" for i in range(15))
+    items = [(n, f"{instruction} q{n}") for n in range(3000)]
+    rows = [(1, instruction), (2, items[7][1]), (3, instruction.replace("i7", "other"))]
+    assert_same_rows(measured(spark, rows, items), plain_measure(rows, items))
+    assert stored and not any("collect_" in plan for plan in stored)
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, rows, items):
     assert_same_rows(measured(spark, rows, items), plain_measure(rows, items))
