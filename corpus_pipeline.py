@@ -71,12 +71,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, storing each result as Parquet.
 
-    The results stay in scratch space. What a stage needed on the way is removed after it.
+    The results stay in scratch space. What a stage needed on the way is removed after it, and the
+    session's settings are left as they were.
     """
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         location = workspace(spark, name)
-        with temporary_workspace(spark), using_defaults(spark, FREE_SHUFFLES):
+        with temporary_workspace(spark), using_defaults(spark, FREE_SHUFFLES | SMALL_BATCHES):
             result = stage(spark, docs, sf_dir)
             write_parquet(result, location)
         docs = read_parquet(spark, result.schema, location)
