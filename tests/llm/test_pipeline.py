@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from ackline.llm.shuffles import settle
+from ackline.llm.shuffles import SMALL_BATCHES, settle
 from tests.llm.corpora import odd_rows, prose, table, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,5 +43,9 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
 @pytest.mark.parametrize(("rows", "packed"), [([], set()), (odd_rows(0), {13, 14})])
 def test_whole_run_on_empty_and_odd_tables(spark, tmp_path, rows, packed):
     write_corpus(spark, tmp_path, rows, [(None, None)])
+    for setting in SMALL_BATCHES:
+        spark.conf.unset(setting)
+    settings = spark.conf.getAll
     sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {piece.doc_id for sequence in sequences for piece in sequence.pieces} == packed
+    assert spark.conf.getAll == settings
