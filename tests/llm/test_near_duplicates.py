@@ -133,8 +133,8 @@ def test_pairs_between_representatives(spark, monkeypatch):
 def test_one_row_of_each_component_stays(spark):
     text = prose(random.Random(5), 100)
     rows = [(None, text), (7, f"{text} more"), (3, text), (3, text), (3, "other")]
-    rows += [(4, ""), (5, None)]
-    docs = documents(spark, rows)
+    rows += [(4, ""), (5, None), (None, None), (None, "no id")]
+    docs = documents(spark, rows + rows[-3:])
     kept = keep_one_per_component(docs)
     assert kept.columns == docs.columns
     assert_same_rows(tuples(kept, "doc_id", "text"), rows[3:])
